@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reeltally.functions.columns import ColumnOrName, column
-from reeltally.functions.text import strip
+from reeltally.functions.text import WHITE_SPACE
 
 # How the exports separate names, how they write an empty list, and the name it is given.
 SEPARATOR = "/"
@@ -16,7 +16,8 @@ UNKNOWN = "Unknown"
 
 def or_unknown(packed: ColumnOrName) -> Column:
     """The packed text, or 'Unknown' where it is null or the empty list."""
-    return F.when(column(packed) != EMPTY_LIST, column(packed)).otherwise(UNKNOWN)
+    packed = column(packed)
+    return F.when(packed != EMPTY_LIST, packed).otherwise(UNKNOWN)
 
 
 def pieces(packed: ColumnOrName) -> Column:
@@ -36,4 +37,5 @@ def distinct_names(packed: ColumnOrName) -> Column:
 
 def trimmed_names(packed: ColumnOrName) -> Column:
     """The pieces stripped of outer white space, without those that this leaves empty."""
-    return F.array_remove(F.transform(pieces(packed), strip), "")
+    edge = f"[^{SEPARATOR}{WHITE_SPACE}]"
+    return F.regexp_extract_all(column(packed), F.lit(f"{edge}(?:[^{SEPARATOR}]*{edge})?"), 0)

@@ -13,9 +13,9 @@ from reeltally.functions.columns import ColumnOrName, column
 DECIMAL_TEXT = r"\A\s*+[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 INTEGER_TEXT = r"\A\s*+[+-]?+[0-9]++\s*+\z"
 
-# Holds the digits of any everyday double, and leaves Spark room to sum 10^19 ratings.
-EXACT_TYPE = "decimal(28,18)"
-_EXACT_MAGNITUDES = (1e-6, 1e8)
+# Exact sums count in units of the fourteenth decimal, the last that a double holds of a rating.
+EXACT_TYPE = "decimal(38,14)"
+_EXACT_MAGNITUDES = (1e-4, 1e8)
 
 Rounding = Callable[[Column], Column]
 
@@ -32,13 +32,15 @@ def finite_or_null(value: ColumnOrName) -> Column:
 
 def parse_number(text: ColumnOrName) -> Column:
     """The finite ASCII decimal that the text spells, as a double; null for any other text."""
-    value = column(text).try_cast("double")
-    return F.when(column(text).rlike(DECIMAL_TEXT) & is_finite(value), value)
+    text = column(text)
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_TEXT) & is_finite(value), value)
 
 
 def parse_integer(text: ColumnOrName) -> Column:
     """The 64-bit integer that the text spells in ASCII digits; null for any other text."""
-    return F.when(column(text).rlike(INTEGER_TEXT), column(text).try_cast("bigint"))
+    text = column(text)
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
 def whole_part(value: ColumnOrName) -> Column:
@@ -61,18 +63,32 @@ def half_even(value: Column) -> Column:
     return F.bround(value, 2)
 
 
+def _sum_in_units(value: Column) -> Column:
+    # Doubles add whole numbers without error, and several times faster than decimals do. So each
+    # value is cut into two whole numbers, and only their sums become decimals.
+    thousandths = F.rint(value * 1e3)
+    units = F.rint((value - thousandths / 1e3) * 1e14)
+    coarse, fine = (F.sum(part).try_cast("decimal(24,0)") for part in (thousandths, units))
+    return coarse * 10**11 + fine
+
+
+def exact_sum(value: ColumnOrName) -> Column:
+    """Aggregate: the sum of finite doubles as written, to 14 decimals, as an ``EXACT_TYPE``."""
+    units = _sum_in_units(column(value)).cast("string")
+    return F.concat(units, F.lit("E-14")).cast(EXACT_TYPE)
+
+
 def exact_mean(value: ColumnOrName, rounding: Rounding = unrounded) -> Column:
-    """Aggregate: the mean of finite doubles, worked out in decimal and returned as a double.
+    """Aggregate: the mean of finite doubles as written, whatever the order of the rows.
 
     A floating-point sum depends on the order of its terms, which is enough to tip a mean of
-    7.125 either way or to separate two equal means. Only a group whose values are too large or
-    too small for the decimal type falls back to floating point.
+    7.125 either way or to separate two equal means. Only a group whose values are all tiny, or
+    that has a huge one, falls back to floating point.
     """
     value = column(value)
-    smallest, largest = _EXACT_MAGNITUDES
-    in_decimal = F.avg(F.when(F.abs(value) <= largest, value.try_cast(EXACT_TYPE)))
-    fits = F.max(F.abs(value)).between(smallest, largest)
-    return F.when(fits, rounding(in_decimal).cast("double")).otherwise(rounding(F.avg(value)))
+    exact = F.try_divide(_sum_in_units(value), F.count(value)).cast("double") / 1e14
+    fits = F.max(F.abs(value)).between(*_EXACT_MAGNITUDES)
+    return rounding(F.when(fits, exact).otherwise(F.avg(value)))
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Checks and scaling for grey-scale images of written digits."""
+"""Checks on grey-scale images of written digits and on their labels."""
 
 from __future__ import annotations
 
@@ -11,31 +11,18 @@ SIDE = 28
 PIXELS = SIDE * SIDE
 DIGITS = 10
 
-# The brightest grey value, and the mean and spread with which the classifiers' inputs are scaled.
-PIXEL_SCALE = 255.0
-PIXEL_MEAN = 0.1307
-PIXEL_STD = 0.3081
-
 
 def is_whole_image(pixels: ColumnOrName) -> Column:
     """Whether the array has exactly 784 pixels and none of them is null; never null."""
-    background = F.lit(0).cast("smallint")
+    pixels, no_grey = column(pixels), F.lit(-1).cast("smallint")
     # Looking for a value that is absent gives null just when the array holds a null. This stays
     # in generated code, where exists() would interpret a lambda for every pixel.
-    no_gaps = F.array_contains(F.array_remove(column(pixels), background), background).isNotNull()
-    return F.size(column(pixels)).eqNullSafe(PIXELS) & no_gaps
+    found = F.array_contains(pixels, no_grey)
+    found_in_rest = F.array_contains(F.array_remove(pixels, no_grey), no_grey)
+    return F.size(pixels).eqNullSafe(PIXELS) & (found.eqNullSafe(False) | found_in_rest.isNotNull())
 
 
 def is_digit(label: ColumnOrName) -> Column:
     """Whether the label is one of 0 to 9; never null."""
-    return column(label).isNotNull() & column(label).between(0, DIGITS - 1)
-
-
-def standardised(
-    pixels: ColumnOrName,
-    scale: float = PIXEL_SCALE,
-    mean: float = PIXEL_MEAN,
-    std: float = PIXEL_STD,
-) -> Column:
-    """``(pixel / scale - mean) / std`` for every pixel, as ``array<float>``."""
-    return F.transform(column(pixels), lambda pixel: ((pixel / scale - mean) / std).cast("float"))
+    label = column(label)
+    return label.isNotNull() & label.between(0, DIGITS - 1)

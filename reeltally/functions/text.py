@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.columns import ColumnOrName, column
 
 # Unicode White_Space and the four ASCII separator controls: what Python's str.split() splits on.
-_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
+WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
 # The spellings of "no value" that spreadsheet tools write and pandas reads as missing.
 MISSING_MARKERS = (
@@ -35,12 +35,12 @@ MISSING_MARKERS = (
 
 def words(text: ColumnOrName) -> Column:
     """The runs of characters between white space, with case and punctuation kept."""
-    return F.regexp_extract_all(column(text), F.lit(f"[^{_SPACE}]+"), 0)
+    return F.regexp_extract_all(column(text), F.lit(f"[^{WHITE_SPACE}]+"), 0)
 
 
 def strip(text: ColumnOrName) -> Column:
     """The text without white space of any script at either end."""
-    return F.regexp_replace(column(text), rf"\A[{_SPACE}]++|(?<![{_SPACE}])[{_SPACE}]++\z", "")
+    return F.regexp_extract(column(text), f"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?", 0)
 
 
 def is_missing(text: ColumnOrName) -> Column:

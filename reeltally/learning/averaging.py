@@ -16,15 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.learning.adam import Adam
+from reeltally.learning.inputs import inputs_of, labels_of
 from reeltally.learning.network import Network, tally
 from reeltally.learning.progress import TrainedModel
-from reeltally.learning.tasks import Batches, blocks, inputs_of, labels_of, sum_over_tasks
+from reeltally.learning.tasks import Batches, blocks, sum_over_tasks
 from reeltally.reporting import log
-from reeltally.session import shuffle_partitions
+from reeltally.session import cores
 from reeltally.sources.scratch import cached
 
 # A task with fewer images would take too few steps in an epoch to learn much.
 _MIN_IMAGES_PER_TASK = 256
+# A task with more would be costly to run again after a failure.
+_MAX_IMAGES_PER_TASK = 1_000_000
 
 
 def train_by_averaging(
@@ -42,7 +45,8 @@ def train_by_averaging(
     count = images.count()
     if count == 0:
         return []
-    tasks = max(1, min(count // _MIN_IMAGES_PER_TASK, shuffle_partitions(images.sparkSession)))
+    tasks = min(count // _MIN_IMAGES_PER_TASK, cores(images.sparkSession))
+    tasks = max(tasks, math.ceil(count / _MAX_IMAGES_PER_TASK))
     steps_per_epoch = math.ceil(count / tasks / batch_size)
     shares = (
         images.repartition(tasks, "image_id")

@@ -9,10 +9,11 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
+from reeltally.learning.inputs import inputs_of, labels_of
 from reeltally.learning.network import Network, tally
 from reeltally.learning.progress import Progress, TrainedModel
 from reeltally.learning.scoring import Evaluation, evaluate
-from reeltally.learning.tasks import Batches, blocks, inputs_of, labels_of, sum_over_tasks
+from reeltally.learning.tasks import Batches, blocks, sum_over_tasks
 from reeltally.reporting import log
 from reeltally.sources.scratch import cached
 

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.operators.ranking import number_rows
 from reeltally.operators.skew import slice_in_order
-from reeltally.sources.scratch import checkpoint
+from reeltally.sources.scratch import checkpoint, materialise
 
 
 def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -44,9 +45,11 @@ def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> Data
     )
 
 
-def describe_groups(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def describe_by_counting(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group: ``cnt`` values and ``missing`` nulls, and the values' ``mean``, sample
     ``stddev``, ``min``, exact ``median`` and ``max``.
+
+    Only distinct values are shuffled, which suits values on a scale, such as ratings.
     """
     number, equal, below, cnt = map(F.col, (value, "equal", "below", "cnt"))
     # The lower middle value is the last with under half of the values below it, the upper one
@@ -68,3 +71,33 @@ def describe_groups(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
             F.max(number).alias("max"),
         )
     )
+
+
+def describe_by_sorting(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The same as ``describe_by_counting``, for measurements, which seldom repeat.
+
+    The rows are sorted once across the cluster, where a group fills a range of places, and its
+    median is looked up in the middle of that range. Equal values are ordered by a hash of the
+    whole row, so that they can be spread over tasks as well.
+    """
+    hashed = rows.select(*keys, value, F.hash(*rows.columns).alias("_tie"))
+    numbered = number_rows(hashed, [*keys, F.asc_nulls_last(value), "_tie"])
+    groups = numbered.groupBy(*keys).agg(
+        F.min("place").alias("_first"),
+        F.count(value).alias("cnt"),
+        F.count_if(F.col(value).isNull()).alias("missing"),
+        F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("stddev"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+    )
+    middle = F.explode(F.expr("array(_first + (cnt - 1) div 2, _first + cnt div 2)"))
+    # Once stored their size is known, and Spark broadcasts them if they are few.
+    middles = materialise(groups.withColumn("place", middle).drop("_first"), "middles")
+    return (
+        numbered.select("place", F.col(value).alias("_middle"))
+        .join(middles, "place")
+        .groupBy(*middles.drop("place").columns)
+        .agg(F.sum(F.col("_middle") / 2).alias("median"))
+        .select(*keys, "cnt", "missing", "mean", "stddev", "min", "median", "max")
+    )

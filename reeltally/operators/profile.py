@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.columns import ColumnOrName, column
 from reeltally.functions.numbers import parse_integer, parse_number, percentage
-from reeltally.functions.text import is_missing, shorten
+from reeltally.functions.text import is_missing, null_if_missing, shorten
 from reeltally.operators.ranking import top
 
 _VALUE_KINDS = ("missing", "integer", "decimal", "text")
@@ -79,7 +79,7 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return one_pass_report(rows, F.array(*lines))
 
 
-def infer_types(rows: DataFrame) -> DataFrame:
+def infer_types(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The narrowest type that each text column's values allow, and how many are of each kind."""
 
     def kind(name: str) -> Column:
@@ -91,14 +91,14 @@ def infer_types(rows: DataFrame) -> DataFrame:
             .otherwise("text")
         )
 
-    kinds = rows.select(*[kind(name).alias(name) for name in rows.columns])
+    kinds = rows.select(*[kind(name).alias(name) for name in columns or rows.columns])
     lines = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(ordinal).alias("ordinal"),
             *[F.count_if(column(name) == each).alias(f"{each}_cnt") for each in _VALUE_KINDS],
         )
-        for ordinal, name in enumerate(rows.columns, start=1)
+        for ordinal, name in enumerate(kinds.columns, start=1)
     ]
     inferred = (
         F.when(F.col("text_cnt") > 0, "string")
@@ -109,6 +109,13 @@ def infer_types(rows: DataFrame) -> DataFrame:
     return one_pass_report(kinds, F.array(*lines)).withColumn("inferred_type", inferred)
 
 
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """The text columns converted as ``infer_types`` allows, with missing-value markers as nulls."""
+    convert = {"bigint": parse_integer, "double": parse_number, "string": null_if_missing}
+    types = dict(infer_types(rows).select("column_name", "inferred_type").collect())
+    return rows.select(*[convert[types[name]](name).alias(name) for name in rows.columns])
+
+
 def cast_failures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The texts in these columns that are no numbers, with their share of each column's failures."""
     failures = (

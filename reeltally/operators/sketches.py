@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reeltally.functions.columns import column
@@ -84,11 +84,12 @@ def frequent_values(rows: DataFrame, name: str, min_share: float) -> DataFrame:
         F.count("*").alias("cnt"),
         F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
     )
-    merged = partial.agg(
+    # A constant key, because without any key Spark fails on a task that has no sketch to combine.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("cnt").alias("total"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )
-    items: Column = F.expr(f"approx_top_k_estimate(sketch, {most_reported})")
+    items = F.expr(f"approx_top_k_estimate(sketch, {most_reported})")
     return (
         merged.select(F.inline(items), "total")
         .where(F.col("count") >= 0.75 * min_share * F.col("total"))

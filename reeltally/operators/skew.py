@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.session import shuffle_partitions
+from reeltally.session import cores, shuffle_partitions
 
 # A key with fewer rows than this is no burden to a task.
 HOT_KEY_ROWS = 50_000
@@ -22,8 +22,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     A large input has enough splits and is returned as it is, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
+    wanted = cores(rows.sparkSession)
+    return rows if rows.rdd.getNumPartitions() >= wanted else rows.repartition(wanted, *keys)
 
 
 def hot_key_test(

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from reeltally.functions import lists
 from reeltally.functions.numbers import exact_mean, half_up
 from reeltally.functions.text import words
-from reeltally.operators.distribution import describe_groups
+from reeltally.operators.distribution import describe_by_counting
 from reeltally.operators.ranking import top_per_group
 from reeltally.plans.movies.charts import TREND_YEARS
 from reeltally.plans.movies.cleaning import (
     clean_movies,
-    load_clean_movies,
+    movie_clean_rows,
     per_distinct_genre,
     per_genre,
 )
@@ -32,7 +32,7 @@ def describe_genres(movies: DataFrame) -> DataFrame:
     pieces = per_genre(movies)
     ids = pieces.groupBy("genre").agg(F.count_distinct("movie_id").alias("movies"))
     return (
-        describe_groups(pieces, ["genre"], "rating_score")
+        describe_by_counting(pieces, ["genre"], "rating_score")
         .join(ids, "genre")
         .select(
             "genre",
@@ -184,37 +184,37 @@ def estimate_genre_means(raw: DataFrame, fraction: float = 0.1, seed: int = 0) -
 
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of every genre's ratings."""
-    return describe_genres(load_clean_movies(spark, data_dir))
+    return describe_genres(movie_clean_rows(spark, data_dir))
 
 
 def year_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean rating from 1950 to 2020, with the previous year's and a five-year mean."""
-    return yearly_trend(load_clean_movies(spark, data_dir))
+    return yearly_trend(movie_clean_rows(spark, data_dir))
 
 
 def genre_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's output, share and mean rating from 1950 to 2020."""
-    return yearly_genre_shares(load_clean_movies(spark, data_dir))
+    return yearly_genre_shares(movie_clean_rows(spark, data_dir))
 
 
 def genre_pair_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which genres occur together, and how such movies are rated."""
-    return genre_pairs(load_clean_movies(spark, data_dir))
+    return genre_pairs(movie_clean_rows(spark, data_dir))
 
 
 def country_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings by country and genre, with totals that count no movie twice."""
-    return cross_countries_and_genres(load_clean_movies(spark, data_dir))
+    return cross_countries_and_genres(movie_clean_rows(spark, data_dir))
 
 
 def director_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every director's count, mean rating and best movie."""
-    return summarise_directors(load_clean_movies(spark, data_dir))
+    return summarise_directors(movie_clean_rows(spark, data_dir))
 
 
 def genre_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words in each genre's summaries."""
-    return frequent_summary_words(load_clean_movies(spark, data_dir))
+    return frequent_summary_words(movie_clean_rows(spark, data_dir))
 
 
 def sampled_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

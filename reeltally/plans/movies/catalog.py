@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from reeltally.operators.periods import constant_periods
 from reeltally.operators.ranking import last_per_key
 from reeltally.operators.skew import lookup_join
-from reeltally.plans.movies.cleaning import clean_movies, load_clean_movies
+from reeltally.plans.movies.cleaning import clean_movies, movie_clean_rows
 from reeltally.sources.scratch import scratch_path
 from reeltally.sources.store import Table
 from reeltally.sources.tables import read_table
 
 RECORD = ("movie_id", "title", "genres", "rating_score", "rating_count", "collect_count", "year")
+RECORD_SCHEMA = (
+    "movie_id string, title string, genres string, rating_score double, rating_count double, "
+    "collect_count double, year double"
+)
 # What makes one update newer than another; a missing time is the oldest.
 RECENCY = ("fetched_at", "update_id")
 
@@ -74,7 +78,7 @@ def rating_periods(updates: DataFrame) -> DataFrame:
 
 def movie_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean movies, merge the update feed into them and return the stored result."""
-    catalog = create_catalog(load_clean_movies(spark, data_dir), scratch_path(spark, "catalog"))
+    catalog = create_catalog(movie_clean_rows(spark, data_dir), scratch_path(spark, "catalog"))
     updates = clean_movies(read_table(spark, data_dir, "movie_updates"))
     return merge_updates(catalog, updates).drop("fetched_at")
 

@@ -15,7 +15,7 @@ from reeltally.functions.numbers import exact_mean, half_up
 from reeltally.operators import ranking
 from reeltally.operators.distribution import value_distribution
 from reeltally.operators.skew import lookup_join
-from reeltally.plans.movies.cleaning import clean_movies, genre_rows, load_clean_movies, per_genre
+from reeltally.plans.movies.cleaning import clean_movies, genre_rows, movie_clean_rows, per_genre
 from reeltally.plans.movies.genre_rules import CHART_SIZE, best_genres
 from reeltally.sources.archive import unpack_movie_files
 from reeltally.sources.csv import read_csv
@@ -130,12 +130,17 @@ def standard_reports(movies: DataFrame) -> DataFrame:
     return stacked.select("report", place, "genre", "title", "year", "cnt", "rating", "rating_count")
 
 
-def run_analysis_job(spark: SparkSession, input_path: str) -> DataFrame:
-    """Clean movie CSV files once, offer them to SQL text and return the ``standard_reports``."""
+def load_views(spark: SparkSession, input_path: str) -> DataFrame:
+    """Clean movie CSV files once, for any number of queries, and ``register_views`` on them."""
     raw = read_csv(spark, input_path).select(*MOVIE_COLUMNS)
     movies = materialise(clean_movies(raw), "clean-movies")
     register_views(movies)
-    return standard_reports(movies)
+    return movies
+
+
+def run_analysis_job(spark: SparkSession, input_path: str) -> DataFrame:
+    """Clean movie CSV files once, offer them to SQL text and return the ``standard_reports``."""
+    return standard_reports(load_views(spark, input_path))
 
 
 def movie_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,24 +150,34 @@ def movie_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-rated distinct movies."""
-    return best_listings(load_clean_movies(spark, data_dir))
+    return best_listings(movie_clean_rows(spark, data_dir))
+
+
+def year_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean rating of the first thirty years from 1950 on that have movies."""
+    return earliest_years(movie_clean_rows(spark, data_dir))
+
+
+def best_movie_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every genre's highest-rated movie."""
+    return genre_winners(movie_clean_rows(spark, data_dir))
 
 
 def movie_overall_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue in chart order, numbered without gaps."""
-    return rank_all_listings(load_clean_movies(spark, data_dir))
+    return rank_all_listings(movie_clean_rows(spark, data_dir))
 
 
 def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-rated distinct movies of every genre."""
-    return best_listings_per_genre(load_clean_movies(spark, data_dir))
+    return best_listings_per_genre(movie_clean_rows(spark, data_dir))
 
 
 def movie_rank_in_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's place within each of its genres, with the genre's size and mean."""
-    return standings_in_genre(load_clean_movies(spark, data_dir))
+    return standings_in_genre(movie_clean_rows(spark, data_dir))
 
 
 def movie_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that are listed more than once, under one id or several."""
-    return repeated_listings(load_clean_movies(spark, data_dir))
+    return repeated_listings(movie_clean_rows(spark, data_dir))

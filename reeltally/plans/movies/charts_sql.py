@@ -21,6 +21,21 @@ MOVIE_CHART = f"""
 SELECT place::INTEGER AS place, {_LISTING} FROM ({OVERALL_RANKING}) WHERE place <= 10
 """
 
+YEAR_CHART = f"""
+SELECT row_number() OVER (ORDER BY year)::INTEGER AS place, year, count(*) AS cnt,
+       {rounded_mean("rating_score")} AS avg_rating
+FROM {MOVIES}
+WHERE year BETWEEN 1950 AND 2020
+GROUP BY year
+QUALIFY place <= 30
+"""
+
+GENRE_WINNERS = f"""
+SELECT genre, title, rating_score
+FROM {per_genre(MOVIES)}
+QUALIFY row_number() OVER (PARTITION BY genre ORDER BY rating_score DESC, title) = 1
+"""
+
 CHARTS_PER_GENRE = f"""
 SELECT genre, row_number() OVER (PARTITION BY genre {_BEST_FIRST})::INTEGER AS place, {_LISTING}
 FROM (SELECT DISTINCT genre, {_LISTING} FROM {per_genre(MOVIES)})

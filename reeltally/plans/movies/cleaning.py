@@ -62,11 +62,6 @@ def clean_movies(raw: DataFrame, rating_range: tuple[float, float] = RATING_RANG
     )
 
 
-def load_clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean rows of ``movies_raw``."""
-    return clean_movies(read_table(spark, data_dir, "movies_raw"))
-
-
 def per_genre(movies: DataFrame) -> DataFrame:
     """Each movie once per non-empty piece of its genres, untrimmed, as ``genre``."""
     return movies.withColumn("genre", F.explode(lists.pieces("genres"))).where("genre != ''")
@@ -173,6 +168,11 @@ def movie_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_cleaning_job(spark, folder, scratch_path(spark, "clean-movies")).movies
 
 
+def movie_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw movies that cleaning keeps, typed and with their genres filled."""
+    return clean_movies(read_table(spark, data_dir, "movies_raw"))
+
+
 def movie_drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw movies that have all required fields, with missing genres filled in."""
     return drop_incomplete(read_table(spark, data_dir, "movies_raw"))
@@ -195,4 +195,4 @@ def store_genre_rows(movies: DataFrame, output_path: str) -> DataFrame:
 
 def movie_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean movies with one row per movie and genre, and return that table."""
-    return store_genre_rows(load_clean_movies(spark, data_dir), scratch_path(spark, "genre-rows"))
+    return store_genre_rows(movie_clean_rows(spark, data_dir), scratch_path(spark, "genre-rows"))

@@ -39,6 +39,8 @@ DELIVERED_MOVIES = clean(f"({CSV_RECORDS})")
 
 CLEAN_RECORDS = f"SELECT * EXCLUDE (file_id, malformed) FROM {DELIVERED_MOVIES}"
 
+CLEAN_MOVIES = f"SELECT * FROM {MOVIES}"
+
 COMPLETE_MOVIES = """
 SELECT * REPLACE (coalesce(genres, 'Unknown') AS genres)
 FROM movies_raw

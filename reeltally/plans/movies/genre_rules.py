@@ -153,6 +153,11 @@ def load_ratings(spark: SparkSession, input_path: str, markers: bool = False) ->
     return loaded
 
 
+def run_ranged_genre_job(spark: SparkSession, input_path: str) -> DataFrame:
+    """The ten best-rated genres in movie CSV files, counting the ratings from 1 to 10."""
+    return best_genres(load_ratings(spark, input_path).movies, RANGED)
+
+
 def run_genre_rating_job(spark: SparkSession, input_path: str) -> DataFrame:
     """The ten best-rated genres in movie CSV files, counting every numeric rating."""
     return best_genres(load_ratings(spark, input_path).movies, UNRANGED)
@@ -185,17 +190,17 @@ def genre_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ``run_genre_rating_job`` on the files of ``movie_files``."""
+    """The ten best-rated genres in the files of ``movie_files``, counting every numeric rating."""
     return run_genre_rating_job(spark, unpack_movie_files(spark, data_dir))
 
 
 def known_genre_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ``run_known_genre_job`` on the files of ``movie_files``."""
+    """A checked load of the files of ``movie_files``, and their ten best-rated known genres."""
     return run_known_genre_job(spark, unpack_movie_files(spark, data_dir))
 
 
 def trimmed_genre_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ``run_trimmed_genre_job`` on the files of ``movie_files``."""
+    """The ten best-rated genres in the files of ``movie_files``, with names trimmed."""
     return run_trimmed_genre_job(spark, unpack_movie_files(spark, data_dir))
 
 

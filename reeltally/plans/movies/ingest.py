@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.sources.archive import file_id, unpack_numbered_files
-from reeltally.sources.csv import MALFORMED_TEXT, SOURCE_FILE, is_malformed, read_csv
+from reeltally.sources.archive import file_id, unpack_movie_files
+from reeltally.sources.csv import MALFORMED_TEXT, is_malformed, read_csv
+from reeltally.sources.listing import SOURCE_FILE, list_files
 from reeltally.sources.scratch import materialise, scratch_path
 from reeltally.sources.store import Table
 from reeltally.sources.tables import MOVIE_COLUMNS
@@ -35,9 +36,8 @@ def audit_deliveries(spark: SparkSession, input_path: str, quarantine_path: str)
     malformed = findings.where(is_malformed()).select(delivery, SOURCE_FILE, MALFORMED_TEXT)
     Table(spark, quarantine_path).replace(malformed)
 
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(input_path)
     return (
-        findings.unionByName(listing.select(F.col("_metadata.file_path").alias(SOURCE_FILE)), True)
+        findings.unionByName(list_files(spark, input_path), allowMissingColumns=True)
         .groupBy(SOURCE_FILE)
         .agg(
             F.count("lacks_id").alias("records"),
@@ -50,10 +50,10 @@ def audit_deliveries(spark: SparkSession, input_path: str, quarantine_path: str)
 
 def movie_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all files in ``movie_files``, as text, with malformed ones flagged."""
-    return read_deliveries(spark, unpack_numbered_files(spark, data_dir))
+    return read_deliveries(spark, unpack_movie_files(spark, data_dir))
 
 
 def movie_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every file in ``movie_files`` and set its malformed records aside."""
-    folder = unpack_numbered_files(spark, data_dir)
+    folder = unpack_movie_files(spark, data_dir)
     return audit_deliveries(spark, folder, scratch_path(spark, "malformed")).drop(SOURCE_FILE)

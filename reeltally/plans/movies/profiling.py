@@ -11,7 +11,7 @@ from reeltally.operators import profile, sketches
 from reeltally.plans.movies.cleaning import (
     NUMERIC_COLUMNS,
     RATING_RANGE,
-    load_clean_movies,
+    movie_clean_rows,
     with_id,
 )
 from reeltally.sources.tables import read_table, read_table_as_stored
@@ -75,7 +75,7 @@ def movie_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, standard deviation and range of the clean movies' numeric columns."""
-    return profile.numeric_summary(load_clean_movies(spark, data_dir), NUMERIC_COLUMNS)
+    return profile.numeric_summary(movie_clean_rows(spark, data_dir), NUMERIC_COLUMNS)
 
 
 def movie_cleaning_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +96,5 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and tails of the numeric columns, whose means a few hits dominate."""
-    movies = load_clean_movies(spark, data_dir)
+    movies = movie_clean_rows(spark, data_dir)
     return sketches.quantile_estimates(movies, NUMERIC_COLUMNS, REPORTED_PERCENTILES)

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions import lists
@@ -20,49 +20,35 @@ from reeltally.sources.tables import read_table
 FIRST_NEW_YEAR = 2021
 # Years outside this span, such as 0 and 9999, are placeholders and count as unknown.
 _PLAUSIBLE_YEARS = (1880, 2100)
-_NAME_LISTS = ("genres", "countries")
-_HASHED_FEATURES = 512
+_HASHED_FEATURES = 1024
 _RIDGE_PENALTY = 0.05
-
-
-def _numeric_inputs() -> dict[str, Column]:
-    def log_count(name: str) -> Column:
-        count = parse_number(name)
-        return F.when(count >= 0, F.log1p(count))
-
-    year = parse_number("year")
-    known = {
-        "decades": F.when(year.between(*_PLAUSIBLE_YEARS), (year - 2000) / 10),
-        "log_ratings": log_count("rating_count"),
-        "log_collects": log_count("collect_count"),
-    }
-    filled = {name: F.coalesce(value, F.lit(0.0)) for name, value in known.items()}
-    return filled | {f"no_{name}": value.isNull() for name, value in known.items()}
+_NUMBERS = ("decades", "log_ratings", "log_collects")
 
 
 def _with_inputs(raw: DataFrame) -> DataFrame:
-    names = {f"{c}_names": lists.trimmed_names(F.lower(lists.or_unknown(c))) for c in _NAME_LISTS}
-    return raw.withColumns(names | _numeric_inputs())
+    """Add the ``names`` and the ``_NUMBERS``; an unknown number is 0, with a flag to say so."""
+    year, ratings, collects = map(F.col, _NUMBERS)
+    parsed = map(parse_number, ("year", "rating_count", "collect_count"))
+    scaled = [
+        F.when(year.between(*_PLAUSIBLE_YEARS), (year - 2000) / 10),
+        *[F.when(count >= 0, F.log1p(count)) for count in (ratings, collects)],
+    ]
+    inputs = {"names": lists.trimmed_names(F.concat_ws(lists.SEPARATOR, "genres", "countries"))}
+    for name, value in zip(_NUMBERS, scaled):
+        inputs |= {name: F.coalesce(value, F.lit(0.0)), f"no_{name}": value.isNull()}
+    return raw.withColumns(dict(zip(_NUMBERS, parsed))).withColumns(inputs)
 
 
 def fit_rating_model(rated: DataFrame) -> PipelineModel:
     """Fit the model to raw movies whose ``rating_score`` is already a number."""
-    stages = []
-    for name in _NAME_LISTS:
-        stages += [
-            HashingTF(
-                inputCol=f"{name}_names",
-                outputCol=f"{name}_flags",
-                numFeatures=_HASHED_FEATURES,
-                binary=True,
-            ),
-            Normalizer(inputCol=f"{name}_flags", outputCol=f"{name}_shares", p=1.0),
-        ]
-    inputs = [f"{name}_shares" for name in _NAME_LISTS] + list(_numeric_inputs())
-    stages += [
+    inputs = ["name_shares", *_NUMBERS, *[f"no_{name}" for name in _NUMBERS]]
+    stages = [
+        HashingTF(inputCol="names", outputCol="flags", numFeatures=_HASHED_FEATURES, binary=True),
+        Normalizer(inputCol="flags", outputCol="name_shares", p=1.0),
         VectorAssembler(inputCols=inputs, outputCol="features"),
-        LinearRegression(
-            labelCol="rating_score", solver="normal", regParam=_RIDGE_PENALTY, aggregationDepth=4
+        # Unlike LinearRegression, this makes no second pass for a summary that nobody asked for.
+        GeneralizedLinearRegression(
+            labelCol="rating_score", regParam=_RIDGE_PENALTY, aggregationDepth=4
         ),
     ]
     return Pipeline(stages=stages).fit(_with_inputs(rated))

@@ -7,7 +7,7 @@ The runs are logged in the form of ``bench_runs``, so every report in ``run_time
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +62,11 @@ def benchmark_in_session(
 
 
 def benchmark_in_new_sessions(
-    input_path: str, executor_counts: Sequence[int] = EXECUTOR_COUNTS, runs: int = TIMED_RUNS
+    input_path: str,
+    executor_counts: Sequence[int] = EXECUTOR_COUNTS,
+    runs: int = TIMED_RUNS,
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> list[TimedRun]:
     """The timed runs on movie CSV files, each size in a session of one-core executors of its own.
 
@@ -70,19 +74,19 @@ def benchmark_in_new_sessions(
     """
     if SparkSession.getActiveSession() is not None:
         raise RuntimeError("stop the active session first: executors are fixed when one starts")
+    with create_session(WORKLOAD, master, settings) as probe:
+        is_local = runs_on_one_machine(probe)
     bench_id, timed = time.time_ns(), []
-    probe = create_session()
-    local = runs_on_one_machine(probe)
-    probe.stop()
     for executors in executor_counts:
-        settings = {
+        sized = {
+            **(settings or {}),
             "spark.dynamicAllocation.enabled": "false",
             "spark.executor.instances": str(executors),
             "spark.executor.cores": "1",
             "spark.cores.max": str(executors),
         }
-        master = f"local[{executors}]" if local else None
-        with create_session(f"{WORKLOAD}-x{executors}", master, settings) as spark:
+        sized_master = f"local[{executors}]" if is_local else master
+        with create_session(f"{WORKLOAD}-x{executors}", sized_master, sized) as spark:
             movies = load_ratings(spark, input_path).movies
             timed += time_genre_chart(movies, bench_id, executors, runs)
     return timed

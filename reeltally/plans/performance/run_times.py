@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import finite_or_null, is_finite
-from reeltally.operators.distribution import describe_groups
+from reeltally.operators.distribution import describe_by_sorting
 from reeltally.sources.tables import read_table
 
 RUN_KEY = ("bench_id", "config", "run")
@@ -54,7 +54,7 @@ def scaling_report(runs: DataFrame) -> DataFrame:
 def summarise_run_times(runs: DataFrame) -> DataFrame:
     """Per workload and configuration: timed and failed runs, and how the times are distributed."""
     times = _each_once(runs, "workload", "seconds").withColumn("seconds", finite_or_null("seconds"))
-    return describe_groups(times, ["workload", "config"], "seconds").select(
+    return describe_by_sorting(times, ["workload", "config"], "seconds").select(
         "workload",
         "config",
         F.col("cnt").alias("runs"),

@@ -39,6 +39,25 @@ def epoch_losses(logs: DataFrame) -> DataFrame:
     )
 
 
+def loss_curves(logs: DataFrame) -> DataFrame:
+    """Each job's loss per epoch over all workers, beside the first worker's.
+
+    A training loop prints only the latter, and ``printed_gap`` says how far off that is.
+    """
+    counted = F.col("batches") - F.col("bad_batches")
+    return (
+        epoch_losses(logs)
+        .groupBy("job_id", "epoch")
+        .agg(
+            F.count("*").alias("workers"),
+            F.try_divide(F.sum(F.col("mean_loss") * counted), F.sum(counted)).alias("mean_loss"),
+            F.max(F.when(F.col("shard") == 0, F.col("mean_loss"))).alias("printed_loss"),
+            F.max("seconds").alias("slowest_seconds"),
+        )
+        .withColumn("printed_gap", F.col("printed_loss") - F.col("mean_loss"))
+    )
+
+
 def compare_world_sizes(logs: DataFrame) -> DataFrame:
     """Per experiment and number of workers: examples per second against one worker's.
 
@@ -68,6 +87,11 @@ def epoch_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return epoch_losses(read_table(spark, data_dir, "batch_losses"))
 
 
+def job_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's loss per epoch over all workers, and how far the printed loss strays from it."""
+    return loss_curves(read_table(spark, data_dir, "batch_losses"))
+
+
 def training_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much data-parallel training gains over one worker in each experiment."""
     return compare_world_sizes(read_table(spark, data_dir, "batch_losses"))

@@ -1,16 +1,34 @@
 """The results of ``training_logs`` as DuckDB SQL."""
 
-EPOCH_LOSSES = """
+_LAST_ATTEMPTS = """(
+    SELECT DISTINCT * FROM batch_losses QUALIFY attempt = max(attempt) OVER (PARTITION BY job_id)
+)"""
+
+EPOCH_LOSSES = f"""
 SELECT job_id, epoch, shard, count(*) AS batches, sum(batch_size)::BIGINT AS samples,
        count(*) - count(*) FILTER (isfinite(loss)) AS bad_batches,
        avg(loss) FILTER (isfinite(loss)) AS mean_loss,
        sum(loss * batch_size) FILTER (isfinite(loss))
            / nullif(sum(batch_size) FILTER (isfinite(loss)), 0) AS weighted_loss,
        sum(seconds) FILTER (isfinite(seconds)) AS seconds
-FROM (SELECT DISTINCT * FROM batch_losses QUALIFY attempt = max(attempt) OVER (PARTITION BY job_id))
+FROM {_LAST_ATTEMPTS}
 GROUP BY job_id, epoch, shard
 """
 
+LOSS_CURVES = f"""
+SELECT job_id, epoch, count(DISTINCT shard) AS workers,
+       avg(loss) FILTER (isfinite(loss)) AS mean_loss,
+       avg(loss) FILTER (isfinite(loss) AND shard = 0) AS printed_loss,
+       max(shard_seconds) AS slowest_seconds,
+       printed_loss - mean_loss AS printed_gap
+FROM (
+    SELECT *, sum(seconds) FILTER (isfinite(seconds)) OVER (PARTITION BY job_id, epoch, shard)
+                  AS shard_seconds
+    FROM {_LAST_ATTEMPTS}
+)
+GROUP BY job_id, epoch
+"""
+
 WORLD_SIZE_SPEEDUP = """
 WITH steps AS (
     SELECT experiment_id, world_size, job_id, sum(batch_size) AS samples, max(seconds) AS seconds

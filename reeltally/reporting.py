@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Row
 
@@ -20,6 +20,15 @@ def format_rows(rows: Sequence[Row]) -> str:
     return "\n".join("  ".join(map(str.ljust, line, widths)).rstrip() for line in lines)
 
 
+def format_bars(seconds: Mapping[str, float], width: int = 40) -> str:
+    """A bar chart of a few labelled times, the longest of which fills ``width``."""
+    longest, label_width = max(seconds.values(), default=0), max(map(len, seconds), default=0)
+    return "\n".join(
+        f"{label:{label_width}}  {'#' * round(width * time / (longest or 1)):{width}}  {time:.3f} s"
+        for label, time in seconds.items()
+    )
+
+
 def log_rows(title: str, rows: Sequence[Row]) -> None:
     """Log a few rows as a titled table."""
     log.info("%s\n%s", title, format_rows(rows))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -32,6 +33,24 @@ def create_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings within the block, except those for which the session has own values."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the session can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions into which the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

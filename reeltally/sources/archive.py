@@ -6,43 +6,63 @@ by line. The executors write them out again, unchanged but for a final line brea
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.columns import ColumnOrName, column
 from reeltally.operators.skew import spread
+from reeltally.sources import folders
 from reeltally.sources.scratch import scratch_path
 from reeltally.sources.tables import read_table
 
-# A delivery's number is part of its path: 'file_id=17/<any name>', or '<any name>17.csv'.
-_ID_IN_FOLDER = r"/file_id=(-?[0-9]++)/"
-_ID_IN_NAME = r"([0-9]++)[.]csv[^/]*+\z"
+# A delivery's number is part of its path: 'file_id=17' anywhere, or else '<any name>17.csv'.
+_ID_RULES = (r"/file_id=(-?[0-9]++)", r"([0-9]++)[.]csv[^/]*+\z")
+
+# The most subfolders that Spark lists without starting a task for each.
+_FILES_PER_LOT = 32
 
 
 def file_id(path: ColumnOrName) -> Column:
     """The number of the delivery stored at this path; null if the path shows none."""
-    found = [F.regexp_extract(column(path), rule, 1) for rule in (_ID_IN_FOLDER, _ID_IN_NAME)]
-    return F.coalesce(*[F.nullif(text, F.lit("")) for text in found]).try_cast("bigint")
+    found = [F.regexp_extract(column(path), rule, 1).try_cast("bigint") for rule in _ID_RULES]
+    return F.coalesce(*found)
 
 
 def land_files(files: DataFrame, folder: str) -> None:
-    """Add each row's ``content`` to the folder, as the one file in ``file_id=<its id>``."""
-    contents = spread(files.select("file_id", "content"), "file_id")
-    contents.write.mode("append").partitionBy("file_id").text(folder)
+    """Add each row's ``content`` below the folder, as one file whose path shows its ``file_id``."""
+    files = files.select("file_id", "content")
+    folders.create(files.sparkSession, folder)
+    if mounted := folders.mounted_path(files.sparkSession, folder):
+        _land_on_mount(files, mounted)
+    else:
+        _land_in_lots(files, folder)
 
 
-def unpack_numbered_files(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with all of ``movie_files``, under paths that ``file_id`` understands."""
-    folder = scratch_path(spark, "movie-files")
-    land_files(read_table(spark, data_dir, "movie_files"), folder)
-    return folder
+def _land_on_mount(files: DataFrame, folder: str) -> None:
+    """Write plain files; on a mount, Spark's writer would start three processes for each."""
+
+    def write(file: Row) -> None:
+        hidden = Path(folder, f".{uuid.uuid4().hex}")
+        hidden.write_bytes(file.content + b"\n")
+        hidden.rename(Path(folder, f"file_id={file.file_id}.csv"))
+
+    files.withColumn("content", F.col("content").cast("binary")).foreach(write)
+
+
+def _land_in_lots(files: DataFrame, folder: str) -> None:
+    """Write a folder per file, in lots that Spark commits and lists in one go."""
+    lot = F.expr(f"monotonically_increasing_id() div {_FILES_PER_LOT}")
+    lots = spread(files, "file_id").withColumn("lot", lot)
+    lots.write.mode("append").partitionBy("lot", "file_id").text(folder)
 
 
 def unpack_movie_files(spark: SparkSession, data_dir: str) -> str:
-    """A new flat folder with all of ``movie_files``: quicker to list, but without their ids."""
+    """A new folder with all of ``movie_files``."""
     folder = scratch_path(spark, "movie-files")
-    files = spread(read_table(spark, data_dir, "movie_files"), "file_id")
-    files.select("content").write.option("maxRecordsPerFile", 1).text(folder)
+    land_files(read_table(spark, data_dir, "movie_files"), folder)
     return folder
 
 

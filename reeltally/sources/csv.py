@@ -18,17 +18,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reeltally.functions.columns import column
-from reeltally.sources.tables import MICRO_BATCH_BYTES, MOVIE_COLUMNS
+from reeltally.session import cores
+from reeltally.sources.csv_splits import split_records
+from reeltally.sources.listing import SOURCE_FILE, Paths, list_files, listing_in_bulk
+from reeltally.sources.tables import MOVIE_COLUMNS
 
-SOURCE_FILE = "source_file"
 MALFORMED_TEXT = "malformed_text"
 
-_DIALECT = {
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
+# One task parses a file of up to this size sooner than several can agree on its records.
+WHOLE_FILE_BYTES = 32 * 2**20
+
+_QUOTE = '"'
+_FIELDS = {
+    "quote": _QUOTE,
+    "escape": _QUOTE,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": MALFORMED_TEXT,
+}
+_FILES = {
+    **_FIELDS,
+    "header": "true",
+    "multiLine": "true",
+    "recursiveFileLookup": "true",
     # Fields are counted only if all of them are parsed, whichever ones the query needs.
     "columnPruning": "false",
     # Left to itself, Spark takes a file's first line ending for all of them and runs records
@@ -37,25 +48,40 @@ _DIALECT = {
     "lineSep": "\n",
     "comment": "\r",
 }
-_FILES = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
-
-
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str] = MOVIE_COLUMNS) -> DataFrame:
-    """The records of a CSV file, or of all files below a folder, local or in an object store."""
-    parsed = spark.read.schema(_schema(columns)).options(**_FILES).csv(path)
-    return _records(parsed, F.col("_metadata.file_path"), columns)
 
 
-def stream_csv(
+def read_csv(
     spark: SparkSession,
-    folder: str,
+    path: Paths,
     columns: Sequence[str] = MOVIE_COLUMNS,
-    batch_bytes: int = MICRO_BATCH_BYTES,
+    escape: str = _QUOTE,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The records of the CSV files that are below the folder or land there, each file once."""
-    reader = spark.readStream.schema(_schema(columns))
-    parsed = reader.options(maxBytesPerTrigger=batch_bytes, **_FILES).csv(folder)
-    return _records(parsed, F.col("_metadata.file_path"), columns)
+    """The records of CSV files, or of all files below a folder, local or in an object store.
+
+    A file goes to one task, unless it exceeds both ``whole_file_bytes`` and one core's share of
+    the input. Such a file would hold up the job, so it is split among many. Files that put another
+    ``escape`` before a quote than a second quote, such as a backslash, are always read whole.
+    """
+    source, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    with listing_in_bulk(spark):
+        parsed = spark.read.schema(_schema(columns)).options(**_FILES).csv(path, escape=escape)
+        # Spark applies a filter on the size to its list of files, without opening any.
+        if escape != _QUOTE or parsed.where(size > whole_file_bytes).isEmpty():
+            return _records(parsed, source, columns)
+        (total_bytes,) = list_files(spark, path).agg(F.sum("bytes")).first()
+        is_huge = size > max(whole_file_bytes, total_bytes // cores(spark))
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_huge)
+
+    fields = F.from_csv("text", _schema(columns).toDDL(), _FIELDS)
+    split = split_records(lines).select(F.col("file").alias(SOURCE_FILE), F.inline(F.array(fields)))
+    unsplit = _records(parsed.where(~is_huge), source, columns)
+    return unsplit.unionByName(_records(split, F.col(SOURCE_FILE), columns))
+
+
+def header_columns(spark: SparkSession, path: str) -> list[str]:
+    """The names in the first file's header, as ``columns`` for exports of another layout."""
+    return [name.rstrip("\r") for name in spark.read.options(**_FILES).csv(path).columns]
 
 
 def is_malformed() -> Column:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -15,6 +18,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def exact_path(uri: str) -> str:
+    """The path by which readers find just the file that Spark reported under this URI."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in the folder; none if it does not exist."""
     system, location = _resolve(spark, folder)
@@ -23,6 +31,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it; None if it lies in HDFS or an object store."""
+    system, location = _resolve(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def create(spark: SparkSession, folder: str) -> None:
+    """Create the folder unless it exists."""
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which every file system does in one step; fails if it exists."""
     system, location = _resolve(spark, path)

@@ -6,18 +6,20 @@ What is stored there outlives any executor, so a job that loses one carries on f
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext, StorageLevel
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.session import runs_on_one_machine
 from reeltally.sources import folders
 
-_run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_RUN_NAME = f"reeltally-{uuid.uuid4().hex}"
+_run_folders: set[str] = set()
+_run_folders_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,12 +34,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path within this run's own folder, which goes when the application exits."""
-    context = spark.sparkContext
-    if context not in _run_folders:
-        run_folder = folders.join(shared_folder(spark), f"reeltally-{uuid.uuid4().hex}")
-        folders.create_temporary(spark, run_folder)
-        _run_folders[context] = run_folder
-    return folders.join(_run_folders[context], f"{label}-{uuid.uuid4().hex[:12]}")
+    run_folder = folders.join(shared_folder(spark), _RUN_NAME)
+    with _run_folders_lock:
+        if run_folder not in _run_folders:
+            folders.create_temporary(spark, run_folder)
+            _run_folders.add(run_folder)
+    return folders.join(run_folder, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ to a table that the same job reads. Here each write goes to a new folder, and co
 empty marker file of the same name exists::
 
     <path>/00000003-whole-9f2c41d07be3/part-*.parquet
-    <path>/_commits/00000003-whole-9f2c41d07be3
+    <path>/_commits/000000/00000003-whole-9f2c41d07be3
 
 Nothing is ever deleted; ``Table.superseded`` lists the folders that a retention job may remove.
 A table has one writer at a time.
@@ -14,7 +14,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ from reeltally.sources import folders
 _COMMITS = "_commits"
 _WHOLE = "whole"
 _ADDED = "added"
+# Markers are filed by the hundred, so finding the newest stays quick after years of micro-batches.
+_SHELF_DIGITS = 6
 
 
 @dataclass(frozen=True)
@@ -37,18 +39,20 @@ class Table:
 
     def version(self) -> int:
         """The number of the last finished write, or -1 if there is none."""
-        commits = self._commits()
-        return int(commits[-1].split("-")[0]) if commits else -1
+        return next((int(name.split("-")[0]) for name in self._newest_first()), -1)
 
     def parts(self) -> list[str]:
         """The Parquet folders that make up the table: its last replacement and later additions."""
-        commits = self._commits()
-        first = max((i for i, name in enumerate(commits) if f"-{_WHOLE}-" in name), default=0)
-        return [folders.join(self.path, name) for name in commits[first:]]
+        parts = []
+        for name in self._newest_first():
+            parts.append(folders.join(self.path, name))
+            if f"-{_WHOLE}-" in name:
+                break
+        return parts[::-1]
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which no new reader needs."""
-        written = [folders.join(self.path, name) for name in self._commits()]
+        written = [folders.join(self.path, name) for name in self._newest_first()]
         current = set(self.parts())
         return [folder for folder in written if folder not in current]
 
@@ -72,8 +76,10 @@ class Table:
         """Add ``rows`` to the table."""
         self._commit(rows, _ADDED, version, ())
 
-    def _commits(self) -> list[str]:
-        return folders.list_names(self.spark, folders.join(self.path, _COMMITS))
+    def _newest_first(self) -> Iterator[str]:
+        commits = folders.join(self.path, _COMMITS)
+        for shelf in reversed(folders.list_names(self.spark, commits)):
+            yield from reversed(folders.list_names(self.spark, folders.join(commits, shelf)))
 
     def _commit(
         self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str]
@@ -85,5 +91,11 @@ class Table:
         name = f"{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         folder = folders.join(self.path, name)
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        folders.create_marker(self.spark, folders.join(self.path, _COMMITS, name))
+        marker = folders.join(self.path, _COMMITS, name[:_SHELF_DIGITS], name)
+        folders.create_marker(self.spark, marker)
         return folder
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The rows at a path, whether it holds a ``Table`` or plain Parquet."""
+    return spark.read.parquet(*(Table(spark, path).parts() or [path]))

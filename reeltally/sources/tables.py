@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.sources import folders
+from reeltally.sources.listing import file_stream_reader
 
 # The fields of a movie export, in file order.
 MOVIE_COLUMNS = (
@@ -64,5 +65,5 @@ def stream_table(
     """The table as a stream: its present files, then those added to it."""
     # A stream takes a plain path for a folder; written as a pattern, it may also be one file.
     pattern = folders.join(data_dir, f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    reader = file_stream_reader(spark).option("maxBytesPerTrigger", batch_bytes)
+    return reader.schema(SCHEMAS[name]).parquet(pattern)

@@ -1,0 +1,29 @@
+"""A count and an exact sum of ratings per genre, which later rows can add to or take back."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reeltally.functions.numbers import EXACT_TYPE, exact_sum
+
+SCHEMA = f"genre string, cnt bigint, total {EXACT_TYPE}"
+
+
+def of_pieces(pieces: DataFrame, sign: Column) -> DataFrame:
+    """What rows with a genre add to its totals or, with a ``sign`` of -1, take back."""
+    total = exact_sum(sign * F.col("rating_score"))
+    return pieces.groupBy("genre").agg(F.sum(sign).alias("cnt"), total.alias("total"))
+
+
+def add_up(totals: DataFrame) -> DataFrame:
+    """The sums over rows alike in all other columns, without those that have no rating left."""
+    keys = totals.drop("cnt", "total").columns
+    sums = totals.groupBy(*keys).agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total"))
+    return sums.where("cnt IS DISTINCT FROM 0")
+
+
+def means(totals: DataFrame) -> DataFrame:
+    """Each genre's ``cnt`` and unrounded ``avg_rating``."""
+    mean = F.col("total").cast("double") / F.col("cnt")
+    return totals.where("genre IS NOT NULL").select("genre", "cnt", mean.alias("avg_rating"))

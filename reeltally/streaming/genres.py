@@ -1,23 +1,18 @@
-"""Genre reports that follow raw movies as they arrive, as rows or as CSV files."""
+"""Genre reports that follow a stream of raw movies, with one row of state per genre."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.functions.numbers import EXACT_TYPE
 from reeltally.operators.ranking import number_rows
 from reeltally.plans.movies.cleaning import clean_movies, per_genre
 from reeltally.plans.movies.genre_rules import best_genres_first, genre_means
-from reeltally.sources.archive import land_files
-from reeltally.sources.csv import stream_csv
 from reeltally.sources.scratch import cached, scratch_path
 from reeltally.sources.store import Table
-from reeltally.sources.tables import read_table, stream_table
-from reeltally.streaming.live_table import LiveTable, for_each_new_batch
+from reeltally.sources.tables import stream_table
+from reeltally.streaming.live_table import for_each_new_batch
 
 
 def genre_chart_table(spark: SparkSession, path: str) -> Table:
@@ -55,45 +50,6 @@ def maintain_genre_leaders(raw: DataFrame, path: str, interval: str | None = Non
     return for_each_new_batch(leaders, table, table.replace, interval, "complete")
 
 
-def sum_genre_totals(rows: DataFrame) -> DataFrame:
-    """Add up ``cnt`` and ``total`` per genre, without the genres in which both come to nothing."""
-    sums = rows.groupBy("genre").agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total"))
-    return sums.where("cnt != 0 OR total != 0")
-
-
-def genre_totals_of(pieces: DataFrame, sign: Column) -> DataFrame:
-    """What rows with a genre add to its totals or, with a ``sign`` of -1, take back exactly."""
-    total = (sign * F.col("rating_score")).cast(EXACT_TYPE)
-    return sum_genre_totals(pieces.select("genre", sign.alias("cnt"), total.alias("total")))
-
-
-def genre_totals(spark: SparkSession, path: str) -> LiveTable:
-    """A stored count and sum of ratings for each genre."""
-    table = Table(spark, path, "genre string, cnt bigint, total decimal(38,18)")
-    return LiveTable(table, sum_genre_totals, max_parts=1)
-
-
-def stored_genre_means(spark: SparkSession, path: str) -> DataFrame:
-    """``cnt`` and the unrounded ``avg_rating`` of each genre in the ``genre_totals`` at a path."""
-    mean = (F.col("total") / F.col("cnt")).cast("double")
-    return genre_totals(spark, path).read().select("genre", "cnt", mean.alias("avg_rating"))
-
-
-def refresh_genre_means(spark: SparkSession, input_path: str, path: str) -> DataFrame:
-    """Count the CSV files that landed since the last refresh, and return the stored means.
-
-    The list of counted files is kept in the checkpoint beside the totals. Only other files are
-    read, and a refresh that was stopped takes the same files again and stores them once.
-    """
-
-    def summarise(pieces: DataFrame) -> DataFrame:
-        return genre_totals_of(pieces, F.lit(1))
-
-    pieces = per_genre(clean_movies(stream_csv(spark, input_path))).select("genre", "rating_score")
-    genre_totals(spark, path).follow(pieces, summarise, None).awaitTermination()
-    return stored_genre_means(spark, path)
-
-
 def stream_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``movies_raw`` into the chart of all genres, and return that."""
     path = scratch_path(spark, "genre-chart")
@@ -106,27 +62,3 @@ def stream_best_movie_per_genre(spark: SparkSession, data_dir: str) -> DataFrame
     path = scratch_path(spark, "genre-leaders")
     maintain_genre_leaders(stream_table(spark, data_dir, "movies_raw"), path).awaitTermination()
     return genre_leaders_table(spark, path).read()
-
-
-def _in_earlier_half(files: DataFrame) -> Column:
-    arrival = ["landed_at", "file_id"]
-    numbered = number_rows(files.select(*arrival), arrival)
-    middle = numbered.where(F.col("place") == (numbered.count() + 1) // 2)
-    return F.struct(*arrival) <= middle.select(F.struct(*arrival)).scalar()
-
-
-def genre_rating_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the deliveries of ``movie_files`` and return the stored means after each refresh.
-
-    The first refresh follows the earlier half of the files and the second the rest. The third
-    finds nothing new.
-    """
-    files = read_table(spark, data_dir, "movie_files")
-    landing, path = scratch_path(spark, "landing"), scratch_path(spark, "genre-totals")
-    is_early, results = _in_earlier_half(files), []
-    for number, landed in enumerate([is_early, ~is_early, None], start=1):
-        if landed is not None:
-            land_files(files.where(landed), landing)
-        means = refresh_genre_means(spark, landing, path)
-        results.append(means.select(F.lit(number).alias("refresh_no"), "*"))
-    return reduce(DataFrame.unionByName, results)

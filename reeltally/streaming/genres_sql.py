@@ -1,7 +1,7 @@
 """The final results of ``genres`` as DuckDB SQL."""
 
 from reeltally.functions.fragments_sql import rounded_mean
-from reeltally.plans.movies.cleaning_sql import DELIVERED_MOVIES, MOVIES, per_genre
+from reeltally.plans.movies.cleaning_sql import MOVIES, per_genre
 from reeltally.plans.movies.genre_rules_sql import ranked_genres
 
 GENRE_CHART = ranked_genres(per_genre(MOVIES), rounded_mean("rating_score"))
@@ -13,14 +13,3 @@ QUALIFY row_number() OVER (
     PARTITION BY genre ORDER BY rating_score DESC, title NULLS LAST, movie_id
 ) = 1
 """
-
-REFRESHED_MEANS = f"""
-WITH first_seen AS (
-    SELECT file_id, ntile(2) OVER (ORDER BY landed_at, file_id) AS first_no FROM movie_files
-), seen AS (
-    SELECT file_id, unnest(range(first_no, 4))::INTEGER AS refresh_no FROM first_seen
-)
-SELECT refresh_no, genre, count(*) AS cnt, avg(rating_score) AS avg_rating
-FROM {per_genre(DELIVERED_MOVIES)} JOIN seen USING (file_id)
-GROUP BY refresh_no, genre
-"""

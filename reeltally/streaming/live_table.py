@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.session import default_settings
 from reeltally.sources import folders
+from reeltally.sources.listing import listing_in_bulk
 from reeltally.sources.store import Table
 
 Step = Callable[[DataFrame], DataFrame]
@@ -25,24 +27,9 @@ _STATE_ON_DISK = {
 }
 
 
-def start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
-    """Start a query with its checkpoint inside its output, so that the two cannot drift apart."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = folders.join(path, "_checkpoint")
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Give the queries started within RocksDB state, unless the session has chosen otherwise."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return default_settings(spark, _STATE_ON_DISK)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -108,7 +95,10 @@ def for_each_new_batch(
     interval: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Start calling ``store`` on each micro-batch whose number is above the table's version."""
+    """Start calling ``store`` on each micro-batch whose number is above the table's version.
+
+    The query's checkpoint lies within the table's folder, so that the two cannot drift apart.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.version() < batch_id:
@@ -117,4 +107,7 @@ def for_each_new_batch(
             # The rows are stored, but the query's state moves on only if they are computed.
             batch.write.format("noop").mode("append").save()
 
-    return start(stream.writeStream.outputMode(mode).foreachBatch(handle), table.path, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+    with listing_in_bulk(stream.sparkSession):
+        return writer.start(checkpointLocation=folders.join(table.path, "_checkpoint"))

@@ -1,4 +1,4 @@
-"""Movie tables that follow CSV deliveries and the feed of re-fetched records."""
+"""Tables that follow the feed of re-fetched movie records."""
 
 from __future__ import annotations
 
@@ -7,47 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.functions.numbers import parse_number
-from reeltally.plans.movies.catalog import RECENCY, RECORD, newest_updates
+from reeltally.plans.movies.catalog import RECENCY, RECORD, RECORD_SCHEMA, newest_updates
 from reeltally.plans.movies.cleaning import RATING_RANGE, clean_movies, per_distinct_genre
 from reeltally.sources import folders
-from reeltally.sources.archive import file_id, unpack_numbered_files
-from reeltally.sources.csv import SOURCE_FILE, stream_csv
 from reeltally.sources.scratch import cached, scratch_path
 from reeltally.sources.store import Table
 from reeltally.sources.tables import stream_table
-from reeltally.streaming.genres import genre_totals, genre_totals_of, stored_genre_means
+from reeltally.streaming import genre_totals
 from reeltally.streaming.live_table import (
     LiveTable,
     first_arrivals,
     for_each_new_batch,
-    start,
     state_on_disk,
 )
 
-_RECORD_SCHEMA = (
-    "movie_id string, title string, genres string, rating_score double, rating_count double, "
-    "collect_count double, year double"
-)
 _SECONDS_PER_DAY = 86_400
 
 
-def maintain_ingested_movies(
-    spark: SparkSession, input_path: str, path: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append the clean records of each CSV file that lands to a Parquet folder, exactly once."""
-    movies = clean_movies(stream_csv(spark, input_path))
-    rows = movies.select(file_id(SOURCE_FILE).alias("file_id"), *RECORD)
-    return start(rows.writeStream.format("parquet").option("path", path), path, interval)
-
-
-def ingested_movies(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that ``maintain_ingested_movies`` has stored."""
-    return spark.read.schema(f"file_id bigint, {_RECORD_SCHEMA}").parquet(path)
-
-
 def newest_records(spark: SparkSession, path: str) -> LiveTable:
     """The table that ``maintain_newest_records`` keeps."""
-    schema = f"{_RECORD_SCHEMA}, update_id bigint, fetched_at timestamp"
+    schema = f"{RECORD_SCHEMA}, update_id bigint, fetched_at timestamp"
     return LiveTable(Table(spark, path, schema), newest_updates)
 
 
@@ -63,6 +42,11 @@ def maintain_newest_records(
     return newest_records(updates.sparkSession, path).follow(records, newest_updates, interval)
 
 
+def _current_totals(spark: SparkSession, path: str) -> LiveTable:
+    table = Table(spark, folders.join(path, "totals"), genre_totals.SCHEMA)
+    return LiveTable(table, genre_totals.add_up, max_parts=1)
+
+
 def _genre_changes(counted: DataFrame, arrived: DataFrame) -> DataFrame:
     """What the genre totals gain and lose where an arrived record displaces a counted one."""
     record = F.struct(*RECENCY, "genres", "rating_score")
@@ -75,7 +59,7 @@ def _genre_changes(counted: DataFrame, arrived: DataFrame) -> DataFrame:
     )
     signed = F.explode(F.create_map(F.lit(-1), "old", F.lit(1), "new")).alias("sign", "record")
     entries = displaced.select(signed).select("sign", "record.genres", "record.rating_score")
-    return genre_totals_of(per_distinct_genre(entries), F.col("sign"))
+    return genre_totals.of_pieces(per_distinct_genre(entries), F.col("sign"))
 
 
 def maintain_current_genre_means(
@@ -88,7 +72,7 @@ def maintain_current_genre_means(
     """
     spark = updates.sparkSession
     records = clean_movies(updates).select("movie_id", *RECENCY, "genres", "rating_score")
-    totals = genre_totals(spark, folders.join(path, "totals"))
+    totals = _current_totals(spark, path)
     counted = LiveTable(Table(spark, folders.join(path, "records"), records.schema), newest_updates)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -102,7 +86,7 @@ def maintain_current_genre_means(
 
 def current_genre_means(spark: SparkSession, path: str) -> DataFrame:
     """The means that ``maintain_current_genre_means`` keeps, with each genre's ``movies``."""
-    means = stored_genre_means(spark, folders.join(path, "totals"))
+    means = genre_totals.means(_current_totals(spark, path).read())
     return means.withColumnRenamed("cnt", "movies")
 
 
@@ -144,13 +128,6 @@ def daily_trend(spark: SparkSession, path: str) -> DataFrame:
     return _daily_totals(spark, path).read().withColumn("avg_rating", mean).drop("total")
 
 
-def stream_movie_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the files of ``movie_files`` into a table of clean records, and return that."""
-    path = scratch_path(spark, "ingested-movies")
-    maintain_ingested_movies(spark, unpack_numbered_files(spark, data_dir), path).awaitTermination()
-    return ingested_movies(spark, path)
-
-
 def stream_movie_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``movie_updates`` into a table of each movie's newest record, and return that."""
     path = scratch_path(spark, "newest-records")

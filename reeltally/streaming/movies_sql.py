@@ -1,9 +1,7 @@
 """The final results of ``movies`` as DuckDB SQL."""
 
-from reeltally.plans.movies.catalog_sql import NEWEST_UPDATES, RECORD
-from reeltally.plans.movies.cleaning_sql import DELIVERED_MOVIES, clean, per_distinct_genre
-
-INGESTED_MOVIES = f"SELECT file_id, {RECORD} FROM {DELIVERED_MOVIES}"
+from reeltally.plans.movies.catalog_sql import NEWEST_UPDATES
+from reeltally.plans.movies.cleaning_sql import clean, per_distinct_genre
 
 NEWEST_RECORDS = NEWEST_UPDATES
 

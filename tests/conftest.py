@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    with create_session("reeltally-tests", "local[*]", settings) as session:
+    # A task gets a second attempt, as it would on a cluster.
+    with create_session("reeltally-tests", "local[*,2]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 
@@ -32,13 +33,19 @@ def set_conf(spark):
         spark.conf.set(key, value)
 
     yield change
-    for key, value in earlier.items():
+    for key, value in reversed(earlier.items()):
         if value is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def uncoalesced(set_conf):
+    """Keep every shuffle at eight partitions, so that few rows still cross their borders."""
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -15,6 +15,21 @@ NAN, INF = float("nan"), float("inf")
 MIDNIGHT = datetime(2025, 3, 2, tzinfo=timezone.utc)
 HEADER = ",".join(MOVIE_COLUMNS)
 
+# Few enough records to work every report out by hand.
+EXPORT = f"""{HEADER}
+1,"Up, and ""away"" again",Drama/War,9,120,30,1994,Avia,Ko,"two
+lines"
+2,Second,Drama/ War/Unknown,8,80,9,1994.0,Avia,Lu,
+3,No genres,,5,1,1,2001,,,
+4,Empty list,[],6,3.1k,1,1949,,,
+N/A,Marked id,War,4,7,7,2020,,,
+6,Unrated,Drama,0,0,0,1980,,,
+7,Unreadable,Drama,NaN,5,5,1980,,,
+,No id,Drama,10,5,5,1980,,,
+8,Only slashes,/,9,5,5,1980,,,
+9,Cut short,Drama,8
+"""
+
 ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),

@@ -1,13 +1,19 @@
-"""Comparing Spark results with DuckDB and with plain Python."""
+"""Comparing Spark results with DuckDB and with plain Python, and stopping jobs midway."""
 
+import itertools
 import math
 import os
+from contextlib import contextmanager
 from datetime import datetime
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
+from reeltally.sources import folders
 from reeltally.sources.tables import SCHEMAS
 
 
@@ -65,6 +71,41 @@ def assert_matches_sql(result, sql, data_dir):
     assert_same_rows(*([row.values() for row in table.to_pylist()] for table in tables))
 
 
+def write_files(folder, contents):
+    """Write each text of a dictionary to the file of that name, and return the folder's path."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+def evaluate(spark, expression, values, kind="string"):
+    """What a function of a column gives for each of the values, in their order."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")
+    return [result for (result,) in rows.select(expression("value")).collect()]
+
+
+def largest_partition(rows):
+    """The share of the rows that the busiest task holds."""
+    sizes = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@contextmanager
+def stopped_before_commit(number=1):
+    """Expect the block to fail as a job would that stops just before committing that write."""
+    calls, create_marker = itertools.count(1), folders.create_marker
+
+    def stop_or_create(spark, path):
+        if next(calls) == number:
+            raise OSError("stopped on purpose")
+        create_marker(spark, path)
+
+    with mock.patch.object(folders, "create_marker", stop_or_create):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def physical_plan(rows):
     """The text of the plan by which Spark computes the rows."""
     return rows._jdf.queryExecution().executedPlan().toString()
