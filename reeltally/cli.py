@@ -93,10 +93,7 @@ def refresh(args: Namespace) -> DataFrame:
 
 def follow(args: Namespace) -> DataFrame:
     """Append the clean records of movie CSV files to a table as they land, each file once."""
-    spark = _session(args)
-    query = deliveries.maintain_ingested_movies(spark, args.input, args.table, args.interval)
-    query.awaitTermination()
-    return deliveries.ingested_movies(spark, args.table).read()
+    return deliveries.run_ingest(_session(args), args.input, args.table, args.interval)
 
 
 def count_words(args: Namespace) -> DataFrame:
@@ -118,7 +115,7 @@ def ingest_digits(args: Namespace) -> DataFrame:
 
 
 def train(args: Namespace) -> DataFrame:
-    """Train the convolutional classifier; given the same run folder again, it goes on from there."""
+    """Train the convolutional classifier; given the same run folder again, it resumes."""
     return training.run_cnn_training(_images(args), args.run, _schedule(args, args.workers))
 
 

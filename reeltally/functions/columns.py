@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """The column of exactly that name, dots and backticks included, as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of exactly that name, dots and backticks included."""
-    if isinstance(value, Column):
-        return value
-    return F.col("`" + value.replace("`", "``") + "`")
+    """The column itself, or the column of exactly that name."""
+    return value if isinstance(value, Column) else F.expr(quoted(value))
 
 
 def long_array(values: Iterable[int]) -> Column:

@@ -21,13 +21,15 @@ from reeltally.learning.network import Network, tally
 from reeltally.learning.progress import TrainedModel
 from reeltally.learning.tasks import Batches, blocks, sum_over_tasks
 from reeltally.reporting import log
-from reeltally.session import cores
 from reeltally.sources.scratch import cached
 
-# A task with fewer images would take too few steps in an epoch to learn much.
-_MIN_IMAGES_PER_TASK = 256
-# A task with more would be costly to run again after a failure.
-_MAX_IMAGES_PER_TASK = 1_000_000
+
+def _number_of_tasks(images: int) -> int:
+    """A power of two that grows with the root of the data, whatever the size of the cluster.
+
+    More data thus means both more tasks and more steps for each to learn from.
+    """
+    return 2 ** max(0, math.floor(math.log2(math.sqrt(images) / 8)))
 
 
 def train_by_averaging(
@@ -45,8 +47,7 @@ def train_by_averaging(
     count = images.count()
     if count == 0:
         return []
-    tasks = min(count // _MIN_IMAGES_PER_TASK, cores(images.sparkSession))
-    tasks = max(tasks, math.ceil(count / _MAX_IMAGES_PER_TASK))
+    tasks = _number_of_tasks(count)
     steps_per_epoch = math.ceil(count / tasks / batch_size)
     shares = (
         images.repartition(tasks, "image_id")

@@ -70,4 +70,5 @@ def train_full_batch(
             optimiser.step(gradient, learning_rate)
             progress.finish_epoch(**line)
         (last,) = evaluate(examples, network, [optimiser.parameters])
-    return TrainedModel(optimiser.parameters, [*progress.history, report(last)] if last.images else [])
+    history = [*progress.history, report(last)] if last.images else []
+    return TrainedModel(optimiser.parameters, history)

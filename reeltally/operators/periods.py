@@ -79,12 +79,13 @@ def _hot_periods(observations: DataFrame) -> DataFrame:
         F.max_by("valid_to", "slice").alias("valid_to"),
         F.sum("observations").alias("observations"),
     )
+    part = F.struct("key", "slice").alias("part")
     # At most one row for each shuffle partition and one for each hot key.
-    offsets = edges.where(opens_slice).select("key", "slice", F.col("period_no").alias("first_no"))
+    offsets = edges.where(opens_slice).select(part, F.col("period_no").alias("first_no"))
     inner = (
         local.where(~at_cut)
-        .withColumn("part", F.struct("key", "slice"))
-        .join(F.broadcast(offsets.select(F.struct("key", "slice").alias("part"), "first_no")), "part")
+        .select("*", part)
+        .join(F.broadcast(offsets), "part")
         .withColumn("period_no", F.col("first_no") + F.col("local_no") - 1)
     )
     return joined_up.unionByName(inner.select(*_PERIOD))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reeltally.functions.columns import ColumnOrName, column
+from reeltally.functions.columns import ColumnOrName, column, quoted
 from reeltally.functions.numbers import parse_integer, parse_number, percentage
 from reeltally.functions.text import is_missing, null_if_missing, shorten
 from reeltally.operators.ranking import top
@@ -40,16 +40,15 @@ def null_counts(columns: Sequence[str]) -> Column:
     """Aggregate: the lines of ``missing_profile``, for observing a table while it is written."""
     total = F.count("*")
 
-    def line(name: str) -> Column:
-        nulls = total - F.count(column(name))
+    def line(name: Column, filled: Column) -> Column:
         return F.struct(
-            F.lit(name).alias("column_name"),
-            nulls.alias("null_cnt"),
+            name.alias("column_name"),
+            (total - filled).alias("null_cnt"),
             total.alias("total"),
-            percentage(nulls, total).alias("null_pct"),
+            percentage(total - filled, total).alias("null_pct"),
         )
 
-    return F.array(*map(line, columns))
+    return F.zip_with(F.lit(list(columns)), F.array(*[F.count(column(c)) for c in columns]), line)
 
 
 def missing_profile(rows: DataFrame) -> DataFrame:
@@ -83,12 +82,11 @@ def infer_types(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     """The narrowest type that each text column's values allow, and how many are of each kind."""
 
     def kind(name: str) -> Column:
-        text = column(name).cast("string")
         return (
-            F.when(is_missing(text), "missing")
-            .when(parse_integer(text).isNotNull(), "integer")
-            .when(parse_number(text).isNotNull(), "decimal")
-            .otherwise("text")
+            F.when(is_missing(column(name).cast("string")), "missing")
+            .when(parse_number(name).isNull(), "text")
+            .when(parse_integer(name).isNull(), "decimal")
+            .otherwise("integer")
         )
 
     kinds = rows.select(*[kind(name).alias(name) for name in columns or rows.columns])
@@ -96,7 +94,7 @@ def infer_types(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(ordinal).alias("ordinal"),
-            *[F.count_if(column(name) == each).alias(f"{each}_cnt") for each in _VALUE_KINDS],
+            *[F.expr(f"count_if({quoted(name)} = '{k}') AS {k}_cnt") for k in _VALUE_KINDS],
         )
         for ordinal, name in enumerate(kinds.columns, start=1)
     ]
@@ -117,7 +115,7 @@ def with_inferred_types(rows: DataFrame) -> DataFrame:
 
 
 def cast_failures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The texts in these columns that are no numbers, with their share of each column's failures."""
+    """The texts in these columns that are no numbers, with their counts and shares per column."""
     failures = (
         rows.unpivot([], [column(name) for name in columns], "column_name", "raw_value")
         .where(F.col("raw_value").isNotNull() & parse_number("raw_value").isNull())

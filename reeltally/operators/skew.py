@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.columns import quoted
 from reeltally.session import cores, shuffle_partitions
 
 # A key with fewer rows than this is no burden to a task.
@@ -35,7 +36,7 @@ def hot_key_test(
     chooses how rows are spread over tasks, so results never depend on what the sample saw.
     """
     sample = rows.select(*keys).sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows), seed=0)
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     hot = (
         sample.groupBy(F.expr(key_hash).alias("key_hash"))
         .agg(F.count("*").alias("seen"))
@@ -48,6 +49,12 @@ def hot_key_test(
     return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hot)})")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -57,15 +64,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows, of which one key may have very many, to a lookup that has few per key.
 
-    The rows of a hot key are salted with the partition they come from, and its lookup rows are
-    repeated once per salt. Spark still broadcasts a lookup that it finds small enough. The keys
-    must have the same types on both sides.
+    A small lookup is left for Spark to broadcast. Otherwise the rows of a hot key are salted with
+    the partition they come from, and its lookup rows are repeated once per salt. The keys must
+    have the same types on both sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched lookup rows, as {how!r} would")
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
         raise ValueError(f"the keys {list(keys)} must have the same types on both sides")
-    is_hot = hot_key_test(rows, keys, hot_rows)
+    is_hot = None if fits_broadcast(lookup) else hot_key_test(rows, keys, hot_rows)
     if is_hot is None:
         return rows.join(lookup, list(keys), how)
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)

@@ -29,10 +29,11 @@ def _with_labels(scores: DataFrame, images: DataFrame, how: str) -> DataFrame:
 
 def log_probabilities(scores: DataFrame) -> DataFrame:
     """One ``log_prob`` per digit for every row with ten finite scores."""
+    log_prob = log_probability("score", "top", "normaliser").alias("log_prob")
     return (
         _with_normaliser(scores.where(are_complete("scores", DIGITS)))
         .select("score_id", "top", "normaliser", F.posexplode("scores").alias("digit", "score"))
-        .select("score_id", "digit", log_probability("score", "top", "normaliser").alias("log_prob"))
+        .select("score_id", "digit", log_prob)
     )
 
 
@@ -41,8 +42,8 @@ def model_losses(scores: DataFrame, images: DataFrame) -> DataFrame:
 
     Rows without ten finite scores or without a labelled image are counted as ``skipped``.
     """
-    usable = F.when(are_complete("scores", DIGITS), F.col("scores"))
-    labelled = _with_labels(scores.select("model_id", "image_id", usable.alias("scores")), images, "left")
+    usable = F.when(are_complete("scores", DIGITS), F.col("scores")).alias("scores")
+    labelled = _with_labels(scores.select("model_id", "image_id", usable), images, "left")
     judged = _with_normaliser(labelled).select(
         "model_id",
         (0 - log_probability(F.get("scores", "label"), "top", "normaliser")).alias("loss"),

@@ -10,7 +10,7 @@ from reeltally.functions.numbers import exact_mean, half_up
 from reeltally.functions.text import words
 from reeltally.operators.distribution import describe_by_counting
 from reeltally.operators.ranking import top_per_group
-from reeltally.plans.movies.charts import TREND_YEARS
+from reeltally.plans.movies.charts import TREND_YEARS, best_movie
 from reeltally.plans.movies.cleaning import (
     clean_movies,
     movie_clean_rows,
@@ -75,7 +75,7 @@ def yearly_genre_shares(movies: DataFrame, years: tuple[int, int] = TREND_YEARS)
 
 
 def genre_pairs(movies: DataFrame) -> DataFrame:
-    """The genres that movies name together: how often, how well rated, and the ``lift`` over chance.
+    """The genres named together: how often, how well rated, and their ``lift`` over chance.
 
     Pairs come from within each distinct list of genres, after the movies with equal lists are
     summed up. ``ALL`` joins every list, so that the same table also holds each genre's own count
@@ -131,8 +131,6 @@ def cross_countries_and_genres(movies: DataFrame) -> DataFrame:
 def summarise_directors(movies: DataFrame) -> DataFrame:
     """Each director's rows, distinct movies, mean rating and best movie."""
     directors = F.array_distinct(lists.trimmed_names("directors"))
-    title = F.col("title")
-    best_first = F.struct((-F.col("rating_score")).alias("negated"), title.isNull(), title)
     return (
         movies.where(F.col("directors") != lists.EMPTY_LIST)
         .withColumn("director", F.explode(directors))
@@ -140,14 +138,14 @@ def summarise_directors(movies: DataFrame) -> DataFrame:
         .agg(
             *_count_and_mean(),
             F.count_distinct("movie_id").alias("movies"),
-            F.min(best_first).alias("best"),
+            best_movie().alias("best"),
         )
         .select(
             "director",
             "cnt",
             "movies",
             "avg_rating",
-            (-F.col("best.negated")).alias("best_rating"),
+            F.col("best.rating_score").alias("best_rating"),
             F.col("best.title").alias("best_title"),
         )
     )

@@ -9,7 +9,7 @@ from reeltally.operators.periods import constant_periods
 from reeltally.operators.ranking import last_per_key
 from reeltally.operators.skew import lookup_join
 from reeltally.plans.movies.cleaning import clean_movies, movie_clean_rows
-from reeltally.sources.scratch import scratch_path
+from reeltally.sources.scratch import materialise, scratch_path
 from reeltally.sources.store import Table
 from reeltally.sources.tables import read_table
 
@@ -46,27 +46,31 @@ def merge_updates(catalog: Table, updates: DataFrame) -> DataFrame:
     A movie with updates ends up as one row with the values of its newest one. Its ``status`` is
     'updated' if the catalogue was created with it, else 'inserted'; all other rows are 'kept'.
     Rows remember their update, so one that is older or comes again changes nothing.
+
+    The changes are stored first. If they are few, Spark broadcasts their ids, and the catalogue
+    is rewritten without being shuffled.
     """
     stored = catalog.read()
-    original = stored.where(F.col("status") == "kept")
-    version = F.struct(*RECENCY, *RECORD[1:])
-    claims = stored.select(
-        "movie_id",
-        F.when(F.col("status") != "kept", version).alias("version"),
-        (F.col("status") != "inserted").alias("known"),
-    ).unionByName(updates.select("movie_id", version.alias("version"), F.lit(False).alias("known")))
-    changed = (
-        claims.groupBy("movie_id")
-        .agg(F.max("version").alias("version"), F.bool_or("known").alias("known"))
-        .where(F.col("version").isNotNull())
-        .select(
-            "movie_id",
-            "version.*",
-            F.when(F.col("known"), "updated").otherwise("inserted").alias("status"),
-        )
+    changes = materialise(_changes(stored, newest_updates(updates)), "changes")
+    if changes.isEmpty():
+        return stored
+    untouched = lookup_join(stored, changes.select("movie_id"), ["movie_id"], "left_anti")
+    return catalog.replace(untouched.unionByName(changes))
+
+
+def _changes(stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """The updates that are newer than what is stored, as rows of the catalogue."""
+    # A movie that was updated before has just one row, so these maxima are that row's values.
+    held = stored.groupBy("movie_id").agg(
+        F.bool_or(F.col("status") != "inserted").alias("known"),
+        F.struct(*[F.max(name).alias(name) for name in RECENCY]).alias("held"),
+    )
+    return (
+        newest.join(held, "movie_id", "left")
+        .where(F.col("held").isNull() | (F.struct(*RECENCY) > F.col("held")))
+        .withColumn("status", F.when(F.col("known"), "updated").otherwise("inserted"))
+        .select(*stored.columns)
     )
-    kept = lookup_join(original, updates.select("movie_id").distinct(), ["movie_id"], "left_anti")
-    return catalog.replace(kept.unionByName(changed))
 
 
 def rating_periods(updates: DataFrame) -> DataFrame:

@@ -37,6 +37,17 @@ def best_listings_first() -> list[Column]:
     ]
 
 
+def best_movie(*tie_breakers: str) -> Column:
+    """Aggregate: a struct of the highest ``rating_score``, and that movie's ``title``.
+
+    A tie goes to the lowest title, null last, and then to the lowest of the further columns named,
+    which the struct holds too.
+    """
+    title, negated = F.col("title"), (-F.col("rating_score")).alias("negated")
+    best = F.min(F.struct(negated, title.isNull(), title, *tie_breakers))
+    return best.withField("rating_score", -best["negated"])
+
+
 def best_listings(movies: DataFrame, size: int = CHART_SIZE) -> DataFrame:
     """The chart of the highest-rated listings."""
     return ranking.top_distinct(movies.select(*LISTING), best_listings_first(), size)
@@ -107,7 +118,7 @@ def repeated_listings(movies: DataFrame) -> DataFrame:
 
 
 def register_views(movies: DataFrame) -> None:
-    """Offer clean movies to SQL text as ``movies``, and their rows per genre as ``movie_genres``."""
+    """Offer clean movies to SQL text as ``movies`` and, per genre, as ``movie_genres``."""
     movies.createOrReplaceTempView("movies")
     genre_rows(movies).createOrReplaceTempView("movie_genres")
 
@@ -126,8 +137,8 @@ def standard_reports(movies: DataFrame) -> DataFrame:
         for name, rows in reports.items()
     ]
     stacked = reduce(lambda above, below: above.unionByName(below, True), parts)
-    place = F.col("place").cast("int")
-    return stacked.select("report", place, "genre", "title", "year", "cnt", "rating", "rating_count")
+    values = ("genre", "title", "year", "cnt", "rating", "rating_count")
+    return stacked.select("report", F.col("place").cast("int"), *values)
 
 
 def load_views(spark: SparkSession, input_path: str) -> DataFrame:

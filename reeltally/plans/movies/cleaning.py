@@ -148,10 +148,12 @@ def run_cleaning_job(spark: SparkSession, input_path: str, output_path: str) ->
     profile = Observation()
     profiled = raw.observe(profile, null_counts(raw.columns).alias("lines"))
     movies = Table(spark, output_path).replace(clean_movies(profiled))
+    # Splitting a huge file takes a pass over it, which its first rows do not need.
+    unsplit = with_id(read_csv(spark, input_path, whole_file_bytes=None))
     run = CleaningRun(
         movies=movies,
         schema=schema_report(raw),
-        first_rows=raw.select(*[shorten(name, 20).alias(name) for name in raw.columns]).take(5),
+        first_rows=unsplit.select(*[shorten(name, 20).alias(name) for name in raw.columns]).take(5),
         missing=profile.get["lines"],
         summary=numeric_summary(movies, NUMERIC_COLUMNS).collect(),
     )
@@ -181,8 +183,9 @@ def movie_drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw movies into two tables and return the rejected ones with their reasons."""
     raw = read_table_as_stored(spark, data_dir, "movies_raw")
-    triage = quarantine_rejects(raw, scratch_path(spark, "accepted"), scratch_path(spark, "rejects"))
-    return triage.rejected.select("movie_id", "title", "rating_score", "reason")
+    paths = scratch_path(spark, "accepted"), scratch_path(spark, "rejected")
+    rejected = quarantine_rejects(raw, *paths).rejected
+    return rejected.select("movie_id", "title", "rating_score", "reason")
 
 
 def store_genre_rows(movies: DataFrame, output_path: str) -> DataFrame:

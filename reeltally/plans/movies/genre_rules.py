@@ -71,10 +71,11 @@ def genre_means(movies: DataFrame, rule: GenreRule = RANGED) -> DataFrame:
     if rule.ratings_in_range:
         movies = movies.where(F.col("rating_score").between(*RATING_RANGE))
     genre = rule.genre(F.col("genre"), F.col("genres") == UNKNOWN)
+    mean = exact_mean("rating_score", rule.rounding)
     return (
         per_genre(movies)
         .groupBy(genre.alias("genre"))
-        .agg(F.count("*").alias("cnt"), exact_mean("rating_score", rule.rounding).alias("avg_rating"))
+        .agg(F.count("*").alias("cnt"), mean.alias("avg_rating"))
         .where("genre != ''")
     )
 
@@ -123,7 +124,7 @@ def compare_rules(movies: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LoadedRatings:
-    """The rated movies of some CSV files, ready for any number of queries, and the load's counts."""
+    """The rated movies of CSV files, ready for any number of queries, and the load's counts."""
 
     movies: DataFrame
     records: int

@@ -76,7 +76,8 @@ def compare_world_sizes(logs: DataFrame) -> DataFrame:
         F.sum("seconds").alias("seconds"),
     )
     workers, rate = F.col("world_size"), F.col("samples") / F.col("seconds")
-    alone = F.max(F.when((workers == 1) & (rate > 0), rate)).over(Window.partitionBy("experiment_id"))
+    experiment = Window.partitionBy("experiment_id")
+    alone = F.max(F.when((workers == 1) & (rate > 0), rate)).over(experiment)
     return totals.withColumn("speedup", F.when(workers >= 1, rate / alone)).withColumn(
         "efficiency_pct", F.try_divide(100 * F.col("speedup"), workers)
     )

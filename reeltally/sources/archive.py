@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.columns import ColumnOrName, column
 from reeltally.operators.skew import spread
+from reeltally.session import default_settings
 from reeltally.sources import folders
 from reeltally.sources.scratch import scratch_path
 from reeltally.sources.tables import read_table
@@ -23,6 +24,8 @@ _ID_RULES = (r"/file_id=(-?[0-9]++)", r"([0-9]++)[.]csv[^/]*+\z")
 
 # The most subfolders that Spark lists without starting a task for each.
 _FILES_PER_LOT = 32
+# Spark decodes 4096 rows at a time, which is too many when each is a whole file.
+_FEW_FILES_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
 
 
 def file_id(path: ColumnOrName) -> Column:
@@ -33,21 +36,25 @@ def file_id(path: ColumnOrName) -> Column:
 
 def land_files(files: DataFrame, folder: str) -> None:
     """Add each row's ``content`` below the folder, as one file whose path shows its ``file_id``."""
-    files = files.select("file_id", "content")
-    folders.create(files.sparkSession, folder)
-    if mounted := folders.mounted_path(files.sparkSession, folder):
-        _land_on_mount(files, mounted)
-    else:
-        _land_in_lots(files, folder)
+    spark, files = files.sparkSession, files.select("file_id", "content")
+    folders.create(spark, folder)
+    with default_settings(spark, _FEW_FILES_AT_ONCE):
+        if mounted := folders.mounted_path(spark, folder):
+            _land_on_mount(files, mounted)
+        else:
+            _land_in_lots(files, folder)
 
 
 def _land_on_mount(files: DataFrame, folder: str) -> None:
     """Write plain files; on a mount, Spark's writer would start three processes for each."""
 
     def write(file: Row) -> None:
-        hidden = Path(folder, f".{uuid.uuid4().hex}")
-        hidden.write_bytes(file.content + b"\n")
-        hidden.rename(Path(folder, f"file_id={file.file_id}.csv"))
+        target = Path(folder, f"file_id={file.file_id}.csv")
+        # A file appears whole or not at all, so a task that is run again skips what it has done.
+        if not target.exists():
+            hidden = target.with_name(f".{uuid.uuid4().hex}")
+            hidden.write_bytes(file.content + b"\n")
+            hidden.rename(target)
 
     files.withColumn("content", F.col("content").cast("binary")).foreach(write)
 

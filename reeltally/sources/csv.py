@@ -11,6 +11,7 @@ absent fields are null and surplus ones are dropped. Besides its fields, every r
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,8 @@ _QUOTE = '"'
 _FIELDS = {
     "quote": _QUOTE,
     "escape": _QUOTE,
+    # Otherwise Spark gives this part to the NUL character, and drops it before a quote.
+    "charToEscapeQuoteEscaping": _QUOTE,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": MALFORMED_TEXT,
 }
@@ -55,28 +58,28 @@ def read_csv(
     path: Paths,
     columns: Sequence[str] = MOVIE_COLUMNS,
     escape: str = _QUOTE,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    whole_file_bytes: int | None = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The records of CSV files, or of all files below a folder, local or in an object store.
 
     A file goes to one task, unless it exceeds both ``whole_file_bytes`` and one core's share of
-    the input. Such a file would hold up the job, so it is split among many. Files that put another
-    ``escape`` before a quote than a second quote, such as a backslash, are always read whole.
+    the input. Such a file would hold up the job, so it is split among many. No file is split if
+    that limit is None, or if a quote's ``escape`` is not a second quote but, say, a backslash.
     """
     source, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    may_split = whole_file_bytes is not None and escape == _QUOTE
     with listing_in_bulk(spark):
-        parsed = spark.read.schema(_schema(columns)).options(**_FILES).csv(path, escape=escape)
+        reader = spark.read.schema(_schema(columns)).options(**_FILES)
+        parsed = reader.csv(path, escape=escape, charToEscapeQuoteEscaping=escape)
         # Spark applies a filter on the size to its list of files, without opening any.
-        if escape != _QUOTE or parsed.where(size > whole_file_bytes).isEmpty():
+        if not may_split or parsed.where(size > whole_file_bytes).isEmpty():
             return _records(parsed, source, columns)
         (total_bytes,) = list_files(spark, path).agg(F.sum("bytes")).first()
         is_huge = size > max(whole_file_bytes, total_bytes // cores(spark))
         lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_huge)
 
-    fields = F.from_csv("text", _schema(columns).toDDL(), _FIELDS)
-    split = split_records(lines).select(F.col("file").alias(SOURCE_FILE), F.inline(F.array(fields)))
-    unsplit = _records(parsed.where(~is_huge), source, columns)
-    return unsplit.unionByName(_records(split, F.col(SOURCE_FILE), columns))
+    split = _records(_parse(split_records(lines), _schema(columns)), F.col(SOURCE_FILE), columns)
+    return _records(parsed.where(~is_huge), source, columns).unionByName(split)
 
 
 def header_columns(spark: SparkSession, path: str) -> list[str]:
@@ -93,6 +96,15 @@ def _schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in (*columns, MALFORMED_TEXT)])
 
 
+def _parse(records: DataFrame, schema: StructType) -> DataFrame:
+    # from_csv ends a record at U+FFFF, so that character is hidden from it.
+    hidden, stand_in = F.lit("\uffff"), F.lit(uuid.uuid4().hex)
+    fields = F.from_csv(F.replace("text", hidden, stand_in), schema.toDDL(), _FIELDS)
+    parsed = records.select(F.col("file").alias(SOURCE_FILE), F.inline(F.array(fields)))
+    restored = [F.replace(column(name), stand_in, hidden).alias(name) for name in schema.names]
+    return parsed.select(SOURCE_FILE, *restored)
+
+
 def _records(parsed: DataFrame, source: Column, columns: Sequence[str]) -> DataFrame:
     carriage_return, empty = F.lit("\r"), F.lit("")
     return parsed.select(

@@ -15,7 +15,7 @@ from reeltally.reporting import log
 from reeltally.sources import folders
 from reeltally.sources.archive import file_id, land_files, unpack_movie_files
 from reeltally.sources.csv import read_csv
-from reeltally.sources.listing import SOURCE_FILE, list_files, watch_files
+from reeltally.sources.listing import SOURCE_FILE, list_files, listing_in_bulk, watch_files
 from reeltally.sources.scratch import scratch_path
 from reeltally.sources.store import Table
 from reeltally.sources.tables import read_table
@@ -57,6 +57,15 @@ def maintain_ingested_movies(
     return for_each_new_batch(arrivals, table, store, interval)
 
 
+def run_ingest(
+    spark: SparkSession, input_path: str, path: str, interval: str | None = None
+) -> DataFrame:
+    """Run ``maintain_ingested_movies`` until it stops, and return the stored table."""
+    with listing_in_bulk(spark):
+        maintain_ingested_movies(spark, input_path, path, interval).awaitTermination()
+    return ingested_movies(spark, path).read()
+
+
 def refresh_ledger(spark: SparkSession, path: str) -> LiveTable:
     """What refreshes store: a row for each counted ``source_file`` and one for each genre."""
     table = Table(spark, path, f"{SOURCE_FILE} string, {genre_totals.SCHEMA}")
@@ -87,9 +96,7 @@ def refresh_genre_means(
 
 def stream_movie_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the files of ``movie_files`` into a table of clean records, and return that."""
-    path = scratch_path(spark, "ingested-movies")
-    maintain_ingested_movies(spark, unpack_movie_files(spark, data_dir), path).awaitTermination()
-    return ingested_movies(spark, path).read()
+    return run_ingest(spark, unpack_movie_files(spark, data_dir), scratch_path(spark, "ingested"))
 
 
 def _in_earlier_half(files: DataFrame) -> Column:

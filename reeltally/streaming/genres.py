@@ -7,12 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.operators.ranking import number_rows
+from reeltally.plans.movies.charts import best_movie
 from reeltally.plans.movies.cleaning import clean_movies, per_genre
 from reeltally.plans.movies.genre_rules import best_genres_first, genre_means
+from reeltally.session import default_settings
 from reeltally.sources.scratch import cached, scratch_path
 from reeltally.sources.store import Table
 from reeltally.sources.tables import stream_table
-from reeltally.streaming.live_table import for_each_new_batch
+from reeltally.streaming.live_table import Store, for_each_new_batch
+
+_STATE_PARTITIONS = 4
+
+
+def _keep_whole(
+    per_genre_state: DataFrame, table: Table, store: Store, interval: str | None
+) -> StreamingQuery:
+    # Every partition commits a state file in every micro-batch, and few genres need few of them.
+    spark = per_genre_state.sparkSession
+    with default_settings(spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+        return for_each_new_batch(per_genre_state, table, store, interval, "complete")
 
 
 def genre_chart_table(spark: SparkSession, path: str) -> Table:
@@ -29,7 +42,7 @@ def maintain_genre_chart(raw: DataFrame, path: str, interval: str | None = None)
             chart = number_rows(means, best_genres_first())
         table.replace(chart.withColumn("place", F.col("place").cast("int")), batch_id)
 
-    return for_each_new_batch(genre_means(clean_movies(raw)), table, store, interval, "complete")
+    return _keep_whole(genre_means(clean_movies(raw)), table, store, interval)
 
 
 def genre_leaders_table(spark: SparkSession, path: str) -> Table:
@@ -37,17 +50,18 @@ def genre_leaders_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, "genre string, movie_id string, title string, rating_score double")
 
 
-def maintain_genre_leaders(raw: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+def maintain_genre_leaders(
+    raw: DataFrame, path: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each genre's highest-rated movie current; the lowest title, then id, wins a tie."""
-    table, title = genre_leaders_table(raw.sparkSession, path), F.col("title")
-    best_first = F.struct((-F.col("rating_score")).alias("negated"), title.isNull(), title, "movie_id")
+    table = genre_leaders_table(raw.sparkSession, path)
     leaders = (
         per_genre(clean_movies(raw))
         .groupBy("genre")
-        .agg(F.min(best_first).alias("best"))
-        .select("genre", "best.movie_id", "best.title", (-F.col("best.negated")).alias("rating_score"))
+        .agg(best_movie("movie_id").alias("best"))
+        .select("genre", "best.movie_id", "best.title", "best.rating_score")
     )
-    return for_each_new_batch(leaders, table, table.replace, interval, "complete")
+    return _keep_whole(leaders, table, table.replace, interval)
 
 
 def stream_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

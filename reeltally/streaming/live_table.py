@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.session import default_settings
 from reeltally.sources import folders
-from reeltally.sources.listing import listing_in_bulk
 from reeltally.sources.store import Table
 
 Step = Callable[[DataFrame], DataFrame]
+Store = Callable[[DataFrame, int], object]
 
 # State that grows with the data belongs on disk, with only its changes checkpointed.
 _STATE_ON_DISK = {
@@ -91,7 +91,7 @@ class LiveTable:
 def for_each_new_batch(
     stream: DataFrame,
     table: Table,
-    store: Callable[[DataFrame, int], object],
+    store: Store,
     interval: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
@@ -109,5 +109,4 @@ def for_each_new_batch(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    with listing_in_bulk(stream.sparkSession):
-        return writer.start(checkpointLocation=folders.join(table.path, "_checkpoint"))
+    return writer.start(checkpointLocation=folders.join(table.path, "_checkpoint"))

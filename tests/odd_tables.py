@@ -43,7 +43,7 @@ ARROW_TYPES = {
 }
 
 NOT_NUMBERS = [None, "", " ", "NaN", "n/a", "Infinity", "1e999", "8.5d", "0x8p0", "7,5", "８", "."]
-NOT_NUMBERS += ["1_0", "8 ", "\x1f8", "8 8", "e5", "--8"]
+NOT_NUMBERS += ["1_0", "8\u00a0", "\x1f8", "8 8", "e5", "--8"]
 RATINGS = ["1", "10", "10.0", "1e1", "7.1", "7.15", "7.125", "8", "8.", " 8.0\t", "+8.345", ".5e1"]
 RATINGS = RATINGS * 4 + ["\v9\n", "0", "-0", "-1", "10.0000001", "0.99", "250", *NOT_NUMBERS]
 COUNTS = ["0", "-0", "3", "3.0", "-1", "1.2e3", "9223372036854775807", "9223372036854775808"] * 4
@@ -53,11 +53,11 @@ IDS = [None, "", "N/A", "#N/A", "1", "01", "9", "10", " 1", *map(str, range(20,
 TITLES = [None, "", "A", "a", " A", 'say "hi", ok', '"', "two\nlines", "slash\\", "\U0001f3ac" * 21]
 TITLES += ["～", "x" * 20, "gap\n\nhere", '""quoted""']
 GENRES = [None, "", "[]", "/", "N/A", "Unknown", " Unknown", "Drama/Unknown", "[]/Drama", "a//a/"]
-GENRES += ["Drama", "Drama/Comedy", "Comedy/Drama", "drama", "Drama / War", " War　/ "]
+GENRES += ["Drama", "Drama/Comedy", "Comedy/Drama", "drama", "Drama / War", "\u00a0War\u3000/ "]
 GENRES += ["～/\U0001f3ac", "War/War/Comedy/Drama", "\x1cWar\x85", "Talk, Variety"]
-PEOPLE = [None, "", "[]", " [] ", "/", "Ko", "Ko/Ko", " Ko /Lu", "Lu/ko", "Unknown", "Mi/ /Lu"]
-TEXTS = [None, "", " \t", "a b  a", "A a, a​b", "é é é", "x\x1cy\x1fz\x85x y"]
-TEXTS += ["　一 二 一", "b c d e f g h i j k l m", "a᠎b \U0001f3ac ～  "]
+PEOPLE = [None, "", "[]", " [] ", "/", "Ko", "Ko/Ko", " Ko\u2003/Lu", "Lu/ko", "Unknown", "Mi/ /Lu"]
+TEXTS = [None, "", " \t", "a b  a", "A a, a\u200bb", "é e\u0301\u00a0é", "x\x1cy\x1fz\x85x\u2028y"]
+TEXTS += ["\u3000一 二\u2003一", "b c d e f g h i j k l m", "a\u180eb \U0001f3ac ～\u1680\u202f"]
 
 
 def write(folder, tables):
@@ -78,7 +78,7 @@ def odd_rows(seed=0):
     return {
         "movies_raw": with_repeats(rng, [movie(rng) for _ in range(400)]),
         "movie_files": movie_files(rng),
-        "movie_updates": with_repeats(rng, [(n, instant(rng), *movie(rng)[:7]) for n in range(120)]),
+        "movie_updates": with_repeats(rng, [update(rng, n) for n in range(120)]),
         "text_lines": [(n, rng.choice(TEXTS)) for n in range(60)],
         "documents": [(n, rng.choice([*TEXTS, "a\nb\r\nc"])) for n in range(60)],
         "digit_images": digit_images(rng),
@@ -106,6 +106,10 @@ def movie(rng):
     return tuple(rng.choice(pool) for pool in [*pools, [*TEXTS, "end\n"]])
 
 
+def update(rng, number):
+    return number, instant(rng), *movie(rng)[:7]
+
+
 def csv_record(rng, fields):
     def cell(text):
         must_quote = any(mark in text for mark in ',"\n') or (len(fields) == 1 and not text)
@@ -127,11 +131,11 @@ def movie_files(rng):
     contents = [
         plain,
         plain,
-        "﻿" + csv_file(rng, 80, ["\r\n"]),
+        "\ufeff" + csv_file(rng, 80, ["\r\n"]),
         "\r\n\n" + csv_file(rng, 120, ["\n", "\r\n"]),
         csv_file(rng, 40, ["\r\n"]).removesuffix("\r\n"),
         "",
-        "﻿",
+        "\ufeff",
         HEADER,
         "only,three,names\n7,Short header,Drama,9,1,1,1999,,,",
     ]

@@ -9,10 +9,12 @@ def stored_layers(data_dir, net):
     """Each layer's weights and biases in a data folder."""
     units = [row for row in table_rows(data_dir, "net_weights") if row["net"] == net]
     units.sort(key=lambda row: row["unit"])
-    return {
-        layer: [np.array([u[part] for u in units if u["layer"] == layer]) for part in ("weights", "bias")]
-        for layer in sorted({row["layer"] for row in units})
-    }
+
+    def stacked(layer, part):
+        return np.array([unit[part] for unit in units if unit["layer"] == layer])
+
+    layers = {unit["layer"] for unit in units}
+    return {layer: (stacked(layer, "weights"), stacked(layer, "bias")) for layer in layers}
 
 
 def whole_images(data_dir):
@@ -33,7 +35,8 @@ def convolve(maps, weights, bias):
     side = maps.shape[1] - 2
     outputs = np.empty((len(bias), side, side))
     for row, column in np.ndindex(side, side):
-        outputs[:, row, column] = weights @ maps[:, row : row + 3, column : column + 3].ravel() + bias
+        patch = maps[:, row : row + 3, column : column + 3]
+        outputs[:, row, column] = weights @ patch.ravel() + bias
     return np.maximum(outputs, 0)
 
 

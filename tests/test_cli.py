@@ -94,6 +94,6 @@ def test_an_existing_output_folder_is_not_overwritten(run, export):
 
 def test_timing_starts_a_session_for_each_number_of_executors(export):
     command = [sys.executable, "-m", "reeltally", "time-genres", export, "--runs", "2"]
-    printed = subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=600, text=True)
+    printed = subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=600).decode()
     assert "#" * 40 in printed
     assert "|cluster(x2)|2|2|" in printed.replace(" ", "")

@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, largest_partition, physical_plan, wr
 
 COLUMNS = ("a", "b", "c")
 BITS = ["x", "yy", " ", ",", '"', '""', "\n", "\n\n", '",', ',"', "\\", "#", "'", "é", "\U0001f3ac"]
+BITS += ["\0", "\t", "\x85", "\u2028", "\ufeff", "\uffff"]
 
 
 def random_file(seed, records=150):
@@ -21,7 +22,8 @@ def random_file(seed, records=150):
     def field():
         return "".join(rng.choices(BITS, k=rng.choice([0, 1, 2, 4, 4, 150])))
 
-    lines = [csv_record(rng, [field() for _ in range(rng.choice([3] * 8 + [1, 2, 5]))]) for _ in range(records)]
+    widths = rng.choices([3] * 8 + [1, 2, 5], k=records)
+    lines = [csv_record(rng, [field() for _ in range(width)]) for width in widths]
     endings = ["\n", "\r\n", "\n\n", "\r\n\r\n"]
     return "a,b,c" + "".join(rng.choice(endings) + line for line in lines) + rng.choice(["", "\n"])
 
@@ -57,7 +59,7 @@ def test_split_files_read_as_python_reads_them(spark, tmp_path, tiny_splits):
 
 
 def test_splitting_changes_no_column(spark, tmp_path, tiny_splits):
-    files = {"with mark.csv": "\ufeff\r\n\n" + random_file(4) + "\n", "b.csv": random_file(5) + "\n"}
+    files = {"a mark.csv": "\ufeff\r\n\n" + random_file(4) + "\n", "b.csv": random_file(5) + "\n"}
     folder = write_files(tmp_path, files)
     split = read_csv(spark, folder, COLUMNS, whole_file_bytes=0)
     assert_same_rows(split.collect(), read_csv(spark, folder, COLUMNS).collect())
@@ -65,7 +67,8 @@ def test_splitting_changes_no_column(spark, tmp_path, tiny_splits):
 
 def test_a_stray_quote_does_not_swallow_later_records(spark, tmp_path, tiny_splits):
     content = 'a,b,c\n1,12" single,x\n' + '2,"two\nlines",y\n' * 200 + '3,7" single,z\n'
-    records = read_csv(spark, write_files(tmp_path, {"1.csv": content}), COLUMNS, whole_file_bytes=0)
+    folder = write_files(tmp_path, {"1.csv": content})
+    records = read_csv(spark, folder, COLUMNS, whole_file_bytes=0)
     assert_same_rows(fields(records), parsed_by_python(content))
 
 

@@ -87,7 +87,8 @@ def test_sampled_means_lie_near_the_true_ones_and_repeat(spark, data_dir):
 def test_the_rating_model_beats_the_mean_on_new_movies(spark, medium_dir):
     older = f"SELECT avg(rating_score) FROM {MOVIES} WHERE coalesce(year, 0) < 2021"
     mean = run_sql(older, medium_dir)[0][0].as_py()
-    rated = rating_model.movie_rating_model(spark, medium_dir).dropna(subset="rating_score").collect()
+    estimates = rating_model.movie_rating_model(spark, medium_dir)
+    rated = estimates.dropna(subset="rating_score").collect()
     ratings = [movie.rating_score for movie in rated]
     error = math.dist(ratings, [movie.estimate for movie in rated])
     assert len(rated) > 100

@@ -31,7 +31,7 @@ def plain_number(value):
 
 
 @few_examples
-@given(texts("0199.e+- \td"))
+@given(texts("01599.e+- \td\x1f"))
 def test_numbers_are_finite_ascii_decimals(spark, values):
     assert evaluate(spark, numbers.parse_number, values) == list(map(plain_number, values))
 

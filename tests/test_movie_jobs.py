@@ -55,7 +55,10 @@ def test_the_audit_sets_malformed_records_aside(spark, export, tmp_path):
     ("job", "chart"),
     [
         (genre_rules.run_ranged_genre_job, {"Drama": 8.33, " War": 8, "War": 6.5, "Unknown": 6.33}),
-        (genre_rules.run_genre_rating_job, {" War": 8, "War": 6.5, "Unknown": 19 / 3, "Drama": 6.25}),
+        (
+            genre_rules.run_genre_rating_job,
+            {" War": 8, "War": 6.5, "Unknown": 19 / 3, "Drama": 6.25},
+        ),
         (genre_rules.run_known_genre_job, {" War": 8, "War": 6.5, "Drama": 6.25}),
         (genre_rules.run_trimmed_genre_job, {"War": 8.5, "Unknown": 8, "Drama": 6.25}),
     ],

@@ -21,8 +21,9 @@ KEYS = ["hot"] * 12 + ["warm"] * 4 + ["", "a", "b", None]
 @pytest.fixture(scope="module")
 def pairs():
     rng = random.Random(0)
-    values = [None, 0.0, -3.5, *[7.0] * 6]
-    rows = [(rng.choice(KEYS), rng.choice([*values, rng.random(), rng.random()])) for _ in range(900)]
+    usual = [None, 0.0, -3.5, *[7.0] * 6]
+    values = [rng.choice([*usual, rng.random(), rng.random()]) for _ in range(900)]
+    rows = [(rng.choice(KEYS), value) for value in values]
     return [*rows, ("single", 1.0), ("void", None), ("two", 1.0), ("two", 2.0)]
 
 
@@ -72,8 +73,8 @@ def test_groups_are_described_exactly(rows, pairs, describe):
         if not values:
             return key, 0, len(entries), None, None, None, None, None
         stddev = statistics.stdev(values) if len(values) > 1 else None
-        spread = statistics.mean(values), stddev, min(values), statistics.median(values), max(values)
-        return key, len(values), len(entries) - len(values), *spread
+        spread = stddev, min(values), statistics.median(values), max(values)
+        return key, len(values), len(entries) - len(values), statistics.mean(values), *spread
 
     wanted = [described(*group) for group in by_key(pairs).items()]
     assert_same_rows(describe(rows, ["key"], "value").collect(), wanted)
@@ -99,7 +100,7 @@ def test_periods_are_the_runs_of_equal_values(spark, hot_rows, change):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, rows, how):
-    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, n int")
+    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4)], ["key", "n"])
     salted = skew.lookup_join(rows, lookup, ["key"], how, hot_rows=30)
     assert_same_rows(salted.collect(), rows.join(lookup, "key", how).collect())
 
@@ -124,7 +125,8 @@ def test_shards_are_equal_and_only_padding_repeats(spark, count, workers):
     dealt = deal_into_shards(spark.range(count), "id", workers, [1, 2]).collect()
     positions = -(-count // workers) * workers
     for epoch in (1, 2):
-        own = sorted((r.slot * workers + r.shard, r.padding, r.id) for r in dealt if r.epoch == epoch)
+        own = [row for row in dealt if row.epoch == epoch]
+        own = sorted((row.slot * workers + row.shard, row.padding, row.id) for row in own)
         order = [number for _, _, number in own[:count]]
         assert sorted(order) == list(range(count))
         assert own == [(p, p >= count, order[p % count]) for p in range(positions)]
@@ -136,13 +138,14 @@ def test_the_shuffle_depends_on_seed_and_epoch_but_not_on_storage(spark, set_con
         return [row.id for row in dealt.orderBy("slot", "shard").collect()]
 
     first = order(spark.range(60), 1)
-    assert first not in (sorted(first), order(spark.range(60), 2), order(spark.range(60), 1, seed=1))
+    assert first not in (sorted(first), order(spark.range(60), 2), order(spark.range(60), 1, 7))
     set_conf("spark.sql.shuffle.partitions", "3")
     assert order(spark.range(59, -1, -1, 5), 1) == first
 
 
 def test_profiles_take_any_columns(spark):
-    table = spark.createDataFrame([(1, None, [2]), (None, None, [1])], "`a.b` int, `c``` string, l array<int>")
+    schema = "`a.b` int, `c``` string, l array<int>"
+    table = spark.createDataFrame([(1, None, [2]), (None, None, [1])], schema)
     wanted = [("a.b", 1, 2, 50.0), ("c`", 2, 2, 100.0), ("l", 0, 2, 0.0)]
     assert profile.missing_profile(table).collect() == wanted
     assert profile.preview(table, 1).collect() == [(1, "1", None, "[2]")]

@@ -80,17 +80,22 @@ def test_a_chart_sorts_only_each_tasks_best_rows(plan_of, name):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-@pytest.mark.parametrize("name", ["movie_overall_ranking", "movie_rank_in_genre", "run_time_summary"])
+@pytest.mark.parametrize(
+    "name", ["movie_overall_ranking", "movie_rank_in_genre", "run_time_summary"]
+)
 def test_whole_table_rankings_and_medians_need_no_window(plan_of, name):
     assert not re.search("Window|SinglePartition", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["digit_normalise", "digit_hidden_features", "digit_dense_scoring"])
+@pytest.mark.parametrize(
+    "name", ["digit_normalise", "digit_hidden_features", "digit_dense_scoring"]
+)
 def test_images_are_worked_on_where_they_lie_and_in_batches(plan_of, name):
     plan = plan_of(name)
     assert "Arrow" in plan and not re.search("Exchange|BatchEvalPython", plan)
 
 
 def test_labels_are_not_broadcast_beyond_the_size_that_the_session_allows(plan_of, set_conf):
+    assert "Broadcast" in plan_of("score_model_loss")
     set_conf("spark.sql.autoBroadcastJoinThreshold", "1")
     assert "Broadcast" not in plan_of("score_model_loss")

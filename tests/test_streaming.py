@@ -127,7 +127,8 @@ def test_each_delivery_is_ingested_once_even_if_dated_long_ago(spark, odd_dir, t
     files, path = table_rows(odd_dir, "movie_files"), str(tmp_path / "out")
 
     def catch_up():
-        deliveries.maintain_ingested_movies(spark, landing, path, files_per_step=3).awaitTermination()
+        query = deliveries.maintain_ingested_movies(spark, landing, path, files_per_step=3)
+        query.awaitTermination()
 
     landing = land(files[3:], tmp_path / "in")
     with stopped_before_commit(2):
@@ -145,7 +146,8 @@ def test_a_stopped_refresh_counts_no_file_twice(spark, odd_dir, tmp_path):
     with stopped_before_commit(2):
         deliveries.refresh_genre_means(spark, landing, path, files_per_step=3)
     means = deliveries.refresh_genre_means(spark, landing, path, files_per_step=3)
-    last = f"SELECT * EXCLUDE refresh_no FROM ({deliveries_sql.REFRESHED_MEANS}) WHERE refresh_no = 3"
+    refreshes = deliveries_sql.REFRESHED_MEANS
+    last = f"SELECT * EXCLUDE refresh_no FROM ({refreshes}) WHERE refresh_no = 3"
     assert_matches_sql(means, last, odd_dir)
 
 
