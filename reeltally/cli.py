@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,16 +14,22 @@ from reeltally.learning.weights import load_parameters
 from reeltally.operators.profile import infer_types
 from reeltally.plans import circle, words
 from reeltally.plans.digits import images, scoring, training
-from reeltally.plans.movies import charts, cleaning, genre_rules, ingest
+from reeltally.plans.movies import catalog, charts, cleaning, genre_rules, ingest
 from reeltally.plans.performance import executor_scaling, run_times, training_scaling
 from reeltally.queries import named_queries
 from reeltally.reporting import format_bars, log
 from reeltally.session import create_session
 from reeltally.sources import idx
 from reeltally.sources.csv import header_columns, read_csv
-from reeltally.sources.store import read_stored
+from reeltally.sources.store import Table, read_stored
 from reeltally.sources.tables import SCHEMAS
 from reeltally.streaming import deliveries
+from reeltally.streaming.genres import GENRE_CHART, GENRE_LEADERS
+from reeltally.streaming.movies import CURRENT_GENRE_MEANS, DAILY_TREND, NEWEST_RECORDS
+from reeltally.streaming.training_logs import EPOCH_PROGRESS
+from reeltally.streaming.words import WORD_COUNTS
+
+Job = Callable[[Namespace], DataFrame | None]
 
 _GENRE_JOBS = {
     "ranged": genre_rules.run_ranged_genre_job,
@@ -31,6 +37,15 @@ _GENRE_JOBS = {
     "known": genre_rules.run_known_genre_job,
     "trimmed": genre_rules.run_trimmed_genre_job,
 }
+_LIVE_JOBS = {
+    "genre-chart": GENRE_CHART,
+    "genre-leaders": GENRE_LEADERS,
+    "newest-records": NEWEST_RECORDS,
+    "current-genre-means": CURRENT_GENRE_MEANS,
+    "daily-trend": DAILY_TREND,
+    "word-counts": WORD_COUNTS,
+    "epoch-progress": EPOCH_PROGRESS,
+}
 _NETWORKS = {network.name: network for network in (CONVOLUTIONAL, DENSE)}
 
 
@@ -96,6 +111,21 @@ def follow(args: Namespace) -> DataFrame:
     return deliveries.run_ingest(_session(args), args.input, args.table, args.interval)
 
 
+def merge(args: Namespace) -> DataFrame:
+    """Merge a feed of updates into a catalogue, which the first run makes of the clean movies."""
+    spark = _session(args)
+    stored = Table(spark, args.catalog)
+    if stored.version() < 0:
+        catalog.create_catalog(read_stored(spark, args.movies), args.catalog)
+    updates = cleaning.clean_movies(read_stored(spark, args.updates))
+    return catalog.merge_updates(stored, updates).groupBy("status").count()
+
+
+def maintain(args: Namespace) -> DataFrame:
+    """Keep a stored result current as rows arrive in the input table that it follows."""
+    return _LIVE_JOBS[args.result].run(_session(args), args.data_dir, args.table, args.interval)
+
+
 def count_words(args: Namespace) -> DataFrame:
     """Chart the most frequent words in text files, or in the lines given."""
     if args.line:
@@ -180,12 +210,12 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="reeltally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(job: Callable[[Namespace], DataFrame | None], *arguments: str) -> ArgumentParser:
+    def command(job: Job, *arguments: str, **choices: Iterable[str]) -> ArgumentParser:
         name, purpose = job.__name__.replace("_", "-"), job.__doc__
         own = commands.add_parser(name, parents=[common], help=purpose, description=purpose)
         own.set_defaults(job=job)
         for argument in arguments:
-            own.add_argument(argument)
+            own.add_argument(argument, choices=choices.get(argument))
         return own
 
     command(profile, "input").add_argument("--escape", default='"', help="what precedes a quote")
@@ -195,9 +225,11 @@ def build_parser() -> ArgumentParser:
     command(sql, "input", "text")
     command(genres, "input").add_argument("--rule", choices=_GENRE_JOBS, default="ranged")
     command(refresh, "input", "table")
-    command(follow, "input", "table").add_argument(
-        "--interval", help="keep watching, such as every '1 minute'; by default stop when caught up"
-    )
+    command(merge, "movies", "updates", "catalog")
+    following = command(follow, "input", "table")
+    maintaining = command(maintain, "result", "data_dir", "table", result=_LIVE_JOBS)
+    for watching in (following, maintaining):
+        watching.add_argument("--interval", help="such as '1 minute'; else it stops when caught up")
     counting = command(count_words)
     counting.add_argument("--top", type=int, default=10)
     text = counting.add_mutually_exclusive_group(required=True)
@@ -218,9 +250,7 @@ def build_parser() -> ArgumentParser:
         "--workers", type=int, nargs="+", default=training_scaling.WORKER_COUNTS
     )
     command(scaling, "runs")
-    named = command(query)
-    named.add_argument("name", choices=named_queries(), metavar="name")
-    named.add_argument("data_dir")
+    command(query, "name", "data_dir", name=named_queries())
     command(queries)
     return parser
 

@@ -21,5 +21,5 @@ def column(value: ColumnOrName) -> Column:
 
 
 def long_array(values: Iterable[int]) -> Column:
-    """A constant ``array<bigint>``, sent to Spark in one call however long it is."""
-    return F.expr(f"array({','.join(f'{value:d}L' for value in values)})").cast("array<bigint>")
+    """A constant, non-empty ``array<bigint>``, sent to Spark as one text however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")

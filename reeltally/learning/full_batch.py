@@ -6,6 +6,8 @@ workers.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -52,7 +54,7 @@ def train_full_batch(
     The history gives the ``loss`` and ``accuracy`` after each ``epoch``, 0 being the start. It is
     empty if there are no images.
     """
-    settings = {"net": network.name, "learning_rate": learning_rate}
+    settings = {"net": network.name, "learning_rate": learning_rate, "start": zlib.crc32(start)}
     progress = Progress.resume(images.sparkSession, state_path, settings, start)
     optimiser = progress.optimiser
 

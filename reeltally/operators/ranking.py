@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.columns import long_array
-from reeltally.sources.scratch import checkpoint
+from reeltally.sources.scratch import checkpoint, materialise
 
 Order = Sequence[Column | str]
 
@@ -26,8 +26,8 @@ def top(rows: DataFrame, order: Order, size: int) -> DataFrame:
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, size: int) -> DataFrame:
     """Each group's first ``size`` rows with their ``place`` from 1.
 
-    Spark applies the limit before the shuffle, so a group of any size contributes at most
-    ``size`` rows per task.
+    Spark applies a limit of up to 1000 before the shuffle, so a group of any size contributes at
+    most ``size`` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= size)
@@ -74,14 +74,15 @@ def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return last.select(key, "last.*").select(*rows.columns)
 
 
-def number_rows(rows: DataFrame, order: Order) -> DataFrame:
-    """All rows with their ``place`` from 1, in partitions that follow one another in that order.
+def number_rows(rows: DataFrame, order: Order, keep_order: bool = False) -> DataFrame:
+    """All rows with their ``place`` from 1; with ``keep_order``, the result also runs that way.
 
     The rows are sorted across the cluster and numbered within each partition; only the partitions'
-    sizes are collected, to shift those numbers. The checkpoint makes sure that sizes and rows come
-    from the same sort.
+    sizes are collected, to shift those numbers. Storing the sorted rows makes sure that sizes and
+    rows come from the same sort. A checkpoint keeps their order, while Parquet is more compact.
     """
-    ordered = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    ordered = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    ordered = checkpoint(ordered) if keep_order else materialise(ordered, "sorted")
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1)

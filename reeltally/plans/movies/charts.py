@@ -67,9 +67,8 @@ def rank_all_listings(movies: DataFrame) -> DataFrame:
 
 def genre_winners(movies: DataFrame) -> DataFrame:
     """Each genre's highest rating and that movie's title; the first title wins a tie."""
-    order = [F.desc("rating_score"), F.asc_nulls_last("title")]
-    entries = per_genre(movies).select("genre", "title", "rating_score")
-    return ranking.top_per_group(entries, ["genre"], order, 1).drop("place")
+    winners = per_genre(movies).groupBy("genre").agg(best_movie().alias("best"))
+    return winners.select("genre", "best.title", "best.rating_score")
 
 
 def earliest_years(
@@ -129,7 +128,7 @@ def standard_reports(movies: DataFrame) -> DataFrame:
         "genre": best_genres(movies),
         "top": best_listings(movies),
         "year": earliest_years(movies),
-        "best": ranking.number_rows(genre_winners(movies), ["genre"]),
+        "best": ranking.number_rows(genre_winners(movies), ["genre"], keep_order=True),
     }
     as_rating = {"avg_rating": "rating", "rating_score": "rating"}
     parts = [

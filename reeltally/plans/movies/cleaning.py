@@ -78,9 +78,11 @@ def genre_rows(movies: DataFrame) -> DataFrame:
     return movies.select("*", numbered).withColumn("piece_no", F.col("piece_no") + 1)
 
 
-def drop_incomplete(raw: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """The rows with no null in a required column, still as text, with null genres filled."""
-    return raw.dropna(subset=list(required)).fillna({"genres": lists.UNKNOWN})
+def drop_incomplete(
+    raw: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS, at_least: int | None = None
+) -> DataFrame:
+    """The rows that have all required fields, or ``at_least`` so many, with null genres filled."""
+    return raw.dropna(thresh=at_least, subset=list(required)).fillna({"genres": lists.UNKNOWN})
 
 
 def rejection_reason() -> Column:

@@ -84,6 +84,7 @@ def benchmark_in_new_sessions(
             "spark.executor.instances": str(executors),
             "spark.executor.cores": "1",
             "spark.cores.max": str(executors),
+            "spark.scheduler.minRegisteredResourcesRatio": "1.0",
         }
         sized_master = f"local[{executors}]" if is_local else master
         with create_session(f"{WORKLOAD}-x{executors}", sized_master, sized) as spark:

@@ -50,7 +50,7 @@ def top_words_in_memory(spark: SparkSession, lines: Iterable[str], size: int = 1
 
 def store_word_frequencies(lines: DataFrame, output_path: str) -> DataFrame:
     """Store all words with ``cnt`` and ``place``; the files, by name, run from first to last."""
-    ranked = number_rows(count_words(lines), _most_frequent_first())
+    ranked = number_rows(count_words(lines), _most_frequent_first(), keep_order=True)
     return Table(lines.sparkSession, output_path).replace(ranked)
 
 

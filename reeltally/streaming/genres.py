@@ -11,9 +11,9 @@ from reeltally.plans.movies.charts import best_movie
 from reeltally.plans.movies.cleaning import clean_movies, per_genre
 from reeltally.plans.movies.genre_rules import best_genres_first, genre_means
 from reeltally.session import default_settings
-from reeltally.sources.scratch import cached, scratch_path
+from reeltally.sources.scratch import cached
 from reeltally.sources.store import Table
-from reeltally.sources.tables import stream_table
+from reeltally.streaming.jobs import LiveJob
 from reeltally.streaming.live_table import Store, for_each_new_batch
 
 _STATE_PARTITIONS = 4
@@ -28,25 +28,28 @@ def _keep_whole(
         return for_each_new_batch(per_genre_state, table, store, interval, "complete")
 
 
-def genre_chart_table(spark: SparkSession, path: str) -> Table:
-    """The table that ``maintain_genre_chart`` keeps."""
+def _chart_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, "place int, genre string, cnt bigint, avg_rating double")
 
 
 def maintain_genre_chart(raw: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Keep the chart of all genres current; the state is one count and one exact sum per genre."""
-    table = genre_chart_table(raw.sparkSession, path)
+    table = _chart_table(raw.sparkSession, path)
 
     def store(means: DataFrame, batch_id: int) -> None:
         with cached(means):
-            chart = number_rows(means, best_genres_first())
+            chart = number_rows(means, best_genres_first(), keep_order=True)
         table.replace(chart.withColumn("place", F.col("place").cast("int")), batch_id)
 
     return _keep_whole(genre_means(clean_movies(raw)), table, store, interval)
 
 
-def genre_leaders_table(spark: SparkSession, path: str) -> Table:
-    """The table that ``maintain_genre_leaders`` keeps."""
+def live_genre_chart(spark: SparkSession, path: str) -> DataFrame:
+    """The chart that ``maintain_genre_chart`` has stored."""
+    return _chart_table(spark, path).read()
+
+
+def _leaders_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, "genre string, movie_id string, title string, rating_score double")
 
 
@@ -54,7 +57,7 @@ def maintain_genre_leaders(
     raw: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each genre's highest-rated movie current; the lowest title, then id, wins a tie."""
-    table = genre_leaders_table(raw.sparkSession, path)
+    table = _leaders_table(raw.sparkSession, path)
     leaders = (
         per_genre(clean_movies(raw))
         .groupBy("genre")
@@ -64,15 +67,20 @@ def maintain_genre_leaders(
     return _keep_whole(leaders, table, table.replace, interval)
 
 
+def genre_leaders(spark: SparkSession, path: str) -> DataFrame:
+    """The movies that ``maintain_genre_leaders`` has stored."""
+    return _leaders_table(spark, path).read()
+
+
+GENRE_CHART = LiveJob("movies_raw", maintain_genre_chart, live_genre_chart)
+GENRE_LEADERS = LiveJob("movies_raw", maintain_genre_leaders, genre_leaders)
+
+
 def stream_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``movies_raw`` into the chart of all genres, and return that."""
-    path = scratch_path(spark, "genre-chart")
-    maintain_genre_chart(stream_table(spark, data_dir, "movies_raw"), path).awaitTermination()
-    return genre_chart_table(spark, path).read()
+    return GENRE_CHART.run(spark, data_dir)
 
 
 def stream_best_movie_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``movies_raw`` into the table of each genre's best movie, and return that."""
-    path = scratch_path(spark, "genre-leaders")
-    maintain_genre_leaders(stream_table(spark, data_dir, "movies_raw"), path).awaitTermination()
-    return genre_leaders_table(spark, path).read()
+    return GENRE_LEADERS.run(spark, data_dir)

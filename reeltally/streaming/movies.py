@@ -10,10 +10,10 @@ from reeltally.functions.numbers import parse_number
 from reeltally.plans.movies.catalog import RECENCY, RECORD, RECORD_SCHEMA, newest_updates
 from reeltally.plans.movies.cleaning import RATING_RANGE, clean_movies, per_distinct_genre
 from reeltally.sources import folders
-from reeltally.sources.scratch import cached, scratch_path
+from reeltally.sources.scratch import cached
 from reeltally.sources.store import Table
-from reeltally.sources.tables import stream_table
 from reeltally.streaming import genre_totals
+from reeltally.streaming.jobs import LiveJob
 from reeltally.streaming.live_table import (
     LiveTable,
     first_arrivals,
@@ -24,8 +24,7 @@ from reeltally.streaming.live_table import (
 _SECONDS_PER_DAY = 86_400
 
 
-def newest_records(spark: SparkSession, path: str) -> LiveTable:
-    """The table that ``maintain_newest_records`` keeps."""
+def _records_table(spark: SparkSession, path: str) -> LiveTable:
     schema = f"{RECORD_SCHEMA}, update_id bigint, fetched_at timestamp"
     return LiveTable(Table(spark, path, schema), newest_updates)
 
@@ -39,7 +38,12 @@ def maintain_newest_records(
     state besides the table.
     """
     records = clean_movies(updates).select(*RECORD, "update_id", "fetched_at")
-    return newest_records(updates.sparkSession, path).follow(records, newest_updates, interval)
+    return _records_table(updates.sparkSession, path).follow(records, newest_updates, interval)
+
+
+def newest_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records that ``maintain_newest_records`` has stored."""
+    return _records_table(spark, path).read()
 
 
 def _current_totals(spark: SparkSession, path: str) -> LiveTable:
@@ -128,22 +132,21 @@ def daily_trend(spark: SparkSession, path: str) -> DataFrame:
     return _daily_totals(spark, path).read().withColumn("avg_rating", mean).drop("total")
 
 
+NEWEST_RECORDS = LiveJob("movie_updates", maintain_newest_records, newest_records)
+CURRENT_GENRE_MEANS = LiveJob("movie_updates", maintain_current_genre_means, current_genre_means)
+DAILY_TREND = LiveJob("movie_updates", maintain_daily_trend, daily_trend)
+
+
 def stream_movie_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``movie_updates`` into a table of each movie's newest record, and return that."""
-    path = scratch_path(spark, "newest-records")
-    maintain_newest_records(stream_table(spark, data_dir, "movie_updates"), path).awaitTermination()
-    return newest_records(spark, path).read()
+    return NEWEST_RECORDS.run(spark, data_dir)
 
 
 def stream_current_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``movie_updates`` into genre means over the newest records, and return those."""
-    updates, path = stream_table(spark, data_dir, "movie_updates"), scratch_path(spark, "genres")
-    maintain_current_genre_means(updates, path).awaitTermination()
-    return current_genre_means(spark, path)
+    return CURRENT_GENRE_MEANS.run(spark, data_dir)
 
 
 def stream_daily_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``movie_updates`` into counts and mean ratings per day, and return those."""
-    path = scratch_path(spark, "daily-trend")
-    maintain_daily_trend(stream_table(spark, data_dir, "movie_updates"), path).awaitTermination()
-    return daily_trend(spark, path)
+    return DAILY_TREND.run(spark, data_dir)

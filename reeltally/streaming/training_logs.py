@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.functions.numbers import finite_or_null, is_finite
 from reeltally.plans.performance.training_logs import BATCH_KEY
-from reeltally.sources.scratch import scratch_path
 from reeltally.sources.store import Table
-from reeltally.sources.tables import stream_table
+from reeltally.streaming.jobs import LiveJob
 from reeltally.streaming.live_table import LiveTable, first_arrivals, state_on_disk
 
 _EPOCH = ("job_id", "attempt", "epoch")
@@ -58,8 +57,9 @@ def epoch_progress(spark: SparkSession, path: str) -> DataFrame:
     return totals.select(*_EPOCH, "batches", "samples", mean_loss, "diverged", "last_logged_at")
 
 
+EPOCH_PROGRESS = LiveJob("batch_losses", maintain_epoch_progress, epoch_progress)
+
+
 def stream_epoch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``batch_losses`` into each epoch's progress and loss, and return those."""
-    path = scratch_path(spark, "epoch-progress")
-    maintain_epoch_progress(stream_table(spark, data_dir, "batch_losses"), path).awaitTermination()
-    return epoch_progress(spark, path)
+    return EPOCH_PROGRESS.run(spark, data_dir)

@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.operators.skew import spread
 from reeltally.plans.words import count_words
-from reeltally.sources.scratch import scratch_path
 from reeltally.sources.store import Table
-from reeltally.sources.tables import stream_table
+from reeltally.streaming.jobs import LiveJob
 from reeltally.streaming.live_table import LiveTable
 
 
@@ -18,8 +17,7 @@ def _sum_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("cnt").alias("cnt"))
 
 
-def word_counts(spark: SparkSession, path: str) -> LiveTable:
-    """The table that ``maintain_word_counts`` keeps."""
+def _counts_table(spark: SparkSession, path: str) -> LiveTable:
     return LiveTable(Table(spark, path, "word string, cnt bigint"), _sum_counts)
 
 
@@ -34,13 +32,18 @@ def maintain_word_counts(
     def summarise(batch: DataFrame) -> DataFrame:
         return count_words(spread(batch), "text")
 
-    return word_counts(documents.sparkSession, path).follow(
-        documents.select("text"), summarise, interval
-    )
+    counts = _counts_table(documents.sparkSession, path)
+    return counts.follow(documents.select("text"), summarise, interval)
+
+
+def word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The counts that ``maintain_word_counts`` has stored."""
+    return _counts_table(spark, path).read()
+
+
+WORD_COUNTS = LiveJob("documents", maintain_word_counts, word_counts)
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``documents`` into a table of word counts, and return that."""
-    path = scratch_path(spark, "word-counts")
-    maintain_word_counts(stream_table(spark, data_dir, "documents"), path).awaitTermination()
-    return word_counts(spark, path).read()
+    return WORD_COUNTS.run(spark, data_dir)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from reeltally.cli import main
+from reeltally.sources.tables import SCHEMAS
 from tests.odd_tables import EXPORT, idx_pair
 from tests.support import write_files
 
@@ -58,6 +59,20 @@ def test_commands_that_store_can_be_run_again(run, export, tmp_path, command, li
         assert run(command, export, tmp_path / "out").count(line) == 1
 
 
+def test_cleaned_movies_become_a_catalogue_that_takes_updates(spark, run, export, tmp_path):
+    feed = [(1, None, "2", "Second", "War", "7", "1", "1", "1994"), (2, None, "new", *"111111")]
+    spark.createDataFrame(feed, SCHEMAS["movie_updates"]).write.parquet(str(tmp_path / "feed"))
+    run("clean", export, tmp_path / "movies")
+    for _ in range(2):
+        printed = run("merge", tmp_path / "movies", tmp_path / "feed", tmp_path / "catalog")
+        assert all(line in printed for line in ("|kept|6|", "|updated|1|", "|inserted|1|"))
+
+
+def test_a_maintained_result_counts_nothing_again_on_the_next_run(run, odd_dir, tmp_path):
+    first, second = (run("maintain", "word-counts", odd_dir, tmp_path) for _ in range(2))
+    assert "|a|" in first and first == second
+
+
 def test_words_in_given_lines(run):
     assert "|1|b|2|" in run("count-words", "--line", "a b", "--line", "b")
 

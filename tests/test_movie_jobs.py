@@ -112,6 +112,12 @@ def test_dropping_incomplete_movies_twice_changes_nothing(spark, odd_dir):
     assert_same_rows(cleaning.drop_incomplete(once, ["title"]).collect(), once.collect())
 
 
+def test_some_of_the_required_fields_may_be_enough(spark, odd_dir):
+    raw = read_table(spark, odd_dir, "movies_raw")
+    kept = cleaning.drop_incomplete(raw, ["movie_id", "title"], at_least=1)
+    assert kept.count() == raw.where("movie_id IS NOT NULL OR title IS NOT NULL").count()
+
+
 def test_updates_merge_in_any_order_any_number_of_times(spark, odd_dir, tmp_path):
     movies = cleaning.movie_clean_rows(spark, odd_dir)
     updates = cleaning.clean_movies(read_table(spark, odd_dir, "movie_updates"))

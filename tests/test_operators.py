@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reeltally.operators import distribution, profile, ranking, skew
 from reeltally.operators.periods import constant_periods
 from reeltally.operators.sharding import deal_into_shards
-from tests.support import assert_same_rows, largest_partition
+from tests.support import assert_same_rows, largest_partition, physical_plan
 
 pytestmark = pytest.mark.usefixtures("uncoalesced")
 
@@ -44,8 +44,9 @@ def by_key(pairs):
 
 
 def test_numbered_rows_follow_the_order_without_gaps(rows, pairs):
-    numbered = ranking.number_rows(rows, ["key", "value"]).collect()
-    assert numbered == [(n, *row) for n, row in enumerate(sorted(pairs, key=nulls_first), start=1)]
+    wanted = [(n, *row) for n, row in enumerate(sorted(pairs, key=nulls_first), start=1)]
+    assert ranking.number_rows(rows, ["key", "value"], keep_order=True).collect() == wanted
+    assert ranking.number_rows(rows, ["key", "value"]).orderBy("place").collect() == wanted
     assert ranking.number_rows(rows.limit(0), ["key"]).collect() == []
 
 
@@ -99,9 +100,11 @@ def test_periods_are_the_runs_of_equal_values(spark, hot_rows, change):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, rows, how):
+def test_a_salted_join_equals_a_plain_one(spark, rows, set_conf, how):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4)], ["key", "n"])
     salted = skew.lookup_join(rows, lookup, ["key"], how, hot_rows=30)
+    assert "_salt" in physical_plan(salted)
     assert_same_rows(salted.collect(), rows.join(lookup, "key", how).collect())
 
 

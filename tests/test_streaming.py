@@ -25,53 +25,20 @@ from reeltally.streaming.live_table import LiveTable
 from tests.odd_tables import EXPORT, HEADER
 from tests.support import assert_matches_sql, stopped_before_commit, table_rows, write_files
 
-
-def stored(table):
-    return lambda spark, path: table(spark, path).read()
-
-
 JOBS = [
-    (
-        "movies_raw",
-        genres.maintain_genre_chart,
-        stored(genres.genre_chart_table),
-        genres_sql.GENRE_CHART,
-    ),
-    (
-        "movies_raw",
-        genres.maintain_genre_leaders,
-        stored(genres.genre_leaders_table),
-        genres_sql.GENRE_LEADERS,
-    ),
-    (
-        "movie_updates",
-        movies.maintain_newest_records,
-        stored(movies.newest_records),
-        movies_sql.NEWEST_RECORDS,
-    ),
-    (
-        "movie_updates",
-        movies.maintain_current_genre_means,
-        movies.current_genre_means,
-        movies_sql.CURRENT_GENRE_MEANS,
-    ),
-    ("movie_updates", movies.maintain_daily_trend, movies.daily_trend, movies_sql.DAILY_TREND),
-    ("documents", words.maintain_word_counts, stored(words.word_counts), words_sql.WORD_COUNTS),
-    (
-        "batch_losses",
-        training_logs.maintain_epoch_progress,
-        training_logs.epoch_progress,
-        training_logs_sql.EPOCH_PROGRESS,
-    ),
+    (genres.GENRE_CHART, genres_sql.GENRE_CHART),
+    (genres.GENRE_LEADERS, genres_sql.GENRE_LEADERS),
+    (movies.NEWEST_RECORDS, movies_sql.NEWEST_RECORDS),
+    (movies.CURRENT_GENRE_MEANS, movies_sql.CURRENT_GENRE_MEANS),
+    (movies.DAILY_TREND, movies_sql.DAILY_TREND),
+    (words.WORD_COUNTS, words_sql.WORD_COUNTS),
+    (training_logs.EPOCH_PROGRESS, training_logs_sql.EPOCH_PROGRESS),
 ]
 
 
-@pytest.mark.parametrize(
-    ("table", "maintain", "read", "sql"), JOBS, ids=[job[1].__name__ for job in JOBS]
-)
-def test_rows_count_once_across_batches_and_failures(
-    spark, odd_dir, tmp_path, set_conf, table, maintain, read, sql
-):
+@pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.maintain.__name__ for job, _ in JOBS])
+def test_rows_count_once_across_batches_and_failures(spark, odd_dir, tmp_path, set_conf, job, sql):
+    table, maintain, read = job.source, job.maintain, job.read
     set_conf("spark.sql.shuffle.partitions", "2")
     rows, path = pq.read_table(f"{odd_dir}/{table}.parquet"), str(tmp_path / "result")
     order = random.Random(0).sample(range(len(rows)), len(rows))
