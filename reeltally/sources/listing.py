@@ -13,13 +13,15 @@ Paths = str | list[str]
 
 SOURCE_FILE = "source_file"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A cluster that adds executors on demand has hardly any cores when a job starts.
+_MIN_LISTING_TASKS = 16
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark lists many paths with one task per core instead of one per path."""
-    setting = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))}
-    return default_settings(spark, setting)
+    return default_settings(spark, {_LISTING_TASKS: str(max(cores(spark), _MIN_LISTING_TASKS))})
 
 
 def list_files(spark: SparkSession, path: Paths) -> DataFrame:
