@@ -20,6 +20,15 @@ def column(value: ColumnOrName) -> Column:
     return value if isinstance(value, Column) else F.expr(quoted(value))
 
 
+def evaluated_once(value: Column) -> Column:
+    """The value, for a new column that later filters read instead of working it out again.
+
+    Spark copies a plain projection into every filter that uses it, but leaves the output of a
+    generator alone. Only one such column can be added in a step.
+    """
+    return F.explode(F.array(value))
+
+
 def long_array(values: Iterable[int]) -> Column:
     """A constant, non-empty ``array<bigint>``, sent to Spark as one text however long it is."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")

@@ -34,10 +34,11 @@ def parse_number(name: str) -> Column:
     """The finite ASCII decimal that a column's text spells, as a double; else null."""
     text = f"string({quoted(name)})"
     value, last_byte = f"try_cast({text} AS double)", f"substring(binary({text}), -1)"
-    # Of texts that start with 1 to 9 and end in a digit, the cast takes only decimals. Most
-    # numbers are such, and sparing them the pattern saves a third of the time.
-    is_plain = f"{text} >= '1' AND {text} < ':' AND {last_byte} BETWEEN X'30' AND X'39'"
-    is_decimal = f"({is_plain} OR {text} RLIKE r'{DECIMAL_TEXT}')"
+    # The pattern costs more than the cast, and most texts do without it: none that sorts after the
+    # digits is a number, and of those that run from a digit 1 to 9 to a digit, the cast takes
+    # only decimals.
+    is_plain = f"{text} >= '1' AND {last_byte} BETWEEN X'30' AND X'39'"
+    is_decimal = f"{text} < ':' AND ({is_plain} OR {text} RLIKE r'{DECIMAL_TEXT}')"
     return F.expr(f"if({is_decimal} AND abs({value}) < double('inf'), {value}, NULL)")
 
 

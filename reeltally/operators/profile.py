@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reeltally.functions.columns import ColumnOrName, column, quoted
+from reeltally.functions.columns import ColumnOrName, column
 from reeltally.functions.numbers import parse_integer, parse_number, percentage
 from reeltally.functions.text import is_missing, null_if_missing, shorten
 from reeltally.operators.ranking import top
@@ -80,31 +80,33 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def infer_types(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The narrowest type that each text column's values allow, and how many are of each kind."""
-
-    def kind(name: str) -> Column:
-        return (
-            F.when(is_missing(column(name).cast("string")), "missing")
-            .when(parse_number(name).isNull(), "text")
-            .when(parse_integer(name).isNull(), "decimal")
-            .otherwise("integer")
-        )
-
-    kinds = rows.select(*[kind(name).alias(name) for name in columns or rows.columns])
-    lines = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            *[F.expr(f"count_if({quoted(name)} = '{k}') AS {k}_cnt") for k in _VALUE_KINDS],
-        )
-        for ordinal, name in enumerate(kinds.columns, start=1)
-    ]
+    columns = list(columns or rows.columns)
+    kind = (
+        F.when(is_missing("text"), "missing")
+        .when(parse_number("text").isNull(), "text")
+        .when(parse_integer("text").isNull(), "decimal")
+        .otherwise("integer")
+    )
+    texts = rows.select(*[column(name).cast("string") for name in columns])
+    cells = texts.unpivot([], None, "column_name", "text")
+    # One row of no kind for each column, so that an empty table still reports them all.
+    names = F.lit(columns)
+    blanks = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(names).alias("column_name"))
+    counts = (
+        cells.select("column_name", kind.alias("kind"))
+        .unionByName(blanks, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(*[F.count_if(F.col("kind") == each).alias(f"{each}_cnt") for each in _VALUE_KINDS])
+    )
+    ordinal = F.array_position(names, F.col("column_name")).cast("int").alias("ordinal")
     inferred = (
         F.when(F.col("text_cnt") > 0, "string")
         .when(F.col("decimal_cnt") > 0, "double")
         .when(F.col("integer_cnt") > 0, "bigint")
         .otherwise("string")
     )
-    return one_pass_report(kinds, F.array(*lines)).withColumn("inferred_type", inferred)
+    report = counts.select("column_name", ordinal, *counts.columns[1:])
+    return report.withColumn("inferred_type", inferred).orderBy("ordinal").limit(len(columns))
 
 
 def with_inferred_types(rows: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ _ROW_BITS = 33
 
 def top(rows: DataFrame, order: Order, size: int) -> DataFrame:
     """The first ``size`` rows with their ``place`` from 1; each task passes on only that many."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(size).select(place.alias("place"), "*")
+    chart = rows.orderBy(*order).limit(size).coalesce(1).sortWithinPartitions(*order)
+    return chart.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, size: int) -> DataFrame:

@@ -52,15 +52,21 @@ def yearly_trend(movies: DataFrame, years: tuple[int, int] = TREND_YEARS) -> Dat
         .groupBy("year")
         .agg(*_count_and_mean(), F.sum("rating_score").alias("total"))
     )
-    # These windows see one row per year of the span.
-    last_year = Window.orderBy("year").rangeBetween(-1, -1)
-    five_years = Window.orderBy("year").rangeBetween(-4, 0)
-    return yearly.select(
-        "year",
-        "cnt",
-        "avg_rating",
-        F.max("avg_rating").over(last_year).alias("prior_avg_rating"),
-        (F.sum("total").over(five_years) / F.sum("cnt").over(five_years)).alias("five_year_avg"),
+
+    def of_year(years_back: int, name: str) -> Column:
+        return F.max(F.when(F.col("years_back") == years_back, F.col(name)))
+
+    # Each year's totals are handed to itself and to the four years after it.
+    return (
+        yearly.withColumn("years_back", F.explode(F.sequence(F.lit(0), F.lit(4))))
+        .groupBy((F.col("year") + F.col("years_back")).alias("year"))
+        .agg(
+            of_year(0, "cnt").alias("cnt"),
+            of_year(0, "avg_rating").alias("avg_rating"),
+            of_year(1, "avg_rating").alias("prior_avg_rating"),
+            (F.sum("total") / F.sum("cnt")).alias("five_year_avg"),
+        )
+        .where(F.col("cnt").isNotNull())
     )
 
 

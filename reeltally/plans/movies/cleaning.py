@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions import lists
+from reeltally.functions.columns import evaluated_once
 from reeltally.functions.numbers import parse_number, whole_part
 from reeltally.functions.text import shorten
 from reeltally.operators.profile import null_counts, numeric_summary, schema_report
@@ -36,12 +37,9 @@ def with_id(raw: DataFrame) -> DataFrame:
 
 def rated_movies(raw: DataFrame) -> DataFrame:
     """The rows with an id and a rating of any size, the rating typed and the genres filled."""
-    # Spark would copy a plain projection into every later filter and parse the text once more
-    # for each. It leaves the output of a generator alone.
-    rating = F.explode(F.array(parse_number("rating_score")))
     return (
         with_id(raw)
-        .withColumn("rating_score", rating)
+        .withColumn("rating_score", evaluated_once(parse_number("rating_score")))
         .where(F.col("rating_score").isNotNull())
         .withColumn("genres", lists.or_unknown("genres"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions import lists
+from reeltally.functions.columns import evaluated_once
 from reeltally.functions.numbers import parse_number
 from reeltally.plans.movies.cleaning import RATING_RANGE, with_id
 from reeltally.sources.tables import read_table
@@ -67,10 +68,14 @@ def estimate_new_and_unrated(raw: DataFrame, first_new_year: int = FIRST_NEW_YEA
     ``rating_score`` becomes a number, or null if unrated. With nothing to learn from, the estimate
     is null.
     """
-    rating = parse_number("rating_score")
-    movies = with_id(raw).withColumn("rating_score", F.when(rating.between(*RATING_RANGE), rating))
+    rating = F.col("rating_score")
+    movies = (
+        with_id(raw)
+        .withColumn("rating_score", evaluated_once(parse_number("rating_score")))
+        .withColumn("rating_score", F.when(rating.between(*RATING_RANGE), rating))
+    )
     is_new = (parse_number("year") >= first_new_year).eqNullSafe(True)
-    teaches = F.col("rating_score").isNotNull() & ~is_new
+    teaches = rating.isNotNull() & ~is_new
     training, others = movies.where(teaches), movies.where(~teaches)
     if training.isEmpty():
         return others.withColumn("estimate", F.lit(None).cast("double"))

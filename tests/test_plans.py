@@ -66,6 +66,14 @@ def test_a_report_is_one_pruned_scan_that_is_reduced_before_it_is_shuffled(plan_
         assert re.search("Aggregate|WindowGroupLimit", first_shuffled)
 
 
+@pytest.mark.parametrize("name", [*BUDGETS, "movie_rating_model", "score_model_loss"])
+def test_generated_methods_are_short_enough_to_compile(spark, small_dir, set_conf, capsys, name):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    named_queries()[name](spark, small_dir).explain("codegen")
+    # The JVM interprets a longer method, several times more slowly.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_the_id_filter_reaches_the_scan(plan_of):
     assert "PushedFilters: [IsNotNull(movie_id)]" in plan_of("genre_chart")
 
