@@ -71,7 +71,8 @@ def profile(args: Namespace) -> DataFrame:
     """Show what kinds of values each column of any CSV files holds, under its header's name."""
     spark = _session(args)
     columns = header_columns(spark, args.input)
-    return infer_types(read_csv(spark, args.input, columns, args.escape), columns)
+    records = read_csv(spark, args.input, columns, args.escape)
+    return infer_types(records, columns).orderBy("ordinal")
 
 
 def audit(args: Namespace) -> DataFrame:

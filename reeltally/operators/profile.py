@@ -106,7 +106,7 @@ def infer_types(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
         .otherwise("string")
     )
     report = counts.select("column_name", ordinal, *counts.columns[1:])
-    return report.withColumn("inferred_type", inferred).orderBy("ordinal").limit(len(columns))
+    return report.withColumn("inferred_type", inferred)
 
 
 def with_inferred_types(rows: DataFrame) -> DataFrame:

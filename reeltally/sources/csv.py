@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reeltally.functions.columns import column
+from reeltally.functions.columns import column, quoted
 from reeltally.session import cores
 from reeltally.sources.csv_splits import split_records
 from reeltally.sources.listing import SOURCE_FILE, Paths, list_files, listing_in_bulk
@@ -28,12 +28,14 @@ MALFORMED_TEXT = "malformed_text"
 
 # One task parses a file of up to this size sooner than several can agree on its records.
 WHOLE_FILE_BYTES = 32 * 2**20
+# The compressed files that can only be read from their start.
+_UNSPLITTABLE = r"[.](gz|zst|snappy|lz4|deflate)\z"
 
 _QUOTE = '"'
 _FIELDS = {
     "quote": _QUOTE,
     "escape": _QUOTE,
-    # Otherwise Spark gives this part to the NUL character, and drops it before a quote.
+    # By default this is the NUL character, which then vanishes before a quote.
     "charToEscapeQuoteEscaping": _QUOTE,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": MALFORMED_TEXT,
@@ -76,6 +78,7 @@ def read_csv(
             return _records(parsed, source, columns)
         (total_bytes,) = list_files(spark, path).agg(F.sum("bytes")).first()
         is_huge = size > max(whole_file_bytes, total_bytes // cores(spark))
+        is_huge &= ~source.rlike(_UNSPLITTABLE)
         lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_huge)
 
     split = _records(_parse(split_records(lines), _schema(columns)), F.col(SOURCE_FILE), columns)
@@ -105,10 +108,16 @@ def _parse(records: DataFrame, schema: StructType) -> DataFrame:
     return parsed.select(SOURCE_FILE, *restored)
 
 
+def _without_carriage_return(name: str) -> Column:
+    # Trimming walks the whole text, so looking at its end first saves a third of a read.
+    field = quoted(name)
+    trimmed = rf"nullif(trim(TRAILING '\r' FROM {field}), '')"
+    return F.expr(rf"if(endswith({field}, '\r'), {trimmed}, {field})")
+
+
 def _records(parsed: DataFrame, source: Column, columns: Sequence[str]) -> DataFrame:
-    carriage_return, empty = F.lit("\r"), F.lit("")
     return parsed.select(
         source.alias(SOURCE_FILE),
-        *[F.nullif(F.rtrim(column(name), carriage_return), empty).alias(name) for name in columns],
+        *[_without_carriage_return(name).alias(name) for name in columns],
         F.btrim(MALFORMED_TEXT, F.lit("\r\n")).alias(MALFORMED_TEXT),
     )
