@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import Action, ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from reeltally.queries import named_queries
 from reeltally.reporting import format_bars, log
 from reeltally.session import create_session
 from reeltally.sources import idx
-from reeltally.sources.csv import header_columns, read_csv
+from reeltally.sources.csv import Layout, read_csv
 from reeltally.sources.store import Table, read_stored
 from reeltally.sources.tables import SCHEMAS
 from reeltally.streaming import deliveries
@@ -53,6 +53,12 @@ def _session(args: Namespace) -> SparkSession:
     return create_session(f"reeltally-{args.command}", args.master, dict(args.conf))
 
 
+def _layout(args: Namespace) -> Layout:
+    if args.by_header:
+        return Layout.from_header(_session(args), args.input, args.escape)
+    return Layout(escape=args.escape)
+
+
 def _images(args: Namespace) -> DataFrame:
     return images.with_image_ids(read_stored(_session(args), args.images))
 
@@ -68,48 +74,48 @@ def _charted(runs: DataFrame) -> DataFrame:
 
 
 def profile(args: Namespace) -> DataFrame:
-    """Show what kinds of values each column of any CSV files holds, under its header's name."""
-    spark = _session(args)
-    columns = header_columns(spark, args.input)
-    records = read_csv(spark, args.input, columns, args.escape)
-    return infer_types(records, columns).orderBy("ordinal")
+    """Show what kinds of values each column of CSV files holds, and the type they allow."""
+    layout = _layout(args)
+    records = read_csv(_session(args), args.input, layout)
+    return infer_types(records, layout.columns).orderBy("ordinal")
 
 
 def audit(args: Namespace) -> DataFrame:
     """Count each movie CSV file's records and faults, and set the malformed ones aside."""
-    return ingest.audit_deliveries(_session(args), args.input, args.quarantine)
+    return ingest.audit_deliveries(_session(args), args.input, args.quarantine, _layout(args))
 
 
 def clean(args: Namespace) -> DataFrame:
     """Profile and clean movie CSV files into a table; a rerun replaces it."""
-    return cleaning.run_cleaning_job(_session(args), args.input, args.table).movies
+    return cleaning.run_cleaning_job(_session(args), args.input, args.table, _layout(args)).movies
 
 
 def analyse(args: Namespace) -> DataFrame:
     """Report the best genres, the best movies, the yearly trend and each genre's best movie."""
-    return charts.run_analysis_job(_session(args), args.input)
+    return charts.run_analysis_job(_session(args), args.input, _layout(args))
 
 
 def sql(args: Namespace) -> DataFrame:
     """Clean movie CSV files and run SQL text on the views 'movies' and 'movie_genres'."""
     spark = _session(args)
-    charts.load_views(spark, args.input)
+    charts.load_views(spark, args.input, _layout(args))
     return spark.sql(args.text)
 
 
 def genres(args: Namespace) -> DataFrame:
     """Chart the ten best-rated genres in movie CSV files."""
-    return _GENRE_JOBS[args.rule](_session(args), args.input)
+    return _GENRE_JOBS[args.rule](_session(args), args.input, _layout(args))
 
 
 def refresh(args: Namespace) -> DataFrame:
     """Add the movie CSV files that landed since the last refresh to the stored genre means."""
-    return deliveries.refresh_genre_means(_session(args), args.input, args.table)
+    return deliveries.refresh_genre_means(_session(args), args.input, args.table, _layout(args))
 
 
 def follow(args: Namespace) -> DataFrame:
     """Append the clean records of movie CSV files to a table as they land, each file once."""
-    return deliveries.run_ingest(_session(args), args.input, args.table, args.interval)
+    spark = _session(args)
+    return deliveries.run_ingest(spark, args.input, args.table, args.interval, _layout(args))
 
 
 def merge(args: Namespace) -> DataFrame:
@@ -159,8 +165,10 @@ def score(args: Namespace) -> DataFrame:
 
 def time_genres(args: Namespace) -> DataFrame:
     """Time the genre chart on movie CSV files with different numbers of executors."""
+    with _session(args):
+        layout = _layout(args)
     runs = executor_scaling.benchmark_in_new_sessions(
-        args.input, args.executors, args.runs, args.master, dict(args.conf)
+        args.input, args.executors, args.runs, args.master, dict(args.conf), layout
     )
     return _charted(_session(args).createDataFrame(runs, SCHEMAS["bench_runs"]))
 
@@ -193,66 +201,80 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _add_schedule(parser: ArgumentParser) -> ArgumentParser:
-    parser.add_argument("--epochs", type=int, default=Schedule.epochs)
-    parser.add_argument("--batch-size", type=int, default=Schedule.batch_size, help="per worker")
-    parser.add_argument("--learning-rate", type=float, default=Schedule.learning_rate)
-    parser.add_argument("--seed", type=int, default=Schedule.seed)
+def _command(commands: Action, job: Job, *arguments: str, **choices: Iterable) -> ArgumentParser:
+    """Add a command that is named and described after its job, with the options that all have."""
+    name, purpose = job.__name__.replace("_", "-"), job.__doc__
+    parser = commands.add_parser(name, help=purpose, description=purpose)
+    parser.set_defaults(job=job)
+    for argument in arguments:
+        parser.add_argument(argument, choices=choices.get(argument))
+    parser.add_argument("--master", help="Spark master; by default the one of spark-submit")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--show", type=int, default=200, metavar="ROWS", help="rows to print")
+    parser.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     return parser
 
 
-def build_parser() -> ArgumentParser:
-    """The parser of all commands, each of which sets the ``job`` to run."""
-    common = ArgumentParser(add_help=False)
-    common.add_argument("--master", help="Spark master; by default the one of spark-submit")
-    common.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
-    common.add_argument("--show", type=int, default=200, metavar="ROWS", help="rows to print")
-    common.add_argument("--output", help="new folder to write the whole result to, as Parquet")
-    parser = ArgumentParser(prog="reeltally", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-
-    def command(job: Job, *arguments: str, **choices: Iterable[str]) -> ArgumentParser:
-        name, purpose = job.__name__.replace("_", "-"), job.__doc__
-        own = commands.add_parser(name, parents=[common], help=purpose, description=purpose)
-        own.set_defaults(job=job)
-        for argument in arguments:
-            own.add_argument(argument, choices=choices.get(argument))
-        return own
-
-    command(profile, "input").add_argument("--escape", default='"', help="what precedes a quote")
-    command(audit, "input", "quarantine")
-    command(clean, "input", "table")
-    command(analyse, "input")
-    command(sql, "input", "text")
-    command(genres, "input").add_argument("--rule", choices=_GENRE_JOBS, default="ranged")
-    command(refresh, "input", "table")
-    command(merge, "movies", "updates", "catalog")
-    following = command(follow, "input", "table")
-    maintaining = command(maintain, "result", "data_dir", "table", result=_LIVE_JOBS)
-    for watching in (following, maintaining):
-        watching.add_argument("--interval", help="such as '1 minute'; else it stops when caught up")
-    counting = command(count_words)
+def _add_interval(parser: ArgumentParser) -> None:
+    parser.add_argument("--interval", help="such as '1 minute'; without, it stops when caught up")
+
+
+def _add_movie_commands(commands: Action) -> None:
+    def on_files(job: Job, *arguments: str) -> ArgumentParser:
+        parser = _command(commands, job, "input", *arguments)
+        parser.add_argument("--by-header", action="store_true", help="name fields after the header")
+        parser.add_argument("--escape", default=Layout.escape, help="what precedes a quoted quote")
+        return parser
+
+    on_files(profile)
+    on_files(audit, "quarantine")
+    on_files(clean, "table")
+    on_files(analyse)
+    on_files(sql, "text")
+    on_files(genres).add_argument("--rule", choices=_GENRE_JOBS, default="ranged")
+    on_files(refresh, "table")
+    _add_interval(on_files(follow, "table"))
+    _command(commands, merge, "movies", "updates", "catalog")
+    timed = on_files(time_genres)
+    timed.add_argument("--runs", type=int, default=executor_scaling.TIMED_RUNS)
+    timed.add_argument("--executors", type=int, nargs="+", default=executor_scaling.EXECUTOR_COUNTS)
+
+
+def _add_digit_commands(commands: Action) -> None:
+    _command(commands, ingest_digits, "input", "table", "quarantine")
+    once = _command(commands, train, "images", "run")
+    once.add_argument("--workers", type=int, default=Schedule.workers)
+    timed = _command(commands, time_training, "images")
+    timed.add_argument("--workers", type=int, nargs="+", default=training_scaling.WORKER_COUNTS)
+    for parser in (once, timed):
+        parser.add_argument("--epochs", type=int, default=Schedule.epochs)
+        parser.add_argument("--batch-size", type=int, default=Schedule.batch_size)
+        parser.add_argument("--learning-rate", type=float, default=Schedule.learning_rate)
+        parser.add_argument("--seed", type=int, default=Schedule.seed)
+    scored = _command(commands, score, "images", "weights")
+    scored.add_argument("--net", choices=_NETWORKS, default=CONVOLUTIONAL.name)
+
+
+def _add_other_commands(commands: Action) -> None:
+    counting = _command(commands, count_words)
     counting.add_argument("--top", type=int, default=10)
     text = counting.add_mutually_exclusive_group(required=True)
     text.add_argument("input", nargs="?")
     text.add_argument("--line", action="append")
-    command(estimate_pi, "points")
-    command(ingest_digits, "input", "table", "quarantine")
-    _add_schedule(command(train, "images", "run")).add_argument(
-        "--workers", type=int, default=Schedule.workers
-    )
-    command(score, "images", "weights").add_argument("--net", choices=_NETWORKS, default="cnn")
-    timing = command(time_genres, "input")
-    timing.add_argument("--runs", type=int, default=executor_scaling.TIMED_RUNS)
-    timing.add_argument(
-        "--executors", type=int, nargs="+", default=executor_scaling.EXECUTOR_COUNTS
-    )
-    _add_schedule(command(time_training, "images")).add_argument(
-        "--workers", type=int, nargs="+", default=training_scaling.WORKER_COUNTS
-    )
-    command(scaling, "runs")
-    command(query, "name", "data_dir", name=named_queries())
-    command(queries)
+    _command(commands, estimate_pi, "points")
+    _command(commands, scaling, "runs")
+    _add_interval(_command(commands, maintain, "result", "data_dir", "table", result=_LIVE_JOBS))
+    _command(commands, query, "name", "data_dir", name=named_queries())
+    _command(commands, queries)
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands, each of which sets the ``job`` to run."""
+    parser = ArgumentParser(prog="reeltally", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    _add_movie_commands(commands)
+    _add_digit_commands(commands)
+    _add_other_commands(commands)
     return parser
 
 

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.functions.columns import column
 from reeltally.functions.numbers import exact_mean, half_up
 from reeltally.operators import ranking
 from reeltally.operators.distribution import value_distribution
@@ -18,9 +19,8 @@ from reeltally.operators.skew import lookup_join
 from reeltally.plans.movies.cleaning import clean_movies, genre_rows, movie_clean_rows, per_genre
 from reeltally.plans.movies.genre_rules import CHART_SIZE, best_genres
 from reeltally.sources.archive import unpack_movie_files
-from reeltally.sources.csv import read_csv
+from reeltally.sources.csv import STANDARD_LAYOUT, Layout, read_csv
 from reeltally.sources.scratch import materialise
-from reeltally.sources.tables import MOVIE_COLUMNS
 
 LISTING = ("title", "rating_score", "rating_count", "year")
 TREND_YEARS = (1950, 2020)
@@ -140,17 +140,19 @@ def standard_reports(movies: DataFrame) -> DataFrame:
     return stacked.select("report", F.col("place").cast("int"), *values)
 
 
-def load_views(spark: SparkSession, input_path: str) -> DataFrame:
+def load_views(spark: SparkSession, input_path: str, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Clean movie CSV files once, for any number of queries, and ``register_views`` on them."""
-    raw = read_csv(spark, input_path).select(*MOVIE_COLUMNS)
+    raw = read_csv(spark, input_path, layout).select(*map(column, layout.columns))
     movies = materialise(clean_movies(raw), "clean-movies")
     register_views(movies)
     return movies
 
 
-def run_analysis_job(spark: SparkSession, input_path: str) -> DataFrame:
+def run_analysis_job(
+    spark: SparkSession, input_path: str, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """Clean movie CSV files once, offer them to SQL text and return the ``standard_reports``."""
-    return standard_reports(load_views(spark, input_path))
+    return standard_reports(load_views(spark, input_path, layout))
 
 
 def movie_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions import lists
-from reeltally.functions.columns import evaluated_once
+from reeltally.functions.columns import column, evaluated_once
 from reeltally.functions.numbers import parse_number, whole_part
 from reeltally.functions.text import shorten
 from reeltally.operators.profile import null_counts, numeric_summary, schema_report
 from reeltally.reporting import log, log_rows
 from reeltally.sources.archive import unpack_movie_files
-from reeltally.sources.csv import read_csv
+from reeltally.sources.csv import STANDARD_LAYOUT, Layout, read_csv
 from reeltally.sources.scratch import scratch_path
 from reeltally.sources.store import Table
-from reeltally.sources.tables import MOVIE_COLUMNS, read_table, read_table_as_stored
+from reeltally.sources.tables import read_table, read_table_as_stored
 
 RATING_RANGE = (1.0, 10.0)
 NUMERIC_COLUMNS = ("year", "rating_score", "rating_count", "collect_count")
@@ -138,18 +138,20 @@ class CleaningRun:
     summary: list[Row]
 
 
-def run_cleaning_job(spark: SparkSession, input_path: str, output_path: str) -> CleaningRun:
+def run_cleaning_job(
+    spark: SparkSession, input_path: str, output_path: str, layout: Layout = STANDARD_LAYOUT
+) -> CleaningRun:
     """Profile and clean movie CSV files, and make the result the table at ``output_path``.
 
     The files are parsed once: nulls are counted while the table is written, and the numeric
     summary reads four columns of the stored table.
     """
-    raw = with_id(read_csv(spark, input_path)).select(*MOVIE_COLUMNS)
+    raw = with_id(read_csv(spark, input_path, layout)).select(*map(column, layout.columns))
     profile = Observation()
     profiled = raw.observe(profile, null_counts(raw.columns).alias("lines"))
     movies = Table(spark, output_path).replace(clean_movies(profiled))
     # Splitting a huge file takes a pass over it, which its first rows do not need.
-    unsplit = with_id(read_csv(spark, input_path, whole_file_bytes=None))
+    unsplit = with_id(read_csv(spark, input_path, layout, whole_file_bytes=None))
     run = CleaningRun(
         movies=movies,
         schema=schema_report(raw),

@@ -25,9 +25,9 @@ from reeltally.operators.ranking import top
 from reeltally.plans.movies.cleaning import RATING_RANGE, per_genre, rated_movies
 from reeltally.reporting import log, log_rows
 from reeltally.sources.archive import unpack_movie_files
-from reeltally.sources.csv import is_malformed, read_csv
+from reeltally.sources.csv import STANDARD_LAYOUT, Layout, is_malformed, read_csv
 from reeltally.sources.scratch import materialise
-from reeltally.sources.tables import MOVIE_COLUMNS, read_table
+from reeltally.sources.tables import read_table
 
 CHART_SIZE = 10
 _RATING_COLUMNS = ("movie_id", "rating_score", "genres")
@@ -133,7 +133,9 @@ class LoadedRatings:
     kept: int
 
 
-def load_ratings(spark: SparkSession, input_path: str, markers: bool = False) -> LoadedRatings:
+def load_ratings(
+    spark: SparkSession, input_path: str, layout: Layout = STANDARD_LAYOUT, markers: bool = False
+) -> LoadedRatings:
     """Parse movie CSV files once and store id, rating and genres of the rated records.
 
     Queries on the result never read the files again, even after an executor is lost. With
@@ -141,7 +143,7 @@ def load_ratings(spark: SparkSession, input_path: str, markers: bool = False) ->
     """
     fields = [null_if_missing(c).alias(c) if markers else F.col(c) for c in _RATING_COLUMNS]
     read, kept = Observation(), Observation()
-    records = read_csv(spark, input_path).select(*fields, is_malformed().alias("malformed"))
+    records = read_csv(spark, input_path, layout).select(*fields, is_malformed().alias("malformed"))
     records = records.observe(
         read,
         F.count("*").alias("records"),
@@ -154,22 +156,28 @@ def load_ratings(spark: SparkSession, input_path: str, markers: bool = False) ->
     return loaded
 
 
-def run_ranged_genre_job(spark: SparkSession, input_path: str) -> DataFrame:
+def run_ranged_genre_job(
+    spark: SparkSession, input_path: str, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """The ten best-rated genres in movie CSV files, counting the ratings from 1 to 10."""
-    return best_genres(load_ratings(spark, input_path).movies, RANGED)
+    return best_genres(load_ratings(spark, input_path, layout).movies, RANGED)
 
 
-def run_genre_rating_job(spark: SparkSession, input_path: str) -> DataFrame:
+def run_genre_rating_job(
+    spark: SparkSession, input_path: str, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """The ten best-rated genres in movie CSV files, counting every numeric rating."""
-    return best_genres(load_ratings(spark, input_path).movies, UNRANGED)
+    return best_genres(load_ratings(spark, input_path, layout).movies, UNRANGED)
 
 
-def run_known_genre_job(spark: SparkSession, input_path: str) -> DataFrame:
+def run_known_genre_job(
+    spark: SparkSession, input_path: str, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """Check and preview the load of movie CSV files, then chart the genres other than 'Unknown'."""
-    loaded = load_ratings(spark, input_path)
+    loaded = load_ratings(spark, input_path, layout)
     log.info(
         "%d columns, %d malformed records, %d records kept",
-        len(MOVIE_COLUMNS),
+        len(layout.columns),
         loaded.malformed,
         loaded.kept,
     )
@@ -180,9 +188,11 @@ def run_known_genre_job(spark: SparkSession, input_path: str) -> DataFrame:
     return best_genres(loaded.movies, KNOWN)
 
 
-def run_trimmed_genre_job(spark: SparkSession, input_path: str) -> DataFrame:
+def run_trimmed_genre_job(
+    spark: SparkSession, input_path: str, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """The ten best-rated genres in movie CSV files, honouring markers and trimming names."""
-    return best_genres(load_ratings(spark, input_path, markers=True).movies, TRIMMED)
+    return best_genres(load_ratings(spark, input_path, layout, markers=True).movies, TRIMMED)
 
 
 def genre_chart(spark: SparkSession, data_dir: str) -> DataFrame:

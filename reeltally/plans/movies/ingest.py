@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.sources.archive import file_id, unpack_movie_files
-from reeltally.sources.csv import MALFORMED_TEXT, is_malformed, read_csv
+from reeltally.sources.csv import MALFORMED_TEXT, STANDARD_LAYOUT, Layout, is_malformed, read_csv
 from reeltally.sources.listing import SOURCE_FILE, list_files
 from reeltally.sources.scratch import materialise, scratch_path
 from reeltally.sources.store import Table
@@ -20,14 +20,16 @@ def read_deliveries(spark: SparkSession, input_path: str) -> DataFrame:
     )
 
 
-def audit_deliveries(spark: SparkSession, input_path: str, quarantine_path: str) -> DataFrame:
+def audit_deliveries(
+    spark: SparkSession, input_path: str, quarantine_path: str, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """Count each file's ``records``, ``malformed`` ones and those with a ``missing_id``.
 
     The malformed records' texts become the table at ``quarantine_path``. A file without records
     gets a row of zeros, unless it has no bytes at all, in which case Spark does not list it.
     """
     findings = materialise(
-        read_csv(spark, input_path).select(
+        read_csv(spark, input_path, layout).select(
             SOURCE_FILE, F.col("movie_id").isNull().alias("lacks_id"), MALFORMED_TEXT
         ),
         "csv-findings",

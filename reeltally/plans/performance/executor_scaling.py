@@ -17,6 +17,7 @@ from reeltally.plans.performance.run_times import cluster_config, scaling_report
 from reeltally.reporting import log
 from reeltally.session import create_session, runs_on_one_machine
 from reeltally.sources.archive import unpack_movie_files
+from reeltally.sources.csv import STANDARD_LAYOUT, Layout
 from reeltally.sources.tables import SCHEMAS
 
 WORKLOAD = "genre_ratings"
@@ -67,6 +68,7 @@ def benchmark_in_new_sessions(
     runs: int = TIMED_RUNS,
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> list[TimedRun]:
     """The timed runs on movie CSV files, each size in a session of one-core executors of its own.
 
@@ -88,7 +90,7 @@ def benchmark_in_new_sessions(
         }
         sized_master = f"local[{executors}]" if is_local else master
         with create_session(f"{WORKLOAD}-x{executors}", sized_master, sized) as spark:
-            movies = load_ratings(spark, input_path).movies
+            movies = load_ratings(spark, input_path, layout).movies
             timed += time_genre_chart(movies, bench_id, executors, runs)
     return timed
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,25 +50,43 @@ _FILES = {
     "columnPruning": "false",
     # Left to itself, Spark takes a file's first line ending for all of them and runs records
     # together where LF and CRLF mix. So records end at LF, an empty CRLF line is skipped as a
-    # comment, and the CR left on a record's last field is taken off afterwards.
+    # comment, and the CR left on a record's last field is taken off afterwards. Spark logs a
+    # harmless warning about that CR in the header.
     "lineSep": "\n",
     "comment": "\r",
 }
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The names of a file's fields in their order, and what precedes a quote within quotes."""
+
+    columns: Sequence[str] = MOVIE_COLUMNS
+    escape: str = _QUOTE
+
+    @classmethod
+    def from_header(cls, spark: SparkSession, path: str, escape: str = _QUOTE) -> Layout:
+        """The layout that one file's header gives, for exports with other or further columns."""
+        header = spark.read.options(**_FILES).csv(path).columns
+        return cls(tuple(name.rstrip("\r") for name in header), escape)
+
+
+STANDARD_LAYOUT = Layout()
+
+
 def read_csv(
     spark: SparkSession,
     path: Paths,
-    columns: Sequence[str] = MOVIE_COLUMNS,
-    escape: str = _QUOTE,
+    layout: Layout = STANDARD_LAYOUT,
     whole_file_bytes: int | None = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The records of CSV files, or of all files below a folder, local or in an object store.
 
     A file goes to one task, unless it exceeds both ``whole_file_bytes`` and one core's share of
     the input. Such a file would hold up the job, so it is split among many. No file is split if
-    that limit is None, or if a quote's ``escape`` is not a second quote but, say, a backslash.
+    that limit is None, or if a quote's escape is not a second quote but, say, a backslash.
     """
+    columns, escape = layout.columns, layout.escape
     source, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
     may_split = whole_file_bytes is not None and escape == _QUOTE
     with listing_in_bulk(spark):
@@ -85,11 +104,6 @@ def read_csv(
     return _records(parsed.where(~is_huge), source, columns).unionByName(split)
 
 
-def header_columns(spark: SparkSession, path: str) -> list[str]:
-    """The names in the first file's header, as ``columns`` for exports of another layout."""
-    return [name.rstrip("\r") for name in spark.read.options(**_FILES).csv(path).columns]
-
-
 def is_malformed() -> Column:
     """Whether a record has more or fewer fields than expected."""
     return F.col(MALFORMED_TEXT).isNotNull()

@@ -1,4 +1,7 @@
-"""Jobs that follow a folder in which movie CSV files land, taking each file in exactly once."""
+"""Jobs that follow a folder in which movie CSV files land, taking each file in exactly once.
+
+A file counts as it is when first seen, so it must land whole, by an upload or a rename.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +17,7 @@ from reeltally.plans.movies.cleaning import clean_movies, per_genre
 from reeltally.reporting import log
 from reeltally.sources import folders
 from reeltally.sources.archive import file_id, land_files, unpack_movie_files
-from reeltally.sources.csv import read_csv
+from reeltally.sources.csv import STANDARD_LAYOUT, Layout, read_csv
 from reeltally.sources.listing import SOURCE_FILE, list_files, listing_in_bulk, watch_files
 from reeltally.sources.scratch import scratch_path
 from reeltally.sources.store import Table
@@ -26,8 +29,8 @@ from reeltally.streaming.live_table import LiveTable, for_each_new_batch
 FILES_PER_STEP = 100_000
 
 
-def _clean_records(spark: SparkSession, uris: list[str]) -> DataFrame:
-    return clean_movies(read_csv(spark, [folders.exact_path(uri) for uri in uris]))
+def _clean_records(spark: SparkSession, uris: list[str], layout: Layout) -> DataFrame:
+    return clean_movies(read_csv(spark, [folders.exact_path(uri) for uri in uris], layout))
 
 
 def ingested_movies(spark: SparkSession, path: str) -> Table:
@@ -40,6 +43,8 @@ def maintain_ingested_movies(
     input_path: str,
     path: str,
     interval: str | None = None,
+    layout: Layout = STANDARD_LAYOUT,
+    *,
     files_per_step: int = FILES_PER_STEP,
 ) -> StreamingQuery:
     """Append the clean records of each CSV file that lands below ``input_path`` to a table.
@@ -50,7 +55,8 @@ def maintain_ingested_movies(
     table = ingested_movies(spark, path)
 
     def store(files: DataFrame, batch_id: int) -> None:
-        movies = _clean_records(files.sparkSession, [row[SOURCE_FILE] for row in files.collect()])
+        uris = [row[SOURCE_FILE] for row in files.collect()]
+        movies = _clean_records(files.sparkSession, uris, layout)
         table.append(movies.select(file_id(SOURCE_FILE).alias("file_id"), *RECORD), batch_id)
 
     arrivals = watch_files(spark, input_path, files_per_step)
@@ -58,11 +64,15 @@ def maintain_ingested_movies(
 
 
 def run_ingest(
-    spark: SparkSession, input_path: str, path: str, interval: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    path: str,
+    interval: str | None = None,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Run ``maintain_ingested_movies`` until it stops, and return the stored table."""
     with listing_in_bulk(spark):
-        maintain_ingested_movies(spark, input_path, path, interval).awaitTermination()
+        maintain_ingested_movies(spark, input_path, path, interval, layout).awaitTermination()
     return ingested_movies(spark, path).read()
 
 
@@ -73,7 +83,12 @@ def refresh_ledger(spark: SparkSession, path: str) -> LiveTable:
 
 
 def refresh_genre_means(
-    spark: SparkSession, input_path: str, path: str, files_per_step: int = FILES_PER_STEP
+    spark: SparkSession,
+    input_path: str,
+    path: str,
+    layout: Layout = STANDARD_LAYOUT,
+    *,
+    files_per_step: int = FILES_PER_STEP,
 ) -> DataFrame:
     """Count the CSV files that landed since the last refresh, and return the stored means.
 
@@ -86,7 +101,7 @@ def refresh_genre_means(
         new = uncounted.select(SOURCE_FILE).limit(files_per_step).toArrow()
         log.info("Counting %d new files", len(new))
         if len(new):
-            pieces = per_genre(_clean_records(spark, new[SOURCE_FILE].to_pylist()))
+            pieces = per_genre(_clean_records(spark, new[SOURCE_FILE].to_pylist(), layout))
             totals = genre_totals.of_pieces(pieces, F.lit(1))
             entries = spark.createDataFrame(new).unionByName(totals, allowMissingColumns=True)
             ledger.add(entries, ledger.table.version() + 1)

@@ -59,6 +59,25 @@ def test_commands_that_store_can_be_run_again(run, export, tmp_path, command, li
         assert run(command, export, tmp_path / "out").count(line) == 1
 
 
+@pytest.mark.parametrize(
+    ("command", "line"),
+    [
+        (["genres"], "|1|Noir|1|7.5|"),
+        (["sql", "SELECT `run.time`, title, year FROM movies"], '|90|a"b",c|1950.0|'),
+        (["audit", "OUT"], "|1|0|0|"),
+        (["clean", "OUT"], "|1950.0|90|7.5|"),
+        (["refresh", "OUT"], "|Noir|1|7.5|"),
+        (["follow", "OUT"], "|Noir|7.5|2.0|3.0|1950.0|"),
+    ],
+)
+def test_an_export_of_another_layout(run, tmp_path, command, line):
+    header = "year,run.time,rating_score,title,genres,rating_count,collect_count,movie_id"
+    record = r'1950,90,7.5,"a \"b\", c",Noir,2,3,1'
+    folder = write_files(tmp_path / "in", {"1.csv": f"{header}\r\n{record}\r\n"})
+    rest = [argument.replace("OUT", str(tmp_path / "out")) for argument in command[1:]]
+    assert line in run(command[0], folder, *rest, "--by-header", "--escape", "\\")
+
+
 def test_cleaned_movies_become_a_catalogue_that_takes_updates(spark, run, export, tmp_path):
     feed = [(1, None, "2", "Second", "War", "7", "1", "1", "1994"), (2, None, "new", *"111111")]
     spark.createDataFrame(feed, SCHEMAS["movie_updates"]).write.parquet(str(tmp_path / "feed"))

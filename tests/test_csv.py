@@ -7,11 +7,11 @@ import random
 
 import pytest
 
-from reeltally.sources.csv import header_columns, is_malformed, read_csv
+from reeltally.sources.csv import Layout, is_malformed, read_csv
 from tests.odd_tables import csv_record
 from tests.support import assert_same_rows, largest_partition, physical_plan, write_files
 
-COLUMNS = ("a", "b", "c")
+LAYOUT = Layout(("a", "b", "c"))
 BITS = ["x", "yy", " ", ",", '"', '""', "\n", "\n\n", '",', ',"', "\\", "#", "'", "é", "\U0001f3ac"]
 BITS += ["\0", "\t", "\x85", "\u2028", "\ufeff", "\uffff"]
 
@@ -34,7 +34,7 @@ def parsed_by_python(content):
 
 
 def fields(records):
-    return records.select(*COLUMNS, is_malformed()).collect()
+    return records.select(*LAYOUT.columns, is_malformed()).collect()
 
 
 @pytest.fixture
@@ -47,42 +47,42 @@ def tiny_splits(set_conf):
 
 def test_whole_files_read_as_python_reads_them(spark, tmp_path):
     files = {f"day={seed % 2}/{seed}.csv": random_file(seed) for seed in range(8)}
-    records = read_csv(spark, write_files(tmp_path, files), COLUMNS)
+    records = read_csv(spark, write_files(tmp_path, files), LAYOUT)
     assert "MapInArrow" not in physical_plan(records)
     assert_same_rows(fields(records), sum(map(parsed_by_python, files.values()), []))
 
 
 def test_split_files_read_as_python_reads_them(spark, tmp_path, tiny_splits):
     files = {"1.csv": random_file(1), "2.csv": random_file(2), "small.csv": random_file(3, 2)}
-    records = read_csv(spark, write_files(tmp_path, files), COLUMNS, whole_file_bytes=0)
+    records = read_csv(spark, write_files(tmp_path, files), LAYOUT, whole_file_bytes=0)
     assert_same_rows(fields(records), sum(map(parsed_by_python, files.values()), []))
 
 
 def test_splitting_changes_no_column(spark, tmp_path, tiny_splits):
     files = {"a mark.csv": "\ufeff\r\n\n" + random_file(4) + "\n", "b.csv": random_file(5) + "\n"}
     folder = write_files(tmp_path, files)
-    split = read_csv(spark, folder, COLUMNS, whole_file_bytes=0)
-    assert_same_rows(split.collect(), read_csv(spark, folder, COLUMNS).collect())
+    split = read_csv(spark, folder, LAYOUT, whole_file_bytes=0)
+    assert_same_rows(split.collect(), read_csv(spark, folder, LAYOUT).collect())
 
 
 def test_a_stray_quote_does_not_swallow_later_records(spark, tmp_path, tiny_splits):
     content = 'a,b,c\n1,12" single,x\n' + '2,"two\nlines",y\n' * 200 + '3,7" single,z\n'
     folder = write_files(tmp_path, {"1.csv": content})
-    records = read_csv(spark, folder, COLUMNS, whole_file_bytes=0)
+    records = read_csv(spark, folder, LAYOUT, whole_file_bytes=0)
     assert_same_rows(fields(records), parsed_by_python(content))
 
 
 def test_one_large_file_is_shared_among_tasks(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "20000")
     folder = write_files(tmp_path, {"1.csv": random_file(6, 1500)})
-    assert largest_partition(read_csv(spark, folder, COLUMNS)) == 1
-    assert largest_partition(read_csv(spark, folder, COLUMNS, whole_file_bytes=1000)) < 0.2
+    assert largest_partition(read_csv(spark, folder, LAYOUT)) == 1
+    assert largest_partition(read_csv(spark, folder, LAYOUT, whole_file_bytes=1000)) < 0.2
 
 
 def test_fields_are_counted_whichever_of_them_a_query_needs(spark, tmp_path):
     folder = write_files(tmp_path, {"1.csv": "a,b,c\n1,2,3\n4,5\n6,7,8,9\n"})
     for limit in (0, 2**20):
-        records = read_csv(spark, folder, COLUMNS, whole_file_bytes=limit)
+        records = read_csv(spark, folder, LAYOUT, whole_file_bytes=limit)
         flags = dict(records.select("a", is_malformed()).collect())
         assert flags == {"1": False, "4": True, "6": True}
 
@@ -91,18 +91,18 @@ def test_compressed_files(spark, tmp_path):
     content = random_file(7, 30)
     (tmp_path / "1.csv.gz").write_bytes(gzip.compress(content.encode()))
     for limit in (0, 2**20):
-        records = read_csv(spark, str(tmp_path), COLUMNS, whole_file_bytes=limit)
+        records = read_csv(spark, str(tmp_path), LAYOUT, whole_file_bytes=limit)
         assert_same_rows(fields(records), parsed_by_python(content))
 
 
 def test_quotes_escaped_by_a_backslash(spark, tmp_path):
     folder = write_files(tmp_path, {"1.csv": 'a,b,c\n1,"say \\"hi\\", ok",3\n'})
-    records = read_csv(spark, folder, COLUMNS, escape="\\", whole_file_bytes=0)
+    records = read_csv(spark, folder, Layout(LAYOUT.columns, "\\"), whole_file_bytes=0)
     assert fields(records) == [("1", 'say "hi", ok', "3", False)]
 
 
 def test_columns_can_be_named_by_the_header(spark, tmp_path):
     folder = write_files(tmp_path, {"1.csv": '\ufeffid,"a.b, c",last\r\n1,2,3\r\n'})
-    columns = header_columns(spark, folder)
-    assert columns == ["id", "a.b, c", "last"]
-    assert read_csv(spark, folder, columns).first()[1:4] == ("1", "2", "3")
+    layout = Layout.from_header(spark, folder)
+    assert layout.columns == ("id", "a.b, c", "last")
+    assert read_csv(spark, folder, layout).first()[1:4] == ("1", "2", "3")

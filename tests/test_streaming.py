@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,7 +23,7 @@ from reeltally.streaming import (
     words_sql,
 )
 from reeltally.streaming.live_table import LiveTable
-from tests.odd_tables import EXPORT, HEADER
+from tests.odd_tables import EXPORT, HEADER, MIDNIGHT, arrow_table
 from tests.support import assert_matches_sql, stopped_before_commit, table_rows, write_files
 
 JOBS = [
@@ -108,6 +109,27 @@ def test_each_delivery_is_ingested_once_even_if_dated_long_ago(spark, odd_dir, t
     assert_matches_sql(ingested, deliveries_sql.INGESTED_MOVIES, odd_dir)
 
 
+def test_a_delivery_without_any_bytes_adds_nothing(spark, tmp_path):
+    landing = write_files(tmp_path / "in", {"1.csv": ""})
+    assert deliveries.run_ingest(spark, landing, str(tmp_path / "movies")).collect() == []
+    assert deliveries.refresh_genre_means(spark, landing, str(tmp_path / "means")).collect() == []
+
+
+def test_an_update_withdraws_the_rating_and_the_genres_before_it(spark, tmp_path):
+    (tmp_path / "movie_updates.parquet").mkdir()
+
+    def means_after(number, hour, movie, names, rating):
+        update = number, MIDNIGHT + timedelta(hours=hour), movie, "T", names, rating, "1", "1", "1"
+        file = tmp_path / "movie_updates.parquet" / f"{number}.parquet"
+        pq.write_table(arrow_table("movie_updates", [update]), file)
+        means = movies.CURRENT_GENRE_MEANS.run(spark, str(tmp_path), str(tmp_path / "means"))
+        return sorted(means.collect())
+
+    assert means_after(1, 5, "a", "Drama/War", "8") == [("Drama", 1, 8.0), ("War", 1, 8.0)]
+    assert means_after(2, 6, "a", "Drama/Drama", "6.1") == [("Drama", 1, 6.1)]
+    assert means_after(3, 1, "a", "Late", "1") == [("Drama", 1, 6.1)]
+
+
 def test_a_stopped_refresh_counts_no_file_twice(spark, odd_dir, tmp_path):
     landing, path = land(table_rows(odd_dir, "movie_files"), tmp_path / "in"), str(tmp_path / "out")
     with stopped_before_commit(2):
