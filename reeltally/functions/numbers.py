@@ -15,7 +15,7 @@ INTEGER_TEXT = r"\A\s*+[+-]?+[0-9]++\s*+\z"
 
 # Exact sums count in units of the fourteenth decimal, the last that a double holds of a rating.
 EXACT_TYPE = "decimal(38,14)"
-_EXACT_MAGNITUDES = (1e-4, 1e8)
+_TINY, _HUGE = 1e-4, 1e8
 
 Rounding = Callable[[Column], Column]
 
@@ -68,32 +68,32 @@ def half_even(value: Column) -> Column:
     return F.bround(value, 2)
 
 
-def _sum_in_units(value: Column) -> Column:
+def _sum_in_units(value: str) -> str:
     # Doubles add whole numbers without error, and several times faster than decimals do. So each
     # value is cut into two whole numbers, and only their sums become decimals.
-    thousandths = F.rint(value * 1e3)
-    units = F.rint((value - thousandths / 1e3) * 1e14)
-    coarse, fine = (F.sum(part).try_cast("decimal(24,0)") for part in (thousandths, units))
-    return coarse * 10**11 + fine
+    thousandths = f"rint({value} * 1e3)"
+    units = f"rint(({value} - {thousandths} / 1e3) * 1e14)"
+    coarse, fine = (f"try_cast(sum({part}) AS decimal(24, 0))" for part in (thousandths, units))
+    return f"({coarse} * {10**11} + {fine})"
 
 
-def exact_sum(value: ColumnOrName) -> Column:
+def exact_sum(name: str) -> Column:
     """Aggregate: the sum of finite doubles as written, to 14 decimals, as an ``EXACT_TYPE``."""
-    units = _sum_in_units(column(value)).cast("string")
-    return F.concat(units, F.lit("E-14")).cast(EXACT_TYPE)
+    # Moving the point in text, because Spark's decimal arithmetic would round at this width.
+    return F.expr(f"cast({_sum_in_units(quoted(name))} || 'E-14' AS {EXACT_TYPE})")
 
 
-def exact_mean(value: ColumnOrName, rounding: Rounding = unrounded) -> Column:
+def exact_mean(name: str, rounding: Rounding = unrounded) -> Column:
     """Aggregate: the mean of finite doubles as written, whatever the order of the rows.
 
     A floating-point sum depends on the order of its terms, which is enough to tip a mean of
     7.125 either way or to separate two equal means. Only a group whose values are all tiny, or
     that has a huge one, falls back to floating point.
     """
-    value = column(value)
-    exact = F.try_divide(_sum_in_units(value), F.count(value)).cast("double") / 1e14
-    fits = F.max(F.abs(value)).between(*_EXACT_MAGNITUDES)
-    return rounding(F.when(fits, exact).otherwise(F.avg(value)))
+    value = quoted(name)
+    exact = f"double(try_divide({_sum_in_units(value)}, count({value}))) / 1e14"
+    fits = f"max(abs({value})) >= {_TINY} AND max(abs({value})) <= {_HUGE}"
+    return rounding(F.expr(f"if({fits}, {exact}, avg({value}))"))
 
 
 def percentage(part: Column, whole: Column) -> Column:

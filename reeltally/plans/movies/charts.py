@@ -23,6 +23,7 @@ from reeltally.sources.csv import STANDARD_LAYOUT, Layout, read_csv
 from reeltally.sources.scratch import materialise
 
 LISTING = ("title", "rating_score", "rating_count", "year")
+# The span of years that trends cover, and how many of them the short chart shows.
 TREND_YEARS = (1950, 2020)
 YEARS_IN_CHART = 30
 

@@ -24,7 +24,9 @@ from reeltally.sources.scratch import scratch_path
 from reeltally.sources.store import Table
 from reeltally.sources.tables import read_table, read_table_as_stored
 
+# The rating scale; exports give 0 to a movie that nobody has rated.
 RATING_RANGE = (1.0, 10.0)
+# The fields that hold numbers, in the order in which summaries list them.
 NUMERIC_COLUMNS = ("year", "rating_score", "rating_count", "collect_count")
 REQUIRED_COLUMNS = ("movie_id", "title", "rating_score", "rating_count", "collect_count", "year")
 REJECTION_REASONS = ("no_id", "no_rating", "bad_rating", "out_of_range")

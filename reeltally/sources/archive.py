@@ -30,8 +30,8 @@ _FEW_FILES_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
 
 def file_id(path: ColumnOrName) -> Column:
     """The number of the delivery stored at this path; null if the path shows none."""
-    found = [F.regexp_extract(column(path), rule, 1).try_cast("bigint") for rule in _ID_RULES]
-    return F.coalesce(*found)
+    found = [F.nullif(F.regexp_extract(column(path), rule, 1), F.lit("")) for rule in _ID_RULES]
+    return F.coalesce(*found).try_cast("bigint")
 
 
 def land_files(files: DataFrame, folder: str) -> None:

@@ -12,8 +12,8 @@ SCHEMA = f"genre string, cnt bigint, total {EXACT_TYPE}"
 
 def of_pieces(pieces: DataFrame, sign: Column) -> DataFrame:
     """What rows with a genre add to its totals or, with a ``sign`` of -1, take back."""
-    total = exact_sum(sign * F.col("rating_score"))
-    return pieces.groupBy("genre").agg(F.sum(sign).alias("cnt"), total.alias("total"))
+    signed = pieces.withColumn("signed", sign * F.col("rating_score"))
+    return signed.groupBy("genre").agg(F.sum(sign).alias("cnt"), exact_sum("signed").alias("total"))
 
 
 def add_up(totals: DataFrame) -> DataFrame:

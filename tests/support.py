@@ -54,7 +54,7 @@ def assert_same_rows(actual, expected):
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert _is_close(got, wanted), f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
 def _kind(data_type):
@@ -67,7 +67,7 @@ def assert_matches_sql(result, sql, data_dir):
     """The DataFrame has the columns, types and rows of the SQL's result."""
     tables = result.toArrow(), run_sql(sql, data_dir)
     got, wanted = ([(field.name, _kind(field.type)) for field in t.schema] for t in tables)
-    assert got == wanted
+    assert got == wanted, f"got the columns {got}, expected {wanted}"
     assert_same_rows(*([row.values() for row in table.to_pylist()] for table in tables))
 
 
