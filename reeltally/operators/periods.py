@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.skew import HOT_KEY_ROWS, hot_key_test, slice_in_order
+from reeltally.session import shuffle_partitions
 from reeltally.sources.scratch import materialise
 
 _PERIOD = ("key", "period_no", "value", "valid_from", "valid_to", "observations")
@@ -59,6 +60,8 @@ def _ordinary_periods(observations: DataFrame) -> DataFrame:
 
 def _hot_periods(observations: DataFrame) -> DataFrame:
     sliced = slice_in_order(observations.distinct(), ["key", "time", "sequence"], "slice")
+    # Left to hash the slices for the window, Spark would give some tasks several and others none.
+    sliced = sliced.repartitionById(shuffle_partitions(observations.sparkSession), "slice")
     local = materialise(_periods_within(sliced, ["key", "slice"]), "periods")
     local = local.withColumnRenamed("period_no", "local_no")
 

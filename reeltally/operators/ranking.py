@@ -15,6 +15,8 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_BITS = 33
+# Groups that hash alike share the lowest of their bars, so the bars are few enough to broadcast.
+MAX_BARS = 65_536
 
 
 def top(rows: DataFrame, order: Order, size: int) -> DataFrame:
@@ -33,35 +35,36 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, size: int)
     return rows.withColumn("place", place).where(F.col("place") <= size)
 
 
-def top_distinct(rows: DataFrame, order: Order, size: int) -> DataFrame:
-    """Like ``top``, with equal rows taking one place. ``order`` must cover every column."""
-    return top(_leading_distinct(rows, [], order, size), order, size)
+def top_distinct(rows: DataFrame, score: str, ties: Order, size: int) -> DataFrame:
+    """Like ``top`` by a falling numeric ``score`` and then ``ties``; equal rows take one place.
+
+    A row below the ``size`` highest scores has that many distinct rows ahead of it. A pass over
+    the scores alone finds this bar, which spares ``distinct`` a shuffle of the whole table.
+    """
+    highest = rows.select(_level(score)).distinct().orderBy(F.desc("_level")).limit(size)
+    contenders = rows.where(_level(score) >= highest.agg(F.min("_level")).scalar())
+    return top(contenders.distinct(), [F.desc(score), *ties], size)
 
 
 def top_distinct_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Order, size: int
+    rows: DataFrame, keys: Sequence[str], score: str, ties: Order, size: int
 ) -> DataFrame:
-    """Like ``top_per_group``, with equal rows taking one place.
-
-    ``keys`` and ``order`` together must cover every column.
-    """
-    return top_per_group(_leading_distinct(rows, keys, order, size), keys, order, size)
-
+    """Like ``top_distinct``, within each group."""
+    slot = F.pmod(F.hash(*keys), F.lit(MAX_BARS)).alias("_slot")
+    levels = rows.select(*keys, _level(score)).distinct()
+    highest = top_per_group(levels, keys, [F.desc("_level")], size)
+    bars = highest.groupBy(slot).agg(F.min("_level").alias("_bar"))
+    contenders = (
+        rows.select("*", slot)
+        .join(F.broadcast(bars), "_slot")
+        .where(_level(score) >= F.col("_bar"))
+        .drop("_slot", "_bar")
+    )
+    return top_per_group(contenders.distinct(), keys, [F.desc(score), *ties], size)
 
-def _leading_distinct(rows: DataFrame, keys: Sequence[str], order: Order, size: int) -> DataFrame:
-    """The distinct rows that lead their group within their own partition.
 
-    No other row can lead overall. Dropping the others first spares the shuffle of the whole table
-    that ``distinct`` would make.
-    """
-    within_partition = Window.partitionBy(*keys, "_partition").orderBy(*order)
-    return (
-        rows.withColumn("_partition", F.spark_partition_id())
-        .withColumn("_rank", F.dense_rank().over(within_partition))
-        .where(F.col("_rank") <= size)
-        .drop("_partition", "_rank")
-        .distinct()
-    )
+def _level(score: str) -> Column:
+    return F.coalesce(score, F.lit(float("-inf"))).alias("_level")
 
 
 def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -28,14 +28,9 @@ TREND_YEARS = (1950, 2020)
 YEARS_IN_CHART = 30
 
 
-def best_listings_first() -> list[Column]:
-    """The order of a movie chart: by rating, then by how many people rated."""
-    return [
-        F.desc("rating_score"),
-        F.desc_nulls_last("rating_count"),
-        F.asc_nulls_last("title"),
-        F.asc_nulls_last("year"),
-    ]
+def _among_equal_ratings() -> list[Column]:
+    """Charts go by rating, and then by how many people rated."""
+    return [F.desc_nulls_last("rating_count"), F.asc_nulls_last("title"), F.asc_nulls_last("year")]
 
 
 def best_movie(*tie_breakers: str) -> Column:
@@ -51,19 +46,21 @@ def best_movie(*tie_breakers: str) -> Column:
 
 def best_listings(movies: DataFrame, size: int = CHART_SIZE) -> DataFrame:
     """The chart of the highest-rated listings."""
-    return ranking.top_distinct(movies.select(*LISTING), best_listings_first(), size)
+    listings = movies.select(*LISTING)
+    return ranking.top_distinct(listings, "rating_score", _among_equal_ratings(), size)
 
 
 def best_listings_per_genre(movies: DataFrame, size: int = CHART_SIZE) -> DataFrame:
     """The chart of the highest-rated listings within each genre."""
-    listings = per_genre(movies).select("genre", *LISTING)
-    charts = ranking.top_distinct_per_group(listings, ["genre"], best_listings_first(), size)
+    listings, ties = per_genre(movies).select("genre", *LISTING), _among_equal_ratings()
+    charts = ranking.top_distinct_per_group(listings, ["genre"], "rating_score", ties, size)
     return charts.select("genre", "place", *LISTING)
 
 
 def rank_all_listings(movies: DataFrame) -> DataFrame:
     """Every listing with its place in the chart, so that any page of it can be served."""
-    return ranking.number_rows(movies.select(*LISTING).distinct(), best_listings_first())
+    order = [F.desc("rating_score"), *_among_equal_ratings()]
+    return ranking.number_rows(movies.select(*LISTING).distinct(), order)
 
 
 def genre_winners(movies: DataFrame) -> DataFrame:

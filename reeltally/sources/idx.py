@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.pixels import PIXELS, SIDE, is_digit
+from reeltally.session import shuffle_partitions
 
 # The first integer and the header's length in bytes, for each kind of file.
 IMAGE_MAGIC, IMAGE_HEADER = 2051, 16
@@ -116,7 +117,10 @@ def decode(sound_pairs: DataFrame, piece_images: int | None = PIECE_IMAGES) -> D
     )
     if piece_images is not None:
         is_large = F.length("labels") > piece_images
-        large = pieces.where(is_large).mapInArrow(cut, _PIECE).repartition("file_id", "first_no")
+        # With a given number of partitions, Spark does not merge the well-compressed pieces again.
+        tasks = shuffle_partitions(sound_pairs.sparkSession)
+        large = pieces.where(is_large).mapInArrow(cut, _PIECE)
+        large = large.repartition(tasks, "file_id", "first_no")
         pieces = pieces.where(~is_large).unionByName(large)
     label = F.when(is_digit("label"), F.col("label")).alias("label")
     return pieces.mapInArrow(unpack, _IMAGE).select(

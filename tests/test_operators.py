@@ -50,19 +50,32 @@ def test_numbered_rows_follow_the_order_without_gaps(rows, pairs):
     assert ranking.number_rows(rows.limit(0), ["key"]).collect() == []
 
 
-def test_charts_are_the_start_of_the_full_order(rows, pairs):
-    for chart, entries in ((ranking.top, pairs), (ranking.top_distinct, set(pairs))):
-        wanted = [(n, *row) for n, row in enumerate(sorted(entries, key=nulls_first)[:9], start=1)]
-        assert_same_rows(chart(rows, ["key", "value"], 9).collect(), wanted)
+def test_a_chart_is_the_start_of_the_full_order(rows, pairs):
+    wanted = [(n, *row) for n, row in enumerate(sorted(pairs, key=nulls_first)[:9], start=1)]
+    assert ranking.top(rows, ["key", "value"], 9).collect() == wanted
 
 
-def test_distinct_charts_per_group(rows, pairs):
+def highest_first(pairs):
+    by_name = sorted(set(pairs), key=nulls_first)
+    return sorted(by_name, key=lambda row: nulls_first(row[1:]), reverse=True)
+
+
+@pytest.mark.parametrize("size", [3, 9, 1000])
+def test_a_distinct_chart(rows, pairs, size):
+    wanted = [(n, *row) for n, row in enumerate(highest_first(pairs)[:size], start=1)]
+    assert ranking.top_distinct(rows, "value", ["key"], size).collect() == wanted
+
+
+@pytest.mark.parametrize("bars", [2, ranking.MAX_BARS])
+def test_distinct_charts_per_group(rows, pairs, monkeypatch, bars):
+    monkeypatch.setattr(ranking, "MAX_BARS", bars)
     wanted = [
         (key, *entry, place)
-        for key, entries in by_key(set(pairs)).items()
-        for place, entry in enumerate(sorted(entries, key=nulls_first)[:5], start=1)
+        for key, entries in by_key(highest_first(pairs)).items()
+        for place, entry in enumerate(entries[:5], start=1)
     ]
-    assert_same_rows(ranking.top_distinct_per_group(rows, ["key"], ["value"], 5).collect(), wanted)
+    charts = ranking.top_distinct_per_group(rows, ["key"], "value", [], 5)
+    assert_same_rows(charts.collect(), wanted)
 
 
 @pytest.mark.parametrize(

@@ -20,10 +20,8 @@ BUDGETS = {
     "approx_frequent_words": (1, 2),
     "genre_chart": (3, 1),
     "genre_rule_comparison": (3, 3),
-    "movie_chart": (5, 2),
     "year_chart": (3, 1),
     "best_movie_per_genre": (4, 1),
-    "top_movies_per_genre": (6, 3),
     "movie_duplicate_listings": (5, 2),
     "year_rating_trend": (3, 2),
     "genre_year_trend": (4, 2),
@@ -42,6 +40,8 @@ BUDGETS = {
     "training_speedup": (9, 5),
     "score_log_softmax": (2, 0),
 }
+# For each chart of distinct listings: the columns of its pass over the ratings, and of the other.
+TWO_PASSES = {"movie_chart": [2, 5], "top_movies_per_genre": [3, 6]}
 
 
 @pytest.fixture
@@ -66,7 +66,7 @@ def test_a_report_is_one_pruned_scan_that_is_reduced_before_it_is_shuffled(plan_
         assert re.search("Aggregate|WindowGroupLimit", first_shuffled)
 
 
-@pytest.mark.parametrize("name", [*BUDGETS, "movie_rating_model", "score_model_loss"])
+@pytest.mark.parametrize("name", [*BUDGETS, *TWO_PASSES, "movie_rating_model", "score_model_loss"])
 def test_generated_methods_are_short_enough_to_compile(spark, small_dir, set_conf, capsys, name):
     set_conf("spark.sql.adaptive.enabled", "false")
     named_queries()[name](spark, small_dir).explain("codegen")
@@ -74,6 +74,15 @@ def test_generated_methods_are_short_enough_to_compile(spark, small_dir, set_con
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+@pytest.mark.parametrize("name", TWO_PASSES)
+def test_copies_of_a_listing_are_merged_before_any_shuffle(plan_of, name):
+    plan = plan_of(name)
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert sorted(read.count(":") for read in scans) == TWO_PASSES[name]
+    assert re.search(r"Exchange hashpartitioning\(.*title.*\n.*HashAggregate", plan)
+    assert not re.search("Python|InArrow|NestedLoop|SortMergeJoin|Cartesian", plan)
+
+
 def test_the_id_filter_reaches_the_scan(plan_of):
     assert "PushedFilters: [IsNotNull(movie_id)]" in plan_of("genre_chart")
 
