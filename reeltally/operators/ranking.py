@@ -21,8 +21,9 @@ MAX_BARS = 65_536
 
 def top(rows: DataFrame, order: Order, size: int) -> DataFrame:
     """The first ``size`` rows with their ``place`` from 1; each task passes on only that many."""
+    # Only the rows left by the limit are brought together to be numbered.
     chart = rows.orderBy(*order).limit(size).coalesce(1).sortWithinPartitions(*order)
-    return chart.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
+    return chart.selectExpr("int(monotonically_increasing_id() + 1) AS place", "*")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, size: int) -> DataFrame:

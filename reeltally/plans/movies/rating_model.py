@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions import lists
@@ -23,30 +23,39 @@ FIRST_NEW_YEAR = 2021
 _PLAUSIBLE_YEARS = (1880, 2100)
 _HASHED_FEATURES = 1024
 _RIDGE_PENALTY = 0.05
-_NUMBERS = ("decades", "log_ratings", "log_collects")
+
+
+def _decades(year: Column) -> Column:
+    return F.when(year.between(*_PLAUSIBLE_YEARS), (year - 2000) / 10)
+
+
+def _logarithm(count: Column) -> Column:
+    return F.when(count >= 0, F.log1p(count))
+
+
+# The numeric fields, and the scale on which each enters the model.
+_SCALES = {"year": _decades, "rating_count": _logarithm, "collect_count": _logarithm}
 
 
 def _with_inputs(raw: DataFrame) -> DataFrame:
-    """Add the ``names`` and the ``_NUMBERS``; an unknown number is 0, with a flag to say so."""
-    year, ratings, collects = map(F.col, _NUMBERS)
-    parsed = map(parse_number, ("year", "rating_count", "collect_count"))
-    scaled = [
-        F.when(year.between(*_PLAUSIBLE_YEARS), (year - 2000) / 10),
-        *[F.when(count >= 0, F.log1p(count)) for count in (ratings, collects)],
-    ]
-    inputs = {"names": lists.trimmed_names(F.concat_ws(lists.SEPARATOR, "genres", "countries"))}
-    for name, value in zip(_NUMBERS, scaled):
-        inputs |= {name: F.coalesce(value, F.lit(0.0)), f"no_{name}": value.isNull()}
-    return raw.withColumns(dict(zip(_NUMBERS, parsed))).withColumns(inputs)
+    """Add the ``names`` and the scaled numbers; an unknown number is 0, with a flag to say so."""
+    packed = F.concat_ws(lists.SEPARATOR, *map(lists.or_unknown, ("genres", "countries")))
+    inputs = {"names": lists.trimmed_names(packed)}
+    for name, scale in _SCALES.items():
+        value = scale(F.col(f"{name}_number"))
+        inputs[f"{name}_scaled"] = F.coalesce(value, F.lit(0.0))
+        inputs[f"{name}_unknown"] = value.isNull()
+    numbers = {f"{name}_number": parse_number(name) for name in _SCALES}
+    return raw.withColumns(numbers).withColumns(inputs)
 
 
 def fit_rating_model(rated: DataFrame) -> PipelineModel:
     """Fit the model to raw movies whose ``rating_score`` is already a number."""
-    inputs = ["name_shares", *_NUMBERS, *[f"no_{name}" for name in _NUMBERS]]
+    numbers = [f"{name}_{part}" for name in _SCALES for part in ("scaled", "unknown")]
     stages = [
         HashingTF(inputCol="names", outputCol="flags", numFeatures=_HASHED_FEATURES, binary=True),
         Normalizer(inputCol="flags", outputCol="name_shares", p=1.0),
-        VectorAssembler(inputCols=inputs, outputCol="features"),
+        VectorAssembler(inputCols=["name_shares", *numbers], outputCol="features"),
         # Unlike LinearRegression, this makes no second pass for a summary that nobody asked for.
         GeneralizedLinearRegression(
             labelCol="rating_score", regParam=_RIDGE_PENALTY, aggregationDepth=4

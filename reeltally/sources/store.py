@@ -2,10 +2,11 @@
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, and cannot be done
 to a table that the same job reads. Here each write goes to a new folder, and counts only once an
-empty marker file of the same name exists::
+empty marker file of the same name exists. The name gives the write's version and the earliest
+version that it replaces::
 
-    <path>/00000003-whole-9f2c41d07be3/part-*.parquet
-    <path>/_commits/000000/00000003-whole-9f2c41d07be3
+    <path>/00000003-since-0-9f2c41d07be3/part-*.parquet
+    <path>/_commits/000000/00000003-since-0-9f2c41d07be3
 
 Nothing is ever deleted; ``Table.superseded`` lists the folders that a retention job may remove.
 A table has one writer at a time.
@@ -13,8 +14,9 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +25,8 @@ from pyspark.sql.types import StructType
 from reeltally.sources import folders
 
 _COMMITS = "_commits"
-_WHOLE = "whole"
-_ADDED = "added"
-# Markers are filed by the hundred, so finding the newest stays quick after years of micro-batches.
-_SHELF_DIGITS = 6
+# Markers are filed on shelves, so finding the newest stays quick after years of micro-batches.
+_SHELF_SIZE = 100
 
 
 @dataclass(frozen=True)
@@ -39,22 +39,24 @@ class Table:
 
     def version(self) -> int:
         """The number of the last finished write, or -1 if there is none."""
-        return next((int(name.split("-")[0]) for name in self._newest_first()), -1)
-
-    def parts(self) -> list[str]:
-        """The Parquet folders that make up the table: its last replacement and later additions."""
-        parts = []
-        for name in self._newest_first():
-            parts.append(folders.join(self.path, name))
-            if f"-{_WHOLE}-" in name:
-                break
+        names = (name for shelf in self._newest_first() for name in self._newest_first(shelf))
+        return next((_versions(name)[-1] for name in names), -1)
+
+    def parts(self, since: int = 0) -> list[str]:
+        """The Parquet folders that make up the table, or its versions from ``since`` on."""
+        parts, reached = [], math.inf
+        for shelf in self._newest_first():
+            if reached > max(since, int(shelf) * _SHELF_SIZE):
+                for name in self._newest_first(shelf):
+                    if since <= _versions(name)[-1] < reached:
+                        parts.append(folders.join(self.path, name))
+                        reached = _versions(name).start
         return parts[::-1]
 
     def superseded(self) -> list[str]:
-        """The folders of earlier versions, which no new reader needs."""
-        written = [folders.join(self.path, name) for name in self._newest_first()]
-        current = set(self.parts())
-        return [folder for folder in written if folder not in current]
+        """The folders of replaced versions, which no new reader needs."""
+        names = [name for shelf in self._newest_first() for name in self._newest_first(shelf)]
+        return sorted({folders.join(self.path, name) for name in names}.difference(self.parts()))
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The table as it is now, or these ``parts``; later writes leave the result unchanged."""
@@ -66,34 +68,40 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*parts)
 
     def replace(
-        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        since: int = 0,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored; they may derive from it."""
-        folder = self._commit(rows, _WHOLE, version, partition_by)
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows`` to the table."""
-        self._commit(rows, _ADDED, version, ())
-
-    def _newest_first(self) -> Iterator[str]:
-        commits = folders.join(self.path, _COMMITS)
-        for shelf in reversed(folders.list_names(self.spark, commits)):
-            yield from reversed(folders.list_names(self.spark, folders.join(commits, shelf)))
+        """Put ``rows`` in place of the table, or of ``parts(since)``, and return them as stored.
 
-    def _commit(
-        self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str]
-    ) -> str:
+        The rows may derive from those that they replace.
+        """
         latest = self.version()
         version = latest + 1 if version is None else version
         if version <= latest:
             raise ValueError(f"{self.path} is already at version {latest}")
-        name = f"{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        folder = folders.join(self.path, name)
+        name = f"{version:08d}-since-{since}-{uuid.uuid4().hex[:12]}"
+        folder, shelf = folders.join(self.path, name), f"{version // _SHELF_SIZE:06d}"
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        marker = folders.join(self.path, _COMMITS, name[:_SHELF_DIGITS], name)
-        folders.create_marker(self.spark, marker)
-        return folder
+        folders.create_marker(self.spark, folders.join(self.path, _COMMITS, shelf, name))
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add ``rows`` to the table."""
+        version = self.version() + 1 if version is None else version
+        self.replace(rows, version, since=version)
+
+    def _newest_first(self, *shelf: str) -> list[str]:
+        """The shelves, or the markers on one of them."""
+        return folders.list_names(self.spark, folders.join(self.path, _COMMITS, *shelf))[::-1]
+
+
+def _versions(name: str) -> range:
+    """The versions for which the write of this name stands."""
+    version, _, since, _ = name.split("-")
+    return range(int(since), int(version) + 1)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:

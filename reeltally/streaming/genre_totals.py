@@ -17,13 +17,13 @@ def of_pieces(pieces: DataFrame, sign: Column) -> DataFrame:
 
 
 def add_up(totals: DataFrame) -> DataFrame:
-    """The sums over rows alike in all other columns, without those that have no rating left."""
+    """The sums over rows alike in all other columns, without those that come to nothing."""
     keys = totals.drop("cnt", "total").columns
     sums = totals.groupBy(*keys).agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total"))
-    return sums.where("cnt IS DISTINCT FROM 0")
+    return sums.where("cnt IS DISTINCT FROM 0 OR total != 0")
 
 
 def means(totals: DataFrame) -> DataFrame:
     """Each genre's ``cnt`` and unrounded ``avg_rating``."""
     mean = F.col("total").cast("double") / F.col("cnt")
-    return totals.where("genre IS NOT NULL").select("genre", "cnt", mean.alias("avg_rating"))
+    return totals.where("cnt > 0").select("genre", "cnt", mean.alias("avg_rating"))

@@ -17,6 +17,8 @@ from reeltally.sources.store import Table
 Step = Callable[[DataFrame], DataFrame]
 Store = Callable[[DataFrame, int], object]
 
+PARTS_PER_FOLD = 8
+
 # State that grows with the data belongs on disk, with only its changes checkpointed.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,14 +53,15 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 class LiveTable:
     """A table of partial results, which ``fold`` reduces to one row per key.
 
-    A micro-batch adds only its own partial result, so its cost does not grow with the table. When
-    there would be more than ``max_parts`` of them, they are folded into one. The micro-batch's
-    number is the table's version, so one that is replayed after a failure is not stored twice.
+    A micro-batch adds only its own partial result. Every eighth folds the last eight into one,
+    every 64th the last 64 and so on, so parts stay few and a row is rewritten only a few times.
+    A table that ``stays_small`` is folded whole each time instead. The micro-batch's number is the
+    table's version, so one that is replayed after a failure is not stored twice.
     """
 
     table: Table
     fold: Step
-    max_parts: int = 16
+    stays_small: bool = False
 
     def read(self) -> DataFrame:
         """The current result."""
@@ -72,10 +75,13 @@ class LiveTable:
 
     def add(self, partial: DataFrame, batch_id: int) -> None:
         """Store a micro-batch's partial result, which has one row per key."""
-        if len(self.table.parts()) < self.max_parts:
-            self.table.append(partial, batch_id)
-        else:
-            self.table.replace(self.fold(partial.unionByName(self.table.read())), batch_id)
+        batches = 1
+        while (batch_id + 1) % (batches * PARTS_PER_FOLD) == 0:
+            batches *= PARTS_PER_FOLD
+        since = 0 if self.stays_small else batch_id + 1 - batches
+        if earlier := self.table.parts(since):
+            partial = self.fold(partial.unionByName(self.table.read(earlier)))
+        self.table.replace(partial, batch_id, since)
 
     def follow(
         self, stream: DataFrame, summarise: Step, interval: str | None, mode: str = "append"

@@ -48,7 +48,7 @@ def newest_records(spark: SparkSession, path: str) -> DataFrame:
 
 def _current_totals(spark: SparkSession, path: str) -> LiveTable:
     table = Table(spark, folders.join(path, "totals"), genre_totals.SCHEMA)
-    return LiveTable(table, genre_totals.add_up, max_parts=1)
+    return LiveTable(table, genre_totals.add_up, stays_small=True)
 
 
 def _genre_changes(counted: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def _sum_days(rows: DataFrame) -> DataFrame:
 
 def _daily_totals(spark: SparkSession, path: str) -> LiveTable:
     schema = "fetch_date date, updates bigint, rejected bigint, total double"
-    return LiveTable(Table(spark, path, schema), _sum_days, max_parts=1)
+    return LiveTable(Table(spark, path, schema), _sum_days, stays_small=True)
 
 
 def maintain_daily_trend(

@@ -34,6 +34,16 @@ def test_a_table_is_its_last_replacement_and_later_additions(spark, tmp_path):
         table.append(spark.range(1), version=100)
 
 
+def test_a_write_may_replace_only_the_later_versions(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for version in (0, 99, 100, 250):
+        table.append(spark.range(version, version + 1), version)
+    assert ids(table.read(table.parts(since=100))) == [100, 250]
+    table.replace(spark.range(7, 8), version=300, since=100)
+    assert ids(table.read()) == [0, 7, 99]
+    assert ids(table.read(table.superseded())) == [100, 250]
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -15,6 +15,7 @@ from reeltally.streaming import (
     deliveries_sql,
     genres,
     genres_sql,
+    live_table,
     movies,
     movies_sql,
     training_logs,
@@ -22,7 +23,6 @@ from reeltally.streaming import (
     words,
     words_sql,
 )
-from reeltally.streaming.live_table import LiveTable
 from tests.odd_tables import EXPORT, HEADER, MIDNIGHT, arrow_table
 from tests.support import assert_matches_sql, stopped_before_commit, table_rows, write_files
 
@@ -37,6 +37,12 @@ JOBS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def early_folds(monkeypatch):
+    """Let the few micro-batches of a test see a fold, and a part added after it."""
+    monkeypatch.setattr(live_table, "PARTS_PER_FOLD", 3)
+
+
 @pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.maintain.__name__ for job, _ in JOBS])
 def test_rows_count_once_across_batches_and_failures(spark, odd_dir, tmp_path, set_conf, job, sql):
     table, maintain, read = job.source, job.maintain, job.read
@@ -151,8 +157,12 @@ def test_a_refresh_reads_only_new_files(spark, tmp_path):
     assert sorted(os.path.basename(uri) for (uri,) in counted.collect()) == ["1.csv", "2.csv"]
 
 
-def test_a_live_table_folds_its_parts_when_they_become_many(spark, tmp_path):
-    live = LiveTable(Table(spark, str(tmp_path), "id long"), lambda rows: rows.distinct(), 2)
-    for batch_id, parts in enumerate([1, 2, 1, 2]):
-        live.add(spark.range(batch_id + 1), batch_id)
-        assert (len(live.table.parts()), live.read().count()) == (parts, batch_id + 1)
+def test_a_live_table_folds_parts_of_like_age(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_table, "PARTS_PER_FOLD", 2)
+    table = Table(spark, str(tmp_path), "id long")
+    live = live_table.LiveTable(table, lambda rows: rows.groupBy().sum().toDF("id"))
+    for batches in range(1, 11):
+        live.add(spark.range(1, 2), batches - 1)
+        sizes = [table.read([part]).first().id for part in table.parts()]
+        assert sizes == [size for size in (8, 4, 2, 1) if batches & size]
+        assert live.read().collect() == [(batches,)]
