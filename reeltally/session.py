@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,6 +21,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# How many blocks rely on each default that ``default_settings`` has set in a session.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def create_session(
     app_name: str = "reeltally",
@@ -35,15 +41,28 @@ def create_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings within the block, except those for which the session has own values."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply the settings within the block, except those for which the session has own values.
+
+    Jobs that run beside the block see them too, so they may affect speed only. Where blocks
+    overlap, a setting lasts until the last of them ends.
+    """
+    with _holders_lock:
+        for key, value in settings.items():
+            if (spark, key) in _holders:
+                _holders[spark, key] += 1
+            elif spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                _holders[spark, key] = 1
+        held = [key for key in settings if (spark, key) in _holders]
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
 def cores(spark: SparkSession) -> int:

@@ -1,26 +1,23 @@
 """Unpacking deliveries that are archived in tables, for the jobs that read folders of files.
 
 ``movie_files`` keeps each delivered CSV file as one row and ``text_lines`` keeps text files line
-by line. The executors write them out again, unchanged but for a final line break.
+by line. Spark's writer puts them out again, unchanged but for added line breaks.
 """
 
 from __future__ import annotations
 
-import uuid
-from pathlib import Path
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.columns import ColumnOrName, column
 from reeltally.operators.skew import spread
 from reeltally.session import default_settings
-from reeltally.sources import folders
 from reeltally.sources.scratch import scratch_path
 from reeltally.sources.tables import read_table
 
-# A delivery's number is part of its path: 'file_id=17' anywhere, or else '<any name>17.csv'.
-_ID_RULES = (r"/file_id=(-?[0-9]++)", r"([0-9]++)[.]csv[^/]*+\z")
+# A delivery's number is part of its path: 'file_id=17' anywhere, or else the only number in a name
+# such as 'export-17.csv'.
+_ID_RULES = (r"/file_id=(-?[0-9]++)", r"/(?:[^0-9%/]|%..)*+([0-9]++)[.]csv[^/]*+\z")
 
 # The most subfolders that Spark lists without starting a task for each.
 _FILES_PER_LOT = 32
@@ -35,35 +32,14 @@ def file_id(path: ColumnOrName) -> Column:
 
 
 def land_files(files: DataFrame, folder: str) -> None:
-    """Add each row's ``content`` below the folder, as one file whose path shows its ``file_id``."""
-    spark, files = files.sparkSession, files.select("file_id", "content")
-    folders.create(spark, folder)
-    with default_settings(spark, _FEW_FILES_AT_ONCE):
-        if mounted := folders.mounted_path(spark, folder):
-            _land_on_mount(files, mounted)
-        else:
-            _land_in_lots(files, folder)
-
-
-def _land_on_mount(files: DataFrame, folder: str) -> None:
-    """Write plain files; on a mount, Spark's writer would start three processes for each."""
-
-    def write(file: Row) -> None:
-        target = Path(folder, f"file_id={file.file_id}.csv")
-        # A file appears whole or not at all, so a task that is run again skips what it has done.
-        if not target.exists():
-            hidden = target.with_name(f".{uuid.uuid4().hex}")
-            hidden.write_bytes(file.content + b"\n")
-            hidden.rename(target)
-
-    files.withColumn("content", F.col("content").cast("binary")).foreach(write)
-
+    """Add each row's ``content`` below the folder, as one file whose path shows its ``file_id``.
 
-def _land_in_lots(files: DataFrame, folder: str) -> None:
-    """Write a folder per file, in lots that Spark commits and lists in one go."""
+    Each file has a folder of its own, in lots that Spark commits and lists in one go.
+    """
     lot = F.expr(f"monotonically_increasing_id() div {_FILES_PER_LOT}")
-    lots = spread(files, "file_id").withColumn("lot", lot)
-    lots.write.mode("append").partitionBy("lot", "file_id").text(folder)
+    with default_settings(files.sparkSession, _FEW_FILES_AT_ONCE):
+        lots = spread(files.select("file_id", "content"), "file_id").withColumn("lot", lot)
+        lots.write.mode("append").partitionBy("lot", "file_id").text(folder)
 
 
 def unpack_movie_files(spark: SparkSession, data_dir: str) -> str:
@@ -76,5 +52,7 @@ def unpack_movie_files(spark: SparkSession, data_dir: str) -> str:
 def unpack_text_lines(spark: SparkSession, data_dir: str) -> str:
     """A new folder of text files that hold all of ``text_lines``."""
     folder = scratch_path(spark, "text-files")
-    read_table(spark, data_dir, "text_lines").select("line").write.text(folder)
+    # At the very start of a file, readers would take this character for a byte order mark.
+    line = "if(startswith(line, '\ufeff'), '\n' || line, line)"
+    read_table(spark, data_dir, "text_lines").selectExpr(line).write.text(folder)
     return folder

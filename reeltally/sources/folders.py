@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -31,11 +32,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """The path as the operating system knows it; None if it lies in HDFS or an object store."""
-    system, location = _resolve(spark, path)
-    uri = system.makeQualified(location).toUri()
-    return uri.getPath() if uri.getScheme() == "file" else None
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below the folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
 
 
 def create(spark: SparkSession, folder: str) -> None:
@@ -50,6 +50,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def create_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, unless a file of that name exists."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        with closing(system.create(location, False)) as note:
+            note.write(text.encode())
+
+
 def create_temporary(spark: SparkSession, folder: str) -> None:
     """Create a new folder that lasts until the application exits; fails if it exists."""
     system, location = _resolve(spark, folder)
@@ -57,3 +65,12 @@ def create_temporary(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+
+def remove_own(spark: SparkSession, folder: str, on_exit: bool = False) -> None:
+    """Remove a folder that this very run has made, now or when the application exits."""
+    system, location = _resolve(spark, folder)
+    if on_exit:
+        system.deleteOnExit(location)
+    else:
+        system.delete(location, True)

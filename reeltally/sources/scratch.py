@@ -43,11 +43,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and fix them, with their partitions and their order."""
+    """Compute the rows once and fix them, with their partitions and order, for this run."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
-    return rows.checkpoint()
+    fixed = rows.checkpoint()
+    written = fixed._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    folders.remove_own(rows.sparkSession, written, on_exit=True)
+    return fixed
 
 
 def materialise(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -8,8 +8,9 @@ version that it replaces::
     <path>/00000003-since-0-9f2c41d07be3/part-*.parquet
     <path>/_commits/000000/00000003-since-0-9f2c41d07be3
 
-Nothing is ever deleted; ``Table.superseded`` lists the folders that a retention job may remove.
-A table has one writer at a time.
+Any Parquet reader can read the folders that ``Table.parts`` lists. ``Table.superseded`` lists those
+that a retention job may remove, and ``Table.reclaim`` removes the ones among them that this run
+wrote. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -22,11 +23,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reeltally.reporting import log
 from reeltally.sources import folders
 
 _COMMITS = "_commits"
 # Markers are filed on shelves, so finding the newest stays quick after years of micro-batches.
 _SHELF_SIZE = 100
+# Being no Parquet file, this also stops a reader that would take in every version at once.
+_NOTE = "SEVERAL-VERSIONS.txt"
+_NOTE_TEXT = "Some folders here are replaced versions. 'reeltally versions PATH' tells which.\n"
+
+# The folders that this run has written and not yet reclaimed.
+_written: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -40,7 +48,7 @@ class Table:
     def version(self) -> int:
         """The number of the last finished write, or -1 if there is none."""
         names = (name for shelf in self._newest_first() for name in self._newest_first(shelf))
-        return next((_versions(name)[-1] for name in names), -1)
+        return next((versions_of(name)[-1] for name in names), -1)
 
     def parts(self, since: int = 0) -> list[str]:
         """The Parquet folders that make up the table, or its versions from ``since`` on."""
@@ -48,15 +56,24 @@ class Table:
         for shelf in self._newest_first():
             if reached > max(since, int(shelf) * _SHELF_SIZE):
                 for name in self._newest_first(shelf):
-                    if since <= _versions(name)[-1] < reached:
+                    if since <= versions_of(name)[-1] < reached:
                         parts.append(folders.join(self.path, name))
-                        reached = _versions(name).start
+                        reached = versions_of(name).start
         return parts[::-1]
 
     def superseded(self) -> list[str]:
         """The folders of replaced versions, which no new reader needs."""
         names = [name for shelf in self._newest_first() for name in self._newest_first(shelf)]
-        return sorted({folders.join(self.path, name) for name in names}.difference(self.parts()))
+        present = set(folders.list_names(self.spark, self.path)).intersection(names)
+        return sorted({folders.join(self.path, name) for name in present}.difference(self.parts()))
+
+    def reclaim(self) -> list[str]:
+        """Remove and return the replaced versions that this run wrote; none may still be read."""
+        own = sorted(_written.intersection(self.superseded()))
+        for folder in own:
+            folders.remove_own(self.spark, folder)
+            _written.remove(folder)
+        return own
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The table as it is now, or these ``parts``; later writes leave the result unchanged."""
@@ -85,7 +102,11 @@ class Table:
         name = f"{version:08d}-since-{since}-{uuid.uuid4().hex[:12]}"
         folder, shelf = folders.join(self.path, name), f"{version // _SHELF_SIZE:06d}"
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        _written.add(folder)
+        if since <= latest:
+            folders.create_note(self.spark, folders.join(self.path, _NOTE), _NOTE_TEXT)
         folders.create_marker(self.spark, folders.join(self.path, _COMMITS, shelf, name))
+        log.info("Stored %s", folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
@@ -98,9 +119,9 @@ class Table:
         return folders.list_names(self.spark, folders.join(self.path, _COMMITS, *shelf))[::-1]
 
 
-def _versions(name: str) -> range:
-    """The versions for which the write of this name stands."""
-    version, _, since, _ = name.split("-")
+def versions_of(part: str) -> range:
+    """The versions for which the write of this name or folder stands."""
+    version, _, since, _ = part.rpartition("/")[2].split("-")
     return range(int(since), int(version) + 1)
 
 

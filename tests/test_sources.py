@@ -3,19 +3,25 @@
 import os
 import random
 import struct
+import subprocess
+import sys
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reeltally.session import default_settings
-from reeltally.sources import archive, folders, idx, scratch
+from reeltally.sources import archive, folders, idx, scratch, store
 from reeltally.sources.listing import SOURCE_FILE, list_files
 from reeltally.sources.store import Table, read_stored
 from reeltally.sources.tables import SCHEMAS
 from tests.odd_tables import idx_pair
 from tests.support import assert_same_rows, evaluate, stopped_before_commit, write_files
 
+REPOSITORY = Path(__file__).parents[1]
+
 
 def ids(rows):
     return sorted(row.id for row in rows.collect())
@@ -63,6 +69,41 @@ def test_replacing_a_table_leaves_other_files_alone(spark, tmp_path):
     assert ids(read_stored(spark, folder)) == [0, 1]
 
 
+def test_a_plain_reader_is_stopped_from_mixing_versions(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for size in (1, 2):
+        table.replace(spark.range(size))
+    with pytest.raises(Exception, match="SEVERAL-VERSIONS"):
+        pq.read_table(tmp_path)
+    assert pq.read_table(table.parts()[0]).num_rows == 2
+
+
+def test_only_replaced_versions_of_this_run_are_reclaimed(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(1))
+    of_earlier_run = table.parts()
+    monkeypatch.setattr(store, "_written", set())
+    table.replace(spark.range(2))
+    replaced = table.parts()
+    table.replace(spark.range(3))
+    assert table.reclaim() == replaced and not os.path.exists(replaced[0])
+    assert table.superseded() == of_earlier_run and ids(table.read()) == [0, 1, 2]
+
+
+def test_no_checkpoint_or_scratch_table_outlives_its_job(tmp_path):
+    job = f"""if True:
+        from pyspark.sql import SparkSession
+        from reeltally.sources import scratch
+        settings = {{"spark.checkpoint.dir": {str(tmp_path)!r}, "spark.ui.enabled": "false"}}
+        spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+        rows = scratch.checkpoint(scratch.materialise(spark.range(3), "numbers"))
+        print(rows.count())"""
+    # The output ends only when the JVM, which shares it, has gone too.
+    printed = subprocess.check_output([sys.executable, "-c", job], cwd=REPOSITORY, timeout=600)
+    assert printed.split() == [b"3"]
+    assert not [path for path in tmp_path.rglob("*") if path.is_file()]
+
+
 def test_plain_parquet_reads_as_stored_too(spark, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "plain"))
     assert ids(read_stored(spark, str(tmp_path / "plain"))) == [0, 1]
@@ -92,10 +133,16 @@ def test_default_settings_yield_to_the_session_and_do_not_last(spark, set_conf):
     assert spark.conf.get("reeltally.other", None) is None
 
 
-@pytest.mark.parametrize("on_mount", [True, False])
-def test_landed_files_keep_their_content_and_show_their_id(spark, tmp_path, monkeypatch, on_mount):
-    if not on_mount:
-        monkeypatch.setattr(folders, "mounted_path", lambda spark, path: None)
+def test_a_default_setting_lasts_until_the_last_block_ends(spark):
+    first, second = (default_settings(spark, {"reeltally.shared": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("reeltally.shared") == "on"
+    assert spark.conf.get("reeltally.shared", None) is None
+
+
+def test_landed_files_keep_their_content_and_show_their_id(spark, tmp_path):
     files = [(-7, "a\r\nb"), (0, ""), (2**62, "\ufeffé\n")]
     archive.land_files(spark.createDataFrame(files, "file_id long, content string"), str(tmp_path))
     landed = spark.read.load(str(tmp_path), "binaryFile", recursiveFileLookup=True)
@@ -106,6 +153,8 @@ def test_landed_files_keep_their_content_and_show_their_id(spark, tmp_path, monk
 def test_a_delivery_may_be_numbered_in_its_name(spark):
     paths = ["s3a://b/2025/export-17.csv", "/x/9/4.csv.gz", "/x/file_id=3/part-0.txt", "/x/9/a.csv"]
     assert evaluate(spark, archive.file_id, paths) == [17, 4, 3, None]
+    paths = ["/x/2025-03-01.csv", "/x/part-00003-9f2c-c000.csv", "/x/my%20export%205.csv"]
+    assert evaluate(spark, archive.file_id, paths) == [None, None, 5]
 
 
 def test_a_listed_file_is_found_again_whatever_its_name(spark, tmp_path):
