@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,7 +12,9 @@ from reeltally.functions.numbers import parse_integer, parse_number, percentage
 from reeltally.functions.text import is_missing, null_if_missing, shorten
 from reeltally.operators.ranking import top
 
-_VALUE_KINDS = ("missing", "integer", "decimal", "text")
+# The types that text can be stored as, from the narrowest, and how it is converted to each.
+_CONVERSIONS = {"bigint": parse_integer, "double": parse_number, "string": null_if_missing}
+_VALUE_KINDS = {"missing": None, "integer": 1, "decimal": 2, "text": 3}
 
 
 def schema_report(rows: DataFrame) -> list[Row]:
@@ -78,25 +80,50 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return one_pass_report(rows, F.array(*lines))
 
 
+def column_summaries(columns: Sequence[str], numbers: Mapping[str, Column]) -> Column:
+    """Aggregate: each column's records and nulls, and the ``statistics`` of its ``numbers``."""
+
+    def line(name: str) -> Column:
+        number = numbers.get(name.lower(), F.lit(None))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("records"),
+            F.count_if(column(name).isNull()).alias("null_cnt"),
+            F.count(number).alias("cnt"),
+            *statistics(number),
+        )
+
+    return F.array(*map(line, columns))
+
+
+def type_width(text: str) -> Column:
+    """1, 2 or 3 as the text needs a bigint, a double or a string; null if it is missing."""
+    of_number = F.when(parse_integer(text).isNull(), 2).otherwise(1)
+    return F.when(is_missing(text), None).when(parse_number(text).isNull(), 3).otherwise(of_number)
+
+
+def type_name(width: Column) -> Column:
+    """The type of that ``type_width``."""
+    return F.get(F.lit(list(_CONVERSIONS)), width - 1)
+
+
 def infer_types(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The narrowest type that each text column's values allow, and how many are of each kind."""
     columns = list(columns or rows.columns)
-    kind = (
-        F.when(is_missing("text"), "missing")
-        .when(parse_number("text").isNull(), "text")
-        .when(parse_integer("text").isNull(), "decimal")
-        .otherwise("integer")
-    )
     texts = rows.select(*[column(name).cast("string") for name in columns])
     cells = texts.unpivot([], None, "column_name", "text")
     # One row of no kind for each column, so that an empty table still reports them all.
     names = F.lit(columns)
     blanks = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(names).alias("column_name"))
+    per_kind = [
+        F.count_if(F.col("width").eqNullSafe(width)).alias(f"{kind}_cnt")
+        for kind, width in _VALUE_KINDS.items()
+    ]
     counts = (
-        cells.select("column_name", kind.alias("kind"))
-        .unionByName(blanks, allowMissingColumns=True)
+        cells.select("column_name", type_width("text").alias("width"))
+        .unionByName(blanks.withColumn("width", F.lit(0)))
         .groupBy("column_name")
-        .agg(*[F.count_if(F.col("kind") == each).alias(f"{each}_cnt") for each in _VALUE_KINDS])
+        .agg(*per_kind)
     )
     ordinal = F.array_position(names, F.col("column_name")).cast("int").alias("ordinal")
     inferred = (
@@ -109,11 +136,15 @@ def infer_types(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return report.withColumn("inferred_type", inferred)
 
 
+def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """These text columns converted to these types, with missing-value markers as nulls."""
+    return rows.withColumns({name: _CONVERSIONS[kind](name) for name, kind in types.items()})
+
+
 def with_inferred_types(rows: DataFrame) -> DataFrame:
-    """The text columns converted as ``infer_types`` allows, with missing-value markers as nulls."""
-    convert = {"bigint": parse_integer, "double": parse_number, "string": null_if_missing}
-    types = dict(infer_types(rows).select("column_name", "inferred_type").collect())
-    return rows.select(*[convert[types[name]](name).alias(name) for name in rows.columns])
+    """All columns converted ``with_types`` as ``infer_types`` allows."""
+    types = infer_types(rows).select("column_name", "inferred_type")
+    return with_types(rows, dict(types.collect()))
 
 
 def cast_failures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -16,7 +16,12 @@ from reeltally.functions import lists
 from reeltally.functions.columns import column, evaluated_once
 from reeltally.functions.numbers import parse_number, whole_part
 from reeltally.functions.text import shorten
-from reeltally.operators.profile import null_counts, numeric_summary, schema_report
+from reeltally.operators.profile import (
+    column_summaries,
+    null_counts,
+    numeric_summary,
+    schema_report,
+)
 from reeltally.reporting import log, log_rows
 from reeltally.sources.archive import unpack_movie_files
 from reeltally.sources.csv import STANDARD_LAYOUT, Layout, read_csv
@@ -137,6 +142,7 @@ class CleaningRun:
     schema: list[Row]
     first_rows: list[Row]
     missing: list[Row]
+    before: list[Row]
     summary: list[Row]
 
 
@@ -145,25 +151,26 @@ def run_cleaning_job(
 ) -> CleaningRun:
     """Profile and clean movie CSV files, and make the result the table at ``output_path``.
 
-    The files are parsed once: nulls are counted while the table is written, and the numeric
-    summary reads four columns of the stored table.
+    The files are parsed once: nulls and the statistics before cleaning are counted while the
+    table is written, and those after it come from four columns of the stored table.
     """
     raw = with_id(read_csv(spark, input_path, layout)).select(*map(column, layout.columns))
     profile = Observation()
-    profiled = raw.observe(profile, null_counts(raw.columns).alias("lines"))
+    before = column_summaries(NUMERIC_COLUMNS, {c: parse_number(c) for c in NUMERIC_COLUMNS})
+    profiled = raw.observe(profile, null_counts(raw.columns).alias("lines"), before.alias("before"))
     movies = Table(spark, output_path).replace(clean_movies(profiled))
-    # Splitting a huge file takes a pass over it, which its first rows do not need.
-    unsplit = with_id(read_csv(spark, input_path, layout, whole_file_bytes=None))
     run = CleaningRun(
         movies=movies,
         schema=schema_report(raw),
-        first_rows=unsplit.select(*[shorten(name, 20).alias(name) for name in raw.columns]).take(5),
+        first_rows=raw.select(*[shorten(name, 20).alias(name) for name in raw.columns]).take(5),
         missing=profile.get["lines"],
+        before=profile.get["before"],
         summary=numeric_summary(movies, NUMERIC_COLUMNS).collect(),
     )
     log_rows("Schema", run.schema)
     log_rows("First rows", run.first_rows)
     log_rows("Nulls among the records with an id", run.missing)
+    log_rows("Numeric columns before cleaning", run.before)
     log_rows("Numeric columns after cleaning", run.summary)
     return run
 

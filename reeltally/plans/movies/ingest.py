@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.sources.archive import file_id, unpack_movie_files
 from reeltally.sources.csv import MALFORMED_TEXT, STANDARD_LAYOUT, Layout, is_malformed, read_csv
-from reeltally.sources.listing import SOURCE_FILE, list_files
+from reeltally.sources.listing import SOURCE_FILE, list_all_files
 from reeltally.sources.scratch import materialise, scratch_path
 from reeltally.sources.store import Table
 from reeltally.sources.tables import MOVIE_COLUMNS
@@ -26,7 +26,7 @@ def audit_deliveries(
     """Count each file's ``records``, ``malformed`` ones and those with a ``missing_id``.
 
     The malformed records' texts become the table at ``quarantine_path``. A file without records
-    gets a row of zeros, unless it has no bytes at all, in which case Spark does not list it.
+    gets a row of zeros, even one without any bytes.
     """
     findings = materialise(
         read_csv(spark, input_path, layout).select(
@@ -39,7 +39,7 @@ def audit_deliveries(
     Table(spark, quarantine_path).replace(malformed)
 
     return (
-        findings.unionByName(list_files(spark, input_path), allowMissingColumns=True)
+        findings.unionByName(list_all_files(spark, input_path), allowMissingColumns=True)
         .groupBy(SOURCE_FILE)
         .agg(
             F.count("lacks_id").alias("records"),

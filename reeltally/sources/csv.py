@@ -1,74 +1,90 @@
-"""Folders of CSV files whose quoted fields may hold commas, doubled quotes and line breaks.
+"""Folders of CSV files whose quoted fields may hold commas, escaped quotes and line breaks.
 
-Each file starts with a header, which is skipped; fields go by position and stay text. Empty and
-absent fields are null and surplus ones are dropped. Besides its fields, every record has
+Outside quotes a record ends at LF, CRLF or CR, and empty lines are no records. A file's first
+record is its header. Fields stay text; empty and absent ones are null and surplus ones are
+dropped. Besides its fields, every record has
 
 ``source_file``
     the path of its file
 ``malformed_text``
     its text if it has more or fewer fields than expected, else null
+
+Spark's multi-line reader takes a file's first line ending for all of them and gives every file to
+one task. So files are read as text, whole or in stretches, and at any size the same pattern finds
+their records and ``from_csv`` their fields.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from reeltally.functions.columns import column, quoted
-from reeltally.session import cores
-from reeltally.sources.csv_splits import split_records
-from reeltally.sources.listing import SOURCE_FILE, Paths, list_files, listing_in_bulk
+from reeltally.functions.columns import quoted
+from reeltally.sources.csv_splits import whole_records
+from reeltally.sources.listing import SOURCE_FILE, Paths, listing_in_bulk
 from reeltally.sources.tables import MOVIE_COLUMNS
 
 MALFORMED_TEXT = "malformed_text"
 
-# One task parses a file of up to this size sooner than several can agree on its records.
+# One task reads a file of up to this size sooner than several can agree on its records.
 WHOLE_FILE_BYTES = 32 * 2**20
-# The compressed files that can only be read from their start.
-_UNSPLITTABLE = r"[.](gz|zst|snappy|lz4|deflate)\z"
-
+# Each different header takes a branch of the plan, so more than this are refused.
+MAX_HEADERS = 256
+# Spark's parser refuses a record of more fields than this.
+_PARSER_FIELDS = 20_480
+# The files whose size says nothing about that of their text.
+_COMPRESSED = r"[.](gz|gzip|bz2|zst|zstd|snappy|lz4|deflate)\z"
 _QUOTE = '"'
-_FIELDS = {
-    "quote": _QUOTE,
-    "escape": _QUOTE,
-    # By default this is the NUL character, which then vanishes before a quote.
-    "charToEscapeQuoteEscaping": _QUOTE,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": MALFORMED_TEXT,
-}
-_FILES = {
-    **_FIELDS,
-    "header": "true",
-    "multiLine": "true",
-    "recursiveFileLookup": "true",
-    # Fields are counted only if all of them are parsed, whichever ones the query needs.
-    "columnPruning": "false",
-    # Left to itself, Spark takes a file's first line ending for all of them and runs records
-    # together where LF and CRLF mix. So records end at LF, an empty CRLF line is skipped as a
-    # comment, and the CR left on a record's last field is taken off afterwards. Spark logs a
-    # harmless warning about that CR in the header.
-    "lineSep": "\n",
-    "comment": "\r",
-}
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The names of a file's fields in their order, and what precedes a quote within quotes."""
+    """The names of the fields, and what precedes a quote, or itself, within quotes.
+
+    Fields go by position, unless ``headers`` gives the names that each header's text stands for.
+    """
 
     columns: Sequence[str] = MOVIE_COLUMNS
     escape: str = _QUOTE
+    headers: Mapping[str, Sequence[str]] | None = None
 
     @classmethod
-    def from_header(cls, spark: SparkSession, path: str, escape: str = _QUOTE) -> Layout:
-        """The layout that one file's header gives, for exports with other or further columns."""
-        header = spark.read.options(**_FILES).csv(path).columns
-        return cls(tuple(name.rstrip("\r") for name in header), escape)
+    def from_header(cls, spark: SparkSession, path: Paths, escape: str = _QUOTE) -> Layout:
+        """The layout in which each file's own header names its fields.
+
+        It has every column that some file has, those of the commonest header first. A field
+        without a name, or with the name of an earlier one in any case of letters, is left out.
+        """
+        opening = _stretches(spark, path, escape, WHOLE_FILE_BYTES).where("opens_file")
+        counted = opening.groupBy(_header(escape).alias("header")).count().where("header != ''")
+        cells = F.regexp_extract_all(F.expr("',' || header"), F.lit(f",({_field(escape)})"))
+        names = F.transform(cells, lambda cell: F.from_csv(cell, "f string", _options(escape))["f"])
+        found = counted.orderBy(F.desc("count"), "header").select("header", names)
+        found = found.take(MAX_HEADERS + 1)
+        if len(found) > MAX_HEADERS:
+            raise ValueError(f"{path} has more than {MAX_HEADERS} different headers")
+        spellings: dict[str, str] = {}
+        headers = {
+            header: [name and spellings.setdefault(name.lower(), name) for name in names]
+            for header, names in found
+        }
+        return cls(tuple(spellings.values()), escape, headers)
+
+    def for_files(self, spark: SparkSession, path: Paths) -> Layout:
+        """The same columns, for files whose headers this layout may not have seen."""
+        if self.headers is None:
+            return self
+        return replace(self, headers=self.from_header(spark, path, self.escape).headers)
+
+    def including(self, columns: Sequence[str]) -> Layout:
+        """A layout by headers that has these columns too, if only as nulls."""
+        known = {name.lower() for name in self.columns}
+        return replace(self, columns=(*self.columns, *(c for c in columns if c not in known)))
 
 
 STANDARD_LAYOUT = Layout()
@@ -78,30 +94,19 @@ def read_csv(
     spark: SparkSession,
     path: Paths,
     layout: Layout = STANDARD_LAYOUT,
-    whole_file_bytes: int | None = WHOLE_FILE_BYTES,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The records of CSV files, or of all files below a folder, local or in an object store.
 
-    A file goes to one task, unless it exceeds both ``whole_file_bytes`` and one core's share of
-    the input. Such a file would hold up the job, so it is split among many. No file is split if
-    that limit is None, or if a quote's escape is not a second quote but, say, a backslash.
+    A file of more than ``whole_file_bytes`` is shared among tasks, unless its compression allows
+    reading only from the start. That changes no record.
     """
-    columns, escape = layout.columns, layout.escape
-    source, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-    may_split = whole_file_bytes is not None and escape == _QUOTE
-    with listing_in_bulk(spark):
-        reader = spark.read.schema(_schema(columns)).options(**_FILES)
-        parsed = reader.csv(path, escape=escape, charToEscapeQuoteEscaping=escape)
-        # Spark applies a filter on the size to its list of files, without opening any.
-        if not may_split or parsed.where(size > whole_file_bytes).isEmpty():
-            return _records(parsed, source, columns)
-        (total_bytes,) = list_files(spark, path).agg(F.sum("bytes")).first()
-        is_huge = size > max(whole_file_bytes, total_bytes // cores(spark))
-        is_huge &= ~source.rlike(_UNSPLITTABLE)
-        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_huge)
-
-    split = _records(_parse(split_records(lines), _schema(columns)), F.col(SOURCE_FILE), columns)
-    return _records(parsed.where(~is_huge), source, columns).unionByName(split)
+    escape, by_header = layout.escape, layout.headers is not None
+    record = rf"(?=[^\r\n]){_field(escape)}(?:,{_field(escape)})*+"
+    found = F.posexplode(F.regexp_extract_all("text", F.lit(record), 0)).alias("number", "record")
+    stretches = _stretches(spark, path, escape, whole_file_bytes, by_header)
+    records = stretches.select("file", "header", "opens_file", found)
+    return _parse(records.where("number > 0 OR NOT opens_file"), layout)
 
 
 def is_malformed() -> Column:
@@ -109,29 +114,87 @@ def is_malformed() -> Column:
     return F.col(MALFORMED_TEXT).isNotNull()
 
 
-def _schema(columns: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*columns, MALFORMED_TEXT)])
+def _field(escape: str) -> str:
+    """A pattern for one field. A quote opens only at its start, so a stray one is ordinary text."""
+    escaped = '""' if escape == _QUOTE else f"{re.escape(escape)}(?s:.)?+"
+    return rf'(?:"(?:[^"{re.escape(escape)}]++|{escaped})*+"?+)?+[^,\r\n]*+'
 
 
-def _parse(records: DataFrame, schema: StructType) -> DataFrame:
-    # from_csv ends a record at U+FFFF, so that character is hidden from it.
-    hidden, stand_in = F.lit("\uffff"), F.lit(uuid.uuid4().hex)
-    fields = F.from_csv(F.replace("text", hidden, stand_in), schema.toDDL(), _FIELDS)
-    parsed = records.select(F.col("file").alias(SOURCE_FILE), F.inline(F.array(fields)))
-    restored = [F.replace(column(name), stand_in, hidden).alias(name) for name in schema.names]
-    return parsed.select(SOURCE_FILE, *restored)
+def _header(escape: str) -> Column:
+    return F.regexp_extract("text", rf"\A[\r\n]*+({_field(escape)}(?:,{_field(escape)})*+)", 1)
 
 
-def _without_carriage_return(name: str) -> Column:
-    # Trimming walks the whole text, so looking at its end first saves a third of a read.
-    field = quoted(name)
-    trimmed = rf"nullif(trim(TRAILING '\r' FROM {field}), '')"
-    return F.expr(rf"if(endswith({field}, '\r'), {trimmed}, {field})")
+def _options(escape: str) -> dict[str, str]:
+    return {
+        "escape": escape,
+        # By default this is the NUL character, which then vanishes before a quote.
+        "charToEscapeQuoteEscaping": escape,
+        "lineSep": "\n",
+        "columnNameOfCorruptRecord": "corrupt",
+    }
 
 
-def _records(parsed: DataFrame, source: Column, columns: Sequence[str]) -> DataFrame:
-    return parsed.select(
-        source.alias(SOURCE_FILE),
-        *[_without_carriage_return(name).alias(name) for name in columns],
-        F.btrim(MALFORMED_TEXT, F.lit("\r\n")).alias(MALFORMED_TEXT),
+def _stretches(
+    spark: SparkSession, path: Paths, escape: str, whole_file_bytes: int, by_header: bool = False
+) -> DataFrame:
+    """Each ``file`` as one or more ``text`` of whole records, with its ``header`` if asked for."""
+    file, header = F.col("_metadata.file_path"), _header(escape) if by_header else F.lit("")
+    is_large = (F.col("_metadata.file_size") > whole_file_bytes) | file.rlike(_COMPRESSED)
+    with listing_in_bulk(spark):
+        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        text = F.expr("if(startswith(value, '\ufeff'), substring(value, 2), value) AS text")
+        small = files.where(~is_large).select(file.alias("file"), text)
+        small = small.withColumns({"opens_file": F.lit(True), "header": header})
+        # Spark applies this filter to its list of files, without opening any.
+        if files.where(is_large).rdd.getNumPartitions() == 0:
+            return small
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    large = whole_records(lines, escape)
+    if not by_header:
+        return small.unionByName(large.withColumn("header", header))
+    # One row for each large file, so no more than the list of files that Spark itself holds.
+    headers = large.where("opens_file").select("file", header.alias("header"))
+    return small.unionByName(large.join(F.broadcast(headers), "file"))
+
+
+def _parse(records: DataFrame, layout: Layout) -> DataFrame:
+    field, record = _field(layout.escape), F.col("record")
+    # Only an unclosed quote leaves a line break at the end of a record.
+    text = F.expr(r"if(endswith(record, '\n'), rtrim('\n', record), record)")
+    # from_csv ends a record at U+FFFF, so that character is hidden from it.
+    stand_in = uuid.uuid4().hex
+
+    def fields(names: Sequence[str]) -> Column:
+        """The record's fields in the order of the layout's columns, and what is corrupt."""
+        one_too_many = F.regexp_extract(text, rf"\A{field}(?:,{field}){{0,{len(names)}}}+", 0)
+        narrow = F.when(F.octet_length(record) < _PARSER_FIELDS, text).otherwise(one_too_many)
+        schema = "".join(f"f{at} string, " for at in range(len(names))) + "corrupt string"
+        hidden = F.replace(narrow, F.lit("\uffff"), F.lit(stand_in))
+        parsed = F.from_csv(hidden, schema, _options(layout.escape))
+        if list(names) == list(layout.columns):
+            return F.array(parsed)
+        return F.transform(F.array(parsed), lambda own: _in_order(own, names, layout.columns))
+
+    if layout.headers is None:
+        parsed = fields(layout.columns)
+    else:
+        unknown = F.raise_error(F.concat(F.lit("the header is not in the layout: "), "file"))
+        parsed = F.when(F.lit(False), fields(layout.columns))
+        for header, names in layout.headers.items():
+            parsed = parsed.when(F.col("header") == header, fields(names))
+        parsed = parsed.otherwise(unknown)
+    return records.select("file", text.alias("text"), F.inline(parsed)).selectExpr(
+        f"file AS {SOURCE_FILE}",
+        *(
+            f"replace(f{at}, '{stand_in}', '\uffff') AS {quoted(name)}"
+            for at, name in enumerate(layout.columns)
+        ),
+        f"if(corrupt IS NULL, NULL, text) AS {MALFORMED_TEXT}",
     )
+
+
+def _in_order(own: Column, names: Sequence[str], columns: Sequence[str]) -> Column:
+    absent = F.lit(None).cast("string")
+    cells = (own[f"f{names.index(name)}"] if name in names else absent for name in columns)
+    named = (cell.alias(f"f{at}") for at, cell in enumerate(cells))
+    return F.struct(*named, own["corrupt"].alias("corrupt"))

@@ -1,15 +1,15 @@
-"""Finding the records of CSV files that are too large for one task.
-
-Spark gives a multi-line CSV file to a single task, because a task that starts in the middle cannot
-tell whether it is within quotes. Here the file is read as lines, split by split, in two steps
-(Ge, Li, Eilebrecht, Chandramouli and Kossmann, 2019). First each split reports how it would end
-had it begun outside quotes, and how had it begun inside; chaining these tells how each really
-begins. Then each split joins its own lines into records, and only the pieces of the records that
-cross a cut are shuffled.
+"""Cutting CSV files that are too large for one task into stretches of whole records.
+
+A task that starts in the middle of a multi-line CSV file cannot tell whether it is within quotes.
+So the file is read as lines, split by split, in two steps (Ge, Li, Eilebrecht, Chandramouli and
+Kossmann, 2019). First each split reports how it would end had it begun outside quotes, and how had
+it begun inside; chaining these tells how each really begins. Then each split joins its own lines
+again, and only the pieces of the records that cross a cut are shuffled.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, groupby, pairwise
@@ -29,41 +29,40 @@ Batches = Iterable[pa.RecordBatch]
 # A file's path, and the offset in it at which the split starts.
 Split = tuple[str, int]
 
-# A quote opens a field only at its start, so a stray one, as in 12" single, is ordinary text.
-_QUOTED = '(?:[^"]|"")*'
-_LEAVES_OPEN = f'(?:(?:"{_QUOTED}")?(?:[^",][^,]*)?,)*"{_QUOTED}'
-# The lines that end within quotes, of those that begin outside and of those that begin inside.
-_ENDS_INSIDE = (f"^{_LEAVES_OPEN}$", f'^{_QUOTED}(?:"(?:[^",][^,]*)?,{_LEAVES_OPEN})?$')
-
-_ENDINGS = "file string, start bigint, ends_inside array<boolean>, ends_record array<boolean>"
-_PIECES = "file string, start bigint, record_start bigint, text binary"
+_ENDINGS = (
+    "file string, start bigint, ends_inside array<boolean>, ends_record array<boolean>, "
+    "has_text boolean"
+)
+_PIECES = "file string, start bigint, record_start bigint, text binary, opens_file boolean"
+# In place of the split in which a record began, for records that cross no cut.
+_WHOLE = -1
 
 
-def split_records(lines: DataFrame) -> DataFrame:
-    """The ``file`` and ``text`` of every record but the headers, from a scan of text lines."""
+def whole_records(lines: DataFrame, escape: str) -> DataFrame:
+    """From a scan of lines: ``file``, a ``text`` of whole records, and if it ``opens_file``."""
     lines = lines.select(
         "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary")
     )
     # One row per split, so no more than the list of splits that Spark itself holds.
-    endings = lines.mapInArrow(_report_endings, _ENDINGS).collect()
-    continued = lines.sparkSession.sparkContext.broadcast(_chain(endings))
+    endings = lines.mapInArrow(lambda part: _report_endings(part, escape), _ENDINGS).collect()
+    chained = lines.sparkSession.sparkContext.broadcast(_chain(endings))
 
     def assemble(batches: Batches) -> Iterator[pa.RecordBatch]:
+        continued, openings = chained.value
         for (file, start), runs in _lines_by_split(batches):
-            for record_start, texts in _pieces(runs, start, continued.value.get((file, start))):
-                labels = [file, start, pa.scalar(record_start, pa.int64())]
-                columns = [pa.repeat(label, len(texts)) for label in labels] + [texts]
-                yield pa.record_batch(columns, ["file", "start", "record_start", "text"])
+            awaits_header = openings.get(file) == start
+            for record_start, text in _pieces(runs, start, continued.get((file, start)), escape):
+                opens_file = awaits_header and bool(text.strip(b"\r\n"))
+                awaits_header &= not opens_file
+                piece = {"record_start": [record_start], "text": [text], "opens_file": [opens_file]}
+                yield pa.record_batch({"file": [file], "start": [start], **piece})
 
     pieces = lines.mapInArrow(assemble, _PIECES).withColumn("text", F.col("text").cast("string"))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "text")))
-    across_cuts = (
-        pieces.where("record_start IS NOT NULL")
-        .groupBy("file", "record_start")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
-    )
-    whole = pieces.where("record_start IS NULL")
-    return whole.select("file", "text").unionByName(across_cuts.select("file", "text"))
+    is_whole = F.col("record_start") == _WHOLE
+    in_order = F.sort_array(F.collect_list(F.struct("start", "text")))["text"]
+    across_cuts = pieces.where(~is_whole).groupBy("file", "record_start")
+    across_cuts = across_cuts.agg(F.array_join(in_order, "\n"), F.bool_or("opens_file"))
+    return pieces.where(is_whole).drop("start").union(across_cuts).drop("record_start")
 
 
 def _lines_by_split(batches: Batches) -> Iterator[tuple[Split, Iterator[pa.Array]]]:
@@ -81,9 +80,18 @@ def _lines_by_split(batches: Batches) -> Iterator[tuple[Split, Iterator[pa.Array
         yield split, map(itemgetter(1), own)
 
 
-def _inside_after(lines: pa.Array, beginnings: Iterable[bool]) -> np.ndarray:
+def _inside_after(lines: pa.Array, beginnings: Iterable[bool], escape: str) -> np.ndarray:
     """For each way to begin, inside quotes or not: whether each line ends inside."""
-    endings = [np.asarray(pc.match_substring_regex(lines, rule)).tolist() for rule in _ENDS_INSIDE]
+    mark, plain = re.escape(escape), r'(?:[^",\r][^,\r]*)?'
+    if escape == '"':
+        still_open = '(?:[^"]|"")*'
+        closed = f'{still_open}"{plain}'
+    else:
+        still_open = f'(?:[^"{mark}]|{mark}.)*{mark}?'
+        closed = rf'(?:[^"{mark}]|{mark}.)*"[^,\r]*'
+    leaves_open = rf'(?:(?:"{closed}|{plain})[,\r])*"{still_open}'
+    rules = f"^{leaves_open}$", rf"^(?:{still_open}|{closed}[,\r]{leaves_open})$"
+    endings = [np.asarray(pc.match_substring_regex(lines, rule)).tolist() for rule in rules]
     walks = [
         accumulate(zip(*endings), lambda inside, ending: ending[inside], initial=bool(begins))
         for begins in beginnings
@@ -91,53 +99,48 @@ def _inside_after(lines: pa.Array, beginnings: Iterable[bool]) -> np.ndarray:
     return np.stack([np.fromiter(walk, bool)[1:] for walk in walks])
 
 
-def _report_endings(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _report_endings(batches: Batches, escape: str) -> Iterator[pa.RecordBatch]:
     """Per split, had it begun outside and inside quotes: how it ends, and if any record does."""
     for (file, start), runs in _lines_by_split(batches):
-        inside, ends_record = np.array([False, True]), np.array([False, False])
+        inside, ends_record, has_text = np.array([False, True]), np.array([False, False]), False
         for lines in runs:
-            after = _inside_after(lines, inside)
+            after = _inside_after(lines, inside, escape)
             inside, ends_record = after[:, -1], ends_record | ~after.all(axis=1)
+            has_text = has_text or pc.any(pc.match_substring_regex(lines, r"[^\r]")).as_py()
         report = {"ends_inside": [inside.tolist()], "ends_record": [ends_record.tolist()]}
-        yield pa.record_batch({"file": [file], "start": [start], **report})
+        yield pa.record_batch({"file": [file], "start": [start], **report, "has_text": [has_text]})
 
 
-def _chain(endings: Iterable[tuple]) -> dict[Split, int]:
-    """For each split that begins inside quotes, the start of the split where its record began."""
-    continued = {}
+def _chain(endings: Iterable[tuple]) -> tuple[dict[Split, int], dict[str, int]]:
+    """Where the record began that each split continues, and where each file's header does."""
+    continued, openings = {}, {}
     for _, splits in groupby(sorted(endings), itemgetter(0)):
         inside, record_start = False, 0
-        for file, start, ends_inside, ends_record in splits:
+        for file, start, ends_inside, ends_record, has_text in splits:
+            if has_text:
+                openings.setdefault(file, start)
             if inside:
                 continued[file, start] = record_start
             if not inside or ends_record[inside]:
                 record_start = start
             inside = ends_inside[inside]
-    return continued
+    return continued, openings
 
 
 def _pieces(
-    runs: Iterable[pa.Array], start: int, record_start: int | None
-) -> Iterator[tuple[int | None, pa.Array]]:
-    """A split's whole records under None, and a piece of one under the split where that began."""
-    inside, awaits_header = record_start is not None, start == 0
-    unfinished = pa.array([], pa.binary())
+    runs: Iterable[pa.Array], start: int, record_start: int | None, escape: str
+) -> Iterator[tuple[int, bytes]]:
+    """A split's whole records, and each piece of one under the split where that began."""
+    inside, unfinished = record_start is not None, []
     for lines in runs:
-        (after,) = _inside_after(lines, [inside])
-        ends = np.append(0, len(unfinished) + np.flatnonzero(~after) + 1)
-        lines = pa.concat_arrays([unfinished, lines])
-        records, unfinished, inside = _join_lines(lines, ends), lines[ends[-1] :], after[-1]
-        if record_start is not None and len(records):
-            yield record_start, records[:1]
-            record_start, records = None, records[1:]
-        records = records.filter(pc.invert(pc.is_in(records, pa.array([b"", b"\r"]))))
-        if awaits_header and len(records):
-            awaits_header, records = False, records[1:]
-        yield None, records
-    if len(unfinished):
-        piece = _join_lines(unfinished, np.array([0, len(unfinished)]))
-        yield start if record_start is None else record_start, piece
-
-
-def _join_lines(lines: pa.Array, offsets: np.ndarray) -> pa.Array:
-    return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), lines), b"\n")
+        (after,) = _inside_after(lines, [inside], escape)
+        ends = len(unfinished) + np.flatnonzero(~after) + 1
+        unfinished, inside, taken = unfinished + lines.to_pylist(), after[-1], 0
+        if len(ends):
+            if record_start is not None:
+                yield record_start, b"\n".join(unfinished[: ends[0]])
+                record_start, taken = None, ends[0]
+            yield _WHOLE, b"\n".join(unfinished[taken : ends[-1]])
+            del unfinished[: ends[-1]]
+    if unfinished:
+        yield start if record_start is None else record_start, b"\n".join(unfinished)

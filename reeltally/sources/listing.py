@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import AbstractContextManager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -29,6 +30,14 @@ def list_files(spark: SparkSession, path: Paths) -> DataFrame:
     return _described(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
 
 
+def list_all_files(spark: SparkSession, path: Paths) -> DataFrame:
+    """The ``source_file`` of every file, from Spark's own index, as no scan visits empty ones."""
+    with listing_in_bulk(spark):
+        uris = spark.read.load(path, "binaryFile", recursiveFileLookup=True).inputFiles()
+    as_scans_name_them = pa.array([uri.replace(":///", ":/", 1) for uri in uris], pa.string())
+    return spark.createDataFrame(pa.table({SOURCE_FILE: as_scans_name_them}))
+
+
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader for a stream of files that takes in every one of them, however old its date."""
     # By default, Spark ignores a file that is dated a week before the newest one it has seen.

@@ -106,3 +106,46 @@ def test_columns_can_be_named_by_the_header(spark, tmp_path):
     layout = Layout.from_header(spark, folder)
     assert layout.columns == ("id", "a.b, c", "last")
     assert read_csv(spark, folder, layout).first()[1:4] == ("1", "2", "3")
+
+
+@pytest.mark.parametrize("limit", [0, 2**25], ids=["split", "whole"])
+def test_carriage_returns_wide_records_and_open_quotes(spark, tmp_path, tiny_splits, limit):
+    files = {
+        "leading.csv": "a,b,c\n\r1,2,3\n4,5,6\n",
+        "bare.csv": 'a,b,c\r7,"x\ry",8\r"two\nlines",9,"z\r"\r',
+        "wide.csv": "a,b,c\nwide" + ",x" * 25_000 + "\nafter,wide,one\n",
+        "late.csv": "\r\n" * 200 + '"a\n' + "a" * 400 + '",b,c\nlate,header,file',
+        "empty.csv": "",
+    }
+    unclosed = {"unclosed.csv": 'a,b,c\nopen,"never\n' + "closed\n" * 50}
+    records = read_csv(spark, write_files(tmp_path, files | unclosed), LAYOUT, limit)
+    wanted = [("open", "never" + "\nclosed" * 50, None, True)]
+    assert_same_rows(fields(records), sum(map(parsed_by_python, files.values()), wanted))
+    assert len(records.where("a = 'wide'").first().malformed_text) == 50_004
+
+
+@pytest.mark.parametrize("limit", [0, 2**25], ids=["split", "whole"])
+def test_backslash_files_go_by_their_own_headers(spark, tmp_path, tiny_splits, limit):
+    rng, files, wanted = random.Random(0), {}, []
+    for number, header in enumerate(["a,b,c", "c,B,a", "d,a", "a,b,c"]):
+        names, lines = header.lower().split(","), [header]
+        for _ in range(40):
+            row = {name: "".join(rng.choices(BITS, k=rng.choice([0, 3, 90]))) for name in names}
+            escaped = (text.replace("\\", "\\\\").replace('"', '\\"') for text in row.values())
+            lines.append(",".join(f'"{text}"' for text in escaped))
+            wanted.append((*(row.get(name) or None for name in "abcd"), False))
+        files[f"{number}.csv"] = "\n".join(lines)
+    layout = Layout.from_header(spark, write_files(tmp_path, files), "\\")
+    assert layout.columns == ("a", "b", "c", "d")
+    records = read_csv(spark, str(tmp_path), layout, limit)
+    assert_same_rows(records.select(*"abcd", is_malformed()).collect(), wanted)
+
+
+@pytest.mark.parametrize("escape", ['"', "\\"])
+def test_even_garbage_reads_the_same_whole_and_split(spark, tmp_path, tiny_splits, escape):
+    rng = random.Random(1)
+    files = {f"{n}.csv": "".join(rng.choices('xx,,""\\\n\n\r', k=1500)) for n in range(4)}
+    folder, layout = write_files(tmp_path, files), Layout(LAYOUT.columns, escape)
+    whole, split = (read_csv(spark, folder, layout, limit).collect() for limit in (2**25, 0))
+    assert len(whole) > 400
+    assert_same_rows(split, whole)
