@@ -1,9 +1,7 @@
-"""Reading numbers from dirty text, and arithmetic whose rounding does not depend on row order."""
+"""Reading numbers from dirty text, and exact percentages."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,12 +11,6 @@ from reeltally.functions.columns import ColumnOrName, column, quoted
 DECIMAL_TEXT = r"\A\s*+[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 INTEGER_TEXT = r"\A\s*+[+-]?+[0-9]++\s*+\z"
 
-# Exact sums count in units of the fourteenth decimal, the last that a double holds of a rating.
-EXACT_TYPE = "decimal(38,14)"
-_TINY, _HUGE = 1e-4, 1e8
-
-Rounding = Callable[[Column], Column]
-
 
 def is_finite(value: ColumnOrName) -> Column:
     """True for ordinary numbers, false for NaN and infinities, null for null."""
@@ -53,49 +45,6 @@ def whole_part(value: ColumnOrName) -> Column:
     return column(value).try_cast("int").cast("double")
 
 
-def unrounded(value: Column) -> Column:
-    """Leave the value as it is."""
-    return value
-
-
-def half_up(value: Column) -> Column:
-    """Two decimals, with halves going away from zero."""
-    return F.round(value, 2)
-
-
-def half_even(value: Column) -> Column:
-    """Two decimals, with halves going to the even digit."""
-    return F.bround(value, 2)
-
-
-def _sum_in_units(value: str) -> str:
-    # Doubles add whole numbers without error, and several times faster than decimals do. So each
-    # value is cut into two whole numbers, and only their sums become decimals.
-    thousandths = f"rint({value} * 1e3)"
-    units = f"rint(({value} - {thousandths} / 1e3) * 1e14)"
-    coarse, fine = (f"try_cast(sum({part}) AS decimal(24, 0))" for part in (thousandths, units))
-    return f"({coarse} * {10**11} + {fine})"
-
-
-def exact_sum(name: str) -> Column:
-    """Aggregate: the sum of finite doubles as written, to 14 decimals, as an ``EXACT_TYPE``."""
-    # Moving the point in text, because Spark's decimal arithmetic would round at this width.
-    return F.expr(f"cast({_sum_in_units(quoted(name))} || 'E-14' AS {EXACT_TYPE})")
-
-
-def exact_mean(name: str, rounding: Rounding = unrounded) -> Column:
-    """Aggregate: the mean of finite doubles as written, whatever the order of the rows.
-
-    A floating-point sum depends on the order of its terms, which is enough to tip a mean of
-    7.125 either way or to separate two equal means. Only a group whose values are all tiny, or
-    that has a huge one, falls back to floating point.
-    """
-    value = quoted(name)
-    exact = f"double(try_divide({_sum_in_units(value)}, count({value}))) / 1e14"
-    fits = f"max(abs({value})) >= {_TINY} AND max(abs({value})) <= {_HUGE}"
-    return rounding(F.expr(f"if({fits}, {exact}, avg({value}))"))
-
-
 def percentage(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` for counts, exactly and half up to one decimal; null if no whole."""
     tenths = F.call_function("div", 2000 * part + whole, 2 * whole)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions import lists
-from reeltally.functions.numbers import exact_mean, half_up
 from reeltally.functions.text import words
 from reeltally.operators.distribution import describe_by_counting
+from reeltally.operators.means import Rounding, exact_means
 from reeltally.operators.ranking import top_per_group
 from reeltally.plans.movies.charts import TREND_YEARS, best_movie
 from reeltally.plans.movies.cleaning import (
@@ -21,6 +23,8 @@ from reeltally.sources.tables import read_table
 
 # No genre or country has an empty name, so that name can stand for all of them together.
 ALL = ""
+# What tells any two rows of a Parquet table apart.
+PLACE_IN_FILE = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
 
 
 def _count_and_mean() -> list[Column]:
@@ -72,10 +76,10 @@ def yearly_trend(movies: DataFrame, years: tuple[int, int] = TREND_YEARS) -> Dat
 
 def yearly_genre_shares(movies: DataFrame, years: tuple[int, int] = TREND_YEARS) -> DataFrame:
     """Per genre and year: its count, its mean rating to two decimals and its share of the year."""
+    pieces = per_genre(movies.where(F.col("year").between(*years)))
     return (
-        per_genre(movies.where(F.col("year").between(*years)))
-        .groupBy("genre", "year")
-        .agg(F.count("*").alias("cnt"), exact_mean("rating_score", half_up).alias("avg_rating"))
+        exact_means(pieces, ["genre", "year"], "rating_score", Rounding.HALF_UP)
+        .withColumnRenamed("mean", "avg_rating")
         .withColumn("share", F.col("cnt") / F.sum("cnt").over(Window.partitionBy("year")))
     )
 
@@ -171,15 +175,19 @@ def frequent_summary_words(movies: DataFrame, size: int = 10) -> DataFrame:
     return charts.select("genre", "place", "word", "cnt")
 
 
-def estimate_genre_means(raw: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
+def estimate_genre_means(
+    raw: DataFrame, fraction: float = 0.1, seed: int = 0, row_key: Sequence[str] = PLACE_IN_FILE
+) -> DataFrame:
     """Each genre's mean rating in a sample of raw movies, with its standard error.
 
-    Rows are drawn before they are cleaned, which is where the time is saved. The same seed draws
-    the same rows as long as the input is split in the same way.
+    Rows are drawn before they are cleaned, which is where the time is saved. The draw is a seeded
+    hash of ``row_key``, so it is the same however the scan is split, and repeated rows are drawn
+    independently. Rows that do not come straight from Parquet files need a key of their own.
     """
+    draw = F.xxhash64(F.lit(seed).cast("bigint"), *row_key) / 2.0**64 + 0.5
     std_error = F.stddev_samp("rating_score") / F.sqrt(F.count("*"))
     return (
-        per_distinct_genre(clean_movies(raw.sample(fraction, seed)))
+        per_distinct_genre(clean_movies(raw.where(draw <= fraction)))
         .groupBy("genre")
         .agg(*_count_and_mean(), std_error.alias("std_error"))
         .withColumnRenamed("cnt", "sample_cnt")

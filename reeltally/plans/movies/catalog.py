@@ -12,6 +12,7 @@ from reeltally.plans.movies.cleaning import clean_movies, movie_clean_rows
 from reeltally.sources.scratch import materialise, scratch_path
 from reeltally.sources.store import Table
 from reeltally.sources.tables import read_table
+from reeltally.streaming.live_table import LiveTable
 
 RECORD = ("movie_id", "title", "genres", "rating_score", "rating_count", "collect_count", "year")
 RECORD_SCHEMA = (
@@ -27,7 +28,13 @@ def newest_updates(updates: DataFrame) -> DataFrame:
     return last_per_key(updates, "movie_id", RECENCY)
 
 
-def create_catalog(movies: DataFrame, path: str) -> Table:
+def open_catalog(spark: SparkSession, path: str) -> LiveTable:
+    """The catalogue at a path: the movies that it began with, and a part for each merge since."""
+    schema = f"{RECORD_SCHEMA}, fetched_at timestamp, update_id bigint, status string"
+    return LiveTable(Table(spark, path, schema), _apply_changes, key="movie_id")
+
+
+def create_catalog(movies: DataFrame, path: str) -> LiveTable:
     """Store clean movies as a catalogue that no update has touched yet."""
     rows = movies.select(
         *RECORD,
@@ -35,35 +42,41 @@ def create_catalog(movies: DataFrame, path: str) -> Table:
         F.lit(None).cast("bigint").alias("update_id"),
         F.lit("kept").alias("status"),
     )
-    catalog = Table(movies.sparkSession, path, rows.schema)
-    catalog.replace(rows)
+    catalog = open_catalog(movies.sparkSession, path)
+    catalog.table.replace(rows)
     return catalog
 
 
-def merge_updates(catalog: Table, updates: DataFrame) -> DataFrame:
+def merge_updates(catalog: LiveTable, updates: DataFrame) -> DataFrame:
     """Merge clean updates into a catalogue in one step, and return it as stored.
 
     A movie with updates ends up as one row with the values of its newest one. Its ``status`` is
     'updated' if the catalogue was created with it, else 'inserted'; all other rows are 'kept'.
     Rows remember their update, so one that is older or comes again changes nothing.
 
-    The changes are stored first. If they are few, Spark broadcasts their ids, and the catalogue
-    is rewritten without being shuffled.
+    Only the changes are written. Finding them reads four narrow columns of the catalogue, and
+    shuffles only the updated movies' rows as long as Spark can broadcast their ids.
     """
-    stored = catalog.read()
-    changes = materialise(_changes(stored, newest_updates(updates)), "changes")
-    if changes.isEmpty():
-        return stored
-    untouched = lookup_join(stored, changes.select("movie_id"), ["movie_id"], "left_anti")
-    return catalog.replace(untouched.unionByName(changes))
+    newest = materialise(newest_updates(updates), "updates")
+    changes = materialise(_changes(catalog.table.read(), newest), "changes")
+    if not changes.isEmpty():
+        catalog.add(changes, catalog.table.version() + 1)
+    return catalog.read()
+
+
+def _apply_changes(rows: DataFrame) -> DataFrame:
+    """Each changed movie's newest row, and all rows of the other movies."""
+    changed = rows.where("status != 'kept'")
+    others = lookup_join(rows, changed.select("movie_id"), ["movie_id"], "left_anti")
+    return newest_updates(changed).unionByName(others)
 
 
 def _changes(stored: DataFrame, newest: DataFrame) -> DataFrame:
     """The updates that are newer than what is stored, as rows of the catalogue."""
-    # A movie that was updated before has just one row, so these maxima are that row's values.
-    held = stored.groupBy("movie_id").agg(
+    touched = lookup_join(stored, newest.select("movie_id"), ["movie_id"], "left_semi")
+    held = touched.groupBy("movie_id").agg(
         F.bool_or(F.col("status") != "inserted").alias("known"),
-        F.struct(*[F.max(name).alias(name) for name in RECENCY]).alias("held"),
+        F.max(F.struct(*RECENCY)).alias("held"),
     )
     return (
         newest.join(held, "movie_id", "left")

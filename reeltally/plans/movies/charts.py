@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.columns import column
-from reeltally.functions.numbers import exact_mean, half_up
 from reeltally.operators import ranking
 from reeltally.operators.distribution import value_distribution
+from reeltally.operators.means import Rounding, exact_means
 from reeltally.operators.skew import lookup_join
 from reeltally.plans.movies.cleaning import clean_movies, genre_rows, movie_clean_rows, per_genre
 from reeltally.plans.movies.genre_rules import CHART_SIZE, best_genres
@@ -73,12 +73,9 @@ def earliest_years(
     movies: DataFrame, years: tuple[int, int] = TREND_YEARS, size: int = YEARS_IN_CHART
 ) -> DataFrame:
     """Count and mean rating, to two decimals, of the first years in the span that have movies."""
-    yearly = (
-        movies.groupBy("year")
-        .agg(F.count("*").alias("cnt"), exact_mean("rating_score", half_up).alias("avg_rating"))
-        .where(F.col("year").between(*years))
-    )
-    return ranking.top(yearly, ["year"], size)
+    in_span = movies.where(F.col("year").between(*years))
+    yearly = exact_means(in_span, ["year"], "rating_score", Rounding.HALF_UP)
+    return ranking.top(yearly.withColumnRenamed("mean", "avg_rating"), ["year"], size)
 
 
 def standings_in_genre(movies: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.lists import UNKNOWN
-from reeltally.functions.numbers import Rounding, exact_mean, half_even, half_up, unrounded
 from reeltally.functions.text import null_if_missing, strip
+from reeltally.operators.means import LEADING_DIGITS, Rounding, means_of, partial_sums
 from reeltally.operators.profile import preview
 from reeltally.operators.ranking import top
 from reeltally.plans.movies.cleaning import RATING_RANGE, per_genre, rated_movies
@@ -42,7 +42,7 @@ class GenreRule:
     drop_unknown_pieces: bool = False
     drop_unknown_movies: bool = False
     trim: bool = False
-    rounding: Rounding = unrounded
+    rounding: Rounding = Rounding.NONE
 
     def genre(self, piece: Column, only_unknown: Column) -> Column:
         """The genre under which a piece counts; empty if it does not count."""
@@ -54,10 +54,10 @@ class GenreRule:
         return genre
 
 
-RANGED = GenreRule("ranged", ratings_in_range=True, rounding=half_up)
+RANGED = GenreRule("ranged", ratings_in_range=True, rounding=Rounding.HALF_UP)
 UNRANGED = GenreRule("unranged")
 KNOWN = GenreRule("known", drop_unknown_pieces=True)
-TRIMMED = GenreRule("trimmed", drop_unknown_movies=True, trim=True, rounding=half_even)
+TRIMMED = GenreRule("trimmed", drop_unknown_movies=True, trim=True, rounding=Rounding.HALF_EVEN)
 RULES = {rule.name: rule for rule in (RANGED, UNRANGED, KNOWN, TRIMMED)}
 
 
@@ -66,23 +66,30 @@ def best_genres_first() -> list[Column]:
     return [F.desc("avg_rating"), F.asc("genre")]
 
 
-def genre_means(movies: DataFrame, rule: GenreRule = RANGED) -> DataFrame:
-    """``cnt`` and ``avg_rating`` of every genre in a table or stream of rated movies."""
+def genre_sums(movies: DataFrame, rule: GenreRule = RANGED) -> DataFrame:
+    """The exact partial sums of every genre's ratings in a table or stream of rated movies."""
     if rule.ratings_in_range:
         movies = movies.where(F.col("rating_score").between(*RATING_RANGE))
-    genre = rule.genre(F.col("genre"), F.col("genres") == UNKNOWN)
-    mean = exact_mean("rating_score", rule.rounding)
-    return (
-        per_genre(movies)
-        .groupBy(genre.alias("genre"))
-        .agg(F.count("*").alias("cnt"), mean.alias("avg_rating"))
-        .where("genre != ''")
-    )
+    genre = rule.genre(F.col("genre"), F.col("genres") == UNKNOWN).alias("genre")
+    pieces = per_genre(movies).select(genre, "rating_score")
+    return partial_sums(pieces, ["genre"], "rating_score").where("genre != ''")
+
+
+def mean_ratings(sums: DataFrame, rounding: Rounding = Rounding.NONE) -> DataFrame:
+    """``cnt`` and ``avg_rating`` of every genre that has partial sums."""
+    return means_of(sums, ["genre"], rounding).selectExpr("genre", "cnt", "mean AS avg_rating")
+
+
+def genre_means(movies: DataFrame, rule: GenreRule = RANGED) -> DataFrame:
+    """``cnt`` and ``avg_rating`` of every genre of rated movies."""
+    return mean_ratings(genre_sums(movies, rule), rule.rounding)
 
 
 def best_genres(movies: DataFrame, rule: GenreRule = RANGED, size: int = CHART_SIZE) -> DataFrame:
     """The chart of the genres with the highest means; ties go to the lower name."""
-    return top(genre_means(movies, rule), best_genres_first(), size)
+    means = means_of(genre_sums(movies, rule), ["genre"], rule.rounding)
+    chart = top(means, [F.desc("mean"), F.desc(LEADING_DIGITS), "genre"], size)
+    return chart.selectExpr("place", "genre", "cnt", "mean AS avg_rating")
 
 
 def compare_rules(movies: DataFrame) -> DataFrame:
@@ -90,15 +97,13 @@ def compare_rules(movies: DataFrame) -> DataFrame:
 
     The movies are scanned once, into totals that keep apart all that the rules tell apart.
     """
-    totals = (
-        per_genre(movies)
-        .groupBy(
-            F.col("genre").alias("piece"),
-            (F.col("genres") == UNKNOWN).alias("only_unknown"),
-            F.col("rating_score").between(*RATING_RANGE).alias("in_range"),
-        )
-        .agg(F.count("*").alias("pieces"), F.sum("rating_score").alias("total"))
+    pieces = per_genre(movies).select(
+        F.col("genre").alias("piece"),
+        (F.col("genres") == UNKNOWN).alias("only_unknown"),
+        F.col("rating_score").between(*RATING_RANGE).alias("in_range"),
+        "rating_score",
     )
+    totals = partial_sums(pieces, ["piece", "only_unknown", "in_range"], "rating_score")
     readings = [
         F.struct(
             F.lit(rule.name).alias("variant"),
@@ -107,12 +112,9 @@ def compare_rules(movies: DataFrame) -> DataFrame:
         )
         for rule in RULES.values()
     ]
-    means = (
-        totals.select(F.inline(F.array(*readings)), "pieces", "total")
-        .where("counts AND genre != ''")
-        .groupBy("variant", "genre")
-        .agg(F.sum("pieces").alias("cnt"), (F.sum("total") / F.sum("pieces")).alias("avg_rating"))
-    )
+    counted = totals.select("*", F.inline(F.array(*readings))).where("counts AND genre != ''")
+    means = means_of(counted, ["variant", "genre"])
+    means = means.selectExpr("variant", "genre", "cnt", "mean AS avg_rating")
     same_genre, is_ranged = Window.partitionBy("genre"), F.col("variant") == RANGED.name
     return means.withColumns(
         {

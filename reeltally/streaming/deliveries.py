@@ -1,6 +1,7 @@
 """Jobs that follow a folder in which movie CSV files land, taking each file in exactly once.
 
 A file counts as it is when first seen, so it must land whole, by an upload or a rename.
+Files whose paths show the same ``file_id`` are one delivery; those without any go by their paths.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.operators.means import SUM_COLUMNS, add_up, partial_sums
 from reeltally.operators.ranking import number_rows
 from reeltally.plans.movies.catalog import RECORD, RECORD_SCHEMA
 from reeltally.plans.movies.cleaning import clean_movies, per_genre
+from reeltally.plans.movies.genre_rules import mean_ratings
 from reeltally.reporting import log
 from reeltally.sources import folders
 from reeltally.sources.archive import file_id, land_files, unpack_movie_files
@@ -22,15 +25,20 @@ from reeltally.sources.listing import SOURCE_FILE, list_files, listing_in_bulk,
 from reeltally.sources.scratch import scratch_path
 from reeltally.sources.store import Table
 from reeltally.sources.tables import read_table
-from reeltally.streaming import genre_totals
-from reeltally.streaming.live_table import LiveTable, for_each_new_batch
+from reeltally.streaming.live_table import LiveTable, for_each_new_batch, little_state
 
 # The paths of one step's files are fetched to be read, so a larger backlog takes several steps.
 FILES_PER_STEP = 100_000
 
 
 def _clean_records(spark: SparkSession, uris: list[str], layout: Layout) -> DataFrame:
-    return clean_movies(read_csv(spark, [folders.exact_path(uri) for uri in uris], layout))
+    paths = [folders.exact_path(uri) for uri in uris]
+    return clean_movies(read_csv(spark, paths, layout.for_files(spark, paths)))
+
+
+def _with_delivery(files: DataFrame) -> DataFrame:
+    delivery = F.coalesce(file_id(SOURCE_FILE).cast("string"), SOURCE_FILE)
+    return files.select(SOURCE_FILE, delivery.alias("delivery"))
 
 
 def ingested_movies(spark: SparkSession, path: str) -> Table:
@@ -59,8 +67,9 @@ def maintain_ingested_movies(
         movies = _clean_records(files.sparkSession, uris, layout)
         table.append(movies.select(file_id(SOURCE_FILE).alias("file_id"), *RECORD), batch_id)
 
-    arrivals = watch_files(spark, input_path, files_per_step)
-    return for_each_new_batch(arrivals, table, store, interval)
+    arrivals = _with_delivery(watch_files(spark, input_path, files_per_step))
+    with little_state(spark):
+        return for_each_new_batch(arrivals.dropDuplicates(["delivery"]), table, store, interval)
 
 
 def run_ingest(
@@ -77,9 +86,9 @@ def run_ingest(
 
 
 def refresh_ledger(spark: SparkSession, path: str) -> LiveTable:
-    """What refreshes store: a row for each counted ``source_file`` and one for each genre."""
-    table = Table(spark, path, f"{SOURCE_FILE} string, {genre_totals.SCHEMA}")
-    return LiveTable(table, genre_totals.add_up)
+    """What refreshes store: a row for each counted ``source_file`` and the genres' sums."""
+    table = Table(spark, path, f"{SOURCE_FILE} string, genre string, {SUM_COLUMNS}")
+    return LiveTable(table, add_up)
 
 
 def refresh_genre_means(
@@ -95,18 +104,19 @@ def refresh_genre_means(
     Files enter the ledger in the same write as their ratings, so wherever a refresh is stopped,
     a file is either counted and listed or neither.
     """
-    ledger, landed = refresh_ledger(spark, path), list_files(spark, input_path)
+    ledger, landed = refresh_ledger(spark, path), _with_delivery(list_files(spark, input_path))
     while True:
-        uncounted = landed.join(ledger.table.read(), SOURCE_FILE, "left_anti")
-        new = uncounted.select(SOURCE_FILE).limit(files_per_step).toArrow()
+        uncounted = landed.join(_with_delivery(ledger.table.read()), "delivery", "left_anti")
+        each_once = uncounted.groupBy("delivery").agg(F.min(SOURCE_FILE).alias(SOURCE_FILE))
+        new = each_once.select(SOURCE_FILE).limit(files_per_step).toArrow()
         log.info("Counting %d new files", len(new))
         if len(new):
             pieces = per_genre(_clean_records(spark, new[SOURCE_FILE].to_pylist(), layout))
-            totals = genre_totals.of_pieces(pieces, F.lit(1))
+            totals = partial_sums(pieces, ["genre"], "rating_score")
             entries = spark.createDataFrame(new).unionByName(totals, allowMissingColumns=True)
             ledger.add(entries, ledger.table.version() + 1)
         if len(new) < files_per_step:
-            return genre_totals.means(ledger.read())
+            return mean_ratings(ledger.read())
 
 
 def stream_movie_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,47 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.operators.means import SUM_COLUMNS
 from reeltally.operators.ranking import number_rows
 from reeltally.plans.movies.charts import best_movie
 from reeltally.plans.movies.cleaning import clean_movies, per_genre
-from reeltally.plans.movies.genre_rules import best_genres_first, genre_means
-from reeltally.session import default_settings
-from reeltally.sources.scratch import cached
+from reeltally.plans.movies.genre_rules import RANGED, best_genres_first, genre_sums, mean_ratings
 from reeltally.sources.store import Table
 from reeltally.streaming.jobs import LiveJob
-from reeltally.streaming.live_table import Store, for_each_new_batch
-
-_STATE_PARTITIONS = 4
+from reeltally.streaming.live_table import Store, for_each_new_batch, little_state
 
 
 def _keep_whole(
     per_genre_state: DataFrame, table: Table, store: Store, interval: str | None
 ) -> StreamingQuery:
-    # Every partition commits a state file in every micro-batch, and few genres need few of them.
-    spark = per_genre_state.sparkSession
-    with default_settings(spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+    with little_state(per_genre_state.sparkSession):
         return for_each_new_batch(per_genre_state, table, store, interval, "complete")
 
 
-def _chart_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, "place int, genre string, cnt bigint, avg_rating double")
+def _sums_table(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, f"genre string, {SUM_COLUMNS}")
 
 
 def maintain_genre_chart(raw: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the chart of all genres current; the state is one count and one exact sum per genre."""
-    table = _chart_table(raw.sparkSession, path)
-
-    def store(means: DataFrame, batch_id: int) -> None:
-        with cached(means):
-            chart = number_rows(means, best_genres_first(), keep_order=True)
-        table.replace(chart.withColumn("place", F.col("place").cast("int")), batch_id)
-
-    return _keep_whole(genre_means(clean_movies(raw)), table, store, interval)
+    """Keep every genre's count and exact sum of ratings current."""
+    table = _sums_table(raw.sparkSession, path)
+    return _keep_whole(genre_sums(clean_movies(raw)), table, table.replace, interval)
 
 
 def live_genre_chart(spark: SparkSession, path: str) -> DataFrame:
-    """The chart that ``maintain_genre_chart`` has stored."""
-    return _chart_table(spark, path).read()
+    """The chart of all genres, from what ``maintain_genre_chart`` has stored."""
+    means = mean_ratings(_sums_table(spark, path).read(), RANGED.rounding)
+    chart = number_rows(means, best_genres_first(), keep_order=True)
+    return chart.withColumn("place", F.col("place").cast("int"))
 
 
 def _leaders_table(spark: SparkSession, path: str) -> Table:

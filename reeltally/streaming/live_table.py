@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.operators.skew import lookup_join
 from reeltally.session import default_settings
 from reeltally.sources import folders
-from reeltally.sources.store import Table
+from reeltally.sources.store import Table, versions_of
 
 Step = Callable[[DataFrame], DataFrame]
 Store = Callable[[DataFrame, int], object]
@@ -34,6 +35,11 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, _STATE_ON_DISK)
 
 
+def little_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give the queries started within few partitions, each of which commits state every batch."""
+    return default_settings(spark, {"spark.sql.shuffle.partitions": "4"})
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, however late it is repeated; needs update mode.
 
@@ -55,19 +61,30 @@ class LiveTable:
 
     A micro-batch adds only its own partial result. Every eighth folds the last eight into one,
     every 64th the last 64 and so on, so parts stay few and a row is rewritten only a few times.
-    A table that ``stays_small`` is folded whole each time instead. The micro-batch's number is the
-    table's version, so one that is replayed after a failure is not stored twice.
+    A part that outweighs all later ones is left out of a fold, so small changes never rewrite a
+    large table. A table that ``stays_small`` is folded whole each time instead. The micro-batch's
+    number is the table's version, so one that is replayed after a failure is not stored twice.
     """
 
     table: Table
     fold: Step
     stays_small: bool = False
+    # A non-null column on which rows must agree to be folded together.
+    key: str | None = None
 
     def read(self) -> DataFrame:
-        """The current result."""
+        """The current result. Given a ``key``, the oldest part's untouched rows are not folded."""
         parts = self.table.parts()
-        rows = self.table.read(parts)
-        return self.fold(rows) if len(parts) > 1 else rows
+        if len(parts) < 2:
+            return self.table.read(parts)
+        if self.key is None:
+            return self.fold(self.table.read(parts))
+        oldest, later = self.table.read(parts[:1]), self.table.read(parts[1:])
+        untouched, touched = (
+            lookup_join(oldest, later.select(self.key), [self.key], how)
+            for how in ("left_anti", "left_semi")
+        )
+        return untouched.unionByName(self.fold(later.unionByName(touched))).select(later.columns)
 
     def has(self, batch_id: int) -> bool:
         """Whether that micro-batch is already stored."""
@@ -78,7 +95,7 @@ class LiveTable:
         batches = 1
         while (batch_id + 1) % (batches * PARTS_PER_FOLD) == 0:
             batches *= PARTS_PER_FOLD
-        since = 0 if self.stays_small else batch_id + 1 - batches
+        since = 0 if self.stays_small else self._after_heavy_parts(batch_id + 1 - batches)
         if earlier := self.table.parts(since):
             partial = self.fold(partial.unionByName(self.table.read(earlier)))
         self.table.replace(partial, batch_id, since)
@@ -93,6 +110,13 @@ class LiveTable:
 
         return for_each_new_batch(stream, self.table, store, interval, mode)
 
+    def _after_heavy_parts(self, since: int) -> int:
+        parts = self.table.parts(since)
+        sizes = [folders.size(self.table.spark, part) for part in parts]
+        while len(parts) > 1 and sizes[0] > 2 * sum(sizes[1:]):
+            since, parts, sizes = versions_of(parts[0]).stop, parts[1:], sizes[1:]
+        return since
+
 
 def for_each_new_batch(
     stream: DataFrame,

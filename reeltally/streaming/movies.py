@@ -7,26 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.functions.numbers import parse_number
-from reeltally.plans.movies.catalog import RECENCY, RECORD, RECORD_SCHEMA, newest_updates
+from reeltally.operators.means import SUM_COLUMNS, add_up, partial_sums
+from reeltally.plans.movies.catalog import RECORD, RECORD_SCHEMA, newest_updates
 from reeltally.plans.movies.cleaning import RATING_RANGE, clean_movies, per_distinct_genre
-from reeltally.sources import folders
-from reeltally.sources.scratch import cached
+from reeltally.plans.movies.genre_rules import mean_ratings
 from reeltally.sources.store import Table
-from reeltally.streaming import genre_totals
 from reeltally.streaming.jobs import LiveJob
-from reeltally.streaming.live_table import (
-    LiveTable,
-    first_arrivals,
-    for_each_new_batch,
-    state_on_disk,
-)
+from reeltally.streaming.live_table import LiveTable, first_arrivals, state_on_disk
+from reeltally.streaming.withdrawals import rating_changes
 
 _SECONDS_PER_DAY = 86_400
 
 
 def _records_table(spark: SparkSession, path: str) -> LiveTable:
     schema = f"{RECORD_SCHEMA}, update_id bigint, fetched_at timestamp"
-    return LiveTable(Table(spark, path, schema), newest_updates)
+    return LiveTable(Table(spark, path, schema), newest_updates, key="movie_id")
 
 
 def maintain_newest_records(
@@ -47,23 +42,7 @@ def newest_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _current_totals(spark: SparkSession, path: str) -> LiveTable:
-    table = Table(spark, folders.join(path, "totals"), genre_totals.SCHEMA)
-    return LiveTable(table, genre_totals.add_up, stays_small=True)
-
-
-def _genre_changes(counted: DataFrame, arrived: DataFrame) -> DataFrame:
-    """What the genre totals gain and lose where an arrived record displaces a counted one."""
-    record = F.struct(*RECENCY, "genres", "rating_score")
-    earlier = counted.join(arrived, "movie_id", "left_semi").select("movie_id", record.alias("old"))
-    displaced = (
-        earlier.unionByName(arrived.select("movie_id", record.alias("new")), True)
-        .groupBy("movie_id")
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        .where("old IS NULL OR new > old")
-    )
-    signed = F.explode(F.create_map(F.lit(-1), "old", F.lit(1), "new")).alias("sign", "record")
-    entries = displaced.select(signed).select("sign", "record.genres", "record.rating_score")
-    return genre_totals.of_pieces(per_distinct_genre(entries), F.col("sign"))
+    return LiveTable(Table(spark, path, f"genre string, {SUM_COLUMNS}"), add_up, stays_small=True)
 
 
 def maintain_current_genre_means(
@@ -71,26 +50,20 @@ def maintain_current_genre_means(
 ) -> StreamingQuery:
     """Keep genre means current over each movie's newest record, withdrawing the one before.
 
-    Two tables are kept: the totals, and the records counted in them. The totals are written first.
-    If a micro-batch stops between the two, its replay skips them and completes the records.
+    The counted records are keyed state, so a micro-batch touches only its own movies' records.
     """
-    spark = updates.sparkSession
-    records = clean_movies(updates).select("movie_id", *RECENCY, "genres", "rating_score")
-    totals = _current_totals(spark, path)
-    counted = LiveTable(Table(spark, folders.join(path, "records"), records.schema), newest_updates)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(newest_updates(batch)) as arrived:
-            if not totals.has(batch_id):
-                totals.add(_genre_changes(counted.table.read(), arrived), batch_id)
-            counted.add(arrived, batch_id)
+    def summarise(changes: DataFrame) -> DataFrame:
+        return partial_sums(per_distinct_genre(changes), ["genre"], "rating_score", "sign")
 
-    return for_each_new_batch(records, counted.table, store, interval)
+    totals = _current_totals(updates.sparkSession, path)
+    with state_on_disk(updates.sparkSession):
+        return totals.follow(rating_changes(clean_movies(updates)), summarise, interval)
 
 
 def current_genre_means(spark: SparkSession, path: str) -> DataFrame:
     """The means that ``maintain_current_genre_means`` keeps, with each genre's ``movies``."""
-    means = genre_totals.means(_current_totals(spark, path).read())
+    means = mean_ratings(_current_totals(spark, path).read())
     return means.withColumnRenamed("cnt", "movies")
 
 

@@ -38,7 +38,7 @@ def _totals_of(logs: DataFrame) -> DataFrame:
 
 
 def _epoch_totals(spark: SparkSession, path: str) -> LiveTable:
-    return LiveTable(Table(spark, path, _TOTALS_SCHEMA), _sum_epochs)
+    return LiveTable(Table(spark, path, _TOTALS_SCHEMA), _sum_epochs, key="job_id")
 
 
 def maintain_epoch_progress(

@@ -18,7 +18,7 @@ def _sum_counts(counts: DataFrame) -> DataFrame:
 
 
 def _counts_table(spark: SparkSession, path: str) -> LiveTable:
-    return LiveTable(Table(spark, path, "word string, cnt bigint"), _sum_counts)
+    return LiveTable(Table(spark, path, "word string, cnt bigint"), _sum_counts, key="word")
 
 
 def maintain_word_counts(

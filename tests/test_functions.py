@@ -1,10 +1,8 @@
 """Column expressions against the plain Python that they stand for."""
 
 import math
-import random
 import re
 import sys
-from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
 import pytest
 from hypothesis import given, settings
@@ -51,40 +49,6 @@ def test_whole_part_cuts_toward_zero_within_32_bits(spark):
     assert evaluate(spark, numbers.whole_part, values, "double") == wanted
 
 
-@pytest.mark.parametrize(
-    ("rounding", "mode"), [(numbers.half_up, ROUND_HALF_UP), (numbers.half_even, ROUND_HALF_EVEN)]
-)
-def test_means_that_lie_on_a_half_round_as_decimals_do(spark, rounding, mode):
-    rng, rows, wanted = random.Random(1), [], {}
-    for group in range(300):
-        mean = Decimal(rng.randrange(-900, 900) * 10 + 5) / 1000
-        gaps = [Decimal(rng.randrange(999)) / 10 ** rng.choice([3, 7, 13]) for _ in range(9)]
-        rows += [(group, float(mean + gap)) for gap in [*gaps, -sum(gaps)]]
-        wanted[group] = float(mean.quantize(Decimal("0.01"), mode))
-    groups = spark.createDataFrame(rng.sample(rows, len(rows)), "g int, v double").groupBy("g")
-    assert dict(groups.agg(numbers.exact_mean("v", rounding)).collect()) == wanted
-
-
-def test_equal_means_are_equal_whatever_the_number_of_rows(spark):
-    rows = [(size, 7.1) for size in range(1, 40) for _ in range(size)]
-    groups = spark.createDataFrame(rows, "g int, v double").groupBy("g")
-    assert {mean for _, mean in groups.agg(numbers.exact_mean("v")).collect()} == {7.1}
-
-
-def test_means_of_huge_tiny_and_absent_values(spark):
-    rows = [(0, 1e300), (0, 3e300), (1, 1e-30), (1, 3e-30), (2, 0.0), (3, None)]
-    groups = spark.createDataFrame(rows, "g int, v double").groupBy("g")
-    means = dict(groups.agg(numbers.exact_mean("v")).collect())
-    assert means.pop(3) is None
-    assert means == pytest.approx({0: 2e300, 1: 2e-30, 2: 0.0}, rel=1e-12, abs=0)
-
-
-def test_exact_sum_takes_back_what_it_added(spark):
-    values = [0.1, 0.2, 7.123456789012, 9.999999999999998, -9.999999999999998, -0.1]
-    rows = spark.createDataFrame([(value,) for value in values], "v double")
-    assert rows.agg(numbers.exact_sum("v")).first()[0] == Decimal("7.323456789012")
-
-
 def test_percentage_rounds_halves_up_and_needs_a_whole(spark):
     rows = spark.createDataFrame([(1, 16), (29, 2000), (0, 0)], "part long, whole long")
     shares = rows.select(numbers.percentage(F.col("part"), F.col("whole"))).collect()

@@ -115,6 +115,15 @@ def test_each_delivery_is_ingested_once_even_if_dated_long_ago(spark, odd_dir, t
     assert_matches_sql(ingested, deliveries_sql.INGESTED_MOVIES, odd_dir)
 
 
+def test_a_delivery_that_lands_again_elsewhere_counts_once(spark, tmp_path):
+    western = f"{HEADER}\n1,Title,Western,7,,,,,,\n"
+    for names, count in ((["7.csv", "a/7.csv", "x.csv"], 2), (["late/7.csv", "late/x.csv"], 3)):
+        landing = write_files(tmp_path / "in", dict.fromkeys(names, western))
+        assert deliveries.run_ingest(spark, landing, str(tmp_path / "movies")).count() == count
+        means = deliveries.refresh_genre_means(spark, landing, str(tmp_path / "means"))
+        assert means.collect() == [("Western", count, 7.0)]
+
+
 def test_a_delivery_without_any_bytes_adds_nothing(spark, tmp_path):
     landing = write_files(tmp_path / "in", {"1.csv": ""})
     assert deliveries.run_ingest(spark, landing, str(tmp_path / "movies")).collect() == []
