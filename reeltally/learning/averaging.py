@@ -1,95 +1,89 @@
 """Training by parameter averaging (McDonald, Hall and Mann, 2010).
 
-In each epoch every task runs mini-batch Adam over its own share of the images, and the results
-are averaged. That takes one Spark job per epoch instead of one per step, so it suits any amount
-of data. Several learning rates are trained in the same passes, on the same batches.
+Each epoch Spark reshuffles the images evenly among the workers. Every worker is a task that runs
+mini-batch Adam over its own share, and the results are averaged. The workers meet once per epoch,
+however many images there are, so give a larger input more of them. Several learning rates can be
+trained in the same passes, on the same batches.
 """
 
 from __future__ import annotations
 
-import math
+import time
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reeltally.learning.adam import Adam
 from reeltally.learning.inputs import inputs_of, labels_of
+from reeltally.learning.lockstep import Schedule
 from reeltally.learning.network import Network, tally
 from reeltally.learning.progress import TrainedModel
-from reeltally.learning.tasks import Batches, blocks, sum_over_tasks
+from reeltally.learning.tasks import Batches, blocks, full_blocks, sum_over_tasks
+from reeltally.operators.sharding import deal_into_shards
 from reeltally.reporting import log
 from reeltally.sources.scratch import cached
 
 
-def _number_of_tasks(images: int) -> int:
-    """A power of two that grows with the root of the data, whatever the size of the cluster.
-
-    More data thus means both more tasks and more steps for each to learn from.
-    """
-    return 2 ** max(0, math.floor(math.log2(math.sqrt(images) / 8)))
-
-
 def train_by_averaging(
-    images: DataFrame,
-    network: Network,
-    learning_rates: Sequence[float],
-    epochs: int = 5,
-    batch_size: int = 32,
-    seed: int = 0,
+    training: DataFrame, network: Network, schedule: Schedule, rates: Sequence[float] = ()
 ) -> list[TrainedModel]:
-    """One model for each learning rate, all from the same start; none if there are no images.
+    """One model for the schedule's rate, or for each of ``rates``; none if there are no images.
 
-    A history gives each ``epoch`` the number of ``images`` and their mean ``loss`` during it.
+    The result depends on the images and the schedule alone, not on how the images are stored or
+    on the size of the cluster. A history gives each ``epoch`` the number of ``images``, their mean
+    ``loss`` during it, and its ``seconds``.
     """
-    count = images.count()
-    if count == 0:
-        return []
-    tasks = _number_of_tasks(count)
-    steps_per_epoch = math.ceil(count / tasks / batch_size)
-    shares = (
-        images.repartition(tasks, "image_id")
-        .sortWithinPartitions(F.xxhash64("image_id"), "image_id")
-        .select("label", "pixels")
-    )
-    start = Adam.starting_at(network.random_parameters(seed)).state
-    states = np.stack([start] * len(learning_rates))
-    histories = [[] for _ in learning_rates]
-
-    def one_epoch(epoch: int):
-        def work(batches: Batches, shared: np.ndarray) -> np.ndarray:
-            own, losses, seen = shared.copy(), np.zeros(len(shared)), 0
-            optimisers = [Adam(state, (epoch - 1) * steps_per_epoch) for state in own]
-            rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
-            mixed = (batch.take(rng.permutation(len(batch))) for batch in batches)
-            for block in blocks(mixed, batch_size):
-                inputs, labels = inputs_of(block, own.dtype), labels_of(block)
-                seen += len(labels)
-                losses += [
-                    _learn(network, optimiser, rate, inputs, labels)
-                    for optimiser, rate in zip(optimisers, learning_rates)
-                ]
-            return np.concatenate([own.ravel() * (seen / count), losses / count])
+    rates = rates or [schedule.learning_rate]
+    start = Adam.starting_at(network.random_parameters(schedule.seed)).state
+    states, histories = np.stack([start] * len(rates)), [[] for _ in rates]
+    with cached(training.select("image_id", "label", "pixels")) as images:
+        count = images.count()
+        if count == 0:
+            return []
+        for epoch in range(1, schedule.epochs + 1):
+            began = time.perf_counter()
+            work = partial(_train_alone, network, schedule, rates, epoch, count)
+            shares = _shares(images, schedule, epoch)
+            sums = sum_over_tasks(shares, schedule.workers, work, states, states.dtype)
+            states = sums[: states.size].reshape(states.shape) / min(schedule.workers, count)
+            seconds = time.perf_counter() - began
+            for rate, history, loss in zip(rates, histories, sums[states.size :].tolist()):
+                history.append({"epoch": epoch, "images": count, "loss": loss, "seconds": seconds})
+                log.info("Rate %g, epoch %d: training loss %.4f", rate, epoch, loss)
+            log.info("Epoch %d of %d took %.2f s", epoch, schedule.epochs, seconds)
+    log.info("Trained for %.2f s in total", sum(line["seconds"] for line in histories[0]))
+    return [TrainedModel(Adam(state).parameters, lines) for state, lines in zip(states, histories)]
 
-        return work
 
-    with cached(shares):
-        for epoch in range(1, epochs + 1):
-            means = sum_over_tasks(shares, tasks, one_epoch(epoch), states, states.dtype)
-            states, losses = means[: states.size].reshape(states.shape), means[states.size :]
-            for rate, history, loss in zip(learning_rates, histories, losses.tolist()):
-                history.append({"epoch": epoch, "images": count, "loss": loss})
-                log.info("Rate %g, epoch %d of %d: training loss %.4f", rate, epoch, epochs, loss)
-    return [TrainedModel(Adam(state).parameters, lines) for state, lines in zip(states, histories)]
+def _shares(images: DataFrame, schedule: Schedule, epoch: int) -> DataFrame:
+    """The epoch's images, with each worker's in order in a partition of its own."""
+    dealt = deal_into_shards(images, "image_id", schedule.workers, [epoch], schedule.seed)
+    shares = dealt.where("NOT padding").repartitionById(schedule.workers, "shard")
+    return shares.sortWithinPartitions("slot").select("shard", "label", "pixels")
 
 
-def _learn(
-    network: Network, optimiser: Adam, rate: float, inputs: np.ndarray, labels: np.ndarray
-) -> float:
-    """Take one step on a mini-batch and return its summed loss before that step."""
-    gradient = np.zeros_like(optimiser.parameters)
-    scores = network.add_gradient(gradient, optimiser.parameters, inputs, labels)
-    optimiser.step(gradient / len(labels), rate)
-    return tally(scores, labels)[1]
+def _train_alone(
+    network: Network,
+    schedule: Schedule,
+    rates: Sequence[float],
+    epoch: int,
+    count: int,
+    batches: Batches,
+    shared: np.ndarray,
+) -> np.ndarray:
+    """A worker's optimisers after the epoch, and its part of each mean loss; zeros if it idled."""
+    own, losses, steps = shared.copy(), np.zeros(len(rates)), schedule.steps_per_epoch(count)
+    optimisers = [Adam(state, (epoch - 1) * steps) for state in own]
+    for batch in full_blocks(batches, schedule.batch_size):
+        for model, (optimiser, rate) in enumerate(zip(optimisers, rates)):
+            rng = np.random.default_rng([schedule.seed, optimiser.steps, batch["shard"][0].as_py()])
+            gradient = np.zeros_like(optimiser.parameters)
+            for block in blocks([batch], network.block):
+                inputs, labels = inputs_of(block, own.dtype), labels_of(block)
+                scores = network.add_gradient(gradient, optimiser.parameters, inputs, labels, rng)
+                losses[model] += tally(scores, labels)[1]
+            optimiser.step(gradient / len(batch), rate * min(1.0, (optimiser.steps + 1) / steps))
+    has_worked = optimisers[0].steps > (epoch - 1) * steps
+    return np.concatenate([own.ravel() * has_worked, losses / count], dtype=own.dtype)
