@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import Action, ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +15,10 @@ from reeltally.learning.weights import load_parameters
 from reeltally.operators.profile import infer_types
 from reeltally.plans import circle, words
 from reeltally.plans.digits import images, scoring, training
-from reeltally.plans.movies import catalog, charts, cleaning, genre_rules, ingest
+from reeltally.plans.movies import catalog, charts, cleaning, genre_rules, imports, ingest, scripts
 from reeltally.plans.performance import executor_scaling, run_times, training_scaling
 from reeltally.queries import named_queries
-from reeltally.reporting import format_bars, log
+from reeltally.reporting import format_bars, log, print_rows
 from reeltally.session import create_session
 from reeltally.sources import idx
 from reeltally.sources.csv import Layout, read_csv
@@ -90,6 +91,16 @@ def clean(args: Namespace) -> DataFrame:
     return cleaning.run_cleaning_job(_session(args), args.input, args.table, _layout(args)).movies
 
 
+def unite(args: Namespace) -> DataFrame:
+    """Unite movie CSV files by their own headers into a clean table; a rerun replaces it."""
+    return imports.run_import_job(_session(args), args.input, args.table, args.escape).movies
+
+
+def load(args: Namespace) -> DataFrame:
+    """Store CSV files as a table with inferred types, and show each file's types and ranges."""
+    return imports.run_typed_load(_session(args), args.input, args.table, _layout(args))
+
+
 def analyse(args: Namespace) -> DataFrame:
     """Report the best genres, the best movies, the yearly trend and each genre's best movie."""
     return charts.run_analysis_job(_session(args), args.input, _layout(args))
@@ -102,6 +113,13 @@ def sql(args: Namespace) -> DataFrame:
     return spark.sql(args.text)
 
 
+def script(args: Namespace) -> DataFrame | None:
+    """Clean movie CSV files and print every result of a SQL script, or of the standard one."""
+    text = Path(args.file).read_text("utf-8") if args.file else scripts.STANDARD_SCRIPT
+    cells = scripts.run_script(_session(args), args.input, text, _layout(args), args.show)
+    return cells if args.output else None
+
+
 def genres(args: Namespace) -> DataFrame:
     """Chart the ten best-rated genres in movie CSV files."""
     return _GENRE_JOBS[args.rule](_session(args), args.input, _layout(args))
@@ -121,8 +139,8 @@ def follow(args: Namespace) -> DataFrame:
 def merge(args: Namespace) -> DataFrame:
     """Merge a feed of updates into a catalogue, which the first run makes of the clean movies."""
     spark = _session(args)
-    stored = Table(spark, args.catalog)
-    if stored.version() < 0:
+    stored = catalog.open_catalog(spark, args.catalog)
+    if stored.table.version() < 0:
         catalog.create_catalog(read_stored(spark, args.movies), args.catalog)
     updates = cleaning.clean_movies(read_stored(spark, args.updates))
     return catalog.merge_updates(stored, updates).groupBy("status").count()
@@ -156,6 +174,19 @@ def train(args: Namespace) -> DataFrame:
     return training.run_cnn_training(_images(args), args.run, _schedule(args, args.workers))
 
 
+def train_averaged(args: Namespace) -> DataFrame:
+    """Train the convolutional classifier on workers that meet once per epoch, and predict."""
+    return training.run_cnn_averaging(_images(args), args.run, _schedule(args, args.workers))
+
+
+def train_dense(args: Namespace) -> DataFrame:
+    """Train the dense classifier by averaging and predict, or compare several learning rates."""
+    schedule = _schedule(args, args.workers)
+    if args.compare:
+        return training.search_learning_rate(_images(args), args.compare, schedule)
+    return training.train_and_predict(_images(args), schedule)
+
+
 def score(args: Namespace) -> DataFrame:
     """Predict each image's digit with stored weights."""
     network, unscored = _NETWORKS[args.net], _images(args)
@@ -183,6 +214,14 @@ def scaling(args: Namespace) -> DataFrame:
     return run_times.scaling_report(read_stored(_session(args), args.runs))
 
 
+def versions(args: Namespace) -> None:
+    """List a stored table's current Parquet folders, and the replaced ones that may be removed."""
+    table = Table(_session(args), args.table)
+    for state, parts in (("current", table.parts()), ("replaced", table.superseded())):
+        for part in parts:
+            print(f"{state:10}{part}")
+
+
 def query(args: Namespace) -> DataFrame:
     """Run a named query on a folder of input tables."""
     return named_queries()[args.name](_session(args), args.data_dir)
@@ -211,6 +250,7 @@ def _command(commands: Action, job: Job, *arguments: str, **choices: Iterable) -
     parser.add_argument("--master", help="Spark master; by default the one of spark-submit")
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--show", type=int, default=200, metavar="ROWS", help="rows to print")
+    parser.add_argument("--width", type=int, default=0, help="cut printed values to this width")
     parser.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     return parser
 
@@ -229,8 +269,11 @@ def _add_movie_commands(commands: Action) -> None:
     on_files(profile)
     on_files(audit, "quarantine")
     on_files(clean, "table")
+    _command(commands, unite, "input", "table").add_argument("--escape", default="\\")
+    on_files(load, "table")
     on_files(analyse)
     on_files(sql, "text")
+    on_files(script).add_argument("file", nargs="?")
     on_files(genres).add_argument("--rule", choices=_GENRE_JOBS, default="ranged")
     on_files(refresh, "table")
     _add_interval(on_files(follow, "table"))
@@ -240,17 +283,23 @@ def _add_movie_commands(commands: Action) -> None:
     timed.add_argument("--executors", type=int, nargs="+", default=executor_scaling.EXECUTOR_COUNTS)
 
 
+def _add_schedule(parser: ArgumentParser, usual: Schedule, **workers: object) -> None:
+    parser.add_argument("--workers", type=int, **(workers or {"default": usual.workers}))
+    parser.add_argument("--epochs", type=int, default=usual.epochs)
+    parser.add_argument("--batch-size", type=int, default=usual.batch_size)
+    parser.add_argument("--learning-rate", type=float, default=usual.learning_rate)
+    parser.add_argument("--seed", type=int, default=usual.seed)
+
+
 def _add_digit_commands(commands: Action) -> None:
     _command(commands, ingest_digits, "input", "table", "quarantine")
-    once = _command(commands, train, "images", "run")
-    once.add_argument("--workers", type=int, default=Schedule.workers)
+    for job in (train, train_averaged):
+        _add_schedule(_command(commands, job, "images", "run"), Schedule())
+    dense = _command(commands, train_dense, "images")
+    dense.add_argument("--compare", type=float, nargs="+", metavar="RATE")
+    _add_schedule(dense, training.DENSE_SCHEDULE)
     timed = _command(commands, time_training, "images")
-    timed.add_argument("--workers", type=int, nargs="+", default=training_scaling.WORKER_COUNTS)
-    for parser in (once, timed):
-        parser.add_argument("--epochs", type=int, default=Schedule.epochs)
-        parser.add_argument("--batch-size", type=int, default=Schedule.batch_size)
-        parser.add_argument("--learning-rate", type=float, default=Schedule.learning_rate)
-        parser.add_argument("--seed", type=int, default=Schedule.seed)
+    _add_schedule(timed, Schedule(), nargs="+", default=training_scaling.WORKER_COUNTS)
     scored = _command(commands, score, "images", "weights")
     scored.add_argument("--net", choices=_NETWORKS, default=CONVOLUTIONAL.name)
 
@@ -264,6 +313,7 @@ def _add_other_commands(commands: Action) -> None:
     _command(commands, estimate_pi, "points")
     _command(commands, scaling, "runs")
     _add_interval(_command(commands, maintain, "result", "data_dir", "table", result=_LIVE_JOBS))
+    _command(commands, versions, "table")
     _command(commands, query, "name", "data_dir", name=named_queries())
     _command(commands, queries)
 
@@ -289,4 +339,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.show, truncate=50)
+        print_rows(result, args.show, args.width)

@@ -12,16 +12,20 @@ from reeltally.operators.skew import slice_in_order
 from reeltally.sources.scratch import checkpoint, materialise
 
 
-def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def value_distribution(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """One row per group and distinct value, null included, saying where the value stands.
 
     ``equal`` counts the group's rows with that value and ``below`` those with a smaller one.
-    ``cnt`` and ``mean`` are over all of the group's non-null values.
+    ``cnt`` and ``mean`` are over all of the group's non-null values. A row counts ``weight``
+    times if that names a column.
 
     Rows are first counted per value. Those counts are cut into ordered slices and summed within
     each, so the only step that sees a whole group sees one row per slice.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("equal"))
+    equal = F.sum(weight) if weight else F.count("*")
+    counts = rows.groupBy(*keys, value).agg(equal.alias("equal"))
     sliced = checkpoint(slice_in_order(counts, [*keys, value], "_slice"))
     present = F.when(F.col(value).isNotNull(), F.col("equal")).otherwise(0)
 

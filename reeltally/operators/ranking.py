@@ -85,7 +85,12 @@ def number_rows(rows: DataFrame, order: Order, keep_order: bool = False) -> Data
     sizes are collected, to shift those numbers. Storing the sorted rows makes sure that sizes and
     rows come from the same sort. A checkpoint keeps their order, while Parquet is more compact.
     """
-    ordered = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    return number_as_they_lie(rows.orderBy(*order), keep_order)
+
+
+def number_as_they_lie(rows: DataFrame, keep_order: bool = True) -> DataFrame:
+    """Like ``number_rows``, for rows that are already in the order wanted."""
+    ordered = rows.withColumn("_id", F.monotonically_increasing_id())
     ordered = checkpoint(ordered) if keep_order else materialise(ordered, "sorted")
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.lists import or_unknown
 from reeltally.functions.numbers import parse_number, whole_part
 from reeltally.operators import profile, sketches
+from reeltally.operators.correlation import correlations
 from reeltally.plans.movies.cleaning import (
     NUMERIC_COLUMNS,
     RATING_RANGE,
@@ -78,6 +79,11 @@ def movie_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.numeric_summary(movie_clean_rows(spark, data_dir), NUMERIC_COLUMNS)
 
 
+def movie_numeric_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the clean movies' year, rating and popularity go together, by value and by rank."""
+    return correlations(movie_clean_rows(spark, data_dir), NUMERIC_COLUMNS)
+
+
 def movie_cleaning_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """How cleaning changes the number of rows, the nulls and the numeric statistics."""
     return compare_stages(read_table(spark, data_dir, "movies_raw"))

@@ -1,5 +1,7 @@
 """The exact results of ``profiling`` as DuckDB SQL."""
 
+from itertools import combinations
+
 from reeltally.functions.fragments_sql import ASCII_SPACE, MISSING_MARKERS, number
 from reeltally.plans.movies.cleaning import NUMERIC_COLUMNS
 from reeltally.plans.movies.cleaning_sql import MOVIES
@@ -73,3 +75,16 @@ FROM (UNPIVOT {_WITH_ID} ON {", ".join(NUMERIC_COLUMNS)} INTO NAME column_name V
 WHERE {number("raw_value")} IS NULL
 GROUP BY column_name, raw_value
 """
+
+CORRELATIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS cnt,
+           CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS pearson,
+           CASE WHEN pearson IS NOT NULL THEN corr(x_rank, y_rank) END AS spearman
+    FROM (
+        SELECT x, y, rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2 AS x_rank,
+                     rank() OVER (ORDER BY y) + (count(*) OVER (PARTITION BY y) - 1) / 2 AS y_rank
+        FROM (SELECT {a} AS x, {b} AS y FROM {MOVIES} WHERE x IS NOT NULL AND y IS NOT NULL)
+    )"""
+    for a, b in combinations(NUMERIC_COLUMNS, 2)
+)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.plans.movies.genre_rules import UNRANGED, best_genres, load_ratings
 from reeltally.plans.performance.run_times import cluster_config, scaling_report
 from reeltally.reporting import log
-from reeltally.session import create_session, runs_on_one_machine
+from reeltally.session import cores, create_session, runs_on_one_machine
 from reeltally.sources.archive import unpack_movie_files
 from reeltally.sources.csv import STANDARD_LAYOUT, Layout
 from reeltally.sources.tables import SCHEMAS
@@ -27,10 +27,16 @@ TIMED_RUNS = 3
 TimedRun = tuple[int, str, str, int, int, float, datetime]
 
 
-def time_genre_chart(movies: DataFrame, bench_id: int, executors: int, runs: int) -> list[TimedRun]:
-    """Cache the ratings, warm up and time ``runs`` runs, logged under that many executors."""
-    ratings = movies.select("genres", "rating_score").persist()
-    config, timed = cluster_config(executors), []
+def slots_config(slots: int) -> str:
+    """The name under which runs that are held to that many parallel tasks are logged."""
+    return f"task_slots(x{slots})"
+
+
+def time_genre_chart(
+    movies: DataFrame, bench_id: int, config: str, size: int, runs: int
+) -> list[TimedRun]:
+    """Cache the ratings, warm up and time ``runs`` runs, logged under that configuration."""
+    ratings, timed = movies.select("genres", "rating_score").persist(), []
     try:
         best_genres(ratings, UNRANGED).collect()
         for run in range(1, runs + 1):
@@ -38,28 +44,34 @@ def time_genre_chart(movies: DataFrame, bench_id: int, executors: int, runs: int
             best_genres(ratings, UNRANGED).collect()
             seconds = time.perf_counter() - start
             log.info("%s, run %d of %d: %.3f s", config, run, runs, seconds)
-            timed.append((bench_id, WORKLOAD, config, executors, run, seconds, started_at))
+            timed.append((bench_id, WORKLOAD, config, size, run, seconds, started_at))
     finally:
         ratings.unpersist()
     return timed
 
 
-def benchmark_in_session(
+def benchmark_task_slots(
     spark: SparkSession,
     input_path: str,
-    executor_counts: Sequence[int] = EXECUTOR_COUNTS,
+    slot_counts: Sequence[int] | None = None,
     runs: int = TIMED_RUNS,
 ) -> DataFrame:
-    """The timed runs on movie CSV files, within a session whose size cannot be changed.
+    """Time the chart on movie CSV files within a session, whose executors cannot be changed.
 
-    The query is held to as many parallel tasks as that many executors have cores.
+    What varies is how many ``task_slots`` the query may use: by default half of the session's
+    cores, and then twice that. Speed-up and efficiency are relative to the first count.
     """
-    movies = load_ratings(spark, input_path).movies
-    cores = int(spark.conf.get("spark.executor.cores", "1"))
-    bench_id, timed = time.time_ns(), []
-    for executors in executor_counts:
-        timed += time_genre_chart(movies.repartition(executors * cores), bench_id, executors, runs)
-    return spark.createDataFrame(timed, SCHEMAS["bench_runs"])
+    half = max(cores(spark) // 2, 1)
+    slot_counts = slot_counts or (half, 2 * half)
+    movies, bench_id, timed = load_ratings(spark, input_path).movies, time.time_ns(), []
+    for slots in slot_counts:
+        held = movies.repartition(slots)
+        timed += time_genre_chart(held, bench_id, slots_config(slots), slots, runs)
+    logged = spark.createDataFrame(timed, SCHEMAS["bench_runs"])
+    return scaling_report(logged, slots_config(slot_counts[0])).selectExpr(
+        *("config", "executors AS task_slots", "runs", "avg_seconds", "speedup"),
+        f"efficiency_pct * {slot_counts[0]:d} AS efficiency_pct",
+    )
 
 
 def benchmark_in_new_sessions(
@@ -91,11 +103,10 @@ def benchmark_in_new_sessions(
         sized_master = f"local[{executors}]" if is_local else master
         with create_session(f"{WORKLOAD}-x{executors}", sized_master, sized) as spark:
             movies = load_ratings(spark, input_path, layout).movies
-            timed += time_genre_chart(movies, bench_id, executors, runs)
+            timed += time_genre_chart(movies, bench_id, cluster_config(executors), executors, runs)
     return timed
 
 
 def executor_scaling_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time the genre chart over ``movie_files`` on one and two executors, and report the gain."""
-    runs = benchmark_in_session(spark, unpack_movie_files(spark, data_dir))
-    return scaling_report(runs).drop("bench_id")
+    """Time the genre chart over ``movie_files`` on half of the task slots and on all of them."""
+    return benchmark_task_slots(spark, unpack_movie_files(spark, data_dir))

@@ -31,8 +31,8 @@ def _successful(runs: DataFrame) -> DataFrame:
     return runs.where((F.col("seconds") > 0) & is_finite("seconds"))
 
 
-def scaling_report(runs: DataFrame) -> DataFrame:
-    """Per session and configuration: mean time, speed-up over one executor, and efficiency."""
+def scaling_report(runs: DataFrame, base_config: str = cluster_config(1)) -> DataFrame:
+    """Per session and configuration: mean time, speed-up over ``base_config``, and efficiency."""
     means = (
         _each_once(runs.where(is_finite("seconds")), "executors", "seconds")
         .groupBy("bench_id", "config")
@@ -43,7 +43,7 @@ def scaling_report(runs: DataFrame) -> DataFrame:
         )
     )
     seconds, executors = F.col("avg_seconds"), F.col("executors")
-    on_one = F.when((F.col("config") == cluster_config(1)) & (seconds > 0), seconds)
+    on_one = F.when((F.col("config") == base_config) & (seconds > 0), seconds)
     baseline = F.max(on_one).over(Window.partitionBy("bench_id"))
     speedup = F.when((seconds > 0) & (executors >= 1), F.try_divide(baseline, seconds))
     return means.withColumn("speedup", speedup).withColumn(

@@ -83,6 +83,30 @@ def compare_world_sizes(logs: DataFrame) -> DataFrame:
     )
 
 
+def waiting_times(logs: DataFrame) -> DataFrame:
+    """Per job and worker: how often it was the slowest of a step, and how long it waited.
+
+    All attempts count. Once repeats are dropped a step has one row per worker, so its window is
+    small however long the job.
+    """
+    seconds, longest = F.col("seconds"), F.col("longest")
+    step = Window.partitionBy("job_id", "attempt", "epoch", "batch")
+    return (
+        logs.where((seconds > 0) & is_finite("seconds"))
+        .select(*BATCH_KEY, "seconds")
+        .distinct()
+        .withColumn("longest", F.max(seconds).over(step))
+        .groupBy("job_id", "shard")
+        .agg(
+            F.count("*").alias("steps"),
+            F.count_if(seconds == longest).alias("slowest_steps"),
+            F.sum(seconds).alias("busy_seconds"),
+            F.sum(longest - seconds).alias("wait_seconds"),
+        )
+        .withColumn("wait_share", F.expr("wait_seconds / (busy_seconds + wait_seconds)"))
+    )
+
+
 def epoch_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and time per job, epoch and worker, ignoring attempts that were restarted."""
     return epoch_losses(read_table(spark, data_dir, "batch_losses"))
@@ -96,3 +120,8 @@ def job_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much data-parallel training gains over one worker in each experiment."""
     return compare_world_sizes(read_table(spark, data_dir, "batch_losses"))
+
+
+def training_straggler_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which worker holds up each job's steps, and how long each waits for the others."""
+    return waiting_times(read_table(spark, data_dir, "batch_losses"))

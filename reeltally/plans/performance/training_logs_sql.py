@@ -45,3 +45,13 @@ SELECT t.*,
        100 * speedup / t.world_size AS efficiency_pct
 FROM totals t LEFT JOIN totals b ON b.experiment_id = t.experiment_id AND b.world_size = 1
 """
+
+WAITING_TIMES = """
+WITH used AS (SELECT DISTINCT * FROM batch_losses WHERE seconds > 0 AND isfinite(seconds)),
+     steps AS (SELECT job_id, attempt, epoch, batch, max(seconds) AS lasts FROM used GROUP BY ALL)
+SELECT job_id, shard, count(*) AS steps, count(*) FILTER (seconds >= lasts) AS slowest_steps,
+       sum(seconds) AS busy_seconds, sum(lasts - seconds) AS wait_seconds,
+       wait_seconds / sum(lasts) AS wait_share
+FROM used JOIN steps USING (job_id, attempt, epoch, batch)
+GROUP BY job_id, shard
+"""

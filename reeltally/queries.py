@@ -15,9 +15,11 @@ from reeltally.plans.movies import (
     charts,
     cleaning,
     genre_rules,
+    imports,
     ingest,
     profiling,
     rating_model,
+    scripts,
 )
 from reeltally.plans.performance import executor_scaling, run_times, training_logs
 from reeltally.streaming import deliveries
@@ -29,7 +31,8 @@ from reeltally.streaming import words as live_words
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
-    *(ingest, profiling, cleaning, genre_rules, charts, breakdowns, catalog, rating_model),
+    *(ingest, imports, profiling, cleaning),
+    *(genre_rules, charts, scripts, breakdowns, catalog, rating_model),
     *(words, circle, executor_scaling, run_times, training_logs),
     *(images, scoring, training, evaluation),
     *(deliveries, live_genres, live_movies, live_words, live_training_logs),

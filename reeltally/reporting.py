@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 log = logging.getLogger("reeltally")
 
@@ -32,3 +32,8 @@ def format_bars(seconds: Mapping[str, float], width: int = 40) -> str:
 def log_rows(title: str, rows: Sequence[Row]) -> None:
     """Log a few rows as a titled table."""
     log.info("%s\n%s", title, format_rows(rows))
+
+
+def print_rows(rows: DataFrame, most: int, width: int = 0) -> None:
+    """Print the first rows, saying so if there are more; values are cut only to a ``width``."""
+    rows.show(most, truncate=width or False)

@@ -36,6 +36,9 @@ def run(spark, set_conf, capsys):
         (["profile"], "|year|7|1|8|1|0|double|"),
         (["analyse"], "|year|1|NULL|NULL|1980.0|1|9.0|NULL|"),
         (["sql", "SELECT count(*) FROM movie_genres WHERE genre = 'Drama'"], "|3|"),
+        (["sql", "SELECT repeat('x', 90)"], f"|{'x' * 90}|"),
+        (["sql", "SELECT repeat('x', 90)", "--width", "5"], "|xx...|"),
+        (["script"], "|Drama|3|8.33|"),
         (["genres"], "|1|Drama|3|8.33|"),
         (["genres", "--rule", "trimmed"], "|1|War|2|8.5|"),
         (["count-words", "--top", "30"], "|lines\"|1|"),
@@ -50,6 +53,8 @@ def test_reports_on_files(run, export, command, line):
     [
         ("audit", "|10|1|1|"),
         ("clean", "|3|Nogenres|Unknown|5.0|"),
+        ("unite", "|3|Nogenres|Unknown|5.0|"),
+        ("load", "|5|year|double|double|9|1949.0|2020.0|"),
         ("refresh", "|War|2|6.5|"),
         ("follow", "|5|3|Nogenres|Unknown|5.0|"),
     ],
@@ -87,6 +92,14 @@ def test_cleaned_movies_become_a_catalogue_that_takes_updates(spark, run, export
         assert all(line in printed for line in ("|kept|6|", "|updated|1|", "|inserted|1|"))
 
 
+def test_a_tables_versions_are_listed(run, export, tmp_path):
+    for _ in range(2):
+        run("audit", export, tmp_path / "out")
+    current, replaced = run("versions", tmp_path / "out").split()
+    assert current.startswith(f"current{tmp_path}/out/00000001")
+    assert replaced.startswith(f"replaced{tmp_path}/out/00000000")
+
+
 def test_a_maintained_result_counts_nothing_again_on_the_next_run(run, odd_dir, tmp_path):
     first, second = (run("maintain", "word-counts", odd_dir, tmp_path) for _ in range(2))
     assert "|a|" in first and first == second
@@ -112,6 +125,8 @@ def test_digits_go_from_files_to_predictions(spark, run, tmp_path):
     assert "|1|1|" in run("train", table, tmp_path / "run", "--epochs", 1, "--workers", 1)
     run("score", table, tmp_path / "run" / "weights", "--output", scores)
     assert spark.read.parquet(str(scores)).count() == 24
+    assert "|confidence|" in run("train-averaged", table, tmp_path / "mean", "--epochs", 1)
+    assert "\n|0.5|" in run("train-dense", table, "--epochs", 1, "--compare", 0.01, 0.5)
     assert "|cluster(x3)|3|1|" in run("time-training", table, "--epochs", 1)
 
 

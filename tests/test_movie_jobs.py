@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from reeltally.plans import words
-from reeltally.plans.movies import catalog, charts, cleaning, genre_rules, ingest
+from reeltally.plans.movies import catalog, charts, cleaning, genre_rules, imports, ingest, scripts
 from reeltally.plans.movies.catalog_sql import MERGED_CATALOG
 from reeltally.plans.performance import executor_scaling
+from reeltally.sources.csv import Layout
 from reeltally.sources.store import Table, read_stored
 from reeltally.sources.tables import MOVIE_COLUMNS, read_table
-from tests.odd_tables import EXPORT, HEADER
+from tests.odd_tables import EXPORT, HEADER, arrow_table
 from tests.support import assert_matches_sql, assert_same_rows, stopped_before_commit, write_files
 
 
@@ -31,6 +32,7 @@ def test_the_cleaning_job_reports_on_its_way(spark, export, tmp_path, reports):
     assert tuple(line.column_name for line in run.schema) == MOVIE_COLUMNS
     assert len(run.first_rows) == 5
     assert ("genres", 1, 9, 11.1) in run.missing
+    assert run.before[1][:5] == ("rating_score", 9, 0, 8, 49 / 8)
     assert run.summary[1] == ("rating_score", 7, pytest.approx(7), pytest.approx(2), 4, 9)
     assert all(title in reports.text for title in ("Schema", "First rows", "Nulls", "Numeric"))
 
@@ -51,6 +53,64 @@ def test_the_audit_sets_malformed_records_aside(spark, export, tmp_path):
     assert set_aside.collect() == [(5, "9,Cut short,Drama,8")]
 
 
+def test_the_audit_has_a_row_for_every_file(spark, tmp_path):
+    folder = write_files(tmp_path / "in é", {"1.csv": "", "a b 2.csv": HEADER, "[é]3.csv": EXPORT})
+    counts = ingest.audit_deliveries(spark, folder, str(tmp_path / "out")).drop("source_file")
+    assert sorted(counts.collect()) == [(1, 0, 0, 0), (2, 0, 0, 0), (3, 10, 1, 1)]
+
+
+def test_exports_with_different_headers_are_united(spark, tmp_path, reports):
+    files = {
+        "a.csv": 'movie_id,title,rating_score,year\n1,"a \\"b\\" \\\\",8,1994.5\n2,Unrated,0,\n',
+        "b.csv": "origin,rating_score,movie_id\npartner,6,3\npartner,7,\n",
+    }
+    folder, output = write_files(tmp_path / "in", files), str(tmp_path / "out")
+    imports.run_import_job(spark, f"{folder}/a.csv", output)
+    run = imports.run_import_job(spark, folder, output)
+    stored = read_stored(spark, output).select("movie_id", "title", "genres", "year", "origin")
+    wanted = [("1", 'a "b" \\', "Unknown", 1994.0, None), ("3", None, "Unknown", None, "partner")]
+    assert sorted(stored.collect()) == wanted
+    assert run.before[2][:5] == ("rating_score", 4, 0, 4, 5.25) and run.before[0][1:3] == (4, 1)
+    assert run.after[2] == ("rating_score", 2, 0, 2, 7.0, pytest.approx(2**0.5), 6.0, 8.0)
+    assert "United schema" in reports.text and run.schema[4].column_name == "origin"
+
+
+def test_the_typed_load_shows_which_file_widens_a_column(spark, tmp_path, reports):
+    files = {"1.csv": "a,b,c,d\n1, 2 ,3,\n-5,4,NA,N/A\n", "2.csv": "a,b,c,d\n7,1e1,x\n"}
+    folder, output = write_files(tmp_path / "in", files), str(tmp_path / "out")
+    report = imports.run_typed_load(spark, folder, output, Layout("abcd"))
+    assert sorted(report.collect()) == [
+        (1, "a", "bigint", "bigint", 2, -5.0, 1.0),
+        (1, "b", "double", "bigint", 2, 2.0, 4.0),
+        (1, "c", "string", "bigint", 1, None, None),
+        (1, "d", "string", None, 0, None, None),
+        (2, "a", "bigint", "bigint", 1, 7.0, 7.0),
+        (2, "b", "double", "double", 1, 10.0, 10.0),
+        (2, "c", "string", "string", 1, None, None),
+        (2, "d", "string", None, 0, None, None),
+    ]
+    wanted = [(1, -5, 4.0, None, None), (1, 1, 2.0, "3", None), (2, 7, 10.0, "x", None)]
+    assert sorted(read_stored(spark, output).collect()) == wanted
+    assert "Stored 3 records" in reports.text
+
+
+def test_a_script_may_hold_any_queries_and_prints_them_uncut(spark, export, capsys):
+    script = """
+        CREATE OR REPLACE TEMP VIEW good AS SELECT * FROM movies WHERE rating_score > 8; -- a;b
+        SELECT movie_id AS place, year AS place FROM good ORDER BY movie_id DESC; /* ; */ ;
+        SELECT repeat('it\\'s;', 30) AS `a;b.c`, array(1) AS list, NULL AS nothing"""
+    assert scripts.run_script(spark, export, script).collect() == [
+        (2, 1, "place", "8", None),
+        (2, 1, "place", None, 1980.0),
+        (2, 2, "place", "1", None),
+        (2, 2, "place", None, 1994.0),
+        (3, 1, "a;b.c", "it's;" * 30, None),
+        (3, 1, "list", "[1]", None),
+        (3, 1, "nothing", None, None),
+    ]
+    assert "it's;" * 30 in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("job", "chart"),
     [
@@ -140,6 +200,12 @@ def test_words_count_the_same_in_files_and_in_memory(spark, tmp_path):
     assert words.top_words_in_memory(spark, [*lines, None], 3).collect() == chart
 
 
+@pytest.mark.parametrize("lines", [["\ufeffa", "a"], ["a", "\ufeffa"]])
+def test_a_word_that_starts_like_a_byte_order_mark_stays_itself(spark, tmp_path, lines):
+    pq.write_table(arrow_table("text_lines", enumerate(lines)), tmp_path / "text_lines.parquet")
+    assert words.word_count_job(spark, str(tmp_path)).collect() == [(1, "a", 1), (2, "\ufeffa", 1)]
+
+
 def test_word_frequencies_are_stored_in_place_order(spark, medium_dir, tmp_path, uncoalesced):
     words.store_word_frequencies(read_table(spark, medium_dir, "text_lines"), str(tmp_path))
     files = sorted(Table(spark, str(tmp_path)).read().inputFiles())
@@ -150,7 +216,8 @@ def test_word_frequencies_are_stored_in_place_order(spark, medium_dir, tmp_path,
 
 def test_the_benchmark_times_three_runs_on_each_size(spark, small_dir):
     report = executor_scaling.executor_scaling_benchmark(spark, small_dir)
-    one, two = sorted(report.collect())
-    assert (one[:3], two[:3]) == (("cluster(x1)", 1, 3), ("cluster(x2)", 2, 3))
+    one, two = report.orderBy("task_slots").collect()
+    sizes = one.task_slots, 2 * one.task_slots
+    assert [one[:3], two[:3]] == [(f"task_slots(x{size})", size, 3) for size in sizes]
     assert two.speedup == pytest.approx(one.avg_seconds / two.avg_seconds)
     assert (one.efficiency_pct, two.efficiency_pct) == pytest.approx((100, 50 * two.speedup))

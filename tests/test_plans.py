@@ -8,6 +8,7 @@ from reeltally.queries import named_queries
 from tests.support import physical_plan
 
 # For each report that needs no Python: the most columns that it reads, and the most shuffles.
+# An exact mean takes two, of which the second moves a few rows per group.
 BUDGETS = {
     "movie_clean_rows": (10, 0),
     "movie_drop_incomplete": (10, 0),
@@ -18,13 +19,13 @@ BUDGETS = {
     "approx_column_cardinality": (10, 2),
     "approx_numeric_quantiles": (5, 2),
     "approx_frequent_words": (1, 2),
-    "genre_chart": (3, 1),
+    "genre_chart": (3, 2),
     "genre_rule_comparison": (3, 3),
-    "year_chart": (3, 1),
+    "year_chart": (3, 2),
     "best_movie_per_genre": (4, 1),
     "movie_duplicate_listings": (5, 2),
     "year_rating_trend": (3, 2),
-    "genre_year_trend": (4, 2),
+    "genre_year_trend": (4, 3),
     "genre_pair_ratings": (3, 4),
     "country_genre_ratings": (4, 1),
     "director_rating_summary": (4, 2),
@@ -38,6 +39,7 @@ BUDGETS = {
     "epoch_loss_report": (8, 3),
     "job_loss_curves": (8, 3),
     "training_speedup": (9, 5),
+    "training_straggler_report": (6, 3),
     "score_log_softmax": (2, 0),
 }
 # For each chart of distinct listings: the columns of its pass over the ratings, and of the other.
@@ -58,7 +60,8 @@ def plans_in_full(set_conf):
 def test_a_report_is_one_pruned_scan_that_is_reduced_before_it_is_shuffled(plan_of, name):
     plan, (columns, shuffles) = plan_of(name), BUDGETS[name]
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    assert read.count(":") <= columns
+    # A row's number in its file is counted by the reader, and is not stored.
+    assert read.count(":") - read.count("_tmp_metadata_row_index") <= columns
     assert plan.count("Exchange") <= shuffles
     assert not re.search("Python|InArrow|Join|Cartesian", plan)
     if shuffles:
