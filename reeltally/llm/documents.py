@@ -50,13 +50,8 @@ def without(docs: DataFrame, unwanted: DataFrame, id_col: str, text_col: str) ->
     sort them.
     """
     key = unused_name(docs, "doc")
-    is_listed = identity(id_col, text_col) == F.col(key)
-    return docs.join(as_lookup(unwanted.toDF(key)), is_listed, "anti")
-
-
-def as_lookup(narrow: DataFrame) -> DataFrame:
-    """Mark the narrow side of a join with texts as the one to hash, unless it can be broadcast."""
-    return narrow if fits_broadcast(narrow) else narrow.hint("shuffle_hash")
+    listed = unwanted if fits_broadcast(unwanted) else unwanted.hint("shuffle_hash")
+    return docs.join(listed.toDF(key), identity(id_col, text_col) == F.col(key), "anti")
 
 
 def in_few_tasks(narrow: DataFrame, most_rows: int) -> DataFrame:

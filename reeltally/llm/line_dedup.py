@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.columns import column, evaluated_once
 from reeltally.llm.batches import map_texts
-from reeltally.llm.documents import as_lookup, id_and_text, identity, in_few_tasks, let, unused_name
+from reeltally.llm.documents import id_and_text, identity, in_few_tasks, let, unused_name
 from reeltally.llm.patience import aligned_blocks, block_around
 from reeltally.operators.skew import lookup_join
 from reeltally.sources.scratch import materialise
@@ -34,6 +34,8 @@ MIN_BYTES = 80
 # A seed that occurs more often than this is frequent.
 RARE_LIMIT = 100
 SECTION_LINES = 128
+# A guess that only sizes tasks.
+_USUAL_SECTION_LINES = 16
 
 # ``lines`` holds a hash, a size and a line number for each line, in turn.
 _SECTIONS = (
@@ -71,7 +73,7 @@ def copied_blocks(
     )
     sections = materialise(parts.select(F.struct("doc", "pos").alias("section"), "col.*"), "lines")
     seeds = sections.select("section", F.inline("seeds"))
-    size = sections.count()
+    size = sections.count() * _USUAL_SECTION_LINES
 
     place = F.struct(F.col("section").alias("source"), F.col("first_line").alias("source_line"))
     first = F.min(F.when(F.isnotnull("section.doc.doc_id"), place)).alias("first")
@@ -81,11 +83,15 @@ def copied_blocks(
     hits = hits.where("source IS NOT NULL AND NOT section.doc.doc_id <=> source.doc.doc_id")
     hits = materialise(in_few_tasks(hits.drop("seed"), size), "hits")
 
-    by_rare = materialise(_align(hits.where("is_rare"), sections, min_bytes, size), "blocks")
+    paired = hits.select(F.explode(F.array("section", "source")).alias("section")).distinct()
+    lines = sections.join(paired, "section", "semi").select("section", "lines").distinct()
+    lines = materialise(in_few_tasks(lines, size), "paired-lines")
+
+    by_rare = materialise(_align(hits.where("is_rare"), lines, min_bytes, size), "blocks")
     deleted = by_rare.selectExpr("section AS within", "first_line AS low", "last_line AS high")
     is_deleted = F.expr("section = within AND first_line >= low AND last_line <= high")
     standing = hits.where("NOT is_rare").join(deleted, is_deleted, "anti")
-    blocks = by_rare.unionByName(_align(standing, sections, min_bytes, size))
+    blocks = by_rare.unionByName(_align(standing, lines, min_bytes, size))
     return blocks.select("section.doc", "first_line", "last_line", "source_id", "source_line")
 
 
@@ -130,8 +136,9 @@ def _with_deleted_lines(
     lines = blocks.select("doc", F.explode(F.sequence("first_line", "last_line")).alias("line"))
     edits = materialise(lines.groupBy("doc").agg(F.collect_set("line").alias("lines")), "edits")
     key, deleted = unused_name(docs, "doc"), unused_name(docs, "deleted")
-    is_edited = identity(id_col, text_col) == F.col(key)
-    return docs.join(as_lookup(edits.toDF(key, deleted)), is_edited, "left").drop(key), deleted
+    # Edits grow with the corpus and are far larger in memory than stored, so none is broadcast.
+    edits = edits.toDF(key, deleted).hint("shuffle_hash")
+    return docs.join(edits, identity(id_col, text_col) == F.col(key), "left").drop(key), deleted
 
 
 def _remaining(text_col: str, deleted: str) -> Column:
@@ -165,7 +172,7 @@ def _hash(content: bytes) -> int:
     return xxhash.xxh3_64_intdigest(content) - 2**63
 
 
-def _align(hits: DataFrame, sections: DataFrame, min_bytes: int, size: int) -> DataFrame:
+def _align(hits: DataFrame, lines: DataFrame, min_bytes: int, size: int) -> DataFrame:
     """The blocks that each pair of sections with a hit has in common."""
 
     @F.arrow_udf(_BLOCKS)
@@ -178,9 +185,8 @@ def _align(hits: DataFrame, sections: DataFrame, min_bytes: int, size: int) -> D
 
     seeds = F.flatten(F.collect_set(F.array("first_line", "last_line", "source_line")))
     pairs = hits.groupBy("section", "source").agg(seeds.alias("seeds"))
-    lines = sections.select("section", "lines").distinct()
     pairs = lookup_join(pairs, lines.toDF("source", "source_lines"), ["source"])
-    pairs = in_few_tasks(pairs.join(lines, "section"), size * SECTION_LINES // 8)
+    pairs = in_few_tasks(pairs.join(lines, "section"), size)
     source_id = F.col("source.doc.doc_id").alias("source_id")
     return pairs.select("section", source_id, F.inline(common("lines", "source_lines", "seeds")))
 
@@ -194,9 +200,9 @@ def _common_blocks(
     later: list[int], earlier: list[int], seeds: list[int], min_bytes: int
 ) -> list[tuple[int, int, int]]:
     """The aligned blocks of ``min_bytes`` or more, by first line, last line and source line."""
-    left, sizes, numbers = later[::3], later[1::3], later[2::3]
-    right, source_numbers = earlier[::3], earlier[2::3]
-    left, right = list(zip(left, sizes)), list(zip(right, earlier[1::3]))
+    # Lines are equal if both their hashes and their sizes are.
+    left, right = (list(zip(side[::3], side[1::3])) for side in (later, earlier))
+    sizes, numbers, source_numbers = later[1::3], later[2::3], earlier[2::3]
     found = []
 
     def keep_if_long(i: int, j: int, size: int) -> None:
