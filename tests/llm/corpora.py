@@ -31,9 +31,9 @@ ODD_TEXTS = [
     "one",
     "Two Words",
     "12345 67.89 !!!",
-    "a\x00b \x1c\x1f c\x85d\xa0e f　g​h ﻿",
-    "İstanbul STRASSE Straße ΟΔΟΣ été ́x ǅ",
-    "漢字かな交じり文 한국어 😀👩‍👩‍👧 𝔘𝔫𝔦",
+    "a\x00b \x1c\x1f c\x85d\xa0e\u2028f\u3000g\u200bh \ufeff",
+    "İstanbul STRASSE Straße ΟΔΟΣ e\u0301te\u0301 \u0301x ǅ",
+    "漢字かな交じり文 한국어 😀👩\u200d👩\u200d👧 𝔘𝔫𝔦",
     "it's they'll <|endoftext|> x<|startoftext|>y  \r\n  end  ",
     "same " * 3000,
     "x" * 20_000,
