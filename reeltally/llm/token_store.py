@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,10 @@ _TOKENS = "doc_id bigint, offset bigint, n_tokens bigint, ids array<int>, part i
 _PARTS = "part int, part_start bigint"
 
 _BLOCK_BYTES = 2**22
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_100_000
 _WORDS_PER_CALL = 256
-# A tokenizer that encodes these two alike does not care what white space parts the words.
-_SPACING_PROBES = ("One two, 3 four", " One\ttwo,\n\n3  four\r\n")
+# A tokenizer that encodes these two alike parts words at any white space, and from these marks.
+_SPACING_PROBES = ("One two, 3 four.", " One\ttwo ,\n\n3  four .\r\n")
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,9 @@ class Layout:
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
             "parquet.page.size.row.check.min": 1,
+            # No reader looks for a page by the ids in it.
+            "parquet.column.statistics.enabled#ids.list.element": False,
+            "parquet.size.statistics.enabled": False,
         }
 
 
@@ -76,8 +79,8 @@ def write_tokens(
     are each stored, and an empty table gives an empty store. Null ids come first, and the hash of
     the text orders equal ids. The texts are shuffled once, by range, before they are encoded.
 
-    ``by_words`` is for tokenizers that drop white space and encode the words between it one by
-    one. It gives the same ids several times faster, by encoding a recurring word only once.
+    ``by_words`` is for tokenizers that drop white space and encode words one by one, apart from
+    their punctuation. It gives the same ids several times faster, by encoding a word only once.
     """
     spark, tokens_path = docs.sparkSession, folders.join(path, "tokens")
     definition = read_tokenizer_file(spark, tokenizer_file).decode()
@@ -159,29 +162,51 @@ class _Encoder:
 
 
 class _WordEncoder(_Encoder):
-    """Encodes the distinct words of a block, and remembers those that recur."""
+    """Encodes the distinct words of a block, and remembers their packed ids."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        split = pc.ascii_split_whitespace(_with_marks_apart(texts))
         words = split.flatten().view(pa.binary()).dictionary_encode()
-        distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
-        self._learn([word for word in distinct if word not in self._known])
-        packed = pa.array(map(self._known.__getitem__, distinct), pa.binary()).take(which)
+        packed = self._packed(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
+        _, bounds, ids = packed.buffers()
+        bounds = np.frombuffer(bounds, np.int32)[split.offsets.to_numpy()].astype(np.int64) // 4
+        return np.frombuffer(ids, np.int32, bounds[-1]), np.diff(bounds)
+
+    def _packed(self, words: np.ndarray) -> pa.Array:
+        packed = np.fromiter(map(self._known.get, words), object, len(words))
+        new = np.flatnonzero(~packed.astype(bool))
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            some = new[start : start + _WORDS_PER_CALL]
+            packed[some] = self._encode_words(words[some])
+        self._known.update(zip(words[new], packed[new]))
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known = {word: self._known[word] for word in distinct}
-        ids = np.frombuffer(packed.buffers()[2], np.int32, packed.total_values_length // 4)
-        before = np.concatenate([[0], np.cumsum(pc.binary_length(packed).to_numpy() // 4)])
-        return ids, np.diff(before[split.offsets.to_numpy()])
-
-    def _learn(self, words: list[bytes]) -> None:
-        for some in batched(words, _WORDS_PER_CALL):
-            spelled = [word.decode(errors="replace") for word in some]
-            encoding = self._encoding(" ".join(spelled))
-            word_starts = np.cumsum([0, *(len(word) + 1 for word in spelled)])
-            cuts = 4 * np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-            packed = np.array(encoding.ids, np.int32).tobytes()
-            self._known.update(zip(some, (packed[a:b] for a, b in pairwise(cuts.tolist()))))
+            # Frequent words come early or come back soon, so the latest are the ones to forget.
+            for _ in range(len(self._known) - _REMEMBERED_WORDS * 3 // 4):
+                self._known.popitem()
+        return pa.array(packed, pa.binary())
+
+    def _encode_words(self, words: np.ndarray) -> np.ndarray:
+        """Encode the words as one text, and part its ids at the spaces."""
+        text = b" ".join(words).decode(errors="replace")
+        spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == ord(" "))
+        encoding = self._encoding(text)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
+        bounds = 4 * token_starts.searchsorted(np.concatenate([[0], spaces, [len(text)]]))
+        buffers = bounds.astype(np.int32), np.array(encoding.ids, np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])
+        return packed.to_numpy(zero_copy_only=False)
+
+
+def _with_marks_apart(texts: pa.Array) -> pa.Array:
+    """The texts with a space between an ASCII letter and a comma or full stop after it."""
+    texts = pa.concat_arrays([texts.cast(pa.binary())])
+    bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1)
+    data = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
+    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    marks = marks[np.strings.isalpha(data[marks - 1].view("S1"))]
+    buffers = (bounds + marks.searchsorted(bounds)).astype(np.int32), np.insert(data, marks, 32)
+    return pa.Array.from_buffers(pa.string(), len(texts), [None, *map(pa.py_buffer, buffers)])

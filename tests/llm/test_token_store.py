@@ -18,6 +18,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, physical_plan, table_rows
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+AWKWARD_CHARACTERS = "aΣİ's1.,! \n\x0b\x1c\xa0\u0301\u0323가"
 
 
 def encoder(name):
@@ -37,7 +38,7 @@ def word_encoder():
 
 
 @settings(deadline=None, max_examples=300)
-@given(texts=st.lists(st.text() | st.text("aΣİ's1. \n\x0b\x1c\xa0̣́가"), min_size=1))
+@given(texts=st.lists(st.text() | st.text(AWKWARD_CHARACTERS), min_size=1))
 def test_encoding_by_words_changes_no_id(word_encoder, expected, texts):
     ids, counts = word_encoder.encode(pa.array([text.encode() for text in texts], pa.binary()))
     found = [one.tolist() for one in np.split(ids, np.cumsum(counts)[:-1])]
