@@ -18,6 +18,8 @@ from reeltally.sources.scratch import materialise
 
 # What a stored document takes besides its text.
 RECORD_OVERHEAD = 16
+# The plan has a few entries per shard and is broadcast, so a capacity must not call for more.
+MAX_SHARDS = 2_000_000
 # Sizes are rounded up to this many leading bits, by under 0.05%, which leaves at most 108,544
 # different ones. Those below 4096 stay as they are.
 _SIZE_BITS = 12
@@ -54,6 +56,9 @@ def pack_groups(
     groups = number_rows(groups.withColumn("size", _rounded_up("size")), [F.desc("size"), "group"])
 
     histogram = sorted(map(tuple, groups.groupBy("size").count().collect()), reverse=True)
+    fewest = shards or sum(min(size, capacity) * count for size, count in histogram) // capacity
+    if fewest > MAX_SHARDS:
+        raise ValueError(f"{fewest} shards or more are too many; the most is {MAX_SHARDS}")
     runs = best_fit_decreasing(histogram, capacity or tightest_capacity(histogram, shards))
     bins, lengths = np.array(runs, np.int64).reshape(-1, 2).T
     plan = rows.sparkSession.sparkContext.broadcast((bins.astype(np.int32), np.cumsum(lengths)))

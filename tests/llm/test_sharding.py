@@ -89,8 +89,10 @@ def test_odd_and_empty_tables(spark):
     assert shard_documents(documents(spark, []), 5).collect() == []
 
 
-@pytest.mark.parametrize("limits", [{}, {"shards": 0}, {"shards": 2, "capacity": 9}])
-def test_exactly_one_limit_is_needed(spark, limits):
+@pytest.mark.parametrize(
+    "limits", [{}, {"shards": 0}, {"shards": 10**9}, {"shards": 2, "capacity": 9}]
+)
+def test_exactly_one_sensible_limit_is_needed(spark, limits):
     with pytest.raises(ValueError):
         shard_documents(documents(spark, []), **limits)
 
