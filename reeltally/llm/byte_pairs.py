@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import struct
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -27,17 +27,23 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED = 340_000
 _CHARACTERS_AT_ONCE = 2**20
+# Many pieces begin alike, so a piece appends to the remembered table of its first bytes.
+_HEAD_BYTES = 8
 
 
 class Memo(dict):
-    """The results of a function by its argument, forgotten all together when they are too many."""
+    """A bounded number of a function's results, by argument.
+
+    Frequent arguments come early or come back soon, so the latest are the ones to forget.
+    """
 
     def __init__(self, function: Callable):
         self._function = function
 
     def __missing__(self, argument):
         if len(self) >= _REMEMBERED:
-            self.clear()
+            for _ in range(_REMEMBERED // 4):
+                self.popitem()
         result = self[argument] = self._function(argument)
         return result
 
@@ -54,6 +60,7 @@ class Vocabulary:
         self.longest = max(map(len, ranks))
         self.follows = Memo(self._follows)
         self._pieces = Memo(self._encode_piece)
+        self._heads = Memo(lambda head: tuple(PrefixTable(self).append(head).last_tokens))
         self._token_array = pa.array(self.tokens, pa.binary())
         self._token_sizes = np.array([len(token or b"") for token in self.tokens])
         self._split, self._next_cut = regex.compile(SPLIT_PATTERN), regex.compile(_SAFE_CUT)
@@ -65,7 +72,7 @@ class Vocabulary:
         while start < len(text):
             cut = self._next_cut.search(text, start + _CHARACTERS_AT_ONCE)
             stop = cut.start() if cut else len(text)
-            pieces = self._split.findall(text, start, stop)
+            pieces = self._split.findall(text, start, stop, concurrent=False)
             packed.append(b"".join(map(self._pieces.__getitem__, pieces)))
             start = stop
         return b"".join(packed)
@@ -99,7 +106,10 @@ class Vocabulary:
     def _encode_piece(self, piece: str) -> bytes:
         raw = piece.encode()
         # A piece that is a token stays whole, even if no sequence of merges leads to it.
-        ids = [self.ranks[raw]] if raw in self.ranks else PrefixTable(self).append(raw).ids()
+        if raw in self.ranks:
+            return struct.pack("<I", self.ranks[raw])
+        head, rest = raw[:_HEAD_BYTES], raw[_HEAD_BYTES:]
+        ids = PrefixTable(self, head, self._heads[head]).append(rest).ids()
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _follows(self, pair: int) -> bool:
@@ -122,12 +132,13 @@ class Vocabulary:
 class PrefixTable:
     """The last token of the encoding of every prefix of one piece's bytes."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary, self._bytes, self._last = vocabulary, b"", [-1]
+    def __init__(self, vocabulary: Vocabulary, known: bytes = b"", last: Iterable[int] = (-1,)):
+        """An empty table, or one that goes on from the ``last_tokens`` of some ``known`` bytes."""
+        self._vocabulary, self._bytes, self.last_tokens = vocabulary, known, list(last)
 
     def append(self, more: bytes) -> PrefixTable:
         """Add bytes, and find the last token of each new prefix."""
-        vocabulary, last, rank_of = self._vocabulary, self._last, self._vocabulary.ranks.get
+        vocabulary, last, rank_of = self._vocabulary, self.last_tokens, self._vocabulary.ranks.get
         beginnings, follows = vocabulary.beginnings, vocabulary.follows
         data = self._bytes = self._bytes + more
         earliest = max(len(last) - vocabulary.longest, 0)
@@ -144,13 +155,13 @@ class PrefixTable:
     def truncate(self, size: int) -> PrefixTable:
         """Keep the first ``size`` bytes, whose entries stay right as they are."""
         self._bytes = self._bytes[:size]
-        del self._last[size + 1 :]
+        del self.last_tokens[size + 1 :]
         return self
 
     def ids(self) -> list[int]:
         """The encoding of all the bytes, read off from the end."""
         ids, stop, tokens = [], len(self._bytes), self._vocabulary.tokens
         while stop:
-            ids.append(token := self._last[stop])
+            ids.append(token := self.last_tokens[stop])
             stop -= len(tokens[token])
         return ids[::-1]

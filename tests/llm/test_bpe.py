@@ -17,7 +17,9 @@ from reeltally.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.support import assert_same_rows, table_rows
 
-TEXTS = st.text(max_size=60) | st.text("ab'sl 1.\n\t\xa0é漢", max_size=60)
+# Libraries differ on whether the characters that Unicode has added of late are letters.
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+TEXTS = st.text(ASSIGNED, max_size=60) | st.text("ab'sl 1.\n\t\xa0é漢", max_size=60)
 
 
 def library(ranks):
