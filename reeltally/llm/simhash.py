@@ -68,8 +68,10 @@ def near_duplicates(
     """
     members = _members(docs, shingle_words, max_distance, id_col, text_col)
     members = members.select("doc.doc_id", "fingerprint", "root")
-    firsts = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return lookup_join(members, firsts, ["root"]).drop("root")
+    groups = members.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
+    groups = materialise(groups.where("size > 1").drop("size"), "groups")
+    joined = lookup_join(members, groups, ["root"], "left")
+    return joined.selectExpr("doc_id", "fingerprint", "coalesce(first, doc_id) AS component_id")
 
 
 def drop_near_duplicates(
