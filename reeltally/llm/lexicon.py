@@ -15,7 +15,7 @@ from reeltally.llm.characters import DIGIT, LETTER, RollingHash, TextBlock, dist
 
 # Each text belongs to one fold, and there is a lexicon that has seen all folds but that one.
 FOLDS = 5
-STEM_LETTERS = 4
+STEM_LETTERS = (4, 6)
 MAX_TERMS = 100_000
 # Terms are kept from this far up the way from the class's share of all texts to certainty.
 LEAST_STRENGTH = 0.25
@@ -41,7 +41,8 @@ class Words:
         self.starts, self.stops, self.texts = block.runs(in_word)
         hashes = RollingHash(lowered)
         self.hashes = hashes.of(self.starts, self.stops)
-        self.stems = hashes.of(self.starts, np.minimum(self.stops, self.starts + STEM_LETTERS))
+        stem_stops = (np.minimum(self.stops, self.starts + size) for size in STEM_LETTERS)
+        self.terms = [self.hashes, *(hashes.of(self.starts, stops) for stops in stem_stops)]
         by_letter = odd[(block.kinds[odd - 1] | block.kinds[odd + 1]) & LETTER != 0]
         self.is_disguised = np.zeros(len(self.starts), bool)
         self.is_disguised[np.searchsorted(self.stops, by_letter, side="right")] = True
@@ -82,8 +83,8 @@ def learn_lexicon(examples: DataFrame) -> Lexicon:
         for batch in batches:
             for rows in block_slices(batch["text"]):
                 words = Words(TextBlock(batch["text"][rows].to_pylist()))
-                terms = np.concatenate([words.hashes, words.stems])
-                texts, terms = distinct_per_text(np.tile(words.texts, 2), terms)
+                texts = np.tile(words.texts, len(words.terms))
+                texts, terms = distinct_per_text(texts, np.concatenate(words.terms))
                 held = batch[rows].select(["fold", "label"]).take(texts)
                 yield held.append_column("term", pa.array(terms.view(np.int64)))
 

@@ -51,8 +51,7 @@ class Features(NamedTuple):
         words = Words(block)
         n_words, is_letter = block.total(words.texts), block.is_kind(LETTER)
         folds = np.broadcast_to(left_out, len(texts))[words.texts]
-        of_words, of_stems = (self.lexicon.strength(h, folds) for h in (words.hashes, words.stems))
-        strength = np.maximum(of_words, of_stems)
+        strength = np.max([self.lexicon.strength(terms, folds) for terms in words.terms], axis=0)
         is_listed, is_pronoun = (np.isin(words.hashes, of) for of in (self.insults, self.pronouns))
         is_hit = is_listed | (strength >= _TIERS["fair"])
         closeness = _closeness(words.texts, is_hit, is_pronoun)
