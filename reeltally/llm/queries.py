@@ -29,6 +29,11 @@ BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 TOXICITY_THRESHOLD = 0.3
+BYTE_PAIR_DIGESTS = (
+    "length(packed_ids) div 4 AS n_tokens",
+    "sha2(packed_ids, 256) AS ids_sha256",
+    "sha2(decoded, 256) AS decoded_sha256",
+)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +66,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of BPE tokens, with digests of the ids and of what they decode to."""
     ranks = bpe.read_ranks(spark, tokenizer_path(BYTE_RANKS))
-    return bpe.round_trip(_documents(spark, data_dir), ranks).selectExpr(
-        "doc_id",
-        "length(packed_ids) div 4 AS n_tokens",
-        "sha2(packed_ids, 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-    )
+    coded = bpe.round_trip(_documents(spark, data_dir), ranks)
+    return coded.selectExpr("doc_id", *BYTE_PAIR_DIGESTS)
 
 
 def documents_without_copied_lines(spark: SparkSession, data_dir: str) -> DataFrame:
