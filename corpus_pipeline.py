@@ -18,7 +18,7 @@ from reeltally.llm import bpe
 from reeltally.llm.decontamination import drop_contaminated
 from reeltally.llm.line_dedup import drop_copied_lines
 from reeltally.llm.quality import drop_low_quality, fit_quality_model
-from reeltally.llm.queries import BYTE_RANKS
+from reeltally.llm.queries import BYTE_PAIR_DIGESTS, BYTE_RANKS
 from reeltally.llm.simhash import drop_near_duplicates
 from reeltally.llm.tokenizer_files import tokenizer_path
 from reeltally.session import create_session
@@ -53,9 +53,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, byte-level BPE ``ids`` and ``n_tokens``; a null text has no ids."""
-    encoded = bpe.encode(docs, bpe.read_ranks(spark, tokenizer_path(BYTE_RANKS)))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """Each row's byte-level BPE ids as little-endian 32-bit ``packed_ids``; a null text has none.
+
+    The digests of the ids, and of the bytes that they decode to, let a consumer check both.
+    """
+    ranks = bpe.read_ranks(spark, tokenizer_path(BYTE_RANKS))
+    return bpe.round_trip(docs, ranks).selectExpr("doc_id", *BYTE_PAIR_DIGESTS, "packed_ids")
 
 
 STAGES = [
