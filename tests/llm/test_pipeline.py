@@ -1,7 +1,12 @@
 """The corpus pipeline, on made-up documents of which each stage must remove or change some."""
 
+import hashlib
+
+import numpy as np
+
 import corpus_pipeline
 from reeltally.llm import bpe
+from reeltally.llm.byte_pairs import Vocabulary
 from reeltally.llm.queries import BYTE_RANKS
 from reeltally.llm.tokenizer_files import tokenizer_path
 from reeltally.sources.store import read_stored
@@ -24,8 +29,12 @@ def write_tables(spark, folder, rows, labels=()):
 
 
 def decoded(spark, encoded):
-    ranks = bpe.read_ranks(spark, tokenizer_path(BYTE_RANKS))
-    return [(doc_id, raw.decode()) for doc_id, raw in bpe.decode(encoded, ranks).collect()]
+    vocabulary, texts = Vocabulary(bpe.read_ranks(spark, tokenizer_path(BYTE_RANKS))), []
+    for row in encoded.collect():
+        raw = vocabulary.decode(np.frombuffer(row.packed_ids, "<u4", row.n_tokens))
+        assert hashlib.sha256(raw).hexdigest() == row.decoded_sha256
+        texts.append((row.doc_id, raw.decode()))
+    return texts
 
 
 def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path):
@@ -47,7 +56,6 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, tables, output)
 
     assert_same_rows(decoded(spark, encoded), (good | {80: own}).items())
-    assert encoded.where("n_tokens != size(ids)").isEmpty()
     left = {*good, *junk, *planted}
     for (name, _), gone in zip(corpus_pipeline.STAGES, [set(junk), {81}, {82}, {83}]):
         stage, left = read_stored(spark, f"{output}/{name}"), left - gone
