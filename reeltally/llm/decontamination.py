@@ -29,7 +29,9 @@ from reeltally.operators.skew import lookup_join
 from reeltally.sources.scratch import materialise
 
 MIN_MATCH = 4
-THRESHOLD = 0.6
+THRESHOLD = 0.5
+# Two common phrases can cover half of a short item by chance, so a leak needs this many tokens.
+LEAST_TOKENS = 10
 # A seed in more items than this is a stock phrase, which does not pair them with documents alone.
 STOCK_PHRASE_ITEMS = 16
 
@@ -53,9 +55,9 @@ def find_leaks(
 ) -> DataFrame:
     """Every ``doc_id`` and ``item_id`` whose ``tiles`` cover ``threshold`` of the item's tokens.
 
-    ``benchmark`` has ``item_id`` and ``text``; ``coverage`` is the share covered. Items with equal
-    tokens count once, under their lowest id, as do repeated rows. Null texts, and texts of fewer
-    than ``min_match`` tokens, match nothing.
+    They must also cover ``LEAST_TOKENS``, or all of a shorter item. ``benchmark`` has ``item_id``
+    and ``text``; ``coverage`` is the share covered. Items with equal tokens count once, under their
+    lowest id, as do repeated rows. Null texts, and those under ``min_match`` tokens, never match.
     """
     _, leaks = _search(docs, benchmark, min_match, threshold, id_col, text_col)
     return leaks.select("doc.doc_id", "item_id", "coverage", "tiles")
@@ -142,12 +144,13 @@ def _items(benchmark: DataFrame, min_match: int, threshold: float) -> DataFrame:
 
     described = benchmark.select("item_id", map_texts(describe, "text", _ITEM).alias("d"))
     items = described.groupBy("d.tokens", "d.seeds").agg(F.min("item_id").alias("item_id"))
+    by_share = F.ceil(F.round(F.size("tokens") * threshold, 9))
     items = items.select(
         F.xxhash64("tokens").alias("item"),
         "item_id",
         F.col("tokens").alias("item_tokens"),
         "seeds",
-        F.ceil(F.round(F.size("tokens") * threshold, 9)).alias("needed"),
+        F.least(F.greatest(by_share, F.lit(LEAST_TOKENS)), F.size("tokens")).alias("needed"),
     )
     return materialise(in_few_tasks(items, benchmark.count() * 100), "items")
 

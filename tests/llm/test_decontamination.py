@@ -54,7 +54,7 @@ def test_reordered_and_restyled_passages_are_caught(spark):
     texts = [
         f"{prose(30, 1)} {a.upper()}, {b}!\n{c} -- {d} {prose(5, 2)}",
         f"{d} {prose(9, 3)} {b} {a} {prose(9, 4)}",
-        f"{a} {prose(9, 5)} {a} {a} {b}",
+        f"{a} {prose(9, 5)} {a} {a} {b.rpartition(' ')[0]}",
         " ".join(reversed(tokens)),
     ]
     leaks = find_leaks(documents(spark, enumerate(texts)), items(spark, [(7, " ".join(tokens))]))
@@ -67,8 +67,8 @@ def test_reordered_and_restyled_passages_are_caught(spark):
 @pytest.mark.parametrize("filter_sizes", [range(16, 30), range(6, 7)])
 def test_no_pair_is_lost_to_stock_phrases_or_a_full_filter(spark, monkeypatch, filter_sizes):
     monkeypatch.setattr(decontamination, "_FILTER_SIZES", filter_sizes)
-    draw, prompt = random.Random(0), words(8, "prompt")
-    tests = [prompt + words(draw.randint(2, 14), n) for n in range(24)]
+    draw, prompt = random.Random(0), words(11, "prompt")
+    tests = [prompt + words(draw.randint(2, 20), n) for n in range(24)]
     texts = []
     for n in range(40):
         source = draw.choice(tests)
@@ -78,7 +78,7 @@ def test_no_pair_is_lost_to_stock_phrases_or_a_full_filter(spark, monkeypatch, f
         (doc_id, item_id, covered / len(test))
         for doc_id, text in enumerate(texts)
         for item_id, test in enumerate(tests)
-        if 10 * (covered := sum(tile[2] for tile in slow_tiles(text, test, 4))) >= 6 * len(test)
+        if (covered := sum(t[2] for t in slow_tiles(text, test, 4))) >= max(len(test) / 2, 10)
     ]
     docs = documents(spark, enumerate(map(" ".join, texts)))
     leaks = find_leaks(docs, items(spark, enumerate(map(" ".join, tests))))
