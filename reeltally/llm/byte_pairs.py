@@ -26,21 +26,24 @@ _SAFE_CUT = r"(?<=\S)\s"
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED = 340_000
+_LONGEST_REMEMBERED = 32
 _CHARACTERS_AT_ONCE = 2**20
 # Many pieces begin alike, so a piece appends to the remembered table of its first bytes.
 _HEAD_BYTES = 8
 
 
 class Memo(dict):
-    """A bounded number of a function's results, by argument.
+    """A bounded number of a function's results, for arguments up to the ``longest``.
 
     Frequent arguments come early or come back soon, so the latest are the ones to forget.
     """
 
-    def __init__(self, function: Callable):
-        self._function = function
+    def __init__(self, function: Callable, longest: int | None = None):
+        self._function, self._longest = function, longest
 
     def __missing__(self, argument):
+        if self._longest and len(argument) > self._longest:
+            return self._function(argument)
         if len(self) >= _REMEMBERED:
             for _ in range(_REMEMBERED // 4):
                 self.popitem()
@@ -59,7 +62,7 @@ class Vocabulary:
         self.beginnings = {token[:size] for token in ranks for size in range(len(token) + 1)}
         self.longest = max(map(len, ranks))
         self.follows = Memo(self._follows)
-        self._pieces = Memo(self._encode_piece)
+        self._pieces = Memo(self._encode_piece, _LONGEST_REMEMBERED)
         self._heads = Memo(lambda head: tuple(PrefixTable(self).append(head).last_tokens))
         self._token_array = pa.array(self.tokens, pa.binary())
         self._token_sizes = np.array([len(token or b"") for token in self.tokens])

@@ -29,6 +29,7 @@ _PARTS = "part int, part_start bigint"
 
 _BLOCK_BYTES = 2**22
 _REMEMBERED_WORDS = 1_100_000
+_LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 256
 # A tokenizer that encodes these two alike parts words at any white space, and from these marks.
 _SPACING_PROBES = ("One two, 3 four.", " One\ttwo ,\n\n3  four .\r\n")
@@ -162,7 +163,7 @@ class _Encoder:
 
 
 class _WordEncoder(_Encoder):
-    """Encodes the distinct words of a block, and remembers their packed ids."""
+    """Encodes the distinct words of a block, and remembers the packed ids of short ones."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
@@ -171,18 +172,20 @@ class _WordEncoder(_Encoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(_with_marks_apart(texts))
         words = split.flatten().view(pa.binary()).dictionary_encode()
-        packed = self._packed(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
+        packed = self._packed(words.dictionary).take(words.indices)
         _, bounds, ids = packed.buffers()
         bounds = np.frombuffer(bounds, np.int32)[split.offsets.to_numpy()].astype(np.int64) // 4
         return np.frombuffer(ids, np.int32, bounds[-1]), np.diff(bounds)
 
-    def _packed(self, words: np.ndarray) -> pa.Array:
+    def _packed(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False)
         packed = np.fromiter(map(self._known.get, words), object, len(words))
         new = np.flatnonzero(~packed.astype(bool))
         for start in range(0, len(new), _WORDS_PER_CALL):
             some = new[start : start + _WORDS_PER_CALL]
             packed[some] = self._encode_words(words[some])
-        self._known.update(zip(words[new], packed[new]))
+        short = new[pc.binary_length(distinct).to_numpy()[new] <= _LONGEST_REMEMBERED]
+        self._known.update(zip(words[short], packed[short]))
         if len(self._known) > _REMEMBERED_WORDS:
             # Frequent words come early or come back soon, so the latest are the ones to forget.
             for _ in range(len(self._known) - _REMEMBERED_WORDS * 3 // 4):

@@ -45,6 +45,14 @@ def test_encoding_by_words_changes_no_id(word_encoder, expected, texts):
     assert found == [expected(text) for text in texts]
 
 
+def test_few_and_only_short_words_are_remembered(word_encoder, expected, monkeypatch):
+    monkeypatch.setattr(token_store, "_REMEMBERED_WORDS", 40)
+    text = f"{'long' * 50} {prose(500, 0)}"
+    for _ in range(2):
+        assert word_encoder.encode(pa.array([text.encode()]))[0].tolist() == expected(text)
+    assert len(word_encoder._known) <= 40 and b"long" * 50 not in word_encoder._known
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_odd_rows_are_stored_in_order_without_gaps(spark, tmp_path, uncoalesced, name):
     docs, ids_of = documents(spark, ODD_ROWS), encoder(name)
