@@ -25,7 +25,8 @@ def test_failed_tasks_and_lost_blocks_change_nothing(spark, operator):
 
 def test_a_huge_group_of_copies_is_shared_among_tasks(spark, set_conf, uncoalesced):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    # With more partitions than salted slices, few slices meet in one by chance.
+    # A hot key has a slice per input partition, and few of eight slices meet in one of 31 tasks.
+    set_conf("spark.sql.files.minPartitionNum", "16")
     set_conf("spark.sql.shuffle.partitions", "31")
     rows = 3 * HOT_KEY_ROWS
     docs = spark.range(0, rows, 1, 8).selectExpr("id AS doc_id", "string(id % 2 * id) AS text")
