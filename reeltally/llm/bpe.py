@@ -8,14 +8,14 @@ tokens: their spellings are ordinary text.
 from __future__ import annotations
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm.batches import lists, map_texts, per_worker
+from reeltally.llm.batches import block_slices, lists, map_texts, per_worker, utf8
 from reeltally.llm.byte_pairs import ID_TYPE, Vocabulary
 from reeltally.llm.documents import id_and_text, text_or_empty
 from reeltally.llm.tokenizer_files import read_tokenizer_file
@@ -76,15 +76,17 @@ def round_trip(
     """
     vocabulary = per_worker(docs.sparkSession, Vocabulary, dict(ranks))
 
-    def there_and_back(texts: list[bytes]) -> pa.Array:
-        packed = [vocabulary().encode(text.decode(errors="replace")) for text in texts]
-        decoded = [vocabulary().decode(np.frombuffer(ids, ID_TYPE)) for ids in packed]
-        fields = [pa.array(packed, pa.binary()), pa.array(decoded, pa.binary())]
-        return pa.StructArray.from_arrays(fields, ["packed_ids", "decoded"])
-
-    both = map_texts(there_and_back, "text", "struct<packed_ids: binary, decoded: binary>")
-    coded = id_and_text(docs, id_col, text_col).select("doc_id", both.alias("both"))
-    return coded.select("doc_id", "both.*")
+    def there_and_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The results are larger than the texts, so they leave block by block.
+        for block in (batch[rows] for batch in batches for rows in block_slices(batch["text"])):
+            texts = (text.decode(errors="replace") for text in block["text"].to_pylist())
+            packed = [vocabulary().encode(text) for text in texts]
+            decoded = [vocabulary().decode(np.frombuffer(ids, ID_TYPE)) for ids in packed]
+            columns = {"doc_id": block["doc_id"], "packed_ids": packed, "decoded": decoded}
+            yield pa.record_batch(columns)
+
+    raw = id_and_text(docs, id_col, text_col).withColumn("text", utf8("text"))
+    return raw.mapInArrow(there_and_back, "doc_id bigint, packed_ids binary, decoded binary")
 
 
 def apply_edits(edits: DataFrame, ranks: Ranks) -> DataFrame:
