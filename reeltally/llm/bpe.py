@@ -8,10 +8,14 @@ tokens: their spellings are ordinary text.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator, Mapping
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +38,19 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return ranks
 
 
+@cache
+def recent_letters() -> str:
+    """The letters and digits that are too new for tiktoken's version of Unicode.
+
+    It splits a text as if they were punctuation, so the same ids come only from doing likewise.
+    """
+    every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
+    pattern, single_bytes = r"[\p{L}\p{N}]{1,16}", {bytes([byte]): byte for byte in range(256)}
+    letters = "".join(regex.findall(pattern, every_character.decode("utf-32-le", "ignore")))
+    sieve = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    return "".join(sorted(set(letters).difference(sieve.decode(sieve.encode_ordinary(letters)))))
+
+
 def encode(
     docs: DataFrame, ranks: Ranks, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -42,7 +59,7 @@ def encode(
     Of equal merges the leftmost comes first. Time is linear in the text, however long its words.
     Malformed UTF-8 is encoded as the replacement character.
     """
-    vocabulary = per_worker(docs.sparkSession, Vocabulary, dict(ranks))
+    vocabulary = _shared_vocabulary(docs.sparkSession, ranks)
 
     def to_ids(texts: list[bytes]) -> pa.Array:
         packed = [vocabulary().encode(text.decode(errors="replace")) for text in texts]
@@ -58,7 +75,7 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
     They are null if the ids are, or if one of them is null or no token.
     """
-    vocabulary = per_worker(encoded.sparkSession, Vocabulary, dict(ranks))
+    vocabulary = _shared_vocabulary(encoded.sparkSession, ranks)
 
     @F.arrow_udf("binary")
     def to_bytes(rows: pa.Array) -> pa.Array:
@@ -74,7 +91,7 @@ def round_trip(
 
     The ids are packed as little-endian unsigned 32-bit integers, as trainers read them.
     """
-    vocabulary = per_worker(docs.sparkSession, Vocabulary, dict(ranks))
+    vocabulary = _shared_vocabulary(docs.sparkSession, ranks)
 
     def there_and_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The results are larger than the texts, so they leave block by block.
@@ -97,7 +114,7 @@ def apply_edits(edits: DataFrame, ranks: Ranks) -> DataFrame:
     replacement deletes. Only the words that touch the edit are encoded again. Ids that ``decode``
     gives null for stay null.
     """
-    vocabulary = per_worker(edits.sparkSession, Vocabulary, dict(ranks))
+    vocabulary = _shared_vocabulary(edits.sparkSession, ranks)
 
     @F.arrow_udf("array<int>")
     def edited(rows: pa.Array, starts: pa.Array, stops: pa.Array, texts: pa.Array) -> pa.Array:
@@ -109,6 +126,10 @@ def apply_edits(edits: DataFrame, ranks: Ranks) -> DataFrame:
     return edits.select("doc_id", ids.alias("ids"))
 
 
+def _shared_vocabulary(spark: SparkSession, ranks: Ranks) -> Callable[[], Vocabulary]:
+    return per_worker(spark, Vocabulary, dict(ranks), recent_letters())
+
+
 def _ids(row: pa.ListScalar) -> np.ndarray:
     """A row's ids, with one that is no token for any null."""
     return row.values.fill_null(-1).to_numpy() if row.is_valid else np.array([-1])

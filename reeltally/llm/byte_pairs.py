@@ -52,10 +52,14 @@ class Memo(dict):
 
 
 class Vocabulary:
-    """Tokens by rank, which is both a token's id and its priority in merging."""
+    """Tokens by rank, which is both a token's id and its priority in merging.
 
-    def __init__(self, ranks: Mapping[bytes, int]):
+    In splitting a text, the letters and digits of ``as_marks`` count as other marks.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int], as_marks: str = ""):
         self.ranks = ranks
+        self._as_marks, self._masks = frozenset(as_marks), dict.fromkeys(map(ord, as_marks), "#")
         self.tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
@@ -75,7 +79,7 @@ class Vocabulary:
         while start < len(text):
             cut = self._next_cut.search(text, start + _CHARACTERS_AT_ONCE)
             stop = cut.start() if cut else len(text)
-            pieces = self._split.findall(text, start, stop, concurrent=False)
+            pieces = self._pieces_of(text[start:stop])
             packed.append(b"".join(map(self._pieces.__getitem__, pieces)))
             start = stop
         return b"".join(packed)
@@ -106,6 +110,12 @@ class Vocabulary:
         fresh = np.frombuffer(self.encode(before[head:] + replacement + after[:tail]), ID_TYPE)
         return np.concatenate([ids[:first], fresh.astype(ids.dtype), ids[last:]])
 
+    def _pieces_of(self, text: str) -> list[str]:
+        if text.isascii() or self._as_marks.isdisjoint(text):
+            return self._split.findall(text, concurrent=False)
+        matches = self._split.finditer(text.translate(self._masks))
+        return [text[match.start() : match.end()] for match in matches]
+
     def _encode_piece(self, piece: str) -> bytes:
         raw = piece.encode()
         # A piece that is a token stays whole, even if no sequence of merges leads to it.

@@ -18,8 +18,8 @@ from tests.llm.corpora import ODD_ROWS, documents
 from tests.support import assert_same_rows, table_rows
 
 # Libraries differ on whether the characters that Unicode has added of late are letters.
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
-TEXTS = st.text(ASSIGNED, max_size=60) | st.text("ab'sl 1.\n\t\xa0é漢", max_size=60)
+RECENT = "\u088f\U00011de0\U000323b0"
+TEXTS = st.text(max_size=60) | st.text(f"ab'sl 1.\n\t\xa0é漢{RECENT}", max_size=60)
 
 
 def library(ranks):
@@ -37,7 +37,7 @@ def ranks(spark):
 
 @pytest.fixture(scope="module")
 def vocabulary(ranks):
-    return Vocabulary(ranks)
+    return Vocabulary(ranks, bpe.recent_letters())
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +62,14 @@ def test_any_ranks_even_such_as_no_training_gives(data):
     assert unpacked(Vocabulary(ranks).encode(text)) == library(ranks).encode_ordinary(text)
 
 
+def test_every_character_is_split_off_as_by_the_library(spark, ranks, expected):
+    # After a letter or a digit, "'s" is a piece; after a mark, the apostrophe joins the mark.
+    codes = [*range(0x80, 0xD800), *range(0xE000, 0x40000, 5)]
+    texts = ["".join(f"{chr(code)}'s" for code in some) for some in itertools.batched(codes, 9000)]
+    encoded = bpe.encode(documents(spark, enumerate(texts)), ranks)
+    assert dict(encoded.collect()) == dict(enumerate(map(expected, texts)))
+
+
 def test_a_table_holds_every_prefix_through_appends_and_cuts(vocabulary, expected):
     word, table = "unbelievablyinternationalisations", PrefixTable(vocabulary)
     for size, letter in enumerate(word, 1):
