@@ -7,10 +7,12 @@ from typing import NamedTuple
 import numpy as np
 
 # Kinds of character, as bits.
-SPACE, LETTER, CAPITAL, DIGIT, PUNCTUATION, SYMBOL = (1 << bit for bit in range(6))
+SPACE, LETTER, CAPITAL, DIGIT, PUNCTUATION, SYMBOL, IDEOGRAPH = (1 << bit for bit in range(7))
 
 # The marks that ordinary prose uses; any other visible character is a symbol.
 _PROSE_MARKS = ".,;:!?'\"()-¡¿«»‘’“”„–—…、。，！？"
+# The Unicode blocks and planes of Chinese characters, which are written without spaces.
+_IDEOGRAPHS = ((0x3400, 0x4DC0), (0x4E00, 0xA000), (0xF900, 0xFB00), (0x20000, 0x40000))
 
 # An odd base, which has an inverse modulo 2**64, and the two multipliers of SplitMix64.
 _BASE, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -77,9 +79,15 @@ class TextBlock:
         np.maximum.at(result, texts, values)
         return result
 
-    def runs(self, chosen: np.ndarray) -> Spans:
-        """The longest runs of chosen characters, which must not include line feeds."""
+    def runs(self, chosen: np.ndarray, alone: np.ndarray | None = None) -> Spans:
+        """The longest runs of chosen characters, which must not include line feeds.
+
+        Those among them that stand ``alone`` are a run each.
+        """
         edges = np.flatnonzero(np.diff(chosen, prepend=False))
+        if alone is not None and alone.any():
+            cuts = 1 + np.flatnonzero(chosen[:-1] & chosen[1:] & (alone[:-1] | alone[1:]))
+            edges = np.sort(np.concatenate([edges, cuts, cuts]))
         starts, stops = edges[::2], edges[1::2]
         per_text = np.diff(np.searchsorted(starts, self.bounds))
         return Spans(starts, stops, np.repeat(np.arange(self.size), per_text))
@@ -124,6 +132,8 @@ def _character_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     ).astype(np.uint8)
     kinds[[code for code in map(ord, _PROSE_MARKS) if code < size]] = PUNCTUATION
     kinds[kinds == 0] = SYMBOL
+    for start, stop in _IDEOGRAPHS:
+        kinds[start:stop] |= IDEOGRAPH
     lower = np.arange(size, dtype=np.uint32)
     lower[capitals] = [ord(capital.lower()[0]) for capital in characters[capitals].tolist()]
     return kinds, lower

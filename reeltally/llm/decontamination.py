@@ -1,6 +1,8 @@
 """Finding documents that hold benchmark items, even reordered, by greedy string tiling.
 
-Tokens are runs of letters and digits in lower case, and a seed is ``min_match`` tokens in a row.
+Tokens are runs of letters and digits in lower case, or single Chinese characters, and a seed is
+``min_match`` tokens in a row.
+
 One pass over the texts keeps just the stretches whose seeds pass a Bloom filter of the items'
 seeds; no tile can lie elsewhere. Joining the seeds gives the pairs of a document and an item that
 share enough to reach the threshold, and each of them is tiled. The texts are never shuffled, and
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from reeltally.llm.batches import lists, map_texts
 from reeltally.llm.characters import (
     DIGIT,
+    IDEOGRAPH,
     LETTER,
     RollingHash,
     TextBlock,
@@ -218,7 +221,7 @@ def _excerpts(texts: list[bytes], bloom: np.ndarray, min_match: int) -> pa.Array
 def _tokens(texts: list[bytes]) -> tuple[TextBlock, np.ndarray, np.ndarray]:
     """The block of the texts, and the text and the hash of each token."""
     block = TextBlock(texts)
-    starts, stops, owners = block.runs(block.is_kind(LETTER | DIGIT))
+    starts, stops, owners = block.runs(block.is_kind(LETTER | DIGIT), block.is_kind(IDEOGRAPH))
     return block, owners, RollingHash(block.lowered()).of(starts, stops)
 
 

@@ -64,6 +64,18 @@ def test_reordered_and_restyled_passages_are_caught(spark):
     ]
 
 
+def test_passages_are_caught_in_text_without_spaces(spark):
+    # Random Chinese characters, made up for the test.
+    characters = "".join(map(chr, random.Random(0).sample(range(0x4E00, 0x9000), 60)))
+    item, other = f"{characters[:12]}DNA{characters[12:24]}", characters[24:]
+    texts = [other[:9] + item + other[9:], item[15:] + other + item[:15], other + item[:8]]
+    leaks = find_leaks(documents(spark, enumerate(texts)), items(spark, [(7, item)]))
+    assert sorted((*row[:3], list(map(tuple, row.tiles))) for row in leaks.collect()) == [
+        (0, 7, 1.0, [(9, 0, 25)]),
+        (1, 7, 1.0, [(48, 0, 13), (0, 13, 12)]),
+    ]
+
+
 @pytest.mark.parametrize("filter_sizes", [range(16, 30), range(6, 7)])
 def test_no_pair_is_lost_to_stock_phrases_or_a_full_filter(spark, monkeypatch, filter_sizes):
     monkeypatch.setattr(decontamination, "_FILTER_SIZES", filter_sizes)
