@@ -10,29 +10,26 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from reeltally.functions.columns import column
 from reeltally.llm.batches import block_slices, lists, per_worker, utf8
+from reeltally.llm.encoders import TextEncoder, WordEncoder
 from reeltally.llm.tokenizer_files import read_tokenizer_file
+from reeltally.session import default_settings
 from reeltally.sources import folders
 
 _TOKENS = "doc_id bigint, offset bigint, n_tokens bigint, ids array<int>, part int"
 _PARTS = "part int, part_start bigint"
 
 _BLOCK_BYTES = 2**22
-_REMEMBERED_WORDS = 1_100_000
-_LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 256
-# A tokenizer that encodes these two alike parts words at any white space, and from these marks.
-_SPACING_PROBES = ("One two, 3 four.", " One\ttwo ,\n\n3  four .\r\n")
+# The JVM and Python each hold a whole Arrow batch, though only a block is worked on at a time.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BLOCK_BYTES)}
 
 
 @dataclass(frozen=True)
@@ -85,9 +82,9 @@ def write_tokens(
     """
     spark, tokens_path = docs.sparkSession, folders.join(path, "tokens")
     definition = read_tokenizer_file(spark, tokenizer_file).decode()
-    if by_words and not _Encoder(definition).ignores_spacing():
+    if by_words and not TextEncoder(definition).ignores_spacing():
         raise ValueError(f"{tokenizer_file} encodes white space, so it needs whole texts")
-    encoder = per_worker(spark, _WordEncoder if by_words else _Encoder, definition)
+    encoder = per_worker(spark, WordEncoder if by_words else TextEncoder, definition)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
@@ -106,7 +103,8 @@ def write_tokens(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     encoded = ordered.mapInArrow(encode, _TOKENS.removesuffix(", part int"))
     encoded = encoded.withColumn("part", F.spark_partition_id())
-    encoded.write.options(**layout.options()).parquet(tokens_path)
+    with default_settings(spark, _SMALL_BATCHES):
+        encoded.write.options(**layout.options()).parquet(tokens_path)
 
     stored = spark.read.schema(_TOKENS).parquet(tokens_path)
     sizes = stored.groupBy("part").agg(F.sum("n_tokens").alias("size")).toArrow().sort_by("part")
@@ -139,77 +137,3 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     touched = touched.where(F.col("doc_id").between(lowest, highest) | F.isnull("doc_id"))
     cut = F.slice("ids", (first - F.col("start") + 1).cast("int"), (last - first).cast("int"))
     return touched.select("doc_id", first.alias("start"), cut.alias("ids"))
-
-
-class _Encoder:
-    """Encodes whole texts with a tokenizer."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def ignores_spacing(self) -> bool:
-        return len({tuple(self._encoding(probe).ids) for probe in _SPACING_PROBES}) == 1
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts in a row, and how many each has."""
-        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
-        ids = [np.array(self._encoding(text).ids, np.int32) for text in decoded]
-        return np.concatenate(ids), np.array([len(one) for one in ids], np.int64)
-
-    def _encoding(self, text: str):
-        return self._tokenizer.encode(text, add_special_tokens=False)
-
-
-class _WordEncoder(_Encoder):
-    """Encodes the distinct words of a block, and remembers the packed ids of short ones."""
-
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(_with_marks_apart(texts))
-        words = split.flatten().view(pa.binary()).dictionary_encode()
-        packed = self._packed(words.dictionary).take(words.indices)
-        _, bounds, ids = packed.buffers()
-        bounds = np.frombuffer(bounds, np.int32)[split.offsets.to_numpy()].astype(np.int64) // 4
-        return np.frombuffer(ids, np.int32, bounds[-1]), np.diff(bounds)
-
-    def _packed(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.flatnonzero(~packed.astype(bool))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            packed[some] = self._encode_words(words[some])
-        short = new[pc.binary_length(distinct).to_numpy()[new] <= _LONGEST_REMEMBERED]
-        self._known.update(zip(words[short], packed[short]))
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words come early or come back soon, so the latest are the ones to forget.
-            for _ in range(len(self._known) - _REMEMBERED_WORDS * 3 // 4):
-                self._known.popitem()
-        return pa.array(packed, pa.binary())
-
-    def _encode_words(self, words: np.ndarray) -> np.ndarray:
-        """Encode the words as one text, and part its ids at the spaces."""
-        text = b" ".join(words).decode(errors="replace")
-        spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == ord(" "))
-        encoding = self._encoding(text)
-        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
-        bounds = 4 * token_starts.searchsorted(np.concatenate([[0], spaces, [len(text)]]))
-        buffers = bounds.astype(np.int32), np.array(encoding.ids, np.int32)
-        packed = pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])
-        return packed.to_numpy(zero_copy_only=False)
-
-
-def _with_marks_apart(texts: pa.Array) -> pa.Array:
-    """The texts with a space between an ASCII letter and a comma or full stop after it."""
-    texts = pa.concat_arrays([texts.cast(pa.binary())])
-    bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1)
-    data = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
-    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
-    marks = marks[np.strings.isalpha(data[marks - 1].view("S1"))]
-    buffers = (bounds + marks.searchsorted(bounds)).astype(np.int32), np.insert(data, marks, 32)
-    return pa.Array.from_buffers(pa.string(), len(texts), [None, *map(pa.py_buffer, buffers)])

@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers
 
-from reeltally.llm import token_store
+from reeltally.llm import encoders
 from reeltally.llm.queries import WORD_TOKENIZER, stored_token_digests
 from reeltally.llm.token_store import Layout, read_token_range, read_tokens, write_tokens
 from reeltally.llm.tokenizer_files import tokenizer_path
@@ -19,6 +19,7 @@ from tests.support import assert_same_rows, physical_plan, table_rows
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 AWKWARD_CHARACTERS = "aΣİ's1.,! \n\x0b\x1c\xa0\u0301\u0323가"
+LATIN_WORDS = st.lists(st.text(st.characters(categories=["L"], max_codepoint=0x24F))).map(" ".join)
 
 
 def encoder(name):
@@ -34,19 +35,40 @@ def expected():
 @pytest.fixture(scope="module")
 def word_encoder():
     with open(tokenizer_path(WORD_TOKENIZER)) as file:
-        return token_store._WordEncoder(file.read())
+        return encoders.WordEncoder(file.read())
 
 
 @settings(deadline=None, max_examples=300)
-@given(texts=st.lists(st.text() | st.text(AWKWARD_CHARACTERS), min_size=1))
+@given(texts=st.lists(st.text() | st.text(AWKWARD_CHARACTERS) | LATIN_WORDS, min_size=1))
 def test_encoding_by_words_changes_no_id(word_encoder, expected, texts):
     ids, counts = word_encoder.encode(pa.array([text.encode() for text in texts], pa.binary()))
     found = [one.tolist() for one in np.split(ids, np.cumsum(counts)[:-1])]
     assert found == [expected(text) for text in texts]
 
 
+def test_only_words_of_latin_letters_go_straight_to_the_model(word_encoder, expected):
+    # The last word is not UTF-8, made up for the test.
+    words = [*map(str.encode, ["Plain", "Straße", "ÉTÉ", "İz", "it's", "a1", "ΟΔΟΣ"]), b"a\xffb"]
+    assert word_encoder._plain.among(pa.array(words)).tolist() == [True] * 3 + [False] * 5
+    text = b" ".join(words)
+    ids, _ = word_encoder.encode(pa.array([text]))
+    assert ids.tolist() == expected(text.decode(errors="replace"))
+
+
+@pytest.mark.parametrize("change", ["added word", "split at capitals"])
+def test_a_tokenizer_that_looks_within_words_is_followed(change):
+    tokenizer, text = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER)), "rekalomied someThing"
+    if change == "added word":
+        tokenizer.add_tokens(["kalomi"])
+    else:
+        apart = normalizers.Replace(Regex(r"(?<=\p{Ll})(?=\p{Lu})"), " ")
+        tokenizer.normalizer = normalizers.Sequence([apart, normalizers.Lowercase()])
+    ids, _ = encoders.WordEncoder(tokenizer.to_str()).encode(pa.array([text.encode()]))
+    assert ids.tolist() == tokenizer.encode(text).ids
+
+
 def test_few_and_only_short_words_are_remembered(word_encoder, expected, monkeypatch):
-    monkeypatch.setattr(token_store, "_REMEMBERED_WORDS", 40)
+    monkeypatch.setattr(encoders, "_REMEMBERED_WORDS", 40)
     text = f"{'long' * 50} {prose(500, 0)}"
     for _ in range(2):
         assert word_encoder.encode(pa.array([text.encode()]))[0].tolist() == expected(text)
