@@ -54,7 +54,7 @@ class TextBlock:
         self.bounds = np.concatenate([[0], np.cumsum(self.lengths + 1)])
         joined = "\n".join([*decoded, ""]).encode("utf-32-le")
         self.codes = np.frombuffer(joined, "<u4").astype(np.int64)
-        kinds, self._lower = _character_tables(int(self.codes.max(initial=127)) + 1)
+        kinds, self._lower = _character_tables(self.codes)
         self.kinds = kinds[self.codes]
 
     def lowered(self) -> np.ndarray:
@@ -120,20 +120,24 @@ def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
-def _character_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The kinds and the lower case of the first ``size`` code points."""
-    characters = np.arange(size, dtype="<u4").view("<U1")
-    capitals = np.strings.isupper(characters)
-    kinds = (
+def _character_tables(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The kinds and the lower case by code point, filled in only for those that occur."""
+    occurs = np.zeros(codes.max(initial=0) + 1, bool)
+    occurs[codes] = True
+    present = np.flatnonzero(occurs)
+    characters = present.astype("<u4").view("<U1")
+    found = (
         SPACE * np.strings.isspace(characters)
         | LETTER * np.strings.isalpha(characters)
-        | CAPITAL * capitals
+        | CAPITAL * np.strings.isupper(characters)
         | DIGIT * np.strings.isdigit(characters)
-    ).astype(np.uint8)
-    kinds[[code for code in map(ord, _PROSE_MARKS) if code < size]] = PUNCTUATION
-    kinds[kinds == 0] = SYMBOL
-    for start, stop in _IDEOGRAPHS:
-        kinds[start:stop] |= IDEOGRAPH
-    lower = np.arange(size, dtype=np.uint32)
-    lower[capitals] = [ord(capital.lower()[0]) for capital in characters[capitals].tolist()]
+        | PUNCTUATION * np.isin(present, list(map(ord, _PROSE_MARKS)))
+    )
+    found[found == 0] = SYMBOL
+    for start, stop in np.searchsorted(present, _IDEOGRAPHS):
+        found[start:stop] |= IDEOGRAPH
+    kinds, lower = np.zeros(len(occurs), np.uint8), np.zeros(len(occurs), np.uint32)
+    kinds[present], lower[present] = found, present
+    capitals = np.strings.istitle(characters)
+    lower[present[capitals]] = [ord(letter.lower()[0]) for letter in characters[capitals].tolist()]
     return kinds, lower
