@@ -31,7 +31,8 @@ _IMAGE = "file_id bigint, split_name string, image_no int, label int, pixels arr
 def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pair up the files ``<name>-images-idx3-ubyte`` and ``<name>-labels-idx1-ubyte`` in a folder.
 
-    The split is 'train' if the name says so, else 'test'; ``file_id`` is a hash of the name.
+    The split is 'train' if the name says so, else 'test'; ``file_id`` is a hash of the name. The
+    image files are shuffled only if the label files are too large for Spark to broadcast.
     """
 
     def files(suffix: str, content: str) -> DataFrame:
@@ -40,7 +41,11 @@ def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
         return found.select(name.alias("name"), F.col("content").alias(content))
 
     images = files("-images-idx3-ubyte", "image_bytes")
-    return images.join(files("-labels-idx1-ubyte", "label_bytes"), "name", "full").select(
+    labels = files("-labels-idx1-ubyte", "label_bytes")
+    # Unlike a full join, these two can broadcast a side.
+    lonely_labels = labels.join(images, "name", "left_anti")
+    pairs = images.join(labels, "name", "left").unionByName(lonely_labels, allowMissingColumns=True)
+    return pairs.select(
         F.xxhash64("name").alias("file_id"),
         F.when(F.col("name").contains("train"), "train").otherwise("test").alias("split_name"),
         "image_bytes",

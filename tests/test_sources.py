@@ -18,7 +18,7 @@ from reeltally.sources.listing import SOURCE_FILE, list_files
 from reeltally.sources.store import Table, read_stored
 from reeltally.sources.tables import SCHEMAS
 from tests.odd_tables import idx_pair
-from tests.support import assert_same_rows, evaluate, stopped_before_commit, write_files
+from tests.support import assert_same_rows, evaluate, physical_plan, stopped_before_commit, write_files
 
 REPOSITORY = Path(__file__).parents[1]
 
@@ -188,3 +188,14 @@ def test_idx_files_pair_up_by_name(spark, tmp_path):
             (tmp_path / f"{name}-labels-idx1-ubyte").write_bytes(labels)
     pairs = idx.read_pairs(spark, os.fspath(tmp_path)).select("split_name", idx.fault())
     assert_same_rows(pairs.collect(), [("train", None), ("test", None), ("test", "missing_file")])
+
+
+def test_image_files_meet_small_label_files_without_a_shuffle(spark, tmp_path, set_conf):
+    # Neither file is in IDX format; their bytes are made up for the test.
+    (tmp_path / "a-images-idx3-ubyte").write_bytes(b"images")
+    (tmp_path / "b-labels-idx1-ubyte").write_bytes(b"labels")
+    for limit, is_shuffled in (("1m", False), ("-1", True)):
+        set_conf("spark.sql.autoBroadcastJoinThreshold", limit)
+        pairs = idx.read_pairs(spark, os.fspath(tmp_path)).select("image_bytes", "label_bytes")
+        assert ("hashpartitioning" in physical_plan(pairs)) == is_shuffled
+        assert_same_rows(pairs.collect(), [(b"images", None), (None, b"labels")])
