@@ -29,6 +29,8 @@ from reeltally.streaming.live_table import LiveTable, for_each_new_batch, little
 
 # The paths of one step's files are fetched to be read, so a larger backlog takes several steps.
 FILES_PER_STEP = 100_000
+# Ingested records are merged into larger files until their part has this many bytes.
+SETTLED_BYTES = 128 * 2**20
 
 
 def _clean_records(spark: SparkSession, uris: list[str], layout: Layout) -> DataFrame:
@@ -58,14 +60,16 @@ def maintain_ingested_movies(
     """Append the clean records of each CSV file that lands below ``input_path`` to a table.
 
     The stream carries the files' names and each micro-batch reads its own. Unlike a stream of
-    records, that lets a huge delivery be split among tasks.
+    records, that lets a huge delivery be split among tasks. Small micro-batches are merged as
+    they add up, so a trickle of deliveries does not leave readers a folder for each.
     """
     table = ingested_movies(spark, path)
+    merging = LiveTable(table, lambda rows: rows.hint("rebalance"), settled_bytes=SETTLED_BYTES)
 
     def store(files: DataFrame, batch_id: int) -> None:
         uris = [row[SOURCE_FILE] for row in files.collect()]
         movies = _clean_records(files.sparkSession, uris, layout)
-        table.append(movies.select(file_id(SOURCE_FILE).alias("file_id"), *RECORD), batch_id)
+        merging.add(movies.select(file_id(SOURCE_FILE).alias("file_id"), *RECORD), batch_id)
 
     arrivals = _with_delivery(watch_files(spark, input_path, files_per_step))
     with little_state(spark):

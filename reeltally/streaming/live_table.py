@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -71,6 +72,8 @@ class LiveTable:
     stays_small: bool = False
     # A non-null column on which rows must agree to be folded together.
     key: str | None = None
+    # A part of this many bytes is never folded again, and nor is any before it.
+    settled_bytes: float = math.inf
 
     def read(self) -> DataFrame:
         """The current result. Given a ``key``, the oldest part's untouched rows are not folded."""
@@ -113,7 +116,7 @@ class LiveTable:
     def _after_heavy_parts(self, since: int) -> int:
         parts = self.table.parts(since)
         sizes = [folders.size(self.table.spark, part) for part in parts]
-        while len(parts) > 1 and sizes[0] > 2 * sum(sizes[1:]):
+        while parts and (sizes[0] > 2 * sum(sizes[1:]) > 0 or max(sizes) >= self.settled_bytes):
             since, parts, sizes = versions_of(parts[0]).stop, parts[1:], sizes[1:]
         return since
 

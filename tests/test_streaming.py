@@ -124,6 +124,20 @@ def test_a_delivery_that_lands_again_elsewhere_counts_once(spark, tmp_path):
         assert means.collect() == [("Western", count, 7.0)]
 
 
+@pytest.mark.parametrize(("settled_bytes", "parts"), [(2**20, 2), (1, 4)])
+def test_only_small_parts_of_an_ingest_are_merged(
+    spark, tmp_path, monkeypatch, settled_bytes, parts
+):
+    monkeypatch.setattr(deliveries, "SETTLED_BYTES", settled_bytes)
+    # One of the four micro-batches has nothing but a repeated delivery.
+    files = dict.fromkeys(["1.csv", "2.csv", "3.csv", "again/1.csv"], EXPORT)
+    landing, path = write_files(tmp_path / "in", files), str(tmp_path / "out")
+    deliveries.maintain_ingested_movies(spark, landing, path, files_per_step=1).awaitTermination()
+    table = deliveries.ingested_movies(spark, path)
+    assert len(table.parts()) == parts
+    assert dict(table.read().groupBy("file_id").count().collect()) == {1: 7, 2: 7, 3: 7}
+
+
 def test_a_delivery_without_any_bytes_adds_nothing(spark, tmp_path):
     landing = write_files(tmp_path / "in", {"1.csv": ""})
     assert deliveries.run_ingest(spark, landing, str(tmp_path / "movies")).collect() == []
