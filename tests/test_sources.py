@@ -18,7 +18,13 @@ from reeltally.sources.listing import SOURCE_FILE, list_files
 from reeltally.sources.store import Table, read_stored
 from reeltally.sources.tables import SCHEMAS
 from tests.odd_tables import idx_pair
-from tests.support import assert_same_rows, evaluate, physical_plan, stopped_before_commit, write_files
+from tests.support import (
+    assert_same_rows,
+    evaluate,
+    physical_plan,
+    stopped_before_commit,
+    write_files,
+)
 
 REPOSITORY = Path(__file__).parents[1]
 
