@@ -1,10 +1,12 @@
 """Deleting blocks of lines that an earlier document has too, by aligning pairs of documents.
 
 Lines are compared by their hashes, without outer white space, and blank lines are passed over.
-A line of ``min_bytes`` is distinctive enough to show that two documents overlap; a shorter one is
-hashed together with the next, until they are as long. These hashes are the seeds. A document is
-paired with the first document that holds each of its seeds, never with all that do, and the pair
-is aligned by patience diff.
+A sentence, or any line of ``MIN_WORDS`` words or ``min_bytes``, shows by itself that two documents
+overlap. A fragment, such as a heading or a bracket, is hashed together with the lines after it, and
+again with those before it, until they hold such a line or are ``min_bytes`` long. A document with
+less than that is hashed whole. These hashes are the seeds. A document is paired with the first
+document that holds each of its seeds, never with all that do, and the pair is aligned by patience
+diff.
 
 Rare seeds find the pairs first. A frequent seed is followed only where those pairs left it
 standing, so passages that thousands of documents share still go, and nothing is capped. Long
@@ -13,7 +15,8 @@ documents are aligned in overlapping sections, which bounds the work and the siz
 
 from __future__ import annotations
 
-from bisect import bisect_left
+import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, batched, pairwise
 
@@ -29,7 +32,9 @@ from reeltally.llm.patience import aligned_blocks, block_around
 from reeltally.operators.skew import lookup_join
 from reeltally.sources.scratch import materialise
 
-# A common block shorter than a sentence, such as a heading, is no sign of copying.
+# A line of fewer words that is no sentence is a fragment, and by itself no sign of copying.
+MIN_WORDS = 4
+# A common block of this size is a copy even if it holds nothing but fragments.
 MIN_BYTES = 80
 # A seed that occurs more often than this is frequent.
 RARE_LIMIT = 100
@@ -37,7 +42,12 @@ SECTION_LINES = 128
 # A guess that only sizes tasks.
 _USUAL_SECTION_LINES = 16
 
-# ``lines`` holds a hash, a size and a line number for each line, in turn.
+# Chinese and Japanese are written without spaces, so each of their characters counts as a word.
+_UNSPACED = "぀-ヿ㐀-鿿"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W_][^\s{_UNSPACED}]*")
+_SENTENCE_END = re.compile(r"""[.!?…。！？؟।][\s"'“”‘’«»」』)\]]*$""")
+
+# ``lines`` holds a hash, a weight and a line number for each line, in turn.
 _SECTIONS = (
     "array<struct<lines: array<bigint>, "
     "seeds: array<struct<seed: bigint, first_line: int, last_line: int>>>>"
@@ -56,8 +66,9 @@ def copied_blocks(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The blocks of at least ``min_bytes`` that a document shares with one of a lower id.
+    """The blocks of lines that a document shares with one of a lower id.
 
+    A block of nothing but fragments counts if it has ``min_bytes`` or is all of both documents.
     A row gives the document's identity as ``doc``, the block's ``first_line`` and ``last_line``
     from 0, and the ``source_id`` and ``source_line`` of its original. Blocks may overlap. Every
     seed that an earlier document holds lies within one, whatever the ``rare_limit``.
@@ -151,23 +162,47 @@ def _remaining(text_col: str, deleted: str) -> Column:
 
 
 def _sections(text: bytes, min_bytes: int) -> Iterator[tuple[list[int], list[tuple]]]:
-    """A text's lines and seeds, in sections that each reach to the end of their last seed."""
+    """A text's lines and seeds, in sections that each reach as far as their seeds do."""
     stripped = list(map(bytes.strip, text.split(b"\n")))
     numbers = [number for number, line in enumerate(stripped) if line]
     lines = list(filter(None, stripped))
-    hashes, before = list(map(_hash, lines)), list(accumulate(map(len, lines), initial=0))
-    seeded = bisect_left(before, before[-1] - min_bytes + 1)
-    for start in range(0, seeded, SECTION_LINES):
-        seeds = []
-        for at in range(start, min(start + SECTION_LINES, seeded)):
-            stop = bisect_left(before, before[at] + min_bytes, at)
+    hashes, weights = list(map(_hash, lines)), [_weight(line, min_bytes) for line in lines]
+    if lines:
+        # A whole document is heavy enough to be a copy, however short it is.
+        weights[0] += max(min_bytes - sum(weights), 0)
+    before = list(accumulate(weights, initial=0))
+    for start in range(0, len(lines), SECTION_LINES):
+        own = range(start, min(start + SECTION_LINES, len(lines)))
+        seeds, low, high = [], own.start, own.stop
+        for at, stop in dict.fromkeys(_shortest_runs(own, before, min_bytes)):
             seed = hashes[at] if stop == at + 1 else _hash(b"\n".join(lines[at:stop]))
             seeds.append((seed, numbers[at], numbers[stop - 1]))
-        span = slice(start, stop if start + SECTION_LINES < seeded else None)
-        described = zip(hashes[span], map(len, lines[span]), numbers[span])
+            low, high = min(low, at), max(high, stop)
+        described = zip(hashes[low:high], weights[low:high], numbers[low:high])
         yield [value for line in described for value in line], seeds
 
 
+def _weight(line: bytes, min_bytes: int) -> int:
+    """A line's size, raised to ``min_bytes`` unless the line is a fragment."""
+    if len(line) >= min_bytes:
+        return len(line)
+    text = line.decode(errors="replace")
+    is_sentence = _SENTENCE_END.search(text) and any(map(str.isalpha, text))
+    return min_bytes if is_sentence or len(_WORD.findall(text)) >= MIN_WORDS else len(line)
+
+
+def _shortest_runs(lines: range, before: list[int], min_bytes: int) -> Iterator[tuple[int, int]]:
+    """The bounds of the shortest runs that weigh ``min_bytes`` and begin or end at these lines."""
+    for at in lines:
+        if before[at + 1] - before[at] >= min_bytes:
+            yield at, at + 1
+            continue
+        if before[-1] - before[at] >= min_bytes:
+            yield at, bisect_left(before, before[at] + min_bytes, at)
+        if before[at + 1] >= min_bytes:
+            yield bisect_right(before, before[at + 1] - min_bytes) - 1, at + 1
+
+
 def _hash(content: bytes) -> int:
     return xxhash.xxh3_64_intdigest(content) - 2**63
 
@@ -199,14 +234,14 @@ def _as_lists(rows: pa.ListArray) -> Iterable[list[int]]:
 def _common_blocks(
     later: list[int], earlier: list[int], seeds: list[int], min_bytes: int
 ) -> list[tuple[int, int, int]]:
-    """The aligned blocks of ``min_bytes`` or more, by first line, last line and source line."""
-    # Lines are equal if both their hashes and their sizes are.
+    """The aligned blocks that weigh ``min_bytes``, by first line, last line and source line."""
+    # Lines are equal if both their hashes and their weights are.
     left, right = (list(zip(side[::3], side[1::3])) for side in (later, earlier))
-    sizes, numbers, source_numbers = later[1::3], later[2::3], earlier[2::3]
+    weights, numbers, source_numbers = later[1::3], later[2::3], earlier[2::3]
     found = []
 
     def keep_if_long(i: int, j: int, size: int) -> None:
-        if sum(sizes[i : i + size]) >= min_bytes:
+        if sum(weights[i : i + size]) >= min_bytes:
             found.append((numbers[i], numbers[i + size - 1], source_numbers[j]))
 
     for block in aligned_blocks(left, right):

@@ -6,7 +6,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reeltally.llm.line_dedup import MIN_BYTES, copied_blocks, deduplicate_lines, drop_copied_lines
+from reeltally.llm.line_dedup import (
+    MIN_BYTES,
+    SECTION_LINES,
+    copied_blocks,
+    deduplicate_lines,
+    drop_copied_lines,
+)
 from reeltally.llm.patience import aligned_blocks
 from reeltally.llm.queries import documents_without_copied_lines
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, paragraphs, prose
@@ -18,28 +24,29 @@ def cleaned(spark, texts, **settings):
     return [row.text for row in result.orderBy("doc_id").collect()]
 
 
-def is_within(part, whole):
-    rest = iter(whole)
-    return all(line in rest for line in part)
+def counts_alone(line):
+    text = line.decode()
+    words = [word for word in text.split() if any(map(str.isalnum, word))]
+    return len(words) >= 4 or (text[-1] in ".!?…" and any(map(str.isalpha, text)))
 
 
 def assert_only_and_all_copies_go(texts, results):
-    """Every shortest long-enough run that came earlier must go, and nothing outside such runs."""
-    earlier = set()
+    """Exactly the runs go that came earlier and are long, hold a sentence or were a whole text."""
+    earlier, wholes = set(), set()
     for text, result in zip(texts, results, strict=True):
-        lines = [line.strip() for line in text.encode().split(b"\n") if line.strip()]
-        runs, must_go, may_go = set(), set(), set()
+        lines = tuple(line.strip() for line in text.encode().split(b"\n") if line.strip())
+        alone = list(map(counts_alone, lines))
+        runs, must_go = set(), set(range(len(lines)) if lines in wholes else ())
         for start in range(len(lines)):
-            stops = range(start + 1, min(start + MIN_BYTES // 4, len(lines)) + 1)
-            stops = [stop for stop in stops if sum(map(len, lines[start:stop])) >= MIN_BYTES]
-            for stop in stops:
-                runs.add(run := tuple(lines[start:stop]))
-                if run in earlier:
-                    (must_go if stop == stops[0] else may_go).update(range(start, stop))
+            for stop in range(start + 1, min(start + MIN_BYTES, len(lines)) + 1):
+                run = lines[start:stop]
+                if any(alone[start:stop]) or sum(map(len, run)) >= MIN_BYTES:
+                    runs.add(run)
+                    must_go.update(range(start, stop) if run in earlier else ())
         earlier |= runs
+        wholes.add(lines)
         left = [line.strip() for line in result.encode().split(b"\n") if line.strip()]
-        assert is_within(left, [line for at, line in enumerate(lines) if at not in must_go])
-        assert is_within([x for at, x in enumerate(lines) if at not in must_go | may_go], left)
+        assert left == [line for at, line in enumerate(lines) if at not in must_go]
 
 
 def test_patience_anchors_on_unique_lines_in_order():
@@ -77,6 +84,28 @@ def test_a_passage_of_short_lines_that_most_documents_share_goes(spark, set_conf
     assert cleaned(spark, texts) == [texts[0], *own[1:]]
 
 
+@pytest.mark.parametrize("rare_limit", [1, 1000])
+def test_a_short_line_goes_from_otherwise_different_documents(spark, rare_limit):
+    # These footers are made up for the test.
+    footers = ["Sign up for our weekly letter today", "All rights reserved.", "欢迎订阅我们的周报"]
+    own = [paragraphs(2, f"around {n}") for n in range(9)]
+    texts = [f"Title\n{a}\n{footers[n % 3]}\n{b}\n* * * *\n1." for n, (a, b) in enumerate(own)]
+    without = [f"Title\n{a}\n{b}\n* * * *\n1." for a, b in own]
+    assert cleaned(spark, texts, rare_limit=rare_limit) == texts[:3] + without[3:]
+
+
+def test_a_whole_copy_goes_however_short_it_is(spark):
+    texts = ["Home\nAbout us", "Home", " Home\n\nAbout us", "Home\nContact", "Home"]
+    assert cleaned(spark, texts) == [texts[0], "Home", "", texts[3], ""]
+
+
+def test_fragments_go_with_a_sentence_whose_first_holder_lacks_them(spark):
+    sentence, own = prose(5, "shared"), "\n".join(paragraphs(SECTION_LINES - 2, "own"))
+    block = f"Title\n{sentence}\nRead more\nShare"
+    texts = [sentence, block, f"{own}\n{block}\nkept"]
+    assert cleaned(spark, texts) == [sentence, "Title\nRead more\nShare", f"{own}\nkept"]
+
+
 @pytest.mark.parametrize("rare_limit", [1, 4, 1000])
 def test_random_mixtures_of_shared_lines(spark, rare_limit):
     draw = random.Random(rare_limit)
