@@ -9,8 +9,10 @@ document that holds each of its seeds, never with all that do, and the pair is a
 diff.
 
 Rare seeds find the pairs first. A frequent seed is followed only where those pairs left it
-standing, so passages that thousands of documents share still go, and nothing is capped. Long
+standing, so lines that thousands of documents share still go, and nothing is capped. Long
 documents are aligned in overlapping sections, which bounds the work and the size of every pair.
+
+Only whole lines are compared and deleted: a shared passage within lines that differ stays.
 """
 
 from __future__ import annotations

@@ -94,6 +94,12 @@ def test_a_short_line_goes_from_otherwise_different_documents(spark, rare_limit)
     assert cleaned(spark, texts, rare_limit=rare_limit) == texts[:3] + without[3:]
 
 
+def test_a_passage_goes_only_where_it_is_a_whole_line(spark):
+    passage = prose(60, "quoted")
+    quoting = f"{prose(10, 'before')} {passage} {prose(10, 'after')}"
+    assert cleaned(spark, [passage, quoting, f"own\n{passage}"]) == [passage, quoting, "own"]
+
+
 def test_a_whole_copy_goes_however_short_it_is(spark):
     texts = ["Home\nAbout us", "Home", " Home\n\nAbout us", "Home\nContact", "Home"]
     assert cleaned(spark, texts) == [texts[0], "Home", "", texts[3], ""]
