@@ -10,6 +10,7 @@ by more than a stage.
 from __future__ import annotations
 
 import argparse
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,10 @@ from reeltally.llm.quality import drop_low_quality, fit_quality_model
 from reeltally.llm.queries import BYTE_PAIR_DIGESTS, BYTE_RANKS
 from reeltally.llm.simhash import drop_near_duplicates
 from reeltally.llm.tokenizer_files import tokenizer_path
+from reeltally.reporting import log
 from reeltally.session import create_session
 from reeltally.sources import folders
 from reeltally.sources.scratch import scratch_path
-from reeltally.sources.store import Table
 from reeltally.sources.tables import read_table_as_stored
 
 
@@ -70,17 +71,33 @@ STAGES = [
 ]
 
 
+def stage_folder(spark: SparkSession, output: str, name: str) -> tuple[str, bool]:
+    """The folder for a stage's result, and whether the stage has finished there.
+
+    Files that a stopped run left are neither read nor removed: the next attempt lies beside them.
+    """
+    for attempt in itertools.count(1):
+        folder = folders.join(output, name if attempt == 1 else f"{name}-attempt-{attempt}")
+        names = folders.list_names(spark, folder)
+        if not names or "_SUCCESS" in names:
+            return folder, bool(names)
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents`` and return the last one's result.
 
-    Each stage is stored below ``output``, or in scratch space. A run with the ``output`` of an
-    earlier one goes on after the last stage that finished there.
+    Each stage is plain Parquet below ``output``, or in scratch space. A run with the ``output`` of
+    an earlier one goes on after the last stage that finished there.
     """
     output = output or scratch_path(spark, "corpus")
     docs = read_table_as_stored(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        table = Table(spark, folders.join(output, name))
-        docs = table.read() if table.version() >= 0 else table.replace(stage(spark, docs, sf_dir))
+        folder, is_finished = stage_folder(spark, output, name)
+        if not is_finished:
+            # A failed write can leave an empty folder, which the default mode would refuse.
+            stage(spark, docs, sf_dir).write.parquet(folder, mode="append")
+            log.info("Stored %s", folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 

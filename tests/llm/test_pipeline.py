@@ -1,17 +1,18 @@
 """The corpus pipeline, on made-up documents of which each stage must remove or change some."""
 
 import hashlib
+from unittest import mock
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from reeltally.llm import bpe
 from reeltally.llm.byte_pairs import Vocabulary
 from reeltally.llm.queries import BYTE_RANKS
 from reeltally.llm.tokenizer_files import tokenizer_path
-from reeltally.sources.store import read_stored
 from tests.llm.corpora import ODD_ROWS, documents, paragraphs, prose
-from tests.support import assert_same_rows, stopped_before_commit
+from tests.support import assert_same_rows
 
 ITEM = prose(30, "benchmark item")
 
@@ -37,6 +38,10 @@ def decoded(spark, encoded):
     return texts
 
 
+def stop_while_writing(spark, docs, sf_dir):
+    return docs.where("assert_true(doc_id < 40, 'stopped on purpose') IS NULL")
+
+
 def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path):
     good = {n: "\n".join(paragraphs(3 + n % 4, n)) for n in range(40)}
     good[40], good[41] = prose(3000, "one line"), prose(3000, "another line")
@@ -51,18 +56,34 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path):
     labels = [(n, int(n in good)) for n in [*good, *junk] if n % 5]
     tables, columns = write_tables(spark, tmp_path, (good | junk | planted).items(), labels)
     output = str(tmp_path / "output")
-    with stopped_before_commit(3):
-        corpus_pipeline.run(spark, tables, output)
+    stopping = [*corpus_pipeline.STAGES[:2], (corpus_pipeline.STAGES[2][0], stop_while_writing)]
+    with mock.patch.object(corpus_pipeline, "STAGES", stopping):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            corpus_pipeline.run(spark, tables, output)
     encoded = corpus_pipeline.run(spark, tables, output)
 
     assert_same_rows(decoded(spark, encoded), (good | {80: own}).items())
     left = {*good, *junk, *planted}
     for (name, _), gone in zip(corpus_pipeline.STAGES, [set(junk), {81}, {82}, {83}]):
-        stage, left = read_stored(spark, f"{output}/{name}"), left - gone
+        stage, left = spark.read.parquet(f"{output}/{name}"), left - gone
         assert stage.columns == columns and {row.doc_id for row in stage.collect()} == left
         assert stage.where("n_chars != length(text)").isEmpty()
 
 
+def test_a_finished_stage_is_reused_and_an_unfinished_one_is_left_alone(spark, tmp_path):
+    tables, _ = write_tables(spark, tmp_path, [(1, "one"), (2, "two")])
+    output, stage = tmp_path / "output", mock.Mock(return_value=spark.range(2))
+    spark.range(7, 9).write.parquet(str(output / "ids"))
+    (output / "ids" / "_SUCCESS").unlink()
+    left_over = set((output / "ids").iterdir())
+    with mock.patch.object(corpus_pipeline, "STAGES", [("ids", stage)]):
+        results = [corpus_pipeline.run(spark, tables, str(output)) for _ in range(2)]
+
+    for result in [*results, spark.read.parquet(str(output / "ids-attempt-2"))]:
+        assert_same_rows(result.collect(), [(0,), (1,)])
+    assert stage.call_count == 1 and set((output / "ids").iterdir()) == left_over
+
+
 def test_odd_rows(spark, tmp_path):
     tables, _ = write_tables(spark, tmp_path, ODD_ROWS)
     expected = {(doc_id, text) for doc_id, text in ODD_ROWS if text and text.strip()} | {(0, "")}
