@@ -9,10 +9,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
+from reeltally.learning.averaging import train_by_averaging
 from reeltally.learning.lockstep import Schedule
-from reeltally.plans.digits.training import run_cnn_training
+from reeltally.learning.network import CONVOLUTIONAL
+from reeltally.plans.digits.images import examples
 from reeltally.plans.performance.run_times import cluster_config
-from reeltally.sources.scratch import scratch_path
 from reeltally.sources.tables import SCHEMAS
 
 WORKLOAD = "cnn_epoch"
@@ -22,14 +23,15 @@ WORKER_COUNTS = (1, 3)
 def time_training(
     images: DataFrame, worker_counts: Sequence[int] = WORKER_COUNTS, schedule: Schedule = Schedule()
 ) -> DataFrame:
-    """Train once for each number of workers; every epoch is a run in the form of ``bench_runs``."""
+    """Train by averaging on each number of workers; every epoch is a row of ``bench_runs``."""
     spark, bench_id, timed = images.sparkSession, time.time_ns(), []
+    training = examples(images, "train")
     for workers in worker_counts:
         config, started_at = cluster_config(workers), datetime.now(timezone.utc)
-        run_path = scratch_path(spark, "timed-training")
-        epochs = run_cnn_training(images, run_path, replace(schedule, workers=workers))
+        models = train_by_averaging(training, CONVOLUTIONAL, replace(schedule, workers=workers))
         timed += [
-            (bench_id, WORKLOAD, config, workers, line.epoch, line.seconds, started_at)
-            for line in epochs.collect()
+            (bench_id, WORKLOAD, config, workers, line["epoch"], line["seconds"], started_at)
+            for model in models
+            for line in model.history
         ]
     return spark.createDataFrame(timed, SCHEMAS["bench_runs"])
