@@ -1,7 +1,8 @@
 """The dense classifier as Spark's multilayer perceptron, trained by L-BFGS.
 
-The images are dealt evenly among tasks, whose number grows with theirs. Spark gives every block of
-images the same weight, so each task's share is one block, and no small remainder counts too much.
+The images are dealt evenly among tasks. Every task sends a whole gradient in every iteration, so
+once the cores are busy, a task takes many blocks of images. Spark gives every block the same
+weight, so a share is cut into blocks of equal size, and no small remainder counts too much.
 """
 
 from __future__ import annotations
@@ -20,22 +21,39 @@ from reeltally.functions.pixels import DIGITS, PIXELS
 from reeltally.learning.inputs import standardised
 from reeltally.operators.sharding import deal_into_shards
 from reeltally.reporting import log
+from reeltally.session import cores
 
 LAYERS = [PIXELS, 128, DIGITS]
+# A task takes this many images, as one block, while there are cores to spare.
 IMAGES_PER_TASK = 1024
+# Spark caches this many blocks in about 200 MB.
+MAX_BLOCKS_PER_TASK = 32
+# Up to this many blocks have a task each even on fewer cores, and so are dealt alike anywhere.
+_FEW_BLOCKS = 8
+
+
+def divide_images(images: int, slots: int) -> tuple[int, int]:
+    """The number of tasks, which run ``slots`` at a time, and the number of images in a block."""
+    blocks, slots = math.ceil(images / IMAGES_PER_TASK), max(slots, _FEW_BLOCKS)
+    if blocks <= slots:
+        return blocks, IMAGES_PER_TASK
+    tasks = slots * math.ceil(blocks / (slots * MAX_BLOCKS_PER_TASK))
+    share = math.ceil(images / tasks)
+    sizes = range(IMAGES_PER_TASK, IMAGES_PER_TASK // 2, -1)
+    return tasks, min(sizes, key=lambda size: -share % size)
 
 
 def fit_perceptron(
     training: DataFrame, seed: int = 0
 ) -> MultilayerPerceptronClassificationModel | None:
     """A model fitted on all the labelled images, with its losses logged; none without images."""
-    tasks = math.ceil(training.count() / IMAGES_PER_TASK)
+    tasks, block = divide_images(training.count(), cores(training.sparkSession))
     if tasks == 0:
         return None
     images = training.select("image_id", "label", "pixels")
     dealt = deal_into_shards(images, "image_id", tasks, [1], seed).where("NOT padding")
     shares = dealt.repartitionById(tasks, "shard").sortWithinPartitions("slot")
-    classifier = MultilayerPerceptronClassifier(layers=LAYERS, blockSize=IMAGES_PER_TASK, seed=seed)
+    classifier = MultilayerPerceptronClassifier(layers=LAYERS, blockSize=block, seed=seed)
     model = classifier.fit(shares.select("label", _features()))
     for iteration, loss in enumerate(model.summary().objectiveHistory):
         log.info("Iteration %d: training loss %.4f", iteration, loss)
