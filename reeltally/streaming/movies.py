@@ -50,7 +50,7 @@ def maintain_current_genre_means(
 ) -> StreamingQuery:
     """Keep genre means current over each movie's newest record, withdrawing the one before.
 
-    The counted records are keyed state, so a micro-batch touches only its own movies' records.
+    The counted records are keyed state, so a micro-batch touches only its own movies' buckets.
     """
 
     def summarise(changes: DataFrame) -> DataFrame:

@@ -16,25 +16,34 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A record travels as one text: its time and its number in this many digits each, so that the
-# newest is the greatest, and then its rating and its genres. Every column costs pandas per movie.
+# newest is the greatest, and then its rating and its genres. Every column costs pandas per key.
 _DIGITS = 16
 
+# Spark calls pandas once for each key of the state, which costs far more than a movie's own work.
+# So movies share keys: few enough to bound a backlog's calls, and enough to keep each one small.
+STATE_BUCKETS = 2**18
+
 
 def rating_changes(updates: DataFrame) -> DataFrame:
     """``genres`` and ``rating_score`` with a ``sign``, from a stream of clean updates.
 
     An update that is its movie's newest so far comes with 1, and the one that it displaces with
-    -1. The state is one record per movie. Tasks first reduce each Arrow batch to one update per
-    movie, so a hot movie sends few rows to the task that holds its state.
+    -1. The state is one record per movie, kept in the bucket that its id hashes to. Tasks first
+    reduce each Arrow batch to one update per movie, so a hot movie sends few rows to its bucket.
     """
     order = F.concat(_sortable(F.unix_micros("fetched_at")), _sortable(F.col("update_id")))
     record = F.concat(order, F.col("rating_score").cast("string"), F.lit(" "), "genres")
     records = updates.select("movie_id", record.alias("record"))
     changes = (
         records.mapInArrow(_newest_per_batch, records.schema)
-        .groupBy("movie_id")
+        .withColumn("bucket", F.crc32(F.col("movie_id").cast("binary")) % STATE_BUCKETS)
+        .groupBy("bucket")
         .applyInPandasWithState(
-            _displace, "change string", "record string", "append", GroupStateTimeout.NoTimeout
+            _displace,
+            "change string",
+            "movie_ids array<string>, records array<string>",
+            "append",
+            GroupStateTimeout.NoTimeout,
         )
     )
     values = F.split(F.substr("change", F.lit(2 * _DIGITS + 2)), " ", 2)
@@ -58,10 +67,17 @@ def _newest_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _displace(
-    movie: tuple, arrived: Iterable[pd.DataFrame], state: GroupState
+    bucket: tuple, arrived: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    newest = max(max(rows["record"].array) for rows in arrived)
-    counted = list(state.get) if state.exists else []
-    if [newest] > counted:
-        state.update((newest,))
-        yield pd.DataFrame({"change": [f"+{newest}", *(f"-{record}" for record in counted)]})
+    counted = dict(zip(*state.get)) if state.exists else {}
+    newer = {}
+    for rows in arrived:
+        for movie, record in zip(rows["movie_id"].tolist(), rows["record"].tolist()):
+            if record > (newer.get(movie) or counted.get(movie, "")):
+                newer[movie] = record
+    if newer:
+        added = [f"+{record}" for record in newer.values()]
+        withdrawn = [f"-{counted[movie]}" for movie in newer if movie in counted]
+        counted |= newer
+        state.update((list(counted), list(counted.values())))
+        yield pd.DataFrame({"change": added + withdrawn})

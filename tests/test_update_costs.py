@@ -9,7 +9,7 @@ from reeltally.plans.movies import catalog
 from reeltally.plans.movies.cleaning import clean_movies
 from reeltally.sources.store import Table
 from reeltally.sources.tables import stream_table
-from reeltally.streaming import live_table, movies
+from reeltally.streaming import live_table, movies, withdrawals
 
 MOVIES, UPDATES = 4000, 5
 
@@ -81,3 +81,12 @@ def test_a_micro_batch_touches_only_its_own_movies_state(spark, tmp_path):
     assert touched == [MOVIES] + [1] * UPDATES
     means = movies.current_genre_means(spark, f"{tmp_path}/result").collect()
     assert means == [("Drama", MOVIES, 5 + 4 * UPDATES / MOVIES)]
+
+
+def test_a_backlog_takes_one_call_per_bucket_however_many_movies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(withdrawals, "STATE_BUCKETS", 16)
+    query = follow(spark, tmp_path, movies.maintain_current_genre_means)
+    touched = [batch["stateOperators"][0]["numRowsUpdated"] for batch in query.recentProgress]
+    assert touched == [16] + [1] * UPDATES
+    means = movies.current_genre_means(spark, f"{tmp_path}/result").collect()
+    assert means == [("Drama", MOVIES, 5 + 4 * UPDATES / MOVIES)]
